@@ -1,0 +1,55 @@
+"""Small JSON notes on any file system that Spark can reach."""
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder holding journals: series of numbered notes that are only ever added to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(str(path))
+        self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(location).toString()
+
+    def children(self, name: str) -> list[str]:
+        """Sorted names of what the subfolder ``name`` holds; none if it does not exist."""
+        folder = self._locate(name)
+        if not self._files.exists(folder):
+            return []
+        listing = self._files.listStatus(folder)
+        return sorted(listing[index].getPath().getName() for index in range(len(listing)))
+
+    def last_note(self, journal: str) -> dict[str, Any] | None:
+        """The newest note of ``journal``, if there is one."""
+        notes = self._notes(journal)
+        if not notes:
+            return None
+        stream = self._files.open(self._locate(f"{journal}/{notes[-1]}"))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def add_note(self, journal: str, note: dict[str, Any]) -> None:
+        """Append ``note``. It gets its number by a rename, so no reader sees half of it."""
+        draft = self._locate(f"{journal}/draft-{uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(bytearray(json.dumps(note, indent=1, default=str).encode()))
+        finally:
+            stream.close()
+        notes = self._notes(journal)
+        number = int(notes[-1].removesuffix(".json")) + 1 if notes else 1
+        if not self._files.rename(draft, self._locate(f"{journal}/{number:09d}.json")):
+            raise OSError(f"Could not append to {self.path}/{journal}; is another job writing?")
+
+    def _notes(self, journal: str) -> list[str]:
+        return [name for name in self.children(journal) if name.endswith(".json")]
+
+    def _locate(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
