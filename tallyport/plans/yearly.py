@@ -1,0 +1,30 @@
+"""Tables divided by year, of which a merge rewrites only the years that it touches."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tallyport.functions.expressions import one_of
+from tallyport.functions.periods import CALENDAR_YEAR, year_of
+from tallyport.session import checkpointed
+from tallyport.sources.workspace import Workspace
+
+
+def merge_years(
+    workspace: Workspace,
+    name: str,
+    stored: DataFrame,
+    incoming: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Write ``merge(stored, incoming)`` as table ``name``, divided by the year of ``date_key``.
+
+    ``stored`` is the table as it stands. The first merge rewrites it whole, to divide it.
+    """
+    is_divided = workspace.divided_by(name) == "calendar_year"
+    if is_divided:
+        incoming = checkpointed(incoming)
+        (years,) = incoming.selectExpr(f"collect_set({year_of('date_key')})").first()
+        stored = stored.where(one_of("calendar_year", years))
+    merged = merge(stored.drop("calendar_year"), incoming).selectExpr("*", CALENDAR_YEAR)
+    workspace.write(name, merged, divide_by="calendar_year", keep_other_parts=is_divided)
