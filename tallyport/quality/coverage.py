@@ -161,21 +161,27 @@ def mirror_coverage(landing: DataFrame) -> DataFrame:
 
 def tariff_coverage(parsed: DataFrame) -> DataFrame:
     """Which tariff requests brought rows, and for which years: per request, type and in all."""
-    opens_request = "name IS NOT NULL AND coalesce(record_no, 0) = 0"
+    requests = parsed.groupBy("name", "combo_type", "status").agg(
+        *named(
+            staged="count_if(is_staged)",
+            earliest="min(year) FILTER (WHERE is_staged)",
+            latest="max(year) FILTER (WHERE is_staged)",
+        )
+    )
     sets = {"REQUEST": ["combo_type", "name"], "TYPE": ["combo_type"], "TOTAL": []}
     # This row belongs to no request; it makes the total appear even when there are none.
-    placeholder = inline_table(parsed.sparkSession, "is_staged boolean", [(False,)])
+    placeholder = inline_table(parsed.sparkSession, "staged bigint", [(0,)])
     return (
         breakdowns(
-            stack(parsed, placeholder),
+            stack(requests, placeholder),
             "breakdown",
             sets,
-            request_count=f"count_if({opens_request})",
-            ok_count=f"count_if({opens_request} AND status IN ('OK', 'UNREADABLE'))",
-            no_data_count=f"count_if({opens_request} AND status = 'NO_DATA')",
-            row_count="count_if(is_staged)",
-            first_year="min(year) FILTER (WHERE is_staged)",
-            last_year="max(year) FILTER (WHERE is_staged)",
+            request_count="count(status)",
+            ok_count="count_if(status IN ('OK', 'UNREADABLE'))",
+            no_data_count="count_if(status = 'NO_DATA')",
+            row_count="sum(staged)",
+            first_year="min(earliest)",
+            last_year="max(latest)",
         )
         .where("request_count > 0 OR breakdown = 'TOTAL'")
         .selectExpr(
