@@ -2,7 +2,9 @@
 
 from tallyport.functions.text import matches
 
-_NUMBER = r" *[+-]?(?:[0-9]++(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,4})? *"
+# Casts know the grammar of a number but take too much: NaN, tabs, digits of other scripts, and
+# exponents that would take hours to expand.
+_NUMBER = "[-+.0-9 ]++(?:[eE][-+]?0*[0-9]{1,4} *)?"
 
 
 def number(text: str, sql_type: str = "DECIMAL(18,3)") -> str:

@@ -5,14 +5,10 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tallyport.functions.expressions import literal, literals, lookup, named
 from tallyport.schemas import column_types
 
-# Two million 64-bit ids make a hash table of a few tens of megabytes.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def inline_table(spark: SparkSession, ddl: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A few fixed rows as a relation whose size the planner knows."""
@@ -63,27 +59,3 @@ def observed(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, Observation
     """Attach aggregates that the next action on the result computes on its way, for free."""
     observation = Observation()
     return rows.observe(observation, *named(**figures)), observation
-
-
-def spread(documents: DataFrame, key: str) -> DataFrame:
-    """Deal out a scan with fewer splits than cores; parsing costs far more than moving it."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
-        return documents
-    return documents.repartition(cores, key)
-
-
-def with_ids(documents: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The documents whose unique ``key`` is in ``wanted``, laid out for parsing.
-
-    Documents are heavy, so a large input stays where it was read whenever the ids to keep, or
-    those to drop, are counted to be few enough to broadcast.
-    """
-    wanted = wanted.select(key)
-    if (dealt := spread(documents, key)) is not documents:
-        return dealt.join(wanted, key, "left_semi")
-    unwanted = documents.select(key).join(wanted, key, "left_anti")
-    for ids, how in ((wanted, "left_semi"), (unwanted, "left_anti")):
-        if ids.count() <= MAX_BROADCAST_IDS:
-            return documents.join(F.broadcast(ids), key, how)
-    return documents.join(wanted, key, "left_semi")

@@ -5,33 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.operators.keys import after_stored_keys, number_sparsely
-
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], surrogate: str | None = None
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    insert_only: Sequence[str] = (),
+    nullable_keys: Sequence[str] = (),
 ) -> DataFrame:
     """``stored`` with matching rows updated and the others inserted; nothing is deleted.
 
-    ``incoming`` has one row per key, where a null is a value like any other. A match takes
-    every incoming column, nulls included, and keeps the stored columns that ``incoming`` lacks.
-    Inserted rows get a fresh ``surrogate`` key; stored keys never change. An added column
-    ``change`` says ``INSERTED``, ``UPDATED`` or ``KEPT``.
+    ``incoming`` has one row per key; in ``nullable_keys`` a null matches a null. A match takes
+    the incoming values, nulls included, except in the ``insert_only`` columns and those that
+    ``incoming`` lacks. An added column ``change`` says ``INSERTED``, ``UPDATED`` or ``KEPT``.
     """
-    if surrogate:
-        incoming = after_stored_keys(number_sparsely(incoming, surrogate, keys), stored, surrogate)
     offered = incoming.columns
 
     def merged(name: str) -> str:
         old, new = f"old.`{name}`", f"new.`{name}`"
-        if name == surrogate:
-            return f"coalesce({old}, {new}) AS `{name}`"
-        return f"IF(new._present, {new}, {old}) AS `{name}`" if name in offered else old
+        if name not in offered:
+            return old
+        if name in insert_only:
+            return f"IF(old._present, {old}, {new}) AS `{name}`"
+        return f"IF(new._present, {new}, {old}) AS `{name}`"
 
     old_rows = stored.selectExpr("*", "true AS _present").alias("old")
     new_rows = incoming.selectExpr("*", "true AS _present").alias("new")
-    same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
-    return old_rows.join(new_rows, same_key, "full_outer").selectExpr(
+    same_key = [f"old.{key} {'<=>' if key in nullable_keys else '='} new.{key}" for key in keys]
+    return old_rows.join(new_rows, F.expr(" AND ".join(same_key)), "full_outer").selectExpr(
         *map(merged, stored.columns),
         "IF(new._present, IF(old._present, 'UPDATED', 'INSERTED'), 'KEPT') AS change",
     )

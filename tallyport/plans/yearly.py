@@ -1,11 +1,14 @@
-"""Tables divided by year, of which a merge rewrites only the years that it touches."""
+"""Tables divided by year, merged at a cost that follows the delivery rather than the table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyport.functions.expressions import one_of
 from tallyport.functions.periods import CALENDAR_YEAR, year_of
+from tallyport.operators.frames import stack
+from tallyport.operators.layout import MAX_BROADCAST_IDS, is_small_scan
 from tallyport.session import checkpointed
 from tallyport.sources.workspace import Workspace
 
@@ -16,15 +19,35 @@ def merge_years(
     stored: DataFrame,
     incoming: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    subject: str,
 ) -> None:
     """Write ``merge(stored, incoming)`` as table ``name``, divided by the year of ``date_key``.
 
-    ``stored`` is the table as it stands. The first merge rewrites it whole, to divide it.
+    ``merge`` may only combine rows that agree in ``date_key`` and in the column ``subject``.
+    Years without incoming rows are neither read nor rewritten, once the table is divided. Within
+    the others, stored rows that no incoming row can meet are copied without a shuffle, provided
+    that the incoming subjects and dates are counted to be few enough to broadcast.
     """
     is_divided = workspace.divided_by(name) == "calendar_year"
-    if is_divided:
+    copied = []
+    if is_divided or not is_small_scan(stored):
         incoming = checkpointed(incoming)
-        (years,) = incoming.selectExpr(f"collect_set({year_of('date_key')})").first()
-        stored = stored.where(one_of("calendar_year", years))
-    merged = merge(stored.drop("calendar_year"), incoming).selectExpr("*", CALENDAR_YEAR)
-    workspace.write(name, merged, divide_by="calendar_year", keep_other_parts=is_divided)
+        slot = f"xxhash64({subject}, date_key)"
+        years, slots = incoming.selectExpr(
+            f"collect_set({year_of('date_key')})", f"count(DISTINCT {slot})"
+        ).first()
+        if is_divided:
+            stored = stored.where(one_of("calendar_year", years))
+        stored = stored.drop("calendar_year")
+        if slots <= MAX_BROADCAST_IDS:
+            touched = F.broadcast(incoming.selectExpr(f"{slot} AS _slot").distinct())
+            is_touched = F.expr(f"{slot} = _slot")
+            copied = [stored.join(touched, is_touched, "left_anti")]
+            stored = stored.join(touched, is_touched, "left_semi")
+    merged = stack(merge(stored, incoming), *copied).drop("calendar_year")
+    workspace.write(
+        name,
+        merged.selectExpr("*", CALENDAR_YEAR),
+        divide_by="calendar_year",
+        keep_other_parts=is_divided,
+    )

@@ -13,7 +13,7 @@ from tallyport.functions.trade import (
     opposite_flow,
 )
 
-_CASE_CELL = ["hs6", "partner_code", "period", "flow_key"]
+_CASE_CELL = ["hs6", "partner_code", "date_key", "flow_key"]
 
 _HIGHER_SIDE = {
     "api_ok IS NOT TRUE": "A fetch failed; run the case again.",
@@ -39,15 +39,17 @@ def with_reports(cases: DataFrame, trade: DataFrame) -> DataFrame:
 
     The fact is cut down to one row per requested cell first, so repeated cases multiply nothing.
     """
-    directed = cases.selectExpr("*", f"{direction_flow('direction')} AS flow_key").where(
-        "flow_key IS NOT NULL"
-    )
+    directed = cases.selectExpr(
+        "*",
+        f"{direction_flow('direction')} AS flow_key",
+        "IF(string(try_cast(period AS INT)) = period, try_cast(period AS INT), NULL) AS date_key",
+    ).where("flow_key IS NOT NULL")
     newest = "max_by(struct(primary_value_usd AS value, net_wgt_kg AS weight), trade_key)"
     reports = (
         trade.selectExpr(
             "hs6_reported AS hs6",
             f"IF({IS_OFFICIAL}, partner_code_src, reporter_code) AS partner_code",
-            "string(date_key) AS period",
+            "date_key",
             f"IF({IS_OFFICIAL}, flow_key, {opposite_flow('flow_key')}) AS flow_key",
             "perspective_key",
             "trade_key",

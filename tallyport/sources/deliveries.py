@@ -12,7 +12,7 @@ the record's own fields, a parsed row has ``delivery_id``, ``name``, ``received_
 from pyspark.sql import DataFrame
 
 from tallyport.functions.expressions import literal, named
-from tallyport.operators.frames import with_ids
+from tallyport.operators.layout import with_ids
 
 
 def file_deliveries(trade_batches: DataFrame) -> DataFrame:

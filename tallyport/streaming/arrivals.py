@@ -52,9 +52,9 @@ def merge_arrival(
     workspace: Workspace, name: str, incoming: DataFrame, settle: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Let ``settle`` reduce the stored and ``incoming`` rows of the touched years to one per key."""
-    stored = workspace.read(name) if workspace.is_written(name) else incoming.limit(0)
+    stored = workspace.read(name) if workspace.is_written(name) else settle(incoming).limit(0)
 
     def merge(old: DataFrame, new: DataFrame) -> DataFrame:
         return settle(old.selectExpr(*new.columns).unionByName(new))
 
-    merge_years(workspace, name, stored, incoming, merge)
+    merge_years(workspace, name, stored, incoming, merge, subject="hs6")

@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.operators.frames import spread, stack
+from tallyport.operators.frames import stack
+from tallyport.operators.layout import spread
 from tallyport.operators.winners import greatest_per_key
 from tallyport.session import checkpointed, together
 from tallyport.sources.deliveries import file_deliveries

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyport.session import build_session
+from tests.builders import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +37,9 @@ def medium(data_root) -> str:
 @pytest.fixture
 def work(tmp_path) -> str:
     return str(tmp_path / "work")
+
+
+@pytest.fixture
+def given(tmp_path_factory):
+    """Writes the rows given per table to a new data folder, and returns its path."""
+    return lambda **tables: write_inputs(tmp_path_factory.mktemp("data"), **tables)
