@@ -6,6 +6,7 @@ from tallyport.analytics.official import official_totals
 from tallyport.functions.expressions import named
 from tallyport.functions.numbers import usd
 from tallyport.operators.components import connected_components
+from tallyport.operators.joins import look_up
 
 
 def code_families(commodities: DataFrame, trade: DataFrame) -> DataFrame:
@@ -30,4 +31,4 @@ def code_families(commodities: DataFrame, trade: DataFrame) -> DataFrame:
             )
         )
     )
-    return members.join(families, "component").drop("component", "commodity_key")
+    return look_up(members, families, ["component"]).drop("component", "commodity_key")

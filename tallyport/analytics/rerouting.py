@@ -46,7 +46,8 @@ def rerouting_alerts(
     correlation, the duty at stake, and the destination reporting more than home does.
     """
     foreign = countries_only(partners).where("NOT is_home")
-    surges = checkpointed(_surges(_lane_years(trade, foreign), min_growth_pct, min_months))
+    surges = _surges(_lane_years(trade), min_growth_pct, min_months)
+    surges = checkpointed(surges.join(foreign, "partner_key", "left_semi"))
     origins = (
         surges.where(f"flow_key = {IMPORT}")
         .groupBy("commodity_key", "calendar_year")
@@ -91,10 +92,10 @@ def rerouting_alerts(
         .selectExpr("*", f"round({points}, 3) AS risk_score")
     )
     order = ["risk_score DESC", "rerouted_usd DESC", "hs6", "calendar_year", "destination_code"]
-    return number_in_order(checkpointed(alerts), "alert_rank", "-floor(risk_score * 10)", order)
+    return number_in_order(checkpointed(alerts), "alert_rank", "-floor(risk_score * 100)", order)
 
 
-def _lane_years(trade: DataFrame, partners: DataFrame) -> DataFrame:
+def _lane_years(trade: DataFrame) -> DataFrame:
     """Home's yearly total and monthly values per product, partner and flow."""
     official = f"FILTER (WHERE {IS_OFFICIAL})"
     month_values = ", ".join(
@@ -102,8 +103,7 @@ def _lane_years(trade: DataFrame, partners: DataFrame) -> DataFrame:
         for month in range(1, 13)
     )
     return (
-        trade.join(partners, "partner_key", "left_semi")
-        .selectExpr(
+        trade.selectExpr(
             "* EXCEPT (flow_key)",
             f"IF({IS_OFFICIAL}, flow_key, {opposite_flow('flow_key')}) AS flow_key",
             CALENDAR_YEAR,

@@ -1,11 +1,11 @@
-"""Landing: staging CSV files become text tables, line for line."""
+"""Landing: staging CSV files become text tables, line for line, for the next load to read."""
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyport.functions.expressions import lookup, named
+from tallyport.functions.expressions import named
 from tallyport.operators.frames import observed, stack
 from tallyport.plans import extract
 from tallyport.session import together
@@ -36,53 +36,58 @@ def land_staging_files(
     outgoing, written = observed(workspace.input("trade_landing"), **_LINES_PER_FILE)
     workspace.write("staging/handover", outgoing, "csv", divide_by="staging_file")
     landed = _replace_trade_landing(workspace, workspace.read("staging/handover"))
-    _check_counts(workspace, "land_staging_files", written.get, landed)
+    _check_counts(workspace, written.get, landed)
     return type_fields(workspace.read("trade_landing"))
 
 
 def land_extracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the five extracts and land their files for the next refresh, counting every line."""
+    """Run the five extracts and land their files, checking that every staged line arrives."""
     workspace = Workspace(spark, data_dir, work_dir)
-    together(spark, *[partial(job, spark, data_dir, workspace.folder.path) for job in _EXTRACTS])
+    work_dir = workspace.folder.path
+    together(spark, *[partial(job, spark, data_dir, work_dir) for job in _EXTRACTS])
     written = {file: workspace.last_report(f"staging_{file}")["rows"] for file in LAYOUTS}
-    landed = land_files(workspace, {file: workspace.locations(f"staging/{file}") for file in LAYOUTS})
-    _check_counts(workspace, "land_extracts", written, landed)
-    tables = workspace.tables("trade_landing", *[f"{file}_landing" for file in _FEED_FILES])
-    return (
-        stack(*[table.select("staging_file", "year") for table in tables])
-        .groupBy("staging_file")
-        .agg(
-            *named(
-                written_rows=f"bigint({lookup('staging_file', written)})",
-                landed_rows="count(*)",
-                first_year="min(int(year))",
-                last_year="max(int(year))",
-            )
-        )
-    )
-
-
-def land_files(workspace: Workspace, paths: Mapping[str, str | list[str]]) -> dict[str, int]:
-    """Replace the landing tables with the five staging files at ``paths``, wherever they were made.
+    paths = {file: workspace.locations(f"staging/{file}")[0] for file in LAYOUTS}
+    return land_csv_files(spark, data_dir, work_dir, **paths, expected=written)
+
+
+def land_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    core: str,
+    bridge: str,
+    mirror: str,
+    tariff: str,
+    macro: str,
+    expected: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Land five staging files, wherever they were made, and return each one's size and years.
 
-    Lines are numbered straight off the scan, so a file's lines keep their order and a retried
-    task repeats its numbers. Returns the number of lines landed per file.
+    ``expected`` gives the number of lines that some or all of the files must have. Lines are
+    numbered straight off the scan, so they keep their order and a retried task repeats itself.
     """
+    workspace = Workspace(spark, data_dir, work_dir)
     files = {
-        file: read_staging_csv(workspace.spark, paths[file], columns).selectExpr(
-            f"'{file}' AS staging_file", "*"
-        )
-        for file, columns in LAYOUTS.items()
+        file: read_staging_csv(spark, path, columns).selectExpr(f"'{file}' AS staging_file", "*")
+        for (file, columns), path in zip(LAYOUTS.items(), (core, bridge, mirror, tariff, macro))
     }
     trade = stack(*[files[file] for file in TRADE_FILES]).selectExpr(
         "monotonically_increasing_id() AS line_id", "staging_file", *LANDING_FIELDS
     )
     landed, *others = together(
-        workspace.spark,
+        spark,
         partial(_replace_trade_landing, workspace, trade),
         *[partial(workspace.write_counted, f"{file}_landing", files[file]) for file in _FEED_FILES],
     )
-    return landed | dict(zip(_FEED_FILES, others))
+    _check_counts(workspace, expected or {}, landed | dict(zip(_FEED_FILES, others)))
+    tables = workspace.tables(*[f"{name}_landing" for name in ("trade", *_FEED_FILES)])
+    return (
+        stack(*tables)
+        .selectExpr("staging_file", "try_cast(year AS INT) AS year")
+        .groupBy("staging_file")
+        .agg(*named(row_count="count(*)", first_year="min(year)", last_year="max(year)"))
+    )
 
 
 def _replace_trade_landing(workspace: Workspace, lines: DataFrame) -> dict[str, int]:
@@ -92,8 +97,9 @@ def _replace_trade_landing(workspace: Workspace, lines: DataFrame) -> dict[str,
 
 
 def _check_counts(
-    workspace: Workspace, job: str, written: Mapping[str, int], landed: Mapping[str, int]
+    workspace: Workspace, written: Mapping[str, int], landed: Mapping[str, int]
 ) -> None:
-    workspace.report(job, "PASS" if written == landed else "FAIL", written=written, landed=landed)
-    if written != landed:
+    is_complete = written.items() <= landed.items()
+    workspace.report("landing", "PASS" if is_complete else "FAIL", written=written, landed=landed)
+    if not is_complete:
         raise LostLines(f"Wrote {written} but landed {landed}")

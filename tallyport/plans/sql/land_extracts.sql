@@ -1,6 +1,5 @@
 -- The size and span of each freshly extracted staging file.
-SELECT staging_file, count(*) AS written_rows, count(*) AS landed_rows, min(year) AS first_year,
-    max(year) AS last_year
+SELECT staging_file, count(*) AS row_count, min(year) AS first_year, max(year) AS last_year
 FROM (
     SELECT CASE kind WHEN 'vn' THEN 'core' WHEN 'vnbr' THEN 'bridge' ELSE 'mirror' END, year
     FROM {{staged_records}} WHERE is_latest

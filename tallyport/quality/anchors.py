@@ -7,6 +7,7 @@ from tallyport.functions.expressions import first_match, lookup, named
 from tallyport.functions.numbers import finite_double, number, usd
 from tallyport.functions.text import has_digits
 from tallyport.functions.trade import IS_MIRROR, direction_flow, opposite_flow
+from tallyport.operators.joins import look_up, look_up_few
 from tallyport.quality.probes import sample_field
 from tallyport.reconcile.cases import with_reports
 from tallyport.staging.landing import COUNTERPARTY, IS_MIRROR_LINE, trim_fields
@@ -47,7 +48,6 @@ def validate_trade(cases: DataFrame, landing: DataFrame, tolerance: float = 0.01
             f"{COUNTERPARTY} AS partner_code",
             f"IF({IS_MIRROR_LINE}, 'MIRROR', 'HOME') AS side",
         )
-        .join(anchors, cell, "left_semi")
         .groupBy(*cell)
         .agg(*named(staged_usd=number("max_by(primary_value_usd, line_id)")))
     )
@@ -59,7 +59,7 @@ def validate_trade(cases: DataFrame, landing: DataFrame, tolerance: float = 0.01
         },
         "MISMATCH",
     )
-    return anchors.join(staged, cell, "left").selectExpr(
+    return look_up_few(anchors, staged, cell).selectExpr(
         "case_id", "side", "anchor_usd", "staged_usd", f"{status} AS status"
     )
 
@@ -88,7 +88,7 @@ def validate_tariffs(probes: DataFrame, staged: DataFrame, tolerance: float = 0.
         {"staged_pct IS NULL": "MISSING", f"abs(staged_pct - anchor_pct) <= {tolerance}": "MATCH"},
         "MISMATCH",
     )
-    return anchors.join(rates, key, "left").selectExpr("*", f"{status} AS status")
+    return look_up(anchors, rates, key).selectExpr("*", f"{status} AS status")
 
 
 def validate_macro(probes: DataFrame, staged: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -109,6 +109,6 @@ def validate_macro(probes: DataFrame, staged: DataFrame, tolerance: float = 0.00
     status = first_match(
         {"staged_value IS NULL": "MISSING", f"rel_diff <= {tolerance}": "MATCH"}, "WARN_REVISION"
     )
-    return anchors.join(values, key, "left").selectExpr(
+    return look_up(anchors, values, key).selectExpr(
         "*", "abs(staged_value - anchor_value) / abs(anchor_value) AS rel_diff", f"{status} AS status"
     )

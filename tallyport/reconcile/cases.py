@@ -12,6 +12,7 @@ from tallyport.functions.trade import (
     discrepancy_level,
     opposite_flow,
 )
+from tallyport.operators.joins import look_up_few
 
 _CASE_CELL = ["hs6", "partner_code", "date_key", "flow_key"]
 
@@ -56,7 +57,6 @@ def with_reports(cases: DataFrame, trade: DataFrame) -> DataFrame:
             "primary_value_usd",
             "net_wgt_kg",
         )
-        .join(directed, _CASE_CELL, "left_semi")
         .groupBy(*_CASE_CELL)
         .agg(
             *named(
@@ -65,7 +65,7 @@ def with_reports(cases: DataFrame, trade: DataFrame) -> DataFrame:
             )
         )
     )
-    return directed.join(reports, _CASE_CELL, "left")
+    return look_up_few(directed, reports, _CASE_CELL)
 
 
 def check_cases(cases: DataFrame, trade: DataFrame) -> DataFrame:

@@ -38,9 +38,7 @@ def as_text(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return rows.selectExpr(*keep, *[f"{text(name)} AS {name}" for name in columns])
 
 
-def read_staging_csv(
-    spark: SparkSession, paths: str | list[str], columns: Sequence[str]
-) -> DataFrame:
+def read_staging_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read quoted CSV by position, all as text. A BOM and CRLF line ends are accepted."""
     schema = ", ".join(f"{name} string" for name in columns)
-    return spark.read.load(paths, "csv", schema, **FORMAT_OPTIONS["csv"])
+    return spark.read.load(str(path), "csv", schema, **FORMAT_OPTIONS["csv"])

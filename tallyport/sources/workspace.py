@@ -84,6 +84,8 @@ class Workspace:
         """The table as last written, or else as delivered."""
         manifest = self._manifest(name)
         if manifest is None:
+            if name not in TABLES:
+                raise FileNotFoundError(f"No job has written {name} to {self.folder.path}")
             return self.input(name)
         if not manifest["folders"]:
             return empty_table(self.spark, manifest["schema"])

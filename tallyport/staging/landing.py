@@ -1,13 +1,14 @@
-"""Landed trade lines: all text, exactly as the staging files had them."""
+"""Landed lines: all text, exactly as the staging files had them."""
 
 from pyspark.sql import DataFrame
 
 from tallyport.domain import MIRROR, OFFICIAL
-from tallyport.functions.numbers import number
+from tallyport.functions.numbers import finite_double, number
 from tallyport.functions.periods import utc_time
 from tallyport.functions.text import flag, has_digits, trimmed
 from tallyport.schemas import TRADE_MEASURES
 from tallyport.sources.staging_csv import LAYOUTS
+from tallyport.sources.tariff_xml import CODES, LINE_COUNTS, RATES
 
 TRADE_FILES = ("core", "bridge", "mirror")
 LANDING_FIELDS = LAYOUTS["mirror"]
@@ -47,3 +48,33 @@ def type_fields(landing: DataFrame) -> DataFrame:
         "hs6_original",
         "maps_to_hs6",
     )
+
+
+def type_tariffs(landing: DataFrame) -> DataFrame:
+    """Landed tariff lines as the staged rows that they were written from."""
+    return landing.selectExpr(
+        f"{trimmed('combo_type')} AS combo_type",
+        *[f"coalesce(trim({name}), '') AS {name}" for name in (*CODES, "datatype")],
+        *[f"{number(name, 'DECIMAL(9,4)')} AS {name}" for name in RATES],
+        *[f"try_cast({name} AS INT) AS {name}" for name in LINE_COUNTS],
+        *_year_and_lineage(),
+    )
+
+
+def type_macro(landing: DataFrame) -> DataFrame:
+    """Landed macro lines as the staged rows that they were written from."""
+    labels = ("country_iso3", "country_name", "indicator", "indicator_name")
+    return landing.selectExpr(
+        *[f"coalesce(trim({name}), '') AS {name}" for name in labels],
+        f"{finite_double('value')} AS value",
+        f"{number('value', 'DECIMAL(18,2)')} AS exact_value",
+        *_year_and_lineage(),
+    )
+
+
+def _year_and_lineage() -> list[str]:
+    return [
+        f"IF({has_digits('trim(year)', 4)}, try_cast(year AS INT), NULL) AS year",
+        "source_system",
+        f"{utc_time('trim(extracted_at)')} AS extracted_at",
+    ]

@@ -20,6 +20,7 @@ from tallyport.operators.frames import inline_table, stack
 from tallyport.operators.keys import after_stored_keys, number_in_order
 from tallyport.schemas import GRAINS
 from tallyport.staging.landing import COUNTERPARTY, CURRENT_CODE, trim_fields
+from tallyport.staging.rows import source_system
 
 COUNTRY_ATTRIBUTES = ("iso3", "region", "sub_region", "income_group", "has_fta", "fta_name")
 
@@ -166,3 +167,14 @@ def landed_batches(landing: DataFrame) -> DataFrame:
         .groupBy(*GRAINS["dim_audit"])
         .agg(*named(extracted_at=f"max({utc_time('extracted_at')})", row_count="count(*)"))
     )
+
+
+def feed_batch(staged: DataFrame, feed: str) -> DataFrame:
+    """The single audit batch under which all ``tariff`` or all ``macro`` rows are loaded."""
+    return staged.selectExpr(
+        f"'{feed}_load' AS batch_id",
+        f"'{feed}' AS staging_file",
+        f"'{source_system(feed)}' AS source_system",
+        "max(extracted_at) AS extracted_at",
+        "count(*) AS row_count",
+    )

@@ -249,8 +249,10 @@ def test_files_of_other_tools_land_with_bom_and_crlf(spark, given, work, tmp_pat
             writer = csv.DictWriter(file, columns, extrasaction="ignore")
             writer.writeheader()
             writer.writerows({"hs6": "090111", "commodity_desc": text} for text in descriptions)
-    workspace = Workspace(spark, given(), work)
-    landed = land.land_files(workspace, {name: str(tmp_path / f"{name}.csv") for name in LAYOUTS})
-    assert landed == dict.fromkeys(LAYOUTS, 4)
+    data, paths = given(), {name: tmp_path / f"{name}.csv" for name in LAYOUTS}
+    assert values(land.land_csv_files(spark, data, work, **paths), "row_count") == [4] * 5
+    with pytest.raises(land.LostLines):
+        land.land_csv_files(spark, data, **paths, expected={"macro": 5})
+    workspace = Workspace(spark, data, work)
     lines = workspace.read("trade_landing").where("staging_file = 'bridge' AND hs6 = '090111'")
     assert [text for _, text in values(lines, "line_id", "commodity_desc")] == descriptions

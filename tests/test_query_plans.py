@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyport.analytics import queries as analytics
+from tallyport.operators.joins import look_up
 from tallyport.plans import marts
 from tallyport.quality import queries as quality
 from tallyport.reconcile import queries as reconcile
@@ -69,6 +70,18 @@ def test_hot_groups_are_cut_down_before_the_shuffle(spark, small, plan):
         assert re.search(r"row_number\(\), \d, Partial", plan(result))
 
 
+def test_a_hot_key_is_split_when_it_meets_an_aggregate(without_broadcasts, plan):
+    session = without_broadcasts
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
+    joined = look_up(rows, rows.groupBy("k").count(), ["k"])
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in plan(joined)
+
+
 def test_one_year_of_a_mart_is_read_alone(spark, small, plan):
     year = marts.mart_reconciliation(spark, small).where("calendar_year = 2020")
     assert re.search(r"PartitionFilters: .*calendar_year#\d+ = 2020", plan(year))
