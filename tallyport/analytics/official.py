@@ -8,18 +8,13 @@ ever see totals.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.domain import WORLD
 from tallyport.functions.expressions import named
 from tallyport.functions.numbers import usd
 from tallyport.functions.periods import CALENDAR_YEAR
-from tallyport.functions.trade import IS_OFFICIAL
+from tallyport.functions.trade import IS_BILATERAL, IS_OFFICIAL
 
 # Which official rows count. "all" adds World to the partners that it already contains.
-PARTNER_SCOPES = {
-    "all": "true",
-    "bilateral": f"partner_code_src <> '{WORLD}'",
-    "world": f"partner_code_src = '{WORLD}'",
-}
+PARTNER_SCOPES = {"all": "true", "bilateral": IS_BILATERAL, "world": f"NOT ({IS_BILATERAL})"}
 
 TOTAL_USD = usd("sum(total)")
 

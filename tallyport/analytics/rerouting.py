@@ -16,7 +16,7 @@ from tallyport.domain import EXPORT, IMPORT, MARKET_GENERAL, MFN
 from tallyport.functions.expressions import named
 from tallyport.functions.numbers import quotient, usd
 from tallyport.functions.periods import CALENDAR_YEAR, month_of, year_of
-from tallyport.functions.trade import IS_MIRROR, IS_OFFICIAL, opposite_flow
+from tallyport.functions.trade import HOME_FLOW, IS_MIRROR, IS_OFFICIAL
 from tallyport.operators.keys import number_in_order
 from tallyport.session import checkpointed
 
@@ -105,7 +105,7 @@ def _lane_years(trade: DataFrame) -> DataFrame:
     return (
         trade.selectExpr(
             "* EXCEPT (flow_key)",
-            f"IF({IS_OFFICIAL}, flow_key, {opposite_flow('flow_key')}) AS flow_key",
+            f"{HOME_FLOW} AS flow_key",
             CALENDAR_YEAR,
             "primary_value_usd AS value",
         )
@@ -160,4 +160,5 @@ def _correlation(lag: int) -> str:
     def spread(a: str, b: str) -> str:
         return f"({n} * {total(f'{a} * {b}')} - {total(a)} * {total(b)})"
 
-    return f"try_divide({spread('x', 'y')}, sqrt(greatest({spread('x', 'x')} * {spread('y', 'y')}, 0)))"
+    variances = f"greatest({spread('x', 'x')} * {spread('y', 'y')}, 0)"
+    return f"try_divide({spread('x', 'y')}, sqrt({variances}))"

@@ -37,7 +37,9 @@ def _profile(monthly: DataFrame, series: list[str]) -> DataFrame:
         )
         .selectExpr("*", f"avg(mean) OVER (PARTITION BY {', '.join(series)}) AS base")
         .selectExpr(
-            "*", f"{quotient('mean', 'base', times=100)} AS seasonal_index", f"{label} AS season_label"
+            "*",
+            f"{quotient('mean', 'base', times=100)} AS seasonal_index",
+            f"{label} AS season_label",
         )
     )
 

@@ -12,5 +12,6 @@ WITH markets AS (
 SELECT calendar_year, flow_key, hhi::DECIMAL(28, 0) AS hhi_index,
     if(hhi < 1500, 'DISPERSED', if(hhi <= 2500, 'MODERATE', 'HIGH')) AS hhi_interpretation,
     cr4::DECIMAL(28, 2) AS cr4_pct,
-    if(cr4 > 80, 'VERY_CONCENTRATED', if(cr4 > 60, 'CONCENTRATED', 'DISPERSED')) AS cr4_interpretation
+    if(cr4 > 80, 'VERY_CONCENTRATED', if(cr4 > 60, 'CONCENTRATED', 'DISPERSED'))
+        AS cr4_interpretation
 FROM measures

@@ -8,7 +8,8 @@ WITH gdp AS (
     GROUP BY ALL
 )
 SELECT partner_key, partner_name, calendar_year, gdp.value AS gdp_usd,
-    100 * (gdp.value - earlier.value) / nullif(earlier.value, 0) AS gdp_growth_pct, export_value_usd,
+    100 * (gdp.value - earlier.value) / nullif(earlier.value, 0) AS gdp_growth_pct,
+    export_value_usd,
     1e6 * export_value_usd / nullif(gdp.value, 0) AS exports_per_million_gdp
 FROM gdp
 JOIN dim_partner USING (partner_key)

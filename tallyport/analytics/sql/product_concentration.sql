@@ -12,6 +12,7 @@ WITH lanes AS (
 )
 SELECT * EXCLUDE (totals, top_partner_code),
     list_sum([(100 * t / nullif(total_value_usd, 0)) ^ 2 FOR t IN totals]) AS hhi_index,
-    100 * list_sum([t FOR t IN totals IF t >= totals[:3][-1]]) / nullif(total_value_usd, 0) AS top3_pct,
+    100 * list_sum([t FOR t IN totals IF t >= totals[:3][-1]]) / nullif(total_value_usd, 0)
+        AS top3_pct,
     top_partner_code
 FROM markets

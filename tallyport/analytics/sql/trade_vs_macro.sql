@@ -7,7 +7,8 @@ WITH home AS (
     SELECT calendar_year,
         (sum(if(flow_key = 1, usd, 0)) * 0.000001)::DECIMAL(28, 2) AS export_mil_usd,
         (sum(if(flow_key = 2, usd, 0)) * 0.000001)::DECIMAL(28, 2) AS import_mil_usd,
-        (SELECT value FROM home WHERE year = calendar_year AND indicator_key = 1) AS gdp_current_usd,
+        (SELECT value FROM home WHERE year = calendar_year AND indicator_key = 1)
+            AS gdp_current_usd,
         (SELECT value FROM home WHERE year = calendar_year AND indicator_key = 4) AS exchange_rate
     FROM {{official_reports}}
     GROUP BY calendar_year

@@ -1,4 +1,5 @@
 -- Growth on the nearest earlier year with data.
 SELECT calendar_year, partner_name, flow_key, total AS total_value_usd, earlier AS prev_year_value,
-    (100 * (total - earlier) / nullif(earlier, 0))::DECIMAL(38, 12)::DECIMAL(28, 2) AS yoy_growth_pct
+    (100 * (total - earlier) / nullif(earlier, 0))::DECIMAL(38, 12)::DECIMAL(28, 2)
+        AS yoy_growth_pct
 FROM {{partner_years}}

@@ -77,7 +77,9 @@ def trade_balance(trade: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def monthly_growth(trade: DataFrame, partners: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+def monthly_growth(
+    trade: DataFrame, partners: DataFrame, years: Sequence[int] = YEARS
+) -> DataFrame:
     """Each product's monthly growth and year-to-date total, on a calendar without holes.
 
     A month without reports is null, not zero, and nothing is compared across such a gap.
@@ -96,19 +98,21 @@ def monthly_growth(trade: DataFrame, partners: DataFrame, years: Sequence[int] =
         earlier = f"lag(value_usd, {months}) OVER ({series} ORDER BY year, date_key)"
         return quotient(f"value_usd - {earlier}", earlier, times=100)
 
-    year_to_date = f"sum(value_usd) OVER ({series}, year ORDER BY date_key ROWS UNBOUNDED PRECEDING)"
+    so_far = f"sum(value_usd) OVER ({series}, year ORDER BY date_key ROWS UNBOUNDED PRECEDING)"
     return (
         official_totals(bilateral_rows(trade, partners), "commodity_key", "flow_key", "date_key")
         .groupBy("commodity_key", "flow_key")
         .agg(*named(reported=reported))
         .selectExpr("*", f"explode(array({calendar})) AS date_key")
         .selectExpr(
-            "* EXCEPT (reported)", "reported[date_key] AS value_usd", f"{year_of('date_key')} AS year"
+            "* EXCEPT (reported)",
+            "reported[date_key] AS value_usd",
+            f"{year_of('date_key')} AS year",
         )
         .selectExpr(
             "* EXCEPT (year)",
             f"{growth(1)} AS mom_pct",
             f"{growth(12)} AS yoy_pct",
-            f"{usd(year_to_date)} AS ytd_value_usd",
+            f"{usd(so_far)} AS ytd_value_usd",
         )
     )

@@ -140,7 +140,9 @@ def hierarchy_rollup(trade: DataFrame, partners: DataFrame, commodities: DataFra
 
     def leaves(totals: DataFrame, hierarchy: str, *path: str) -> DataFrame:
         nodes = [f"{node} AS {level}" for node, level in zip(path, levels)]
-        return totals.selectExpr(f"'{hierarchy}' AS hierarchy", *nodes, "flow_key", "total", "records")
+        return totals.selectExpr(
+            f"'{hierarchy}' AS hierarchy", *nodes, "flow_key", "total", "records"
+        )
 
     year = year_label("date_key")
     quarter = f"concat({year}, '-Q', {quarter_of('date_key')})"

@@ -79,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 1 if it reported a failed check, so schedulers can react."""
     options = vars(build_parser().parse_args(arguments))
-    job, output, file_format, show = (options.pop(key) for key in ("job", "output", "format", "show"))
+    job, output, file_format, show = map(options.pop, ("job", "output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     watch = _FailureWatch()

@@ -16,7 +16,7 @@ from tallyport.functions.text import has_digits, matches
 # Slices of the trade fact.
 IS_OFFICIAL = f"perspective_key = {OFFICIAL}"
 IS_MIRROR = f"perspective_key = {MIRROR}"
-IS_WORLD_TOTAL = f"({IS_OFFICIAL} AND partner_code_src = '{WORLD}')"
+IS_BILATERAL = f"partner_code_src <> '{WORLD}'"
 
 
 def is_country_code(text: str) -> str:
@@ -32,6 +32,10 @@ def opposite_flow(flow_key: str) -> str:
     return f"IF({flow_key} = {EXPORT}, {IMPORT}, {EXPORT})"
 
 
+# The flow of a fact row as home sees it, whoever reported it.
+HOME_FLOW = f"IF({IS_OFFICIAL}, flow_key, {opposite_flow('flow_key')})"
+
+
 def direction_flow(direction: str) -> str:
     """The flow key for ``EXPORT`` or ``IMPORT`` in any case, else null."""
     return first_match(

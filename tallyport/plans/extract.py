@@ -15,10 +15,8 @@ from tallyport.plans import intake
 from tallyport.quality import anchors, annual, coverage
 from tallyport.session import together
 from tallyport.sources.deliveries import feed_deliveries, file_deliveries
-from tallyport.sources.macro_json import parse_macro
 from tallyport.sources.staging_csv import LAYOUTS
-from tallyport.sources.tariff_xml import parse_tariffs
-from tallyport.sources.trade_json import is_batch_of, parse_batches
+from tallyport.sources.trade_json import is_batch_of
 from tallyport.sources.workspace import Workspace
 from tallyport.staging.rows import as_landing, staged_answers, staged_trade
 
@@ -42,7 +40,7 @@ def extract_home_trade(
     """Stage home's monthly trade batches as the core file, checked against noted values."""
     workspace = Workspace(spark, data_dir, work_dir)
     batches = _batches(workspace, "core", years)
-    parsed = intake.take_deliveries(workspace, "core", batches, parse_batches, force, rebuild_only)
+    parsed = intake.take_deliveries(workspace, "core", batches, force, rebuild_only)
     staged = staged_trade(parsed)
     lines = as_landing(staged)
     return _deliver(
@@ -64,10 +62,10 @@ def extract_bridge_trade(
     force: bool = False,
     rebuild_only: bool = False,
 ) -> DataFrame:
-    """Stage home's reports under retired codes with today's codes, checked against annual totals."""
+    """Stage home's reports under retired codes, mapped to today's and checked by annual totals."""
     workspace = Workspace(spark, data_dir, work_dir)
     batches = _batches(workspace, "bridge", years)
-    parsed = intake.take_deliveries(workspace, "bridge", batches, parse_batches, force, rebuild_only)
+    parsed = intake.take_deliveries(workspace, "bridge", batches, force, rebuild_only)
     staged = staged_trade(parsed, workspace.read("dim_commodity"))
     return _deliver(
         workspace,
@@ -92,7 +90,7 @@ def extract_mirror_trade(
     """Stage what partners report about their trade with home, with bridged codes and roles."""
     workspace = Workspace(spark, data_dir, work_dir)
     batches = _batches(workspace, "mirror", years, reporters)
-    parsed = intake.take_deliveries(workspace, "mirror", batches, parse_batches, force, rebuild_only)
+    parsed = intake.take_deliveries(workspace, "mirror", batches, force, rebuild_only)
     staged = staged_trade(parsed, workspace.read("dim_commodity"))
     lines = as_landing(staged)
     return _deliver(
@@ -118,8 +116,9 @@ def extract_tariffs(
     if scope not in TARIFF_SCOPES:
         raise ValueError(f"scope must be one of {list(TARIFF_SCOPES)}")
     workspace = Workspace(spark, data_dir, work_dir)
-    answers = feed_deliveries(workspace.read("feed_responses"), "tariff").where(TARIFF_SCOPES[scope])
-    parsed = intake.take_deliveries(workspace, "tariff", answers, parse_tariffs, force, rebuild_only)
+    answers = feed_deliveries(workspace.read("feed_responses"), "tariff")
+    in_scope = answers.where(TARIFF_SCOPES[scope])
+    parsed = intake.take_deliveries(workspace, "tariff", in_scope, force, rebuild_only)
     staged = staged_answers(parsed, "tariff")
     return _deliver(
         workspace,
@@ -142,7 +141,7 @@ def extract_macro(
     """Stage annual macro indicators from JSON answers of varying shape."""
     workspace = Workspace(spark, data_dir, work_dir)
     answers = feed_deliveries(workspace.read("feed_responses"), "macro")
-    parsed = intake.take_deliveries(workspace, "macro", answers, parse_macro, force, rebuild_only)
+    parsed = intake.take_deliveries(workspace, "macro", answers, force, rebuild_only)
     staged = staged_answers(parsed, "macro")
     return _deliver(
         workspace,

@@ -14,7 +14,7 @@ from tallyport.quality.acceptance import constraint_checks
 from tallyport.schemas import GRAINS, STAR, SURROGATE_KEYS, column_types
 from tallyport.session import checkpointed, together
 from tallyport.sources.deliveries import file_deliveries
-from tallyport.sources.trade_json import is_batch_of, parse_batches
+from tallyport.sources.trade_json import is_batch_of
 from tallyport.sources.workspace import Workspace
 from tallyport.staging.landing import TRADE_FILES
 from tallyport.staging.rows import as_landing, staged_trade
@@ -34,7 +34,7 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, work_dir: str | None =
     workspace = Workspace(spark, data_dir, f"{current.folder.path}/rebuild")
 
     batches = file_deliveries(files).where(is_batch_of(*TRADE_FILES))
-    parsed = intake.take_deliveries(workspace, "trade", batches, parse_batches)
+    parsed = intake.take_deliveries(workspace, "trade", batches)
     staged = staged_trade(parsed, products).selectExpr("*", f"{STAGED_REASON} AS reason")
     workspace.write("staged_trade", staged)
     staged = workspace.read("staged_trade")

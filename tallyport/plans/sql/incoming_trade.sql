@@ -4,7 +4,8 @@ SELECT try_cast(period AS INT) AS date_key, partner_key, commodity_key,
     batch_id, primary_value_usd, net_wgt_kg, qty, fob_value_usd, cif_value_usd,
     coalesce(hs6_original, w.hs6) AS hs6_reported,
     if(perspective_key = 2, mirror_role, NULL) AS mirror_role,
-    if(perspective_key = 2 AND lower(is_reported) IN ('true', 'false'), lower(is_reported) = 'true', NULL)
+    if(perspective_key = 2 AND lower(is_reported) IN ('true', 'false'), lower(is_reported) = 'true',
+        NULL)
         AS is_reported,
     counterparty
 FROM {{winning_lines}} w

@@ -8,7 +8,8 @@ WITH lines AS (
     UNION SELECT period::INT FROM lines
     UNION SELECT period[:4]::INT * 100 FROM lines WHERE staging_file = 'core'
 )
-SELECT date_key, date_key // 100 AS calendar_year, (nullif(date_key % 100, 0) - 1) // 3 + 1 AS quarter,
+SELECT date_key, date_key // 100 AS calendar_year, (nullif(date_key % 100, 0) - 1) // 3
+    + 1 AS quarter,
     nullif(date_key % 100, 0) AS month, if(month IS NULL, 'YEAR', 'MONTH') AS granularity,
     printf('%04d', calendar_year) || coalesce(printf('-%02d', month), '') AS date_label
 FROM used

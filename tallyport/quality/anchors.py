@@ -110,5 +110,7 @@ def validate_macro(probes: DataFrame, staged: DataFrame, tolerance: float = 0.00
         {"staged_value IS NULL": "MISSING", f"rel_diff <= {tolerance}": "MATCH"}, "WARN_REVISION"
     )
     return look_up(anchors, values, key).selectExpr(
-        "*", "abs(staged_value - anchor_value) / abs(anchor_value) AS rel_diff", f"{status} AS status"
+        "*",
+        "abs(staged_value - anchor_value) / abs(anchor_value) AS rel_diff",
+        f"{status} AS status",
     )

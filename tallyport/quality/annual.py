@@ -16,7 +16,8 @@ _SERIES_YEAR = ["hs6", "flow_code", "year"]
 
 def latest_annual(annual_totals: DataFrame) -> DataFrame:
     """The latest fetch of each annual figure."""
-    return greatest_per_key(annual_totals, _SERIES_YEAR, ["fetched_at", "ok", "value_usd", "cmd_desc"])
+    order = ["fetched_at", "ok", "value_usd", "cmd_desc"]
+    return greatest_per_key(annual_totals, _SERIES_YEAR, order)
 
 
 def published(annual_totals: DataFrame, year: int) -> DataFrame:
@@ -100,7 +101,11 @@ def _compare_with_annual(monthly: DataFrame, annual_totals: DataFrame, how: str)
         "WARN_MISMATCH",
     )
     tier = first_match(
-        {"diff_usd IS NULL": None, "abs(diff_usd) <= 0.01": "MATCH", "abs(diff_usd) <= 1": "ROUNDING"},
+        {
+            "diff_usd IS NULL": None,
+            "abs(diff_usd) <= 0.01": "MATCH",
+            "abs(diff_usd) <= 1": "ROUNDING",
+        },
         "SOURCE_LEVEL_DIFF",
     )
     return monthly.join(annual, _SERIES_YEAR, how).selectExpr(

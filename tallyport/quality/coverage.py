@@ -43,6 +43,7 @@ def coverage_audit(
     """
     cells = [f"{flow}{year}" for flow in FLOW_CODES.values() for year in years]
     cell = "concat(flow_code, left(period, 4))"
+    seen = "struct(bit_count(bit_or(month_bit)) AS months, any(is_core) AS has_core)"
     found = (
         trim_fields(landing.where(f"NOT {IS_MIRROR_LINE}"))
         .where(f"{is_month('period')} AND {is_product_code(CURRENT_CODE)}")
@@ -53,7 +54,7 @@ def coverage_audit(
             "staging_file = 'core' AS is_core",
         )
         .groupBy("hs6", "cell")
-        .agg(*named(seen="struct(bit_count(bit_or(month_bit)) AS months, any(is_core) AS has_core)"))
+        .agg(*named(seen=seen))
         .groupBy("hs6")
         .agg(*named(found="map_from_entries(collect_list((cell, seen)))"))
     )
@@ -121,7 +122,7 @@ def bridge_overlaps(landing: DataFrame) -> DataFrame:
 
 
 def extract_coverage(landing: DataFrame) -> DataFrame:
-    """Lines and distinct months of the core and bridge files: by flow and year, code, and in all."""
+    """Lines and distinct months of each home file: by flow and year, by code, and in all."""
     sets = {
         "FLOW_YEAR": ["staging_file", "flow_code", "year"],
         "CODE": ["staging_file", "hs6"],
@@ -234,8 +235,9 @@ def calendar_coverage(trade: DataFrame, tariffs: DataFrame, macro: DataFrame) ->
     Unlike the date dimension, this calendar has no holes, so a period without data stands out.
     """
     figures = _figures_by_source(trade, tariffs, macro)
+    first_year, last_year = year_of("min(date_key)"), year_of("max(date_key)")
     calendar = (
-        figures.selectExpr(f"sequence({year_of('min(date_key)')}, {year_of('max(date_key)')}) AS years")
+        figures.selectExpr(f"sequence({first_year}, {last_year}) AS years")
         .selectExpr("explode(years) AS year")
         .selectExpr("explode(sequence(year * 100, year * 100 + 12)) AS date_key")
     )

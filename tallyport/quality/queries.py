@@ -111,12 +111,12 @@ def validate_macro_revisions(
 def coverage_audit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Whether landed home data has twelve World months for every product, flow and year."""
     workspace = Workspace(spark, data_dir, work_dir)
-    landing, commodities, totals = workspace.tables("trade_landing", "dim_commodity", "annual_totals")
+    landing, totals = workspace.tables("trade_landing", "annual_totals")
 
     def audit() -> DataFrame:
         cells = workspace.publish_checks(
             "coverage_audit",
-            coverage.coverage_audit(landing, commodities),
+            coverage.coverage_audit(landing, workspace.read("dim_commodity")),
             fail_if="severity = 'FAIL'",
             warn_if="severity = 'WARN'",
         )

@@ -78,11 +78,12 @@ def coverage_matrix(cases: DataFrame, trade: DataFrame, probes: DataFrame) -> Da
     def is_available(value: str) -> str:
         return f"IF(discrepancy_level <> 'API_ERROR' AND {value} IS NOT NULL, 'YES', 'NO')"
 
+    action = lookup("discrepancy_level", CASE_RECOMMENDATIONS, NEEDS_REVIEW)
     checked = check_cases(cases, trade).selectExpr(
         "'TRADE_MIRROR' AS coverage_area",
         "concat('case ', case_id) AS evidence",
         "discrepancy_level AS coverage_status",
-        f"{lookup('discrepancy_level', CASE_RECOMMENDATIONS, NEEDS_REVIEW)} AS scope_recommendation",
+        f"{action} AS scope_recommendation",
         "period AS year_or_month",
         "direction",
         "partner_code",

@@ -10,7 +10,8 @@ WITH anchors (check_id, check_name, expected, found, tolerance) AS (
     SELECT 'V5', case_id::VARCHAR, mirror_anchor_usd,
         (SELECT arg_max(primary_value_usd, trade_key) FROM fact_trade
             WHERE perspective_key = 2 AND flow_key = if(upper(direction) = 'EXPORT', 2, 1)
-                AND date_key::VARCHAR = period AND reporter_code = partner_code AND hs6_reported = hs6),
+                AND date_key::VARCHAR = period AND reporter_code = partner_code
+                    AND hs6_reported = hs6),
         0.001
     FROM mirror_cases
     WHERE mirror_anchor_usd IS NOT NULL AND upper(direction) IN ('EXPORT', 'IMPORT')

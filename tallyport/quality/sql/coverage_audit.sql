@@ -14,7 +14,8 @@ WITH home AS (
 SELECT hs6, flow_code, year, coalesce(seen, 0)::INT AS months,
     CASE WHEN year = 2024 THEN coalesce('HAS_' || seen, 'GAP2024')
         WHEN seen = 12 THEN 'OK'
-        WHEN year < 2022 AND old_hs6 IS NOT NULL AND coalesce(core_rows, 0) = 0 THEN 'BRIDGE_MISSING'
+        WHEN year < 2022 AND old_hs6 IS NOT NULL AND coalesce(core_rows, 0) = 0
+            THEN 'BRIDGE_MISSING'
         ELSE coalesce('PARTIAL_' || seen, 'FAIL_EMPTY') END AS status,
     CASE status[:4] WHEN 'BRID' THEN 'FAIL' WHEN 'FAIL' THEN 'FAIL' WHEN 'PART' THEN 'WARN'
         ELSE 'PASS' END AS severity

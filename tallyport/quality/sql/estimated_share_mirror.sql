@@ -7,11 +7,13 @@ WITH mirror AS (
 ), counts (breakdown, member, row_count, estimated_count) AS (
     SELECT 'REPORTER', reporter, count(*), count(estimate) FROM mirror GROUP BY reporter
     UNION ALL SELECT 'ROLE', role, count(*), count(estimate) FROM mirror GROUP BY role
-    UNION ALL SELECT 'RECON', 'ALL', count(*), count(estimate) FROM mirror WHERE role <> 'INFO_EXTRA'
+    UNION ALL SELECT 'RECON', 'ALL', count(*), count(estimate) FROM mirror
+        WHERE role <> 'INFO_EXTRA'
 )
 SELECT *,
     coalesce(100 * estimated_count / nullif(row_count, 0), 0)::DECIMAL(38, 12)::DECIMAL(5, 2)
         AS pct_estimated,
-    if(breakdown = 'RECON', if(2 * estimated_count > row_count, 'FILTER_BY_DEFAULT', 'KEEP_ALL'), NULL)
+    if(breakdown = 'RECON', if(2 * estimated_count > row_count, 'FILTER_BY_DEFAULT', 'KEEP_ALL'),
+        NULL)
         AS advice
 FROM counts

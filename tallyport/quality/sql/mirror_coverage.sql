@@ -1,6 +1,7 @@
 -- Lines and months of the mirror file in three breakdowns.
 WITH mirror AS (
-    SELECT *, if(is_month, period, NULL) AS valid FROM {{trimmed_lines}} WHERE staging_file = 'mirror'
+    SELECT *, if(is_month, period, NULL) AS valid FROM {{trimmed_lines}}
+        WHERE staging_file = 'mirror'
 )
 SELECT 'RECON' AS breakdown, reporter_code, mirror_role, hs6_original, NULL AS batch_id,
     count(*) AS row_count, count(DISTINCT valid) AS month_count

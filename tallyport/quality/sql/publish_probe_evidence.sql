@@ -7,7 +7,8 @@ WITH valued AS (
 )
 SELECT array_to_string(regexp_extract_all(lower(test_name), '[a-z0-9]+'), '_')[:120] AS slug,
     tested_at, regexp_replace(url, '(subscription-key=)[^&]+', '\1***', 'g') AS url,
-    trim(regexp_replace(replace(coalesce(note, ''), '|', '/'), '[\t-\r\x{85}\p{Z}]+', ' ', 'g'))[:250]
+    trim(regexp_replace(replace(coalesce(note, ''), '|', '/'), '[\t-\r\x{85}\p{Z}]+', ' ',
+        'g'))[:250]
         AS note,
     coalesce(if(amount < 0, '-', '') || format('{:,}', trunc(abs(amount))::BIGINT)
         || right(amount::VARCHAR, 3), '') AS value_text

@@ -14,7 +14,8 @@ WITH trade AS {{validate_trade_anchors}}, counts (task, check_count, passed_coun
         count(*) FILTER (severity = 'FAIL') FROM {{coverage_audit}}
 ), tasks AS (
     SELECT * EXCLUDE (failed), CASE WHEN check_count = 0 OR failed > 0 THEN 'FAIL'
-        WHEN task = 'annual_check' OR passed_count = check_count THEN 'PASS' ELSE 'WARN' END AS verdict
+        WHEN task = 'annual_check' OR passed_count = check_count
+            THEN 'PASS' ELSE 'WARN' END AS verdict
     FROM counts
 )
 SELECT * FROM tasks

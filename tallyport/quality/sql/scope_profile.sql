@@ -5,7 +5,8 @@ WITH annual AS {{latest_annual}}, candidates AS (
     SELECT hs6, expect_kw, 'M' FROM dim_commodity WHERE side IN ('IMPORT', 'BOTH')
 ), described AS (
     SELECT hs6, flow_code, a.value_usd AS value_2022, b.value_usd AS value_2023,
-        coalesce(nullif(b.cmd_desc, ''), nullif(a.cmd_desc, '')) AS cmd_desc, a.ok AND b.ok AS fetched,
+        coalesce(nullif(b.cmd_desc, ''), nullif(a.cmd_desc, '')) AS cmd_desc, a.ok
+            AND b.ok AS fetched,
         regexp_extract_all(coalesce(expect_kw, ''), '\S+') AS words
     FROM candidates
     LEFT JOIN (FROM annual WHERE year = 2022) a USING (hs6, flow_code)

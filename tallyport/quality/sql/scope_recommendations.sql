@@ -15,7 +15,8 @@ WITH matrix (area, status, action) AS (
 )
 SELECT breakdown, member, count(*) AS row_count
 FROM (
-    SELECT unnest(['AREA', 'STATUS', 'ACTION']) AS breakdown, unnest([area, status, action]) AS member
+    SELECT unnest(['AREA', 'STATUS', 'ACTION']) AS breakdown,
+        unnest([area, status, action]) AS member
     FROM matrix
 )
 GROUP BY ALL

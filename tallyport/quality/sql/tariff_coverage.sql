@@ -4,7 +4,8 @@ WITH staged AS (
     FROM {{staged_rates}}
     GROUP BY request
 )
-SELECT ['REQUEST', 'TYPE', NULL, 'TOTAL'][grouping(combo_type, request) + 1] AS breakdown, combo_type,
+SELECT ['REQUEST', 'TYPE', NULL, 'TOTAL'][grouping(combo_type, request) + 1] AS breakdown,
+    combo_type,
     request, count(*) AS request_count, count(*) FILTER (status = 'OK') AS ok_count,
     count(*) FILTER (status = 'NO_DATA') AS no_data_count, coalesce(sum(n), 0)::BIGINT AS row_count,
     min(first_year) AS first_year, max(last_year) AS last_year

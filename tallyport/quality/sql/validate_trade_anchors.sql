@@ -14,6 +14,7 @@ WITH anchors AS (
     FROM anchors a
     WHERE anchor_usd IS NOT NULL
 )
-SELECT *, CASE WHEN staged_usd IS NULL THEN if(side = 'HOME', 'MISSING_IN_EXTRACT', 'MISSING_IN_MIRROR')
+SELECT *, CASE WHEN staged_usd IS NULL
+    THEN if(side = 'HOME', 'MISSING_IN_EXTRACT', 'MISSING_IN_MIRROR')
     WHEN abs(staged_usd - anchor_usd) <= 0.01 THEN 'MATCH' ELSE 'MISMATCH' END AS status
 FROM found

@@ -6,11 +6,11 @@ from tallyport.domain import EXPORT, FLOW_NAMES
 from tallyport.functions.expressions import first_match, lookup, named
 from tallyport.functions.numbers import quotient, usd
 from tallyport.functions.trade import (
+    HOME_FLOW,
     IS_MIRROR,
     IS_OFFICIAL,
     direction_flow,
     discrepancy_level,
-    opposite_flow,
 )
 from tallyport.operators.joins import look_up_few
 
@@ -51,7 +51,7 @@ def with_reports(cases: DataFrame, trade: DataFrame) -> DataFrame:
             "hs6_reported AS hs6",
             f"IF({IS_OFFICIAL}, partner_code_src, reporter_code) AS partner_code",
             "date_key",
-            f"IF({IS_OFFICIAL}, flow_key, {opposite_flow('flow_key')}) AS flow_key",
+            f"{HOME_FLOW} AS flow_key",
             "perspective_key",
             "trade_key",
             "primary_value_usd",

@@ -6,10 +6,16 @@ report per cell and side, so the match is one to one and no key can be hot.
 
 from pyspark.sql import DataFrame
 
-from tallyport.domain import GRADING_BANDS, WORLD
+from tallyport.domain import GRADING_BANDS
 from tallyport.functions.expressions import first_match
 from tallyport.functions.numbers import quotient, usd
-from tallyport.functions.trade import IS_MIRROR, IS_OFFICIAL, discrepancy_level, opposite_flow
+from tallyport.functions.trade import (
+    IS_BILATERAL,
+    IS_MIRROR,
+    IS_OFFICIAL,
+    discrepancy_level,
+    opposite_flow,
+)
 from tallyport.schemas import CELL
 
 RECONCILIATION_VIEW = "trade_reconciliation"
@@ -25,7 +31,7 @@ _NOTES = {
 
 def without_world(trade: DataFrame) -> DataFrame:
     """The fact less home's World totals, which no partner mirrors."""
-    return trade.where(f"{IS_MIRROR} OR partner_code_src <> '{WORLD}'")
+    return trade.where(f"{IS_MIRROR} OR {IS_BILATERAL}")
 
 
 def match_reports(trade: DataFrame, how: str = "full_outer") -> DataFrame:

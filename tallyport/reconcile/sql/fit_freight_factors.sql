@@ -2,7 +2,8 @@
 WITH pairs AS (
     SELECT commodity_group, coalesce(route, 'UNKNOWN') AS transport_route, date_key // 100 AS year,
         ln(mirror_value_raw / vn_value) AS markup,
-        avg(if(date_key < 202300, markup, NULL)) OVER (PARTITION BY commodity_group, route) AS fitted
+        avg(if(date_key < 202300, markup, NULL))
+            OVER (PARTITION BY commodity_group, route) AS fitted
     FROM {{best_estimate}}
     JOIN dim_partner USING (partner_key)
     JOIN dim_commodity USING (commodity_key)

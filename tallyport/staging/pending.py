@@ -16,7 +16,7 @@ from tallyport.domain import (
 from tallyport.functions.expressions import first_match, literals, named
 from tallyport.operators.frames import stack
 from tallyport.sources.deliveries import feed_deliveries, file_deliveries, latest_ids
-from tallyport.sources.trade_json import parse_manifests
+from tallyport.sources.trade_json import is_batch_of, parse_manifests
 
 
 def pending_batches(
@@ -51,7 +51,7 @@ def pending_batches(
     entries = parse_manifests(
         manifests.join(latest_ids(manifests), "delivery_id", "left_semi")
     ).selectExpr("name AS manifest", "batch_id", "sha AS listed_sha", "true AS is_listed")
-    saved = files.where("startswith(name, 'vn_')").selectExpr("name AS file_name", "true AS is_saved")
+    saved = files.where(is_batch_of("core")).selectExpr("name AS file_name", "true AS is_saved")
     status = first_match(
         {
             "is_listed IS NULL": "NEW",

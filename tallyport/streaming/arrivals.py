@@ -31,7 +31,8 @@ def consume(
         workspace.folder.add_note(journal, current)
 
     def on_arrival(rows: DataFrame, arrival: int) -> None:
-        apply(Workspace(rows.sparkSession, workspace.data_dir, workspace.folder.path), rows, arrival)
+        in_stream = Workspace(rows.sparkSession, workspace.data_dir, workspace.folder.path)
+        apply(in_stream, rows, arrival)
 
     # As a pattern, the path may name a single file as well as a directory.
     pattern = f"{workspace.data_dir}/{{{table}.parquet}}"
@@ -51,7 +52,7 @@ def consume(
 def merge_arrival(
     workspace: Workspace, name: str, incoming: DataFrame, settle: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Let ``settle`` reduce the stored and ``incoming`` rows of the touched years to one per key."""
+    """Let ``settle`` reduce the ``incoming`` rows and the stored ones they meet to one per key."""
     stored = workspace.read(name) if workspace.is_written(name) else settle(incoming).limit(0)
 
     def merge(old: DataFrame, new: DataFrame) -> DataFrame:

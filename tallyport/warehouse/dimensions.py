@@ -83,10 +83,11 @@ def merge_partners(
 ) -> DataFrame:
     """The partner dimension with fresh names and new members."""
     kept = _renamed(stored, members, "partner_code", "partner_name")
+    fallback_name = f"IF(partner_code = '{WORLD}', 'World', partner_code)"
     added = new_members(members, stored, "partner_code", "partner_key").selectExpr(
         "partner_key",
         "partner_code",
-        f"coalesce(fresh_name, IF(partner_code = '{WORLD}', 'World', partner_code)) AS partner_name",
+        f"coalesce(fresh_name, {fallback_name}) AS partner_name",
         f"partner_code = '{WORLD}' AS is_aggregate",
         f"partner_code = '{HOME}' AS is_home",
         "false AS has_fta",

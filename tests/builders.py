@@ -191,7 +191,8 @@ def tariff_xml(*observations: dict, prefix: str = "", **series) -> str:
     def attributes(pairs: dict) -> str:
         return "".join(f' {name}="{value}"' for name, value in pairs.items() if value is not None)
 
-    series = {"REPORTER": 704, "PARTNER": "000", "PRODUCTCODE": "000001", "TARIFFTYPE": "MFN"} | series
+    usual = {"REPORTER": 704, "PARTNER": "000", "PRODUCTCODE": "000001", "TARIFFTYPE": "MFN"}
+    series = usual | series
     content = "".join(f"<{prefix}Obs{attributes(pairs)}/>" for pairs in observations)
     return (
         '<?xml version="1.0"?><m:Data xmlns:m="urn:m" xmlns:d="urn:d"><m:DataSet>'

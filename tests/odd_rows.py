@@ -13,8 +13,9 @@ from tests import builders as make
 _AMOUNTS = [0, 0, 100, 100, 100, 90, 110, 110.001, 130, 130.001, 70, -100, -90, 0.005, 5000, 1e12]
 _NUMBER_TEXT = ["100", "100", " 110 ", "102", "1.0005", "-2.5e-3", "0", ".5", "+7.", "1E2"]
 _BAD_NUMBERS = [None, "", "nan", "1,250.5", "1e20", "\t5", "5 5", "1e", "-", "５"]
-_LABELS = [None, "", " ", "Tea", 'Say "hi", \\ twice\\', "two\nlines", "a\r\nb\r", " Ürn  x\t"]
+_LABELS = [None, "", " ", "Tea", 'Say "hi", \\ too\\', "a\nb\r\nc\r", "\xa0Ürn\N{EM SPACE} x\t"]
 _MONTHS = [201412, 201501, 201502, 202112, 202201, 202301, 202302, 202312, 202401]
+_PERIODS = list(map(str, _MONTHS))
 _CODES = ["000001"] * 4 + ["000002", "000003", "000009", "900001", "900002"]
 _COUNTRIES = ["102"] * 3 + ["0", "0", "103", "704", "9", "099"]
 _SUB_REGIONS = [None, "South Asia", "North America", "West Europe", "Oceania"]
@@ -49,7 +50,12 @@ def _warehouse(random: Random) -> dict[str, list[dict]]:
         | _usually(
             random,
             [{}],
-            [{"mirror_role": None}, {"is_reported": False}, {"hs6_reported": "000001"}, {"year": 1}],
+            [
+                {"mirror_role": None},
+                {"is_reported": False},
+                {"hs6_reported": "000001"},
+                {"year": 1},
+            ],
         )
         for report in (make.official, make.mirrored)
         for cell in cells
@@ -71,8 +77,8 @@ def _warehouse(random: Random) -> dict[str, list[dict]]:
             for key in range(1, 9)
         ],
         "country_codes": [
-            {"country_code": code, "country_name": code, "has_fta": pick([None, True]), "tier": tier}
-            | geography()
+            {"country_code": code, "country_name": code, "tier": tier}
+            | {"has_fta": pick([None, True]), **geography()}
             for code, tier in [("102", 1), ("103", 1), ("104", None), ("9", 5), ("555", 2)]
         ],
         "fact_trade": trade,
@@ -99,7 +105,7 @@ def _landing(random: Random) -> dict[str, list[dict]]:
             _usually(random, _NUMBER_TEXT, _BAD_NUMBERS),
             pick(["core", "core", "bridge", "mirror", "mirror"]),
             batch_id=_usually(random, ["b1", "b2", "B1 "], [None, " "]),
-            period=_usually(random, list(map(str, _MONTHS)), [None, "202313", "202300", "202301\n"]),
+            period=_usually(random, _PERIODS, [None, "202313", "202300", "202301\n"]),
             year=pick([None, "2023", " x"]),
             flow_code=_usually(random, ["X", "M", " X "], [None, "x", "RX"]),
             reporter_code=_usually(random, _COUNTRIES, [None, "1234"]),
@@ -197,11 +203,15 @@ def _raw(random: Random) -> dict[str, list[dict]]:
     ]
     some = [trade_record() for _ in range(9)]
     trials = [some, {"rows_raw": None, "rows": some, "data": []}, {"data": some}, {"count": 0}]
-    files += [make.saved_file(f"trial_{n}", "﻿" + json.dumps(t)) for n, t in enumerate(trials)]
+    for number, trial in enumerate(trials):
+        files.append(make.saved_file(f"trial_{number}", "\ufeff" + json.dumps(trial)))
     entries = {"vn_X_2021_L1": {"sha": "0"}, "vn_M_2021_L1": {}, "vn_X_2021_L2": None}
     files += [make.saved_file(f"manifest_L{n % 2 + 1}", entries) for n in range(4)]
     answers = [tariff_answer() for _ in range(60)] + [macro_answer() for _ in range(30)]
-    return {"trade_batches": list(map(damaged, files)), "feed_responses": list(map(damaged, answers))}
+    return {
+        "trade_batches": list(map(damaged, files)),
+        "feed_responses": list(map(damaged, answers)),
+    }
 
 
 def _evidence(random: Random) -> dict[str, list[dict]]:
@@ -225,7 +235,14 @@ def _evidence(random: Random) -> dict[str, list[dict]]:
         # These access keys are made up for the test.
         "https://feed.example/?subscription-key=made-up&a=1&subscription-key=&subscription-key=too",
     ]
-    names = ["Annual 2019 or 202003", "MONTHLY 2020M03", "MFN | PREF", "PREF", "__é mfn__", "x " * 90]
+    names = [
+        "Annual 2019 or 202003",
+        "MONTHLY 2020M03",
+        "MFN | PREF",
+        "PREF",
+        "__é mfn__",
+        "x " * 90,
+    ]
     return {
         "annual_totals": [
             make.annual(
@@ -243,7 +260,7 @@ def _evidence(random: Random) -> dict[str, list[dict]]:
             make.case(
                 case_id=random.randrange(200),
                 direction=_usually(random, ["EXPORT", "import"], [None, " EXPORT", "BOTH"]),
-                period=_usually(random, list(map(str, _MONTHS)), [None, "0202301", " 202301"]),
+                period=_usually(random, _PERIODS, [None, "0202301", " 202301"]),
                 partner_code=_usually(random, _COUNTRIES, [None]),
                 hs6=_usually(random, _CODES, [None]),
                 api_ok=_usually(random, [True], [None, False]),

@@ -67,7 +67,10 @@ def test_measures_keep_more_digits_than_a_double_holds(spark, given):
 
 def test_a_damaged_latest_delivery_does_not_revive_an_older_one(spark, given):
     # The first body is cut off on purpose. It arrived first but was saved last.
-    files = [saved_file("vn_X_2023_L1", '{"rows_raw": [{', saved=2), batch("vn_X_2023_L1", record())]
+    files = [
+        saved_file("vn_X_2023_L1", '{"rows_raw": [{', saved=2),
+        batch("vn_X_2023_L1", record()),
+    ]
     assert stage(spark, given(trade_batches=files)).count() == 0
 
 
@@ -110,8 +113,13 @@ def test_observations_inherit_from_their_series(spark, given):
 
 
 def test_home_extract_writes_staging_quarantine_and_evidence(spark, given, work):
-    files = [batch("vn_X_2023_L1", record(100), record(7, partnerCode=0)), saved_file("vn_bad", "{")]
-    data = given(trade_batches=files, mirror_cases=[case(vn_anchor_usd=100), case(vn_anchor_usd=99)])
+    files = [
+        batch("vn_X_2023_L1", record(100), record(7, partnerCode=0)),
+        saved_file("vn_bad", "{"),
+    ]
+    data = given(
+        trade_batches=files, mirror_cases=[case(vn_anchor_usd=100), case(vn_anchor_usd=99)]
+    )
     assert extract.extract_home_trade(spark, data, work).count() == 2
 
     workspace = Workspace(spark, data, work)
@@ -130,7 +138,7 @@ def test_a_rerun_parses_only_what_is_unfinished(spark, given, work):
     def take(files: list[dict], **options) -> list:
         workspace = Workspace(spark, given(trade_batches=files), work)
         deliveries = file_deliveries(workspace.read("trade_batches"))
-        parsed = intake.take_deliveries(workspace, "core", deliveries, parse_batches, **options)
+        parsed = intake.take_deliveries(workspace, "core", deliveries, **options)
         return values(parsed, "primary_value_usd")
 
     first = [batch("vn_X_2022_L1", record(1)), batch("vn_X_2023_L1", record(2))]
@@ -147,7 +155,8 @@ def test_years_and_reporters_narrow_a_run_and_earlier_runs_stay(spark, given, wo
     data = given(trade_batches=[batch(name, record()) for name in names])
     first = extract.extract_mirror_trade(spark, data, work, years=[2023], reporters=["102"])
     assert values(first, "batch_id") == [names[1]]
-    assert values(extract.extract_mirror_trade(spark, data, work, years=[2022]), "batch_id") == names[:2]
+    second = extract.extract_mirror_trade(spark, data, work, years=[2022])
+    assert values(second, "batch_id") == names[:2]
 
 
 def test_bridge_extract_compares_world_months_with_the_annual_figure(spark, given, work):
@@ -185,7 +194,8 @@ def test_macro_errors_are_logged_as_failures(spark, given, work):
         "cut": "[{}, [",
     }
     data = given(feed_responses=[answer("macro", name, body) for name, body in bodies.items()])
-    assert values(extract.extract_macro(spark, data, work), "country_iso3", "value") == [("X02", 1.5)]
+    staged = extract.extract_macro(spark, data, work)
+    assert values(staged, "country_iso3", "value") == [("X02", 1.5)]
     log = Workspace(spark, data, work).read("evidence/macro_log")
     assert dict(values(log, "name", "status")) == {
         "good": "OK",
@@ -236,7 +246,9 @@ def test_a_download_cache_can_be_imported(spark, given, work, tmp_path):
     assert intake.import_raw_files(spark, data, work, **folders).count() == 4
 
     answers = Workspace(spark, data, work).read("feed_responses")
-    assert values(staged_tariffs(answers), "rate_pct", "partner_code", "measure") == [(8, "000", "a<b")]
+    assert values(staged_tariffs(answers), "rate_pct", "partner_code", "measure") == [
+        (8, "000", "a<b")
+    ]
     assert values(staged_macro(answers), "value") == [1, 2]
     staged = extract.extract_home_trade(spark, data, work, years=[2023])
     assert values(staged, "primary_value_usd") == [5]

@@ -43,7 +43,8 @@ def test_ratio_rounds_like_exact_fractions(spark, places):
 
     def half_up(dividend: int, divisor: int) -> Decimal:
         exact = Fraction(dividend, divisor) * 10**places
-        return Decimal(floor(abs(exact) + Fraction(1, 2)) * (-1 if exact < 0 else 1)).scaleb(-places)
+        units = floor(abs(exact) + Fraction(1, 2))
+        return Decimal(-units if exact < 0 else units).scaleb(-places)
 
     dividend, divisor = (f"CAST(split(x, '/')[{n}] AS DECIMAL(28,3))" for n in (0, 1))
     expected = {f"{a}/{b}": half_up(a, b) for a, b in pairs} | {"1/0": None}
@@ -70,7 +71,8 @@ def test_times_are_utc_in_any_session_zone(spark):
 
 
 def test_labels_are_tidied_before_they_are_cut(spark):
-    check(spark, text.tidy("x", 5), {" a \n\tb cde": "a b c", None: "", "🚢" * 9: "🚢" * 5})
+    expected = {" a\xa0\n\tb\N{EM SPACE}cde": "a b c", None: "", "🚢" * 9: "🚢" * 5}
+    check(spark, text.tidy("x", 5), expected)
 
 
 def test_slug(spark):

@@ -31,7 +31,9 @@ def test_upsert_takes_incoming_nulls_and_keeps_the_rest(spark):
 
 def test_greatest_per_key_ranks_nulls_lowest_and_takes_whole_rows(spark):
     rows = inline_table(
-        spark, "k int, o int, v string", [(1, None, "x"), (1, -5, None), (None, 1, "y"), (None, 1, "y")]
+        spark,
+        "k int, o int, v string",
+        [(1, None, "x"), (1, -5, None), (None, 1, "y"), (None, 1, "y")],
     )
     assert values(greatest_per_key(rows, ["k"], ["o"]), "k", "v") == [(1, None), (None, "y")]
 
@@ -45,7 +47,11 @@ def test_number_in_order_counts_through_the_bands(spark):
 def test_fresh_keys_are_unique_unused_and_independent_of_partitioning(spark):
     stored = inline_table(spark, "key bigint", [(5,), (900_000,)])
     first, second = (
-        values(with_fresh_keys(spark.range(20_000, numPartitions=n), stored, "key", ["id"]), "id", "key")
+        values(
+            with_fresh_keys(spark.range(20_000, numPartitions=n), stored, "key", ["id"]),
+            "id",
+            "key",
+        )
         for n in (1, 7)
     )
     keys = {key for _, key in first}

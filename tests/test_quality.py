@@ -85,7 +85,9 @@ def test_coverage_audit_grades_each_year_and_reports_failure(spark, given, work)
 
     bridged = {"staging_file": "bridge", "hs6": "900001", "maps_to_hs6": "000001"}
     lines = months(2015, 12, **bridged) + months(2016, 9) * 2 + months(2017, 3, **bridged)
-    data = given(trade_landing=lines + months(2024, 1), dim_commodity=[product(1, old_hs6="900001")])
+    data = given(
+        trade_landing=lines + months(2024, 1), dim_commodity=[product(1, old_hs6="900001")]
+    )
     assert queries.coverage_audit(spark, data, work).count() == 20
     workspace = Workspace(spark, data, work)
     grid = workspace.read("evidence/coverage_grid").where("flow_code = 'X'")
@@ -113,7 +115,8 @@ def test_only_an_overlap_of_core_and_bridge_fails_the_grain_check(spark, given,
         data = given(trade_landing=[line(), line("100.0", rival)])
         conflicts = queries.landing_grain_conflicts(spark, data, work)
         assert values(conflicts, "line_count", "value_count") == [(2, 1)]
-        assert Workspace(spark, data, work).last_report("landing_grain_conflicts")["outcome"] == outcome
+        report = Workspace(spark, data, work).last_report("landing_grain_conflicts")
+        assert report["outcome"] == outcome
 
 
 def test_annual_differences_are_told_from_rounding(spark, given):
@@ -167,7 +170,8 @@ def test_scope_profile_reports_whether_the_gap_year_is_published(spark, given, w
         dim_commodity=[product(1, side="BOTH", expect_kw="green tea")],
         annual_totals=[annual(5, 2022, cmd_desc="Tea, GREEN"), annual(5, 2024)],
     )
-    assert values(queries.scope_profile(spark, data, work), "flow_code", "name_match", "decision") == [
+    profile = queries.scope_profile(spark, data, work)
+    assert values(profile, "flow_code", "name_match", "decision") == [
         ("M", "NO_DESCRIPTION", "REPLACE_OR_DROP"),
         ("X", "MATCH", "KEEP_FLAG_RECENT_GAP"),
     ]

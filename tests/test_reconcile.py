@@ -118,7 +118,9 @@ def test_quantiles_lie_within_their_rank_error(spark, medium):
 def test_anomalies_ignore_a_steady_gap(spark, given, scale):
     def lane(product: int, mirror_values: list) -> list[dict]:
         pairs = enumerate(mirror_values, start=202301)
-        return [row for d, m in pairs for row in both_sides(100, m * scale, date=d, product=product)]
+        return [
+            row for d, m in pairs for row in both_sides(100, m * scale, date=d, product=product)
+        ]
 
     usual = [100, 101, 102, 103, 104, 105] * 2
     too_short, without_spread = [*usual[:10], 900], [100] * 11 + [900]

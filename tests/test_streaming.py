@@ -27,7 +27,9 @@ def deliver(data: Path, table: str, rows: list[dict]) -> None:
         (reconciliation.stream_reconciliation, "trade_landing", "line_id"),
     ],
 )
-def test_order_batching_and_restarts_make_no_difference(spark, tmp_path, work, job, table, id_column):
+def test_order_batching_and_restarts_make_no_difference(
+    spark, tmp_path, work, job, table, id_column
+):
     tables = odd_tables(seed=2)
     rows = [row | {id_column: number} for number, row in enumerate(tables[table])]
     Random(0).shuffle(rows)

@@ -22,7 +22,9 @@ def test_a_written_table_hides_the_input_and_leaves_it_alone(workspace):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     workspace.write("numbers", spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        workspace.write("numbers", spark.range(99).selectExpr("IF(id < 98, id, raise_error('stopped'))"))
+        workspace.write(
+            "numbers", spark.range(99).selectExpr("IF(id < 98, id, raise_error('stopped'))")
+        )
     assert values(workspace.read("numbers"), "id") == [0, 1, 2]
 
 
@@ -42,7 +44,8 @@ def test_replacing_drops_old_partitions_unless_told_to_keep_them(spark, workspac
 
 def test_reports_keep_the_worst_outcome(spark, workspace):
     workspace.publish_checks("sizes", spark.range(5), fail_if="id > 3", warn_if="id > 1")
-    assert workspace.last_report("sizes") == {"outcome": "FAIL", "rows": 5, "failed": 1, "warned": 3}
+    report = workspace.last_report("sizes")
+    assert report == {"outcome": "FAIL", "rows": 5, "failed": 1, "warned": 3}
     workspace.publish_checks("sizes", spark.range(0), fail_if="id > 3")
     assert workspace.last_report("sizes")["outcome"] == "PASS"
 
