@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from tallyport.catalog import entry_points
-from tallyport.session import build_session
+from tallyport.session import build_session, checkpointed
 from tallyport.sources.workspace import FORMAT_OPTIONS, log
 
 
@@ -77,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 1 if it reported a failed check, so schedulers can react."""
+    """Run one job. The exit code is 1 if it reports or returns a failed check."""
     options = vars(build_parser().parse_args(arguments))
     job, output, file_format, show = map(options.pop, ("job", "output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -88,8 +88,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = entry_points()[job](build_session(), **options)
     finally:
         log.removeHandler(watch)
+    failed = watch.failed
+    if "result" in result.columns:
+        result = checkpointed(result)
+        failed |= not result.where("result = 'FAIL'").isEmpty()
     if output:
         result.write.save(output, file_format, **FORMAT_OPTIONS[file_format])
     else:
         result.show(show, truncate=False)
-    return int(watch.failed)
+    return int(failed)

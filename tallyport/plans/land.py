@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.functions.expressions import named
-from tallyport.operators.frames import observed, stack
+from tallyport.operators.frames import conform, observed, stack
 from tallyport.plans import extract
+from tallyport.schemas import INPUTS
 from tallyport.session import together
-from tallyport.sources.staging_csv import LAYOUTS, read_staging_csv
+from tallyport.sources.staging_csv import LAYOUTS, as_text, read_staging_csv
 from tallyport.sources.workspace import Workspace
 from tallyport.staging.landing import LANDING_FIELDS, TRADE_FILES, type_fields
 
@@ -33,10 +34,11 @@ def land_staging_files(
 ) -> DataFrame:
     """Hand the delivered trade lines over as CSV, land them again and type them, losing none."""
     workspace = Workspace(spark, data_dir, work_dir)
-    outgoing, written = observed(workspace.input("trade_landing"), **_LINES_PER_FILE)
+    lines = as_text(workspace.input("trade_landing"), ["line_id", "staging_file", *LANDING_FIELDS])
+    outgoing, written = observed(lines, **_LINES_PER_FILE)
     workspace.write("staging/handover", outgoing, "csv", divide_by="staging_file")
-    landed = _replace_trade_landing(workspace, workspace.read("staging/handover"))
-    _check_counts(workspace, written.get, landed)
+    arrived = conform(workspace.read("staging/handover"), INPUTS["trade_landing"], {})
+    _check_counts(workspace, written.get, _replace_trade_landing(workspace, arrived))
     return type_fields(workspace.read("trade_landing"))
 
 

@@ -10,6 +10,7 @@ from tallyport.operators.frames import empty_table
 from tallyport.operators.keys import number_sparsely
 from tallyport.plans import intake
 from tallyport.plans.marts import store_mart
+from tallyport.plans.setup import store_lookup
 from tallyport.quality.acceptance import constraint_checks
 from tallyport.schemas import GRAINS, STAR, SURROGATE_KEYS, column_types
 from tallyport.session import checkpointed, together
@@ -45,6 +46,8 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, work_dir: str | None =
         partial(_store_commodities, workspace, lines, products),
         lambda: workspace.write("dim_date", dimensions.dates_in_use(lines)),
         lambda: workspace.write("dim_audit", _keyed("dim_audit", dimensions.landed_batches(lines))),
+        partial(store_lookup, workspace, "dim_flow"),
+        partial(store_lookup, workspace, "dim_perspective"),
         partial(intake.quarantine_unreadable, workspace, "trade", parsed),
         partial(workspace.write, "quarantine/trade_rows", staged.where("reason IS NOT NULL")),
         *[

@@ -7,7 +7,7 @@ SELECT try_cast(period AS INT) AS date_key, partner_key, commodity_key,
     if(perspective_key = 2 AND lower(is_reported) IN ('true', 'false'), lower(is_reported) = 'true',
         NULL)
         AS is_reported,
-    counterparty
+    w.partner_code AS partner_code_src, counterparty
 FROM {{winning_lines}} w
 JOIN {{load_dim_partner}} p ON p.partner_code = counterparty
 JOIN {{load_dim_commodity}} c ON c.hs6 = code

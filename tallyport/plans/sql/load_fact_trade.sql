@@ -1,7 +1,2 @@
 -- The trade fact after the load.
-WITH incoming AS {{incoming_trade}}
-SELECT * EXCLUDE (counterparty) FROM incoming
-UNION ALL BY NAME
-SELECT * EXCLUDE (trade_key, reporter_code, partner_code_src, is_aggregate_partner, year, month)
-FROM fact_trade
-ANTI JOIN incoming USING (date_key, partner_key, commodity_key, flow_key, perspective_key)
+SELECT * EXCLUDE (partner_code_src) FROM {{merged_trade}}

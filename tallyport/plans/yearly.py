@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyport.functions.expressions import one_of
-from tallyport.functions.periods import CALENDAR_YEAR, year_of
+from tallyport.functions.periods import CALENDAR_YEAR
 from tallyport.operators.frames import stack
 from tallyport.operators.layout import MAX_BROADCAST_IDS, is_small_scan
 from tallyport.session import checkpointed
@@ -33,14 +33,14 @@ def merge_years(
     if is_divided or not is_small_scan(stored):
         incoming = checkpointed(incoming)
         slot = f"xxhash64({subject}, date_key)"
-        years, slots = incoming.selectExpr(
-            f"collect_set({year_of('date_key')})", f"count(DISTINCT {slot})"
-        ).first()
+        slots = incoming.selectExpr(CALENDAR_YEAR, f"{slot} AS _slot").distinct()
+        per_year = slots.groupBy("calendar_year").count()
+        years, size = per_year.selectExpr("collect_list(calendar_year)", "sum(count)").first()
         if is_divided:
             stored = stored.where(one_of("calendar_year", years))
         stored = stored.drop("calendar_year")
-        if slots <= MAX_BROADCAST_IDS:
-            touched = F.broadcast(incoming.selectExpr(f"{slot} AS _slot").distinct())
+        if (size or 0) <= MAX_BROADCAST_IDS:
+            touched = F.broadcast(slots.select("_slot"))
             is_touched = F.expr(f"{slot} = _slot")
             copied = [stored.join(touched, is_touched, "left_anti")]
             stored = stored.join(touched, is_touched, "left_semi")

@@ -19,7 +19,15 @@ def test_a_result_can_be_written_out(spark, given, tmp_path):
 
 
 @pytest.mark.usefixtures("spark")
-def test_a_failed_check_sets_the_exit_code(given, capsys):
+@pytest.mark.parametrize(
+    "job, column, exit_code",
+    [
+        ("landing_grain_conflicts", "core_and_bridge", 1),
+        ("acceptance_checks", "check_name", 1),
+        ("acceptance_anchors", "check_name", 0),
+    ],
+)
+def test_a_failed_check_sets_the_exit_code(given, capsys, job, column, exit_code):
     data = given(trade_landing=[line(), line(staging_file="bridge")])
-    assert cli.main(["landing_grain_conflicts", data]) == 1
-    assert "core_and_bridge" in capsys.readouterr().out
+    assert cli.main([job, data]) == exit_code
+    assert column in capsys.readouterr().out

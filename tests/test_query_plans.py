@@ -92,4 +92,4 @@ def test_each_document_is_parsed_once(spark, small, plan):
     files = latest(file_deliveries(read_input(spark, small, "trade_batches")))
     assert plan(staged_tariffs(answers)).count("from_xml") == 1
     assert plan(staged_macro(answers)).count("parseJson") == 1
-    assert plan(staged_trade(parse_batches(files))).count("parseJson") == 1
+    assert plan(staged_trade(parse_batches(files))).count("from_json") == 1
