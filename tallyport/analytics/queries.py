@@ -21,7 +21,8 @@ from tallyport.analytics import (
     turnover,
 )
 from tallyport.operators.frames import observed
-from tallyport.sources.workspace import TRADE_STAR, Workspace, read_tables
+from tallyport.schemas import TRADE_STAR
+from tallyport.sources.workspace import Workspace, read_tables
 
 _BILATERAL = ("fact_trade", "dim_partner")
 _TARIFF_STAR = ("fact_tariff", "dim_partner", "dim_commodity")

@@ -42,14 +42,13 @@ def extract_home_trade(
     batches = _batches(workspace, "core", years)
     parsed = intake.take_deliveries(workspace, "core", batches, force, rebuild_only)
     staged = staged_trade(parsed)
-    lines = as_landing(staged)
     return _deliver(
         workspace,
         "core",
         parsed,
         staged,
-        validations=lambda: _against_cases(workspace, lines, "HOME"),
-        counts=lambda: coverage.extract_coverage(lines),
+        validations=lambda: _against_cases(workspace, parsed, "HOME"),
+        counts=lambda: coverage.extract_coverage(as_landing(staged)),
     )
 
 
@@ -67,13 +66,14 @@ def extract_bridge_trade(
     batches = _batches(workspace, "bridge", years)
     parsed = intake.take_deliveries(workspace, "bridge", batches, force, rebuild_only)
     staged = staged_trade(parsed, workspace.read("dim_commodity"))
+    as_reported = staged_trade(parsed)
     return _deliver(
         workspace,
         "bridge",
         parsed,
         staged,
-        validations=lambda: annual.annual_vs_staged(workspace.read("annual_totals"), staged),
-        counts=lambda: coverage.extract_coverage(as_landing(staged)),
+        validations=lambda: annual.annual_vs_staged(workspace.read("annual_totals"), as_reported),
+        counts=lambda: coverage.extract_coverage(as_landing(as_reported)),
     )
 
 
@@ -92,14 +92,13 @@ def extract_mirror_trade(
     batches = _batches(workspace, "mirror", years, reporters)
     parsed = intake.take_deliveries(workspace, "mirror", batches, force, rebuild_only)
     staged = staged_trade(parsed, workspace.read("dim_commodity"))
-    lines = as_landing(staged)
     return _deliver(
         workspace,
         "mirror",
         parsed,
         staged,
-        validations=lambda: _against_cases(workspace, lines, "MIRROR"),
-        counts=lambda: coverage.mirror_coverage(lines),
+        validations=lambda: _against_cases(workspace, parsed, "MIRROR"),
+        counts=lambda: coverage.mirror_coverage(as_landing(staged)),
     )
 
 
@@ -168,7 +167,9 @@ def _batches(
     return batches
 
 
-def _against_cases(workspace: Workspace, lines: DataFrame, side: str) -> DataFrame:
+def _against_cases(workspace: Workspace, parsed: DataFrame, side: str) -> DataFrame:
+    """Noted values name their products as reported, so this check needs no bridging."""
+    lines = as_landing(staged_trade(parsed))
     return anchors.validate_trade(workspace.read("mirror_cases"), lines).where(f"side = '{side}'")
 
 

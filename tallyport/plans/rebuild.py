@@ -11,7 +11,7 @@ from tallyport.operators.keys import number_sparsely
 from tallyport.plans import intake
 from tallyport.plans.marts import store_mart
 from tallyport.plans.setup import store_lookup
-from tallyport.quality.acceptance import constraint_checks
+from tallyport.quality.constraints import constraint_checks
 from tallyport.schemas import GRAINS, STAR, SURROGATE_KEYS, column_types
 from tallyport.session import checkpointed, together
 from tallyport.sources.deliveries import file_deliveries

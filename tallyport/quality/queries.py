@@ -14,17 +14,18 @@ from tallyport.quality import (
     acceptance,
     anchors,
     annual,
+    constraints,
     coverage,
     estimated,
     probes,
     scope,
     verdicts,
 )
-from tallyport.schemas import STAR
+from tallyport.schemas import FACTS, STAR
 from tallyport.session import together
 from tallyport.sources.deliveries import feed_deliveries, latest
 from tallyport.sources.tariff_xml import parse_tariffs
-from tallyport.sources.workspace import FACTS, Workspace, read_tables
+from tallyport.sources.workspace import Workspace, read_tables
 from tallyport.staging.rows import staged_macro, staged_tariffs
 
 _WORST_SHOWN = 10
@@ -45,7 +46,7 @@ def acceptance_checks(
 def constraint_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Violations of every key, foreign key and not-null rule in the star schema's tables."""
     workspace = Workspace(spark, data_dir, work_dir)
-    return acceptance.constraint_checks(
+    return constraints.constraint_checks(
         {name: workspace.read(name) for name in STAR if workspace.exists(name)}
     )
 

@@ -24,7 +24,7 @@ def roll_up(
     annual_checks: DataFrame,
     coverage_audit: DataFrame,
 ) -> DataFrame:
-    """Each task's checks counted, with ``status_counts``, and judged; overall is the worst.
+    """Each task's checks counted, its ``status_counts`` and verdict; overall is the worst.
 
     A task without checks fails, since its evidence is missing. Annual totals differing from
     their months are a trait of the source and count against nobody.

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyport.domain import GAP_YEAR
 from tallyport.plans.setup import store_lookup
 from tallyport.reconcile import agreement, cases, cells, estimates
+from tallyport.schemas import TRADE_STAR
 from tallyport.session import together
-from tallyport.sources.workspace import TRADE_STAR, Workspace, read_tables
+from tallyport.sources.workspace import Workspace, read_tables
 
 
 def reconcile_trade(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -74,7 +75,7 @@ def reconciliation_quality_cube(
 def discrepancy_quantiles(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The spread of mirror gaps per product group, flow and year, to judge the grading bands."""
+    """The spread of mirror gaps per product group, flow and year, to tune the grading bands."""
     tables = read_tables(spark, data_dir, work_dir, "fact_trade", "dim_commodity")
     return agreement.discrepancy_quantiles(*tables)
 

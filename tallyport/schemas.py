@@ -61,6 +61,10 @@ STAR = {
 }
 
 TABLES = INPUTS | STAR
+FACTS = ("fact_trade", "fact_tariff", "fact_macro")
+
+# The trade fact with its two dimensions, in the order in which reports take them.
+TRADE_STAR = ("fact_trade", "dim_partner", "dim_commodity")
 
 # What a column holds when it is added to a table that lacks it; null if not listed.
 DEFAULTS = {"has_fta": False}
@@ -76,6 +80,7 @@ GRAINS = {
     "fact_tariff": ["commodity_key", "partner_key", "date_key", "tariff_type_key", "combo_code"],
     "fact_macro": ["partner_key", "date_key", "indicator_key"],
 }
+NULLABLE_KEYS = ["source_system"]
 
 SURROGATE_KEYS = {
     "dim_partner": "partner_key",

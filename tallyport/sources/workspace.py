@@ -23,10 +23,6 @@ from tallyport.sources.folder import Folder
 
 log = logging.getLogger("tallyport")
 
-# The trade fact with its two large dimensions, in the order in which reports take them.
-TRADE_STAR = ("fact_trade", "dim_partner", "dim_commodity")
-FACTS = ("fact_trade", "fact_tariff", "fact_macro")
-
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 FORMAT_OPTIONS = {
     "parquet": {},
