@@ -1,10 +1,13 @@
-"""Families of product codes whose joint totals stay comparable across the code revision."""
+"""Comparing totals across the revision of the product codes: by family, and over the bridge."""
 
 from pyspark.sql import DataFrame
 
 from tallyport.analytics.official import official_totals
+from tallyport.domain import CUTOVER_YEAR
 from tallyport.functions.expressions import named
-from tallyport.functions.numbers import usd
+from tallyport.functions.numbers import quotient, usd
+from tallyport.functions.periods import CALENDAR_YEAR
+from tallyport.functions.trade import IS_BILATERAL, IS_OFFICIAL
 from tallyport.operators.components import connected_components
 from tallyport.operators.joins import look_up
 
@@ -32,3 +35,39 @@ def code_families(commodities: DataFrame, trade: DataFrame) -> DataFrame:
         )
     )
     return look_up(members, families, ["component"]).drop("component", "commodity_key")
+
+
+def bridge_continuity(
+    commodities: DataFrame, trade: DataFrame, cutover_year: int = CUTOVER_YEAR, max_step: float = 2
+) -> DataFrame:
+    """Yearly World totals of the bridged products, as mapped and under today's code alone.
+
+    ``step`` is a year's monthly mean over that of the year before. A step of more than
+    ``max_step`` either way into the cutover year suggests that the two codes mean different goods.
+    """
+    series = "PARTITION BY hs6, flow_key ORDER BY calendar_year"
+    step = quotient("as_mapped_usd * before.month_count", "before.as_mapped_usd * month_count")
+    return (
+        trade.where(f"{IS_OFFICIAL} AND NOT {IS_BILATERAL}")
+        .join(commodities.where("old_hs6 IS NOT NULL"), "commodity_key")
+        .selectExpr("*", CALENDAR_YEAR)
+        .groupBy("hs6", "old_hs6", "flow_key", "calendar_year")
+        .agg(
+            *named(
+                month_count="count(DISTINCT date_key)",
+                as_mapped_usd="sum(primary_value_usd)",
+                as_reported_usd="sum(primary_value_usd) FILTER (WHERE hs6_reported = hs6)",
+            )
+        )
+        .selectExpr(
+            "*",
+            f"max((as_mapped_usd, month_count)) OVER ({series} "
+            "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS before",
+        )
+        .selectExpr(
+            "* EXCEPT (before)",
+            f"{step} AS step",
+            f"(calendar_year = {cutover_year} AND step NOT BETWEEN 1 / {max_step} AND {max_step})"
+            " IS TRUE AS is_break",
+        )
+    )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyport.analytics.official import countries_only
-from tallyport.analytics.tariffs import WEIGHTED_RATE
+from tallyport.analytics.tariffs import mean_rate
 from tallyport.domain import HOME_GENERAL
 from tallyport.functions.expressions import literal, named
 from tallyport.functions.periods import CALENDAR_YEAR, month_of, quarter_of
@@ -77,7 +77,7 @@ def governed_total(
         if set(request.by) & set(_WITHIN_YEAR):
             raise RuleViolation("R5")
         rates = tariffs.where(f"combo_code = {literal(request.combo_code)} AND {RATE} IS NOT NULL")
-        facts, apart, amount = rates.join(partners, "partner_key"), [], WEIGHTED_RATE
+        facts, apart, amount = rates.join(partners, "partner_key"), [], mean_rate()
     else:
         facts = trade.join(countries_only(partners), "partner_key")
         apart, amount = ["perspective_key", "flow_key"], f"sum({request.measure})"

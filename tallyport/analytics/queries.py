@@ -202,6 +202,12 @@ def code_families(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return families.code_families(*tables)
 
 
+def bridge_continuity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Bridged products' yearly totals as mapped and as reported, marking breaks at the cutover."""
+    tables = read_tables(spark, data_dir, work_dir, "dim_commodity", "fact_trade")
+    return families.bridge_continuity(*tables)
+
+
 def origin_fraud_alerts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

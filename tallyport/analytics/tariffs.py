@@ -17,10 +17,12 @@ from tallyport.functions.numbers import quotient, ratio, usd
 from tallyport.functions.periods import CALENDAR_YEAR
 from tallyport.operators.frames import breakdowns
 
-# Aggregate over non-null rates: their mean weighted by tariff lines, null without any weight.
-WEIGHTED_RATE = ratio(
-    "sum(ad_valorem_pct * total_lines)", "greatest(sum(total_lines), 0)", 4, precision=18
-)
+_RATE_TIMES_LINES = "ad_valorem_pct * total_lines"
+
+
+def mean_rate(weighted: str = _RATE_TIMES_LINES) -> str:
+    """Aggregate over non-null rates: their mean weighted by lines, null without any weight."""
+    return ratio(f"sum({weighted})", "greatest(sum(total_lines), 0)", 4, precision=18)
 
 
 def weighted_tariff(
@@ -34,8 +36,10 @@ def weighted_tariff(
     if combo_code is not None:
         rates = rates.where(rates.combo_code == combo_code)
     described = (
-        rates.join(partners, "partner_key")
-        .join(commodities, "commodity_key")
+        rates.join(commodities, "commodity_key")
+        .groupBy("partner_key", "date_key", "tariff_type_key", "commodity_group")
+        .agg(*named(weighted=f"sum({_RATE_TIMES_LINES})", total_lines="sum(total_lines)"))
+        .join(partners, "partner_key")
         .selectExpr("*", CALENDAR_YEAR)
     )
     partner = ["partner_name", "has_fta", "fta_name"]
@@ -44,7 +48,10 @@ def weighted_tariff(
         1: ["calendar_year", "tariff_type_key", *partner],
         3: ["calendar_year", "tariff_type_key"],
     }
-    measures = {"weighted_avg_tariff_pct": WEIGHTED_RATE, "total_tariff_lines": "sum(total_lines)"}
+    measures = {
+        "weighted_avg_tariff_pct": mean_rate("weighted"),
+        "total_tariff_lines": "sum(total_lines)",
+    }
     return breakdowns(described, "gs_level", levels, **measures).selectExpr(
         "calendar_year",
         *partner,

@@ -35,6 +35,11 @@ def gap_recovery(
     return estimates.gap_recovery(*read_tables(spark, data_dir, work_dir, *TRADE_STAR), year)
 
 
+def monthly_overview(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Official, mirror and best-estimate totals side by side, month by month."""
+    return estimates.monthly_overview(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
+
+
 def coverage_by_year(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per year, the cells with official figures and those that rest on the mirror."""
     return estimates.coverage_by_year(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
@@ -65,6 +70,13 @@ def asymmetry_by_partner(
     return agreement.asymmetry_by_partner(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
 
 
+def asymmetry_by_group(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The importer's markup per product group and route, and what freight leaves unexplained."""
+    return estimates.asymmetry_by_group(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
+
+
 def reconciliation_quality_cube(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

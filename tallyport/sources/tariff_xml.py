@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyport.domain import FIRST_YEAR
+from tallyport.functions.documents import ends_with_root
 from tallyport.functions.numbers import number
 from tallyport.functions.text import has_digits
 
@@ -30,8 +31,6 @@ DOCUMENT_SCHEMA = f"""STRUCT<
 
 # Spark matches tags by their full name, so namespace prefixes have to go first.
 _WITHOUT_PREFIXES = r"regexp_replace(body, r'(</?)[^\s<>/:!?]++:', '$1')"
-# Spark stops reading at the end of the root element; text after it makes a document malformed.
-_ENDS_IN_TAG = r"endswith(trim(TRAILING ' \t\r\n' FROM body), '>')"
 
 
 def parse_tariffs(deliveries: DataFrame, first_year: int = FIRST_YEAR) -> DataFrame:
@@ -46,7 +45,7 @@ def parse_tariffs(deliveries: DataFrame, first_year: int = FIRST_YEAR) -> DataFr
     malformed = "status = 'OK' AND (document IS NULL OR document._corrupt_record IS NOT NULL)"
     observations = (
         deliveries.selectExpr(
-            "*", f"IF(status = 'OK' AND {_ENDS_IN_TAG}, {document}, NULL) AS document"
+            "*", f"IF(status = 'OK' AND {ends_with_root('body')}, {document}, NULL) AS document"
         )
         .selectExpr(
             "delivery_id",

@@ -32,6 +32,8 @@ FORMAT_OPTIONS = {
         "header": "true",
         "quoteAll": "true",
         "escape": '"',
+        # Left unset, this is the NUL character, which then vanishes from quoted text.
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

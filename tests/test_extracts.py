@@ -3,6 +3,7 @@ import hashlib
 import json
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -18,6 +19,7 @@ from tests.builders import (
     answer,
     batch,
     case,
+    line,
     macro_record,
     observation,
     product,
@@ -125,7 +127,7 @@ def test_home_extract_writes_staging_quarantine_and_evidence(spark, given, work)
     workspace = Workspace(spark, data, work)
     lines = csv_lines(workspace, "staging/core")
     assert list(lines[0]) == LAYOUTS["core"]
-    assert [line["is_aggregate_partner"] for line in lines] == ["False", "True"]
+    assert [fields["is_aggregate_partner"] for fields in lines] == ["False", "True"]
     assert lines[0]["extracted_at"] == "2025-01-01T00:00:00+00:00"
     assert values(workspace.read("quarantine/core_files"), "name", "body") == [("vn_bad.json", "{")]
     log = workspace.read("evidence/core_log")
@@ -254,6 +256,17 @@ def test_a_download_cache_can_be_imported(spark, given, work, tmp_path):
     assert values(staged, "primary_value_usd") == [5]
 
 
+def test_any_text_survives_the_hand_over(spark, given):
+    # Random strings of the characters that CSV readers stumble over.
+    random = Random(0)
+    awkward = ['"', '""', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "#", "\0", "\N{BOM}", "é", "0"]
+    texts = ["".join(random.choices(awkward, k=random.randrange(6))) for _ in range(5000)]
+    lines = [line(batch_id=text, commodity_desc=text, hs_nomenclature=text) for text in texts]
+    landed = land.land_staging_files(spark, given(trade_landing=lines))
+    expected = [(n, *[text.strip(" ") or None] * 2) for n, text in enumerate(texts, start=1)]
+    assert values(landed, "line_id", "batch_id", "commodity_desc") == expected
+
+
 def test_files_of_other_tools_land_with_bom_and_crlf(spark, given, work, tmp_path):
     descriptions = ['a "quoted", name', "two\nlines", "ends in \\", "Ürn"]
     for name, columns in LAYOUTS.items():

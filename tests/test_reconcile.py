@@ -144,3 +144,20 @@ def test_freight_factors_are_learned_from_earlier_years_only(spark, given, work)
     assert (fit.factor_pct, fit.test_rmse) == pytest.approx((10, 0))
     assert fit.default_rmse == pytest.approx(float((Decimal("1.1") / Decimal("1.06")).ln()))
     assert not Workspace(spark, data, work).is_written("freight_factor")
+
+
+def test_the_importers_markup_is_set_against_freight_on_both_flows(spark, given):
+    facts = [*both_sides(100, 110), *both_sides(106, 100, flow=2), official(999, 202302)]
+    data = given(fact_trade=facts, dim_partner=partners(1), dim_commodity=[product(1)])
+    markups = queries.asymmetry_by_group(spark, data)
+    assert values(markups, "flow_key", "markup_pct", "unexplained_pct") == [(1, 10, 4), (2, 6, 0)]
+
+
+def test_the_overview_runs_on_through_unpublished_months(spark, given):
+    facts = [*both_sides(100, 500), mirrored(159, 202401)]
+    data = given(fact_trade=facts, dim_partner=partners(1), dim_commodity=[product(1)])
+    overview = queries.monthly_overview(spark, data)
+    assert values(overview, "vn_value_usd", "best_estimate_usd", "estimated_pct", "yoy_pct") == [
+        (100, 100, 0, None),
+        (None, 150, 100, 50),
+    ]
