@@ -17,5 +17,5 @@ def sealed(json_text: str) -> str:
 
 def ends_with_root(xml_text: str) -> str:
     """Whether only white space, comments and instructions follow the root's closing tag."""
-    root_element = rf"<([^\s/>]++)(?>.*?</\1\s*>)"
+    root_element = r"<([^\s/>]++)(?>.*?</\1\s*>)"
     return rf"({xml_text} NOT RLIKE r'(?s)\A[^<]*+{_XML_FILLER}{root_element}{_XML_FILLER}.')"

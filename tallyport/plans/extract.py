@@ -24,7 +24,7 @@ from tallyport.staging.rows import as_landing, staged_answers, staged_trade
 TARIFF_SCOPES = {
     "home": "startswith(combo_type, 'VN_IMPORT') OR combo_type = 'ANCHOR'",
     "markets": "startswith(combo_type, 'MKT_EXPORT') OR combo_type = 'ANCHOR'",
-    "all": "true",
+    "all": None,
 }
 
 
@@ -116,8 +116,9 @@ def extract_tariffs(
         raise ValueError(f"scope must be one of {list(TARIFF_SCOPES)}")
     workspace = Workspace(spark, data_dir, work_dir)
     answers = feed_deliveries(workspace.read("feed_responses"), "tariff")
-    in_scope = answers.where(TARIFF_SCOPES[scope])
-    parsed = intake.take_deliveries(workspace, "tariff", in_scope, force, rebuild_only)
+    parsed = intake.take_deliveries(
+        workspace, "tariff", answers, force, rebuild_only, only_if=TARIFF_SCOPES[scope]
+    )
     staged = staged_answers(parsed, "tariff")
     return _deliver(
         workspace,

@@ -102,7 +102,7 @@ class Workspace:
         """An existing table with the columns that its files really have."""
         if self.is_written(name):
             return self.read(name)
-        return self.spark.read.parquet(*self.locations(name))
+        return self.spark.read.parquet(*self.locations(name), mergeSchema=True)
 
     def load_target(self, name: str) -> DataFrame:
         """A table about to be merged into: all declared and stored columns, empty if absent."""
@@ -118,11 +118,14 @@ class Workspace:
         return self._paths(name, manifest["folders"])
 
     def superseded(self, name: str) -> list[str]:
-        """Folders of earlier or unfinished writes. Nothing here deletes them; retention may."""
-        manifest = self._manifest(name) or {"folders": []}
-        live = {folder.split("/")[0] for folder in manifest["folders"]}
-        versions = [child for child in self.folder.children(name) if child.startswith("version=")]
-        return self._paths(name, [version for version in versions if version not in live])
+        """Folders of earlier or unfinished writes, which may be deleted while no job runs."""
+        live = set((self._manifest(name) or {}).get("folders", ()))
+        unused = []
+        for version in self.folder.children(name):
+            if version.startswith("version=") and version not in live:
+                parts = {f"{version}/{part}" for part in self._parts(name, version)}
+                unused += sorted(parts - live) if parts & live else [version]
+        return self._paths(name, unused)
 
     def divided_by(self, name: str) -> str | None:
         """The column by which the written table is partitioned, if any."""
@@ -146,8 +149,7 @@ class Workspace:
         )
         folders = [version]
         if divide_by:
-            written = self.folder.children(f"{name}/{version}")
-            parts = [part for part in written if part.startswith(f"{divide_by}=")]
+            parts = self._parts(name, version)
             folders = [f"{version}/{part}" for part in parts]
             if keep_other_parts and (earlier := self._manifest(name)):
                 folders += [old for old in earlier["folders"] if old.split("/")[1] not in parts]
@@ -199,5 +201,8 @@ class Workspace:
     def _manifest(self, name: str) -> dict[str, Any] | None:
         return self.folder.last_note(f"{name}/_manifests")
 
+    def _parts(self, name: str, version: str) -> list[str]:
+        return [child for child in self.folder.children(f"{name}/{version}") if "=" in child]
+
     def _paths(self, name: str, folders: list[str]) -> list[str]:
         return [f"{self.folder.path}/{name}/{folder}" for folder in folders]

@@ -36,10 +36,13 @@ def consume(
 
     # As a pattern, the path may name a single file as well as a directory.
     pattern = f"{workspace.data_dir}/{{{table}.parquet}}"
-    limit = {} if files_per_arrival is None else {"maxFilesPerTrigger": files_per_arrival}
+    # By default Spark skips files that are a week older than the newest one it has seen.
+    options = {"maxFileAge": "36500d"}
+    if files_per_arrival is not None:
+        options["maxFilesPerTrigger"] = files_per_arrival
     checkpoint = f"{workspace.folder.path}/checkpoints/{job}/{current['checkpoint']}"
     (
-        workspace.spark.readStream.load(pattern, "parquet", INPUTS[table], **limit)
+        workspace.spark.readStream.load(pattern, "parquet", INPUTS[table], **options)
         .writeStream.foreachBatch(on_arrival)
         .trigger(availableNow=True)
         .start(checkpointLocation=checkpoint)

@@ -178,6 +178,7 @@ def test_tariff_scope_and_answers_without_data(spark, given, work):
     answers = [
         answer("tariff", "a", tariff_xml(observation("1"))),
         answer("tariff", "b", None, status="NO_DATA"),
+        answer("tariff", "c", tariff_xml(observation("9")), fetched=-1),
         answer("tariff", "c", tariff_xml(observation("2")), combo_type="MKT_EXPORT_MFN"),
     ]
     data = given(feed_responses=answers)

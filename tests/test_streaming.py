@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from random import Random
 
@@ -78,6 +79,15 @@ def test_a_replayed_or_forced_arrival_changes_nothing(spark, tmp_path, work, mon
     assert arrivals == [0, 1, 1, 0]
 
 
+def test_a_file_that_was_saved_years_ago_is_not_too_late(spark, tmp_path, work):
+    deliver(tmp_path, "trade_landing", [line(line_id=1)])
+    reconciliation.stream_reconciliation(spark, tmp_path, work)
+    deliver(tmp_path, "trade_landing", [line(staging_file="mirror", line_id=2)])
+    os.utime(tmp_path / "trade_landing.parquet" / "1.parquet", (10**9, 10**9))
+    cells = reconciliation.stream_reconciliation(spark, tmp_path, work)
+    assert values(cells, "discrepancy_level") == ["LOW"]
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "trade_landing.parquet").mkdir()
     assert reconciliation.stream_reconciliation(spark, tmp_path).count() == 0

@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyport.session import shared_folder, together
 from tallyport.sources.workspace import Workspace
-from tests.builders import partners, values
+from tests.builders import arrow_table, partner, partners, values
 
 
 @pytest.fixture
@@ -19,6 +20,15 @@ def test_a_written_table_hides_the_input_and_leaves_it_alone(workspace):
     assert workspace.input("dim_partner").count() == 3
 
 
+def test_a_column_that_only_newer_files_have_is_not_lost(spark, tmp_path):
+    folder = tmp_path / "dim_partner.parquet"
+    folder.mkdir()
+    older = arrow_table("dim_partner", [partner(2)]).drop_columns("region")
+    pq.write_table(older, folder / "0.parquet")
+    pq.write_table(arrow_table("dim_partner", [partner(3, region="Asia")]), folder / "1.parquet")
+    assert values(Workspace(spark, tmp_path).load_target("dim_partner"), "region") == ["Asia", None]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     workspace.write("numbers", spark.range(3))
     with pytest.raises(Exception, match="stopped"):
@@ -36,7 +46,7 @@ def test_replacing_drops_old_partitions_unless_told_to_keep_them(spark, workspac
 
     assert write(range(2), "a") == [(0, "a"), (1, "a")]
     assert write(range(1, 3), "b", keep_other_parts=True) == [(0, "a"), (1, "b"), (2, "b")]
-    assert workspace.superseded("parts") == []
+    assert [Path(folder).name for folder in workspace.superseded("parts")] == ["id=1"]
     assert write(range(2, 3), "c") == [(2, "c")]
     assert len(workspace.superseded("parts")) == 2
     assert write(range(0), "d") == []
