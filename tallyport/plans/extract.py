@@ -66,13 +66,13 @@ def extract_bridge_trade(
     batches = _batches(workspace, "bridge", years)
     parsed = intake.take_deliveries(workspace, "bridge", batches, force, rebuild_only)
     staged = staged_trade(parsed, workspace.read("dim_commodity"))
-    as_reported = staged_trade(parsed)
+    as_reported, annual_totals = staged_trade(parsed), workspace.read_or_empty("annual_totals")
     return _deliver(
         workspace,
         "bridge",
         parsed,
         staged,
-        validations=lambda: annual.annual_vs_staged(workspace.read("annual_totals"), as_reported),
+        validations=lambda: annual.annual_vs_staged(annual_totals, as_reported),
         counts=lambda: coverage.extract_coverage(as_landing(as_reported)),
     )
 
@@ -119,13 +119,13 @@ def extract_tariffs(
     parsed = intake.take_deliveries(
         workspace, "tariff", answers, force, rebuild_only, only_if=TARIFF_SCOPES[scope]
     )
-    staged = staged_answers(parsed, "tariff")
+    staged, probes = staged_answers(parsed, "tariff"), workspace.read_or_empty("probe_results")
     return _deliver(
         workspace,
         "tariff",
         parsed,
         staged,
-        validations=lambda: anchors.validate_tariffs(workspace.read("probe_results"), staged),
+        validations=lambda: anchors.validate_tariffs(probes, staged),
         counts=lambda: coverage.tariff_coverage(parsed),
     )
 
@@ -142,13 +142,13 @@ def extract_macro(
     workspace = Workspace(spark, data_dir, work_dir)
     answers = feed_deliveries(workspace.read("feed_responses"), "macro")
     parsed = intake.take_deliveries(workspace, "macro", answers, force, rebuild_only)
-    staged = staged_answers(parsed, "macro")
+    staged, probes = staged_answers(parsed, "macro"), workspace.read_or_empty("probe_results")
     return _deliver(
         workspace,
         "macro",
         parsed,
         staged,
-        validations=lambda: anchors.validate_macro(workspace.read("probe_results"), staged),
+        validations=lambda: anchors.validate_macro(probes, staged),
         counts=lambda: staged.groupBy("country_iso3").agg(*named(row_count="count(*)")),
     )
 
@@ -170,8 +170,8 @@ def _batches(
 
 def _against_cases(workspace: Workspace, parsed: DataFrame, side: str) -> DataFrame:
     """Noted values name their products as reported, so this check needs no bridging."""
-    lines = as_landing(staged_trade(parsed))
-    return anchors.validate_trade(workspace.read("mirror_cases"), lines).where(f"side = '{side}'")
+    cases, lines = workspace.read_or_empty("mirror_cases"), as_landing(staged_trade(parsed))
+    return anchors.validate_trade(cases, lines).where(f"side = '{side}'")
 
 
 def _deliver(

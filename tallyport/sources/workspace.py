@@ -95,6 +95,10 @@ class Workspace:
             **FORMAT_OPTIONS[manifest["format"]],
         ).selectExpr(*[f"`{column}`" for column in manifest["columns"]])
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """A declared table that a job can do without."""
+        return self.read(name) if self.exists(name) else empty_table(self.spark, TABLES[name])
+
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
