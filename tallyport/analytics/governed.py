@@ -9,13 +9,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyport.analytics.official import countries_only
 from tallyport.analytics.tariffs import mean_rate
 from tallyport.domain import HOME_GENERAL
 from tallyport.functions.expressions import literal, named
 from tallyport.functions.periods import CALENDAR_YEAR, month_of, quarter_of
 from tallyport.operators.frames import conform, inline_table, stack
 from tallyport.schemas import TRADE_MEASURES, column_types
+from tallyport.warehouse.dimensions import countries_only
 from tallyport.warehouse.lookups import USAGE_RULES
 
 RATE = "ad_valorem_pct"

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tallyport.analytics.official import countries_only, official_totals
+from tallyport.analytics.official import official_totals
 from tallyport.domain import EXCHANGE_RATE, EXPORT, GDP, HOME, IMPORT
 from tallyport.functions.expressions import named
 from tallyport.functions.numbers import millions, quotient
 from tallyport.functions.periods import CALENDAR_YEAR
 from tallyport.functions.trade import flow_total
+from tallyport.warehouse.dimensions import countries_only
 
 
 def trade_vs_macro(

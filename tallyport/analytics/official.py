@@ -12,6 +12,7 @@ from tallyport.functions.expressions import named
 from tallyport.functions.numbers import usd
 from tallyport.functions.periods import CALENDAR_YEAR
 from tallyport.functions.trade import IS_BILATERAL, IS_OFFICIAL
+from tallyport.warehouse.dimensions import countries_only
 
 # Which official rows count. "all" adds World to the partners that it already contains.
 PARTNER_SCOPES = {"all": "true", "bilateral": IS_BILATERAL, "world": f"NOT ({IS_BILATERAL})"}
@@ -19,11 +20,6 @@ PARTNER_SCOPES = {"all": "true", "bilateral": IS_BILATERAL, "world": f"NOT ({IS_
 TOTAL_USD = usd("sum(total)")
 
 
-def countries_only(partners: DataFrame) -> DataFrame:
-    """The partners that are countries, which leaves out World."""
-    return partners.where("NOT is_aggregate")
-
-
 def official_totals(trade: DataFrame, *keys: str, partner_scope: str = "all") -> DataFrame:
     """``total`` value and number of ``records`` of home's reports, by the expressions ``keys``."""
     if partner_scope not in PARTNER_SCOPES:

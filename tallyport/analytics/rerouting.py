@@ -11,7 +11,6 @@ the one whose supply rose most, and its rise is shared out among the surging des
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.analytics.official import countries_only
 from tallyport.domain import EXPORT, IMPORT, MARKET_GENERAL, MFN
 from tallyport.functions.expressions import named
 from tallyport.functions.numbers import quotient, usd
@@ -19,6 +18,7 @@ from tallyport.functions.periods import CALENDAR_YEAR, month_of, year_of
 from tallyport.functions.trade import HOME_FLOW, IS_MIRROR, IS_OFFICIAL
 from tallyport.operators.keys import number_in_order
 from tallyport.session import checkpointed
+from tallyport.warehouse.dimensions import countries_only
 
 # The signals, each held between 0 and 1, and the points out of 100 that each can contribute.
 SIGNALS = {

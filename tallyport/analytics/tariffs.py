@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyport.analytics.official import countries_only, official_totals
+from tallyport.analytics.official import official_totals
 from tallyport.domain import (
     HOME_GENERAL,
     HOME_PREFERENTIAL,
@@ -16,6 +16,7 @@ from tallyport.functions.expressions import lookup, named
 from tallyport.functions.numbers import quotient, ratio, usd
 from tallyport.functions.periods import CALENDAR_YEAR
 from tallyport.operators.frames import breakdowns
+from tallyport.warehouse.dimensions import countries_only
 
 _RATE_TIMES_LINES = "ad_valorem_pct * total_lines"
 

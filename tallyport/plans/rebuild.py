@@ -10,7 +10,6 @@ from tallyport.operators.frames import empty_table
 from tallyport.operators.keys import number_sparsely
 from tallyport.plans import intake
 from tallyport.plans.marts import store_mart
-from tallyport.plans.setup import store_lookup
 from tallyport.quality.constraints import constraint_checks
 from tallyport.schemas import GRAINS, STAR, SURROGATE_KEYS, column_types
 from tallyport.session import checkpointed, together
@@ -21,6 +20,7 @@ from tallyport.staging.landing import TRADE_FILES
 from tallyport.staging.rows import as_landing, staged_trade
 from tallyport.warehouse import dimensions
 from tallyport.warehouse.facts import trade_facts
+from tallyport.warehouse.lookups import store_lookup
 from tallyport.warehouse.trade_reports import STAGED_REASON, staged_reports
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.domain import GAP_YEAR
-from tallyport.plans.setup import store_lookup
-from tallyport.reconcile import agreement, cases, cells, estimates
+from tallyport.reconcile import agreement, cases, cells, estimates, freight
 from tallyport.schemas import TRADE_STAR
 from tallyport.session import together
 from tallyport.sources.workspace import Workspace, read_tables
+from tallyport.warehouse.lookups import store_lookup
 
 
 def reconcile_trade(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def fit_freight_factors(
 ) -> DataFrame:
     """Freight factors learned from two-sided exports, stored apart from the fixed ones."""
     workspace = Workspace(spark, data_dir, work_dir)
-    fitted = estimates.fit_freight_factors(*workspace.tables(*TRADE_STAR))
+    fitted = freight.fit_freight_factors(*workspace.tables(*TRADE_STAR))
     workspace.write("fitted_freight_factor", fitted)
     return workspace.read("fitted_freight_factor")
 
@@ -74,7 +74,7 @@ def asymmetry_by_group(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The importer's markup per product group and route, and what freight leaves unexplained."""
-    return estimates.asymmetry_by_group(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
+    return freight.asymmetry_by_group(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
 
 
 def reconciliation_quality_cube(

@@ -1 +1 @@
-"""The star schema: lookup rows, dimension and fact merges, and the marts built on them."""
+"""The star schema: its lookup rows, and how staged rows become dimensions and facts."""
