@@ -12,7 +12,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     shuffle, and an aggregate already lies by its keys, so it gets none. Joining on the keys'
     hash as well gives it one. A table small enough to broadcast is still broadcast.
     """
-    hashed = f"xxhash64({', '.join(keys)}) AS _hash"
+    hashed = f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _hash"
     left, right = rows.selectExpr("*", hashed), table.selectExpr("*", hashed)
     return left.join(right, ["_hash", *keys], "left").drop("_hash")
 

@@ -23,6 +23,9 @@ from tallyport.sources.folder import Folder
 
 log = logging.getLogger("tallyport")
 
+# Versions are named like partitions, so that years from several of them make one scan.
+_VERSION = "written_as="
+
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -126,7 +129,7 @@ class Workspace:
         live = set((self._manifest(name) or {}).get("folders", ()))
         unused = []
         for version in self.folder.children(name):
-            if version.startswith("version=") and version not in live:
+            if version.startswith(_VERSION) and version not in live:
                 parts = {f"{version}/{part}" for part in self._parts(name, version)}
                 unused += sorted(parts - live) if parts & live else [version]
         return self._paths(name, unused)
@@ -144,7 +147,7 @@ class Workspace:
         keep_other_parts: bool = False,
     ) -> None:
         """Replace the table, or with ``keep_other_parts`` only the partitions in ``rows``."""
-        version = f"version={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        version = f"{_VERSION}{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         rows.write.save(
             f"{self.folder.path}/{name}/{version}",
             file_format,

@@ -5,6 +5,7 @@ import pytest
 from tallyport.operators import layout
 from tallyport.operators.components import connected_components
 from tallyport.operators.frames import breakdowns, conform, empty_table, inline_table
+from tallyport.operators.joins import look_up, look_up_few
 from tallyport.operators.keys import number_in_order, with_fresh_keys
 from tallyport.operators.upsert import upsert
 from tallyport.operators.winners import greatest_per_key
@@ -38,6 +39,14 @@ def test_greatest_per_key_ranks_nulls_lowest_and_takes_whole_rows(spark):
     assert values(greatest_per_key(rows, ["k"], ["o"]), "k", "v") == [(1, None), (None, "y")]
 
 
+@pytest.mark.parametrize("join", [look_up, look_up_few])
+def test_a_look_up_is_a_left_join_even_across_key_types(spark, join):
+    rows = inline_table(spark, "k int", [(1,), (1,), (2,), (None,)])
+    table = inline_table(spark, "k bigint, v string", [(1, "found"), (3, "unused"), (None, "null")])
+    joined = values(join(rows, table, ["k"]), "k", "v")
+    assert joined == [(1, "found"), (1, "found"), (2, None), (None, None)]
+
+
 def test_number_in_order_counts_through_the_bands(spark):
     rows = spark.range(0, 3000, 3, numPartitions=5)
     numbered = number_in_order(rows, "n", "id DIV 100", ["id"])

@@ -29,6 +29,11 @@ def test_a_column_that_only_newer_files_have_is_not_lost(spark, tmp_path):
     assert values(Workspace(spark, tmp_path).load_target("dim_partner"), "region") == ["Asia", None]
 
 
+def test_a_table_may_have_a_version_column_of_its_own(spark, workspace):
+    workspace.write("editions", spark.range(2).selectExpr("id AS version"))
+    assert values(workspace.read("editions"), "version") == [0, 1]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     workspace.write("numbers", spark.range(3))
     with pytest.raises(Exception, match="stopped"):
