@@ -1,10 +1,12 @@
-"""Small JSON notes on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach: small JSON notes, and scratch tables."""
 
 import json
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyport.session import shared_folder
 
 
 class Folder:
@@ -15,6 +17,19 @@ class Folder:
         location = self._hadoop_path(str(path))
         self._files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(location).toString()
+        self._made: set[str] = set()
+
+    def fresh(self, prefix: str) -> str:
+        """A name that nothing in the folder has yet, for the caller to write under."""
+        name = f"{prefix}{uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def retire(self, name: str) -> None:
+        """Remove ``name`` if ``fresh`` handed it out. Anything else is not ours to remove."""
+        if name in self._made:
+            self._made.remove(name)
+            self._files.delete(self._locate(name), True)
 
     def children(self, name: str) -> list[str]:
         """Sorted names of what the subfolder ``name`` holds; none if it does not exist."""
@@ -53,3 +68,27 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class Scratch(Folder):
+    """Intermediate tables in the shared folder, which last until the ``with`` block ends.
+
+    Unlike checkpoints they are compressed, can be read by column and have a true size, so the
+    planner's estimates do not snowball from one pass of a loop to the next.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_folder(spark))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``rows``, computed once and read back."""
+        path = f"{self.path}/{self.fresh('scratch-')}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for name in list(self._made):
+            self.retire(name)

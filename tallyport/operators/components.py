@@ -1,38 +1,39 @@
 """Connected components by randomised contraction.
 
-Each pass merges every node into a nearby node of lower random priority and rewrites the links
-between the merged nodes. The graph shrinks by a constant factor per pass in expectation, so a
-chain of any length needs a logarithmic number of passes (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020).
+Each pass merges every node into the neighbour of lowest priority and rewrites the links between
+the merged nodes. With random priorities the graph shrinks by a constant factor per pass in
+expectation, so a chain of any length needs a logarithmic number of passes (Bögeholz, Brand and
+Todor, "In-database connected component analysis", 2020).
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
+from tallyport.folders import Scratch
 from tallyport.functions.expressions import named
 from tallyport.session import checkpointed
 
 
-def connected_components(links: DataFrame, batch_links: int = 1_000_000) -> DataFrame:
-    """Label the nodes of undirected ``links(a, b)`` between non-null strings.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label the nodes of undirected ``links(a, b)``; a link with a null end is ignored.
 
     Returns ``(node, component)`` for each node with a link to another. ``component`` is an
-    arbitrary member of the node's component. A task holds about ``batch_links`` links at a time.
+    arbitrary member of the node's component. A hub's links are aggregated before they move.
     """
-    links = links.where("a <> b")
-    passes = []
-    for seed in count():
-        merges = checkpointed(_merges(links, seed, batch_links))
-        passes.append(merges.select("node", "component"))
-        if merges.where("contested").isEmpty():
-            break
-        moved = _relabel(_relabel(links, "a", passes[-1]), "b", passes[-1]).where("a <> b")
-        links = checkpointed(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    labels = passes.pop()
-    while passes:
-        labels = _relabel(passes.pop(), "component", labels)
-    return labels
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.keep(_distinct(links))
+        passes = []
+        while not passes or not links.isEmpty():
+            merges = scratch.keep(_merges(links, seed=len(passes)))
+            passes.append(merges)
+            links = scratch.keep(_distinct(_relabel(_relabel(links, "a", merges), "b", merges)))
+        labels = passes.pop()
+        while passes:
+            labels = _relabel(passes.pop(), "component", labels)
+        return checkpointed(labels)
+
+
+def _distinct(links: DataFrame) -> DataFrame:
+    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -42,51 +43,15 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     )
 
 
-def _merges(links: DataFrame, seed: int, batch_links: int) -> DataFrame:
-    """Where each node goes: to the lowest priority that any one batch of links connects it to.
-
-    Links are batched as they lie, not by node, so a hub's links stay spread over the cluster.
-    A node is ``contested`` if two batches disagree about it; without any, the labels are final.
-    """
-
-    def propose(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        def drain():
-            roots = [root(node) for node in parent]
-            proposals = {
-                "node": [name for _, name in parent],
-                "target": [name for _, name in roots],
-                "priority": [priority for priority, _ in roots],
-            }
-            parent.clear()
-            return pa.RecordBatch.from_pydict(proposals)
+def _merges(links: DataFrame, seed: int) -> DataFrame:
+    """Where each node goes. The first pass prefers small nodes, which settles stars around them."""
 
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for seen, (a, a_priority, b, b_priority) in enumerate(rows, start=1):
-            lower, higher = sorted((root((a_priority, a)), root((b_priority, b))))
-            parent[higher] = lower
-            if seen % batch_links == 0:
-                yield drain()
-        if parent:
-            yield drain()
+    def ranked(node: str) -> str:
+        priority = f"xxhash64({node}, {seed})" if seed else "0"
+        return f"struct({priority} AS priority, {node} AS id)"
 
     return (
-        links.selectExpr("a", f"xxhash64(a, {seed})", "b", f"xxhash64(b, {seed})")
-        .mapInArrow(propose, "node string, target string, priority bigint")
+        links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(
-            *named(
-                component="min(struct(priority, target)).target",
-                contested="min(target) <> max(target)",
-            )
-        )
+        .agg(*named(component=f"min(least({ranked('node')}, {ranked('neighbour')})).id"))
     )

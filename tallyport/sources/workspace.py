@@ -16,10 +16,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.folders import Folder
 from tallyport.operators.frames import conform, empty_table, observed
 from tallyport.schemas import DEFAULTS, TABLES
 from tallyport.session import shared_folder
-from tallyport.sources.folder import Folder
 
 log = logging.getLogger("tallyport")
 

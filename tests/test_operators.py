@@ -2,13 +2,16 @@ from random import Random
 
 import pytest
 
+from tallyport.folders import Scratch
 from tallyport.operators import layout
 from tallyport.operators.components import connected_components
 from tallyport.operators.frames import breakdowns, conform, empty_table, inline_table
 from tallyport.operators.joins import look_up, look_up_few
 from tallyport.operators.keys import number_in_order, with_fresh_keys
+from tallyport.operators.running import total_before
 from tallyport.operators.upsert import upsert
 from tallyport.operators.winners import greatest_per_key
+from tallyport.session import configured
 from tests.builders import values
 
 
@@ -53,6 +56,23 @@ def test_number_in_order_counts_through_the_bands(spark):
     assert values(numbered, "id", "n") == [(3 * n, n + 1) for n in range(1000)]
 
 
+def test_totals_before_restart_in_each_group_and_span_the_ranges(spark):
+    rows = spark.range(3000, numPartitions=5).selectExpr("id", "nullif(id % 3, 0) AS k")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = values(total_before(rows, "before", "id", ["-id"], ["k"]), "id", "before")
+    assert found == [(n, sum(range(n + 3, 3000, 3))) for n in range(3000)]
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    with Scratch(spark) as outer:
+        kept, before = outer.keep(spark.range(3)), outer.children("")
+        with Scratch(spark) as inner:
+            assert inner.keep(spark.range(0)).count() == 0
+            for name in before:
+                inner.retire(name)
+        assert outer.children("") == before and kept.count() == 3
+
+
 def test_fresh_keys_are_unique_unused_and_independent_of_partitioning(spark):
     stored = inline_table(spark, "key bigint", [(5,), (900_000,)])
     first, second = (
@@ -98,15 +118,14 @@ def brute_force_components(links) -> set[frozenset]:
     return components
 
 
-@pytest.mark.parametrize("batch_links", [16, 1_000_000])
-def test_components_equal_brute_force(spark, batch_links):
+def test_components_equal_brute_force(spark):
     random = Random(3)
     chain = [(f"c{n:03d}", f"c{n + 1:03d}") for n in range(150)]
     hub = [(f"s{n}", "hub") for n in range(150)]
     tangle = [(f"t{random.randrange(120)}", f"t{random.randrange(120)}") for _ in range(90)]
     links = [*chain, *hub, *tangle, *tangle[:9], ("self", "self"), ("lone", None), ("", "é")]
     random.shuffle(links)
-    labels = connected_components(inline_table(spark, "a string, b string", links), batch_links)
+    labels = connected_components(inline_table(spark, "a string, b string", links))
     found = {}
     for node, component in values(labels, "node", "component"):
         found.setdefault(component, []).append(node)
