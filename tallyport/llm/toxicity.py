@@ -42,7 +42,7 @@ def train_severity(
     split_top_grade: Sequence[float] = (),
     max_documents: int = 50_000,
     max_features: int = 2048,
-    penalty: float = 1.0,
+    penalty: float = 0.25,
 ) -> SeverityModel:
     """Fit a model to ``labels(doc_id, grade)``, with grades from 0, harmless, upwards.
 
