@@ -96,8 +96,7 @@ class _Template:
         owners = np.searchsorted(bounds, hits, "right") - 1
         firsts = np.arange(len(hits))
         stops = np.searchsorted(hits, np.minimum(hits + self.span, bounds[owners + 1]))
-        # A stretch that ends where the one before it does is part of that one.
-        promising = (stops - firsts >= self.needed) & (np.diff(stops, prepend=0) > 0)
+        promising = stops - firsts >= self.needed
         for place in self.required:
             seen = np.append(0, np.cumsum(words[hits] == self.words[place]))
             promising &= seen[stops] > seen[firsts]
