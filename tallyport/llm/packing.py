@@ -7,7 +7,9 @@ a token budget.
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +25,9 @@ from tallyport.operators.running import total_before
 # How byte-level BPE vocabularies expect a text to be cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
+# Long texts are encoded in stretches that end before a word, where no token can span the cut.
+# Only an unbroken run longer than a stretch is cut anywhere, as it would stall the encoder.
+_STRETCH = re.compile(r".{1,20000}(?= \S|\Z)|.{1,20000}", re.DOTALL)
 
 
 class Tokenizer:
@@ -55,9 +60,12 @@ class Tokenizer:
             encode = tiktoken.Encoding(
                 "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={}
             ).encode_ordinary
+
+            def ids(whole: str) -> list[int]:
+                return [*chain.from_iterable(map(encode, _STRETCH.findall(whole))), end_id]
+
             for texts in batches:
-                results = [convert(encode(one.as_py() or "") + [end_id]) for one in texts]
-                yield pa.array(results, arrow_type)
+                yield pa.array([convert(ids(one.as_py() or "")) for one in texts], arrow_type)
 
         return tokenize(text)
 
