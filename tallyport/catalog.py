@@ -16,6 +16,7 @@ from tallyport.plans import (
     extract,
     intake,
     land,
+    lineage,
     load_dimensions,
     load_facts,
     marts,
@@ -38,6 +39,7 @@ _MODULES = (
     load_facts,
     marts,
     refresh,
+    lineage,
     rebuild,
     trade_batches,
     reconciliation,

@@ -30,6 +30,7 @@ _OPTION_TYPES = {
     "years": year_list,
     "reporters": name_list,
     "by": name_list,
+    "keys": name_list,
     "expected": figure_list,
     "year": int,
     "top": int,

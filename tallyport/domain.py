@@ -20,6 +20,9 @@ HOME_GENERAL = "VN_IMPORT_MFN"
 HOME_PREFERENTIAL = "VN_IMPORT_PREF"
 MARKET_GENERAL = "MKT_EXPORT_MFN"
 
+# The audit batches under which the annual feeds are loaded.
+FEED_BATCHES = {"tariff": "wits_week2", "macro": "wb_week2"}
+
 # Product codes were revised in the cutover year. Home has not yet published the gap year.
 FIRST_YEAR = 2015
 CUTOVER_YEAR = 2022

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach: small JSON notes, and scratch tables."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -26,11 +27,24 @@ class Folder:
         return name
 
     def retire(self, name: str) -> None:
-        """Remove ``name`` if ``fresh`` handed it out. Anything else is not ours to remove."""
-        if name in self._made:
-            self._made.remove(name)
+        """Remove ``name`` if it was written under a ``fresh`` name; anything else is not ours."""
+        if self._is_own(name):
+            self._made.discard(name)
             self._files.delete(self._locate(name), True)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename ``name`` to ``new_name``, which must be free."""
+        target = self._locate(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._locate(name), target):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+        if self._is_own(name):
+            self._made.discard(name)
+            self._made.add(new_name)
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._locate(name))
+
     def children(self, name: str) -> list[str]:
         """Sorted names of what the subfolder ``name`` holds; none if it does not exist."""
         folder = self._locate(name)
@@ -41,14 +55,17 @@ class Folder:
 
     def last_note(self, journal: str) -> dict[str, Any] | None:
         """The newest note of ``journal``, if there is one."""
-        notes = self._notes(journal)
-        if not notes:
-            return None
-        stream = self._files.open(self._locate(f"{journal}/{notes[-1]}"))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return next(self.notes(journal, -1), None)
+
+    def notes(self, journal: str, start: int = 0) -> Iterator[dict[str, Any]]:
+        """The notes of ``journal`` from place ``start`` on, oldest first."""
+        for name in self._notes(journal)[start:]:
+            stream = self._files.open(self._locate(f"{journal}/{name}"))
+            try:
+                text = bytes(stream.readAllBytes())
+            finally:
+                stream.close()
+            yield json.loads(text)
 
     def add_note(self, journal: str, note: dict[str, Any]) -> None:
         """Append ``note``. It gets its number by a rename, so no reader sees half of it."""
@@ -63,6 +80,9 @@ class Folder:
         if not self._files.rename(draft, self._locate(f"{journal}/{number:09d}.json")):
             raise OSError(f"Could not append to {self.path}/{journal}; is another job writing?")
 
+    def _is_own(self, name: str) -> bool:
+        return any(f"{name}/".startswith(f"{made}/") for made in tuple(self._made))
+
     def _notes(self, journal: str) -> list[str]:
         return [name for name in self.children(journal) if name.endswith(".json")]
 

@@ -1,12 +1,12 @@
 """Landing: staging CSV files become text tables, line for line, for the next load to read."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.functions.expressions import named
-from tallyport.operators.frames import conform, observed, stack
+from tallyport.operators.frames import conform, stack
 from tallyport.plans import extract
 from tallyport.schemas import INPUTS
 from tallyport.session import together
@@ -35,10 +35,12 @@ def land_staging_files(
     """Hand the delivered trade lines over as CSV, land them again and type them, losing none."""
     workspace = Workspace(spark, data_dir, work_dir)
     lines = as_text(workspace.input("trade_landing"), ["line_id", "staging_file", *LANDING_FIELDS])
-    outgoing, written = observed(lines, **_LINES_PER_FILE)
-    workspace.write("staging/handover", outgoing, "csv", divide_by="staging_file")
+    written = workspace.write(
+        "staging/handover", lines, "csv", divide_by="staging_file", figures=_LINES_PER_FILE
+    )
     arrived = conform(workspace.read("staging/handover"), INPUTS["trade_landing"], {})
-    _check_counts(workspace, written.get, _replace_trade_landing(workspace, arrived))
+    draft = workspace.draft("trade_landing", arrived, figures=_LINES_PER_FILE)
+    _commit_if_complete(workspace, [draft], written)
     return type_fields(workspace.read("trade_landing"))
 
 
@@ -48,7 +50,7 @@ def land_extracts(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     work_dir = workspace.folder.path
     together(spark, *[partial(job, spark, data_dir, work_dir) for job in _EXTRACTS])
     written = {file: workspace.last_report(f"staging_{file}")["rows"] for file in LAYOUTS}
-    paths = {file: workspace.locations(f"staging/{file}")[0] for file in LAYOUTS}
+    paths = {file: workspace.location(f"staging/{file}") for file in LAYOUTS}
     return land_csv_files(spark, data_dir, work_dir, **paths, expected=written)
 
 
@@ -77,12 +79,15 @@ def land_csv_files(
     trade = stack(*[files[file] for file in TRADE_FILES]).selectExpr(
         "monotonically_increasing_id() AS line_id", "staging_file", *LANDING_FIELDS
     )
-    landed, *others = together(
+    drafts = together(
         spark,
-        partial(_replace_trade_landing, workspace, trade),
-        *[partial(workspace.write_counted, f"{file}_landing", files[file]) for file in _FEED_FILES],
+        partial(workspace.draft, "trade_landing", trade, figures=_LINES_PER_FILE),
+        *[
+            partial(workspace.draft, f"{file}_landing", files[file], figures={file: "count(*)"})
+            for file in _FEED_FILES
+        ],
     )
-    _check_counts(workspace, expected or {}, landed | dict(zip(_FEED_FILES, others)))
+    _commit_if_complete(workspace, drafts, expected or {})
     tables = workspace.tables(*[f"{name}_landing" for name in ("trade", *_FEED_FILES)])
     return (
         stack(*tables)
@@ -92,16 +97,16 @@ def land_csv_files(
     )
 
 
-def _replace_trade_landing(workspace: Workspace, lines: DataFrame) -> dict[str, int]:
-    lines, landed = observed(lines, **_LINES_PER_FILE)
-    workspace.write("trade_landing", lines)
-    return landed.get
-
-
-def _check_counts(
-    workspace: Workspace, written: Mapping[str, int], landed: Mapping[str, int]
+def _commit_if_complete(
+    workspace: Workspace, drafts: Sequence[dict], written: Mapping[str, int]
 ) -> None:
+    """Replace the landing tables, unless a line was lost: then the old ones stay current."""
+    landed = {file: lines for draft in drafts for file, lines in draft["figures"].items()}
     is_complete = written.items() <= landed.items()
     workspace.report("landing", "PASS" if is_complete else "FAIL", written=written, landed=landed)
     if not is_complete:
+        for draft in drafts:
+            workspace.folder.retire(draft["draft"])
         raise LostLines(f"Wrote {written} but landed {landed}")
+    for draft in drafts:
+        workspace.commit(draft)

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.functions.expressions import named
-from tallyport.functions.periods import CALENDAR_YEAR
 from tallyport.operators.frames import empty_table
 from tallyport.operators.keys import number_sparsely
 from tallyport.plans import intake
 from tallyport.plans.marts import store_mart
+from tallyport.plans.parts import division_of
 from tallyport.quality.constraints import constraint_checks
 from tallyport.schemas import GRAINS, STAR, SURROGATE_KEYS, column_types
 from tallyport.session import checkpointed, together
@@ -19,7 +19,7 @@ from tallyport.sources.workspace import Workspace
 from tallyport.staging.landing import TRADE_FILES
 from tallyport.staging.rows import as_landing, staged_trade
 from tallyport.warehouse import dimensions
-from tallyport.warehouse.facts import trade_facts
+from tallyport.warehouse.facts import trade_facts, with_audit_link
 from tallyport.warehouse.lookups import store_lookup
 from tallyport.warehouse.trade_reports import STAGED_REASON, staged_reports
 
@@ -56,9 +56,10 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, work_dir: str | None =
         ],
     )
 
-    partners, commodities = workspace.tables("dim_partner", "dim_commodity")
-    fact = _keyed("fact_trade", trade_facts(staged_reports(staged), partners, commodities))
-    workspace.write("fact_trade", fact.selectExpr("*", CALENDAR_YEAR), divide_by="calendar_year")
+    partners, commodities, audit = workspace.tables("dim_partner", "dim_commodity", "dim_audit")
+    fact = with_audit_link(trade_facts(staged_reports(staged), partners, commodities), audit)
+    division = division_of(workspace, "fact_trade", staged, "commodity_key")
+    workspace.write("fact_trade", _keyed("fact_trade", fact, "audit_key"), divide_by=division)
     mart, _ = together(
         spark, partial(store_mart, workspace, "mart_reconciliation"), partial(_check, workspace)
     )
@@ -89,9 +90,9 @@ def _store_commodities(workspace: Workspace, lines: DataFrame, products: DataFra
     workspace.write("dim_commodity", dimensions.merge_commodities(products, members))
 
 
-def _keyed(name: str, rows: DataFrame) -> DataFrame:
+def _keyed(name: str, rows: DataFrame, *more: str) -> DataFrame:
     keyed = number_sparsely(rows, SURROGATE_KEYS[name], GRAINS[name])
-    return keyed.selectExpr(*column_types(STAR[name]))
+    return keyed.selectExpr(*column_types(STAR[name]), *more)
 
 
 def _check(workspace: Workspace) -> None:

@@ -1,12 +1,8 @@
 -- The size and control total of each table after a refresh. In the inner query, the loaded tables
 -- take the names of the stored ones, so that the later stages read what the earlier ones left.
-WITH partners AS MATERIALIZED (
-    SELECT loaded.*, region, sub_region, has_fta, fta_name
-    FROM {{load_dim_partner}} loaded LEFT JOIN dim_partner USING (partner_key)
-), commodities AS MATERIALIZED (
-    SELECT loaded.*, old_hs6
-    FROM {{load_dim_commodity}} loaded LEFT JOIN dim_commodity USING (commodity_key)
-), trade AS MATERIALIZED {{merged_trade}}
+WITH partners AS MATERIALIZED {{refreshed_partners}},
+    commodities AS MATERIALIZED {{refreshed_commodities}},
+    trade AS MATERIALIZED {{merged_trade}}
 SELECT table_name, row_count, control_total::DECIMAL(38, 3) AS control_total
 FROM (
     WITH dim_partner AS (FROM partners), dim_commodity AS (FROM commodities),

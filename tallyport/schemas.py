@@ -27,7 +27,11 @@ INPUTS = {
     "probe_results": """
         test_name string, feed string, tested_at timestamp, ok string, row_count string,
         note string, url string, sample_json string""",
+    "extra_trade": """
+        report_id bigint, date_key int, partner_key bigint, commodity_key bigint, flow_key int,
+        perspective_key int, primary_value_usd decimal(18,3)""",
 }
+INPUTS["trade_landing_next"] = INPUTS["trade_landing"]
 
 STAR = {
     "dim_partner": """
@@ -66,6 +70,9 @@ FACTS = ("fact_trade", "fact_tariff", "fact_macro")
 # The trade fact with its two dimensions, in the order in which reports take them.
 TRADE_STAR = ("fact_trade", "dim_partner", "dim_commodity")
 
+# Every loaded fact points to its row of dim_audit. Facts from before the first load have null.
+AUDIT_LINK = "audit_key bigint"
+
 # What a column holds when it is added to a table that lacks it; null if not listed.
 DEFAULTS = {"has_fta": False}
 

@@ -34,9 +34,9 @@ def feed_deliveries(feed_responses: DataFrame, feed: str) -> DataFrame:
 
 
 def latest_ids(deliveries: DataFrame) -> DataFrame:
-    """``name`` and ``delivery_id`` of each name's latest delivery. No body is read."""
-    newest = "max(struct(received_at, delivery_id)).delivery_id"
-    return deliveries.groupBy("name").agg(*named(delivery_id=newest))
+    """The ``received_at`` and ``delivery_id`` of each name's latest delivery. No body is read."""
+    newest = named(newest="max(struct(received_at, delivery_id))")
+    return deliveries.groupBy("name").agg(*newest).select("name", "newest.*")
 
 
 def latest(deliveries: DataFrame) -> DataFrame:

@@ -4,27 +4,33 @@ The *data folder* holds the inputs, one ``NAME.parquet`` file or directory each,
 written to. The *work folder* receives everything a job produces. A table written there hides
 the input of the same name, so each job sees the warehouse as the previous one left it.
 
-Plain files cannot be replaced atomically. Every write therefore goes to a new folder, and a
-note then names the folders that make up the table. A job that stops midway leaves the table as
-it was, and readers of the old files are not disturbed.
+Each table lies at a fixed path that holds its current rows only. A write goes to a draft folder
+first. A note then commits it, and the draft is renamed into place. A job that stops before the
+note leaves the table as it was; one that stops after it is completed by the next access. Files
+that an earlier run wrote are never deleted, but moved to ``_superseded``.
 """
 
 import logging
-from datetime import datetime, timezone
+import threading
+from collections.abc import Iterable, Mapping
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.folders import Folder
-from tallyport.operators.frames import conform, empty_table, observed
-from tallyport.schemas import DEFAULTS, TABLES
+from tallyport.functions.expressions import named, one_of
+from tallyport.functions.periods import in_years
+from tallyport.operators.frames import conform, empty_table, observed, stack
+from tallyport.schemas import AUDIT_LINK, DEFAULTS, FACTS, TABLES
 from tallyport.session import shared_folder
 
 log = logging.getLogger("tallyport")
 
-# Versions are named like partitions, so that years from several of them make one scan.
-_VERSION = "written_as="
+_DRAFTS, _NOTES, _RETIRED = "_drafts", "_commits", "_superseded"
+# The name of the part that is a whole table.
+_WHOLE = ""
+_COMMITTING = threading.RLock()
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 FORMAT_OPTIONS = {
@@ -58,8 +64,13 @@ def read_tables(
     return Workspace(spark, data_dir, work_dir).tables(*names)
 
 
+def widened(name: str, rows: DataFrame) -> DataFrame:
+    """Rows of table ``name`` with all its declared columns; facts also with their audit link."""
+    return conform(rows, TABLES[name] + (f", {AUDIT_LINK}" if name in FACTS else ""), DEFAULTS)
+
+
 class Workspace:
-    """A data folder and a work folder. Each table may have one writer at a time.
+    """A data folder and a work folder. No other job may use a table while one is writing it.
 
     Without ``work_dir``, a fresh folder under ``spark.checkpoint.dir`` is used: a trial run.
     """
@@ -74,29 +85,34 @@ class Workspace:
         return read_input(self.spark, self.data_dir, name)
 
     def is_written(self, name: str) -> bool:
-        return self._manifest(name) is not None
+        return self.about(name)["version"] > 0
 
     def exists(self, name: str) -> bool:
         if self.is_written(name):
             return True
         return f"{name}.parquet" in Folder(self.spark, self.data_dir).children("")
 
-    def read(self, name: str) -> DataFrame:
-        """The table as last written, or else as delivered."""
-        manifest = self._manifest(name)
-        if manifest is None:
-            if name not in TABLES:
-                raise FileNotFoundError(f"No job has written {name} to {self.folder.path}")
-            return self.input(name)
-        if not manifest["folders"]:
-            return empty_table(self.spark, manifest["schema"])
-        return self.spark.read.load(
-            self._paths(name, manifest["folders"]),
-            manifest["format"],
-            manifest["schema"],
-            basePath=f"{self.folder.path}/{name}",
-            **FORMAT_OPTIONS[manifest["format"]],
-        ).selectExpr(*[f"`{column}`" for column in manifest["columns"]])
+    def read(self, name: str, where: str = "true") -> DataFrame:
+        """The table as last written, or else as delivered. ``where`` may name its partitions."""
+        note = self.about(name)
+        if note["version"]:
+            return self._load(note, name, [name], where)
+        if name not in TABLES:
+            raise FileNotFoundError(f"No job has written {name} to {self.folder.path}")
+        return self.input(name).where(where)
+
+    def read_parts(self, name: str, division: Mapping[str, str], parts: Iterable[str]) -> DataFrame:
+        """The rows in ``parts`` of ``division``, pruned by folder if the table is so divided."""
+        own = self.about(name)["division"]
+        levels = {key: key if own.get(key) == value else value for key, value in division.items()}
+        return self.read(name, one_of(part_name(levels), parts))
+
+    def read_years(self, name: str, first: int, last: int) -> DataFrame:
+        """A range of a fact's years. Once it is divided, the others' folders are not opened."""
+        years = in_years("date_key", first, last)
+        if "calendar_year" in self.about(name)["division"]:
+            years += f" AND calendar_year BETWEEN {first} AND {last}"
+        return self.read(name, years)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A declared table that a job can do without."""
@@ -109,71 +125,126 @@ class Workspace:
         """An existing table with the columns that its files really have."""
         if self.is_written(name):
             return self.read(name)
-        return self.spark.read.parquet(*self.locations(name), mergeSchema=True)
+        return self.spark.read.parquet(self.location(name), mergeSchema=True)
 
     def load_target(self, name: str) -> DataFrame:
         """A table about to be merged into: all declared and stored columns, empty if absent."""
-        if not self.exists(name):
-            return empty_table(self.spark, TABLES[name])
-        return conform(self.as_found(name), TABLES[name], DEFAULTS)
+        found = self.as_found(name) if self.exists(name) else empty_table(self.spark, TABLES[name])
+        return widened(name, found)
 
-    def locations(self, name: str) -> list[str]:
-        """The paths that hold the table's current rows, for other tools to read."""
-        manifest = self._manifest(name)
-        if manifest is None:
-            return [f"{self.data_dir}/{name}.parquet"]
-        return self._paths(name, manifest["folders"])
+    def location(self, name: str) -> str:
+        """The path at which any tool reads the table's current rows, and no others."""
+        if self.is_written(name):
+            return f"{self.folder.path}/{name}"
+        return f"{self.data_dir}/{name}.parquet"
 
     def superseded(self, name: str) -> list[str]:
-        """Folders of earlier or unfinished writes, which may be deleted while no job runs."""
-        live = set((self._manifest(name) or {}).get("folders", ()))
-        unused = []
-        for version in self.folder.children(name):
-            if version.startswith(_VERSION) and version not in live:
-                parts = {f"{version}/{part}" for part in self._parts(name, version)}
-                unused += sorted(parts - live) if parts & live else [version]
-        return self._paths(name, unused)
-
-    def divided_by(self, name: str) -> str | None:
-        """The column by which the written table is partitioned, if any."""
-        return (self._manifest(name) or {}).get("divided_by")
-
-    def write(
+        """The folders with what later runs replaced, which may be deleted while no job runs."""
+        retired = f"{_RETIRED}/{name}"
+        return [f"{self.folder.path}/{retired}/{old}" for old in self.folder.children(retired)]
+
+    def about(self, name: str) -> dict[str, Any]:
+        """The last write's note, with the table's ``version``, ``division`` and ``figures``.
+
+        ``whole_at`` is the last version that replaced the table as a whole.
+        """
+        with _COMMITTING:
+            note = self.folder.last_note(f"{_NOTES}/{name}")
+            if note and self.folder.exists(note["draft"]):
+                self._move_in(note)
+        return note or {"version": 0, "division": {}, "figures": {}}
+
+    def rewritten_since(self, name: str, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the parts written after an earlier run's ``version``: then, and now.
+
+        Rows whose superseded folder has been deleted are missing from the former.
+        """
+        current, earlier, written = self.about(name), [], set()
+        for note in self.folder.notes(f"{_NOTES}/{name}", version):
+            earlier += [(note, part, sorted(written)) for part in set(note["replaced"]) - written]
+            written |= {*note["parts"], *note["replaced"]}
+            if _WHOLE in written:
+                break
+        then, parts = [self.read(name).limit(0)], []
+        for note, part, newer in earlier:
+            if self.folder.exists(old := _retired(note, part)):
+                if part == _WHOLE:
+                    stale = f"NOT {_in_parts(current['division'], newer)}"
+                    then.append(self._load(current, old, [old], stale))
+                else:
+                    parts.append(old)
+        if parts:
+            then.append(self._load(current, f"{_RETIRED}/{name}", parts))
+        now = "true" if _WHOLE in written else _in_parts(current["division"], written)
+        return stack(*then), self.read(name, now)
+
+    def draft(
         self,
         name: str,
         rows: DataFrame,
         file_format: str = "parquet",
-        divide_by: str | None = None,
-        keep_other_parts: bool = False,
-    ) -> None:
-        """Replace the table, or with ``keep_other_parts`` only the partitions in ``rows``."""
-        version = f"{_VERSION}{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        rows.write.save(
-            f"{self.folder.path}/{name}/{version}",
-            file_format,
-            partitionBy=divide_by,
-            **FORMAT_OPTIONS[file_format],
-        )
-        folders = [version]
-        if divide_by:
-            parts = self._parts(name, version)
-            folders = [f"{version}/{part}" for part in parts]
-            if keep_other_parts and (earlier := self._manifest(name)):
-                folders += [old for old in earlier["folders"] if old.split("/")[1] not in parts]
-        manifest = {
+        divide_by: str | Mapping[str, str] | None = None,
+        figures: Mapping[str, str] | None = None,
+    ) -> dict[str, Any]:
+        """Write ``rows`` where no reader sees them, and return the note for ``commit``.
+
+        ``divide_by`` is a column, or maps partition names to expressions; rows are then also
+        rebalanced, so that each part gets few files. ``figures`` are aggregates to take on the
+        way. Columns that start with an underscore serve those only, and are not stored.
+        """
+        columns = [column for column in rows.columns if not column.startswith("_")]
+        division = {divide_by: divide_by} if isinstance(divide_by, str) else dict(divide_by or {})
+        if isinstance(divide_by, Mapping):
+            derived = {key: value for key, value in division.items() if key not in columns}
+            rows = rows.select("*", *named(**derived)).hint("rebalance", *division)
+        if figures:
+            rows, seen = observed(rows, **figures)
+        rows = rows.selectExpr(*[f"`{column}`" for column in dict.fromkeys([*columns, *division])])
+        draft = self.folder.fresh(f"{_DRAFTS}/")
+        path, options = f"{self.folder.path}/{draft}", FORMAT_OPTIONS[file_format]
+        rows.write.save(path, file_format, partitionBy=list(division), **options)
+        return {
+            "table": name,
+            "draft": draft,
             "format": file_format,
-            "columns": rows.columns,
+            "columns": columns,
             "schema": ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes),
-            "divided_by": divide_by,
-            "folders": folders,
+            "division": division,
+            "figures": seen.get if figures else {},
         }
-        self.folder.add_note(f"{name}/_manifests", manifest)
 
-    def write_counted(self, name: str, rows: DataFrame, **how: Any) -> int:
-        """``write``, returning the number of rows written."""
-        rows, seen = observed(rows, rows="count(*)")
-        self.write(name, rows, **how)
-        return seen.get["rows"]
+    def commit(self, note: dict[str, Any], only_parts: Iterable[str] | None = None) -> None:
+        """Put a draft in the table's place, or only in that of its own parts and ``only_parts``."""
+        name, parts = note["table"], [_WHOLE]
+        with _COMMITTING:
+            last = self.about(name)
+            version = last["version"] + 1
+            if only_parts is None or version == 1:
+                replaced = [_WHOLE] if self.folder.exists(name) else []
+            else:
+                parts = self._parts(note["draft"], len(note["division"]))
+                affected = sorted({*parts, *only_parts})
+                replaced = [part for part in affected if self.folder.exists(_inside(name, part))]
+            note = note | {"version": version, "parts": parts, "replaced": replaced}
+            note["whole_at"] = version if parts == [_WHOLE] else last["whole_at"]
+            self.folder.add_note(f"{_NOTES}/{name}", note)
+            self._move_in(note)
+
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        keep_other_parts: bool = False,
+        **how: Any,
+    ) -> dict[str, Any]:
+        """``draft`` and ``commit`` at once, returning the figures.
+
+        DataFrames that were made from the replaced files cannot be used afterwards.
+        """
+        note = self.draft(name, rows, file_format, **how)
+        self.commit(note, [] if keep_other_parts else None)
+        return note["figures"]
 
     def publish(self, name: str, rows: DataFrame, csv: bool = False) -> DataFrame:
         """Write evidence as JSON, and as CSV too if asked. Returns the rows as written."""
@@ -205,11 +276,52 @@ class Workspace:
     def last_report(self, job: str) -> dict[str, Any] | None:
         return self.folder.last_note(f"reports/{job}")
 
-    def _manifest(self, name: str) -> dict[str, Any] | None:
-        return self.folder.last_note(f"{name}/_manifests")
+    def _load(
+        self, note: dict[str, Any], base: str, folders: list[str], where: str = "true"
+    ) -> DataFrame:
+        rows = self.spark.read.load(
+            [f"{self.folder.path}/{folder}" for folder in folders],
+            note["format"],
+            note["schema"],
+            basePath=f"{self.folder.path}/{base}",
+            **FORMAT_OPTIONS[note["format"]],
+        )
+        return rows.where(where).selectExpr(*[f"`{column}`" for column in note["columns"]])
+
+    def _parts(self, folder: str, depth: int) -> list[str]:
+        parts = [_WHOLE]
+        for _ in range(depth):
+            found = [(part, self.folder.children(_inside(folder, part))) for part in parts]
+            parts = [_inside(part, name) for part, names in found for name in names if "=" in name]
+        return parts
+
+    def _move_in(self, note: dict[str, Any]) -> None:
+        """Carry out a committed note. Each step is skipped if an interrupted run has done it."""
+        name, draft, folder = note["table"], note["draft"], self.folder
+        for part in note["replaced"]:
+            is_pending = part not in note["parts"] or folder.exists(_inside(draft, part))
+            if is_pending and folder.exists(_inside(name, part)):
+                folder.move(_inside(name, part), _retired(note, part))
+        for part in note["parts"]:
+            if folder.exists(_inside(draft, part)):
+                folder.move(_inside(draft, part), _inside(name, part))
+        for leftover in (draft, *[_retired(note, part) for part in note["replaced"]]):
+            folder.retire(leftover)
+
+
+def part_name(division: Mapping[str, str]) -> str:
+    """The expression for the folder, like ``calendar_year=2020/bucket=3``, that a row lies in."""
+    levels = [f"concat('{name}=', {value})" for name, value in division.items()]
+    return f"concat_ws('/', {', '.join(levels)})"
+
+
+def _in_parts(columns: Iterable[str], parts: Iterable[str]) -> str:
+    return one_of(part_name({column: column for column in columns}), sorted(parts))
+
+
+def _inside(folder: str, part: str) -> str:
+    return f"{folder}/{part}".strip("/")
 
-    def _parts(self, name: str, version: str) -> list[str]:
-        return [child for child in self.folder.children(f"{name}/{version}") if "=" in child]
 
-    def _paths(self, name: str, folders: list[str]) -> list[str]:
-        return [f"{self.folder.path}/{name}/{folder}" for folder in folders]
+def _retired(note: dict[str, Any], part: str) -> str:
+    return _inside(f"{_RETIRED}/{note['table']}/replaced_by={note['version']}", part)

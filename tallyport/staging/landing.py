@@ -23,11 +23,12 @@ CURRENT_CODE = "coalesce(maps_to_hs6, hs6)"
 def trim_fields(landing: DataFrame) -> DataFrame:
     """The lines with every field trimmed, and empty ones null."""
     return landing.selectExpr(
-        "line_id", "staging_file", *[f"{trimmed(field)} AS {field}" for field in LANDING_FIELDS]
+        f"* EXCEPT ({', '.join(LANDING_FIELDS)})",
+        *[f"{trimmed(field)} AS {field}" for field in LANDING_FIELDS],
     )
 
 
-def type_fields(landing: DataFrame) -> DataFrame:
+def type_fields(landing: DataFrame, *keep: str) -> DataFrame:
     """The lines with typed fields. What cannot be read becomes null; no line is dropped."""
     return trim_fields(landing).selectExpr(
         "line_id",
@@ -47,6 +48,7 @@ def type_fields(landing: DataFrame) -> DataFrame:
         "mirror_role",
         "hs6_original",
         "maps_to_hs6",
+        *keep,
     )
 
 

@@ -1,13 +1,15 @@
-"""Reading an input table as a stream of arriving files."""
+"""Reading a table as a stream of arriving files."""
 
 from collections.abc import Callable
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from tallyport.operators.frames import empty_table
-from tallyport.plans.yearly import merge_years
+from tallyport.plans.parts import PartedTable
 from tallyport.schemas import INPUTS
+from tallyport.session import checkpointed
 from tallyport.sources.workspace import Workspace
 
 
@@ -19,23 +21,26 @@ def consume(
     force: bool = False,
     files_per_arrival: int | None = None,
 ) -> None:
-    """Pass the unseen files of input ``table`` to ``apply``, which maintains the table ``job``.
+    """Pass the unseen files of ``table`` to ``apply``, which maintains the table ``job``.
 
-    Spark records the progress after each arrival, and repeats an arrival that was cut short.
-    ``force`` discards the progress by starting a new checkpoint.
+    As everywhere, a table in the work folder hides the delivered one. Spark records the progress
+    after each arrival, and repeats an arrival that was cut short. ``force``, or a table that has
+    come to be hidden, discards the progress by starting a new checkpoint.
     """
-    journal = f"checkpoints/{job}/_current"
+    journal, source = f"checkpoints/{job}/_current", workspace.location(table)
     current = None if force else workspace.folder.last_note(journal)
-    if current is None:
-        current = {"checkpoint": uuid4().hex}
+    if current is None or current["source"] != source:
+        current = {"checkpoint": uuid4().hex, "source": source}
         workspace.folder.add_note(journal, current)
 
     def on_arrival(rows: DataFrame, arrival: int) -> None:
-        in_stream = Workspace(rows.sparkSession, workspace.data_dir, workspace.folder.path)
+        in_stream = copy(workspace)
+        in_stream.spark = rows.sparkSession
         apply(in_stream, rows, arrival)
 
     # As a pattern, the path may name a single file as well as a directory.
-    pattern = f"{workspace.data_dir}/{{{table}.parquet}}"
+    parent, _, name = source.rpartition("/")
+    pattern = f"{parent}/{{{name}}}"
     # By default Spark skips files that are a week older than the newest one it has seen.
     options = {"maxFileAge": "36500d"}
     if files_per_arrival is not None:
@@ -61,4 +66,4 @@ def merge_arrival(
     def merge(old: DataFrame, new: DataFrame) -> DataFrame:
         return settle(old.selectExpr(*new.columns).unionByName(new))
 
-    merge_years(workspace, name, stored, incoming, merge, subject="hs6")
+    PartedTable(workspace, name, stored, subject="hs6").merge(checkpointed(incoming), merge)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.domain import HOME, WORLD
+from tallyport.domain import FEED_BATCHES, HOME, WORLD
 from tallyport.functions.expressions import named
 from tallyport.functions.periods import (
     CALENDAR_YEAR,
@@ -178,7 +178,7 @@ def landed_batches(landing: DataFrame) -> DataFrame:
 def feed_batch(staged: DataFrame, feed: str) -> DataFrame:
     """The single audit batch under which all ``tariff`` or all ``macro`` rows are loaded."""
     return staged.selectExpr(
-        f"'{feed}_load' AS batch_id",
+        f"'{FEED_BATCHES[feed]}' AS batch_id",
         f"'{feed}' AS staging_file",
         f"'{source_system(feed)}' AS source_system",
         "max(extracted_at) AS extracted_at",

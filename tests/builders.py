@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallyport.schemas import TABLES, column_types
+from tallyport.sources.workspace import Workspace
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -54,6 +55,12 @@ def values(result: DataFrame, *columns: str) -> list:
     return rows if len(columns) > 1 else [value for (value,) in rows]
 
 
+def part_files(workspace: Workspace, name: str) -> set[Path]:
+    """The files that now make up a written table, relative to its folder."""
+    folder = Path(workspace.location(name).removeprefix("file:"))
+    return {path.relative_to(folder) for path in folder.rglob("*.parquet")}
+
+
 def day(number: int) -> datetime:
     return datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(days=number)
 

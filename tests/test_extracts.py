@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from tallyport.operators import layout
 from tallyport.plans import extract, intake, land
 from tallyport.sources.deliveries import file_deliveries, latest
 from tallyport.sources.staging_csv import LAYOUTS
@@ -36,7 +37,7 @@ def stage(spark, data_dir: str):
 
 
 def csv_lines(workspace: Workspace, name: str) -> list[dict]:
-    (folder,) = workspace.locations(name)
+    folder = workspace.location(name)
     lines = []
     for path in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
@@ -152,6 +153,34 @@ def test_a_rerun_parses_only_what_is_unfinished(spark, given, work):
     assert take(later, force=True) == [3, 9]
 
 
+@pytest.mark.parametrize("force", [False, True])
+def test_an_older_delivery_never_displaces_a_newer_one(spark, given, work, force):
+    newer = given(trade_batches=[batch("vn_X_2023_L1", record(200), saved=9, file_id=1)])
+    older = given(trade_batches=[batch("vn_X_2023_L1", record(100), saved=1, file_id=2)])
+    extract.extract_home_trade(spark, newer, work)
+    staged = extract.extract_home_trade(spark, older, work, force=force)
+    assert values(staged, "primary_value_usd") == [200]
+    assert spark.read.csv(f"{work}/staging/core", header=True).count() == 1
+
+
+def test_a_resumed_extract_leaves_the_parsed_files_alone(spark, given, work):
+    def take(name: str) -> set[str]:
+        workspace = Workspace(spark, given(trade_batches=[batch(name, record())]), work)
+        deliveries = file_deliveries(workspace.read("trade_batches"))
+        return set(intake.take_deliveries(workspace, "core", deliveries).inputFiles())
+
+    assert take("vn_X_2022_L1") < take("vn_X_2023_L1")
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1, 9])
+def test_a_large_extract_takes_the_same_rows(spark, given, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(layout, "is_small_scan", lambda rows: False)
+    monkeypatch.setattr(layout, "MAX_BROADCAST_IDS", broadcast_limit)
+    files = [batch(f"vn_X_202{n // 2}_L1", record(n), saved=n) for n in range(3)]
+    staged = extract.extract_home_trade(spark, given(trade_batches=files))
+    assert values(staged, "primary_value_usd") == [1, 2]
+
+
 def test_years_and_reporters_narrow_a_run_and_earlier_runs_stay(spark, given, work):
     names = ["mir_102_2022_L1", "mir_102_2023_L1", "mir_103_2023_L1"]
     data = given(trade_batches=[batch(name, record()) for name in names])
@@ -277,8 +306,10 @@ def test_files_of_other_tools_land_with_bom_and_crlf(spark, given, work, tmp_pat
             writer.writerows({"hs6": "090111", "commodity_desc": text} for text in descriptions)
     data, paths = given(), {name: tmp_path / f"{name}.csv" for name in LAYOUTS}
     assert values(land.land_csv_files(spark, data, work, **paths), "row_count") == [4] * 5
+    # A short file is refused, and what landed before stays current.
+    (tmp_path / "bridge.csv").write_text("")
     with pytest.raises(land.LostLines):
-        land.land_csv_files(spark, data, **paths, expected={"macro": 5})
+        land.land_csv_files(spark, data, work, **paths, expected={"bridge": 4})
     workspace = Workspace(spark, data, work)
     lines = workspace.read("trade_landing").where("staging_file = 'bridge' AND hs6 = '090111'")
     assert [text for _, text in values(lines, "line_id", "commodity_desc")] == descriptions

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyport.catalog import portable_sql
 from tallyport.sources.workspace import Workspace
 from tallyport.streaming import reconciliation, trade_batches
-from tests.builders import arrow_table, batch, line, record, saved_file, values
+from tests.builders import arrow_table, batch, line, part_files, record, saved_file, values
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import odd_tables
 
@@ -88,6 +88,34 @@ def test_a_file_that_was_saved_years_ago_is_not_too_late(spark, tmp_path, work):
     assert values(cells, "discrepancy_level") == ["LOW"]
 
 
+def test_one_products_years_leave_the_other_buckets_alone(spark, tmp_path, work):
+    def arrive(codes: list[str], number: int) -> list[set]:
+        cells = [(f"{year}01", code) for year in range(2015, 2025) for code in codes]
+        records = [record(number, period=period, cmdCode=code) for period, code in cells]
+        deliver(tmp_path, "trade_batches", [batch("vn_X_2023_L1", *records, file_id=number)])
+        deliver(tmp_path, "trade_landing", [line(period=when, hs6=code) for when, code in cells])
+        trade_batches.stream_trade_batches(spark, tmp_path, work)
+        reconciliation.stream_reconciliation(spark, tmp_path, work)
+        workspace = Workspace(spark, tmp_path, work)
+        return [part_files(workspace, stream.TABLE) for stream in (trade_batches, reconciliation)]
+
+    deliver(tmp_path, "dim_commodity", [])
+    codes = [f"00000{n}" for n in range(1, 5)]
+    for before, after in zip(arrive(codes, 1), arrive(codes[:1], 2)):
+        assert len({file.parts[1] for file in before - after}) == 1
+        assert len(before - after) == 10 < len(before)
+
+
+def test_a_stream_follows_a_table_in_the_work_folder(spark, given, work):
+    workspace = Workspace(spark, given(), work)
+    assert reconciliation.stream_reconciliation(spark, workspace.data_dir, work).isEmpty()
+    for landed, level in ((line(), "MISSING_MIRROR"), (line(staging_file="mirror"), "LOW")):
+        lines = spark.createDataFrame(arrow_table("trade_landing", [landed]))
+        workspace.write("trade_landing", lines)
+        cells = reconciliation.stream_reconciliation(spark, workspace.data_dir, work)
+        assert values(cells, "discrepancy_level") == [level]
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "trade_landing.parquet").mkdir()
     assert reconciliation.stream_reconciliation(spark, tmp_path).count() == 0

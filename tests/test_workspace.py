@@ -43,20 +43,54 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     assert values(workspace.read("numbers"), "id") == [0, 1, 2]
 
 
+def write_parts(workspace: Workspace, ids: range, label: str, **how) -> list:
+    """Write one part per id, and return the table as Spark's own reader finds it."""
+    rows = workspace.spark.range(ids.start, ids.stop).selectExpr("id", f"'{label}' AS label")
+    workspace.write("parts", rows, divide_by="id", **how)
+    plain = workspace.spark.read.schema(rows.schema).parquet(workspace.location("parts"))
+    assert values(plain, "id", "label") == values(workspace.read("parts"), "id", "label")
+    return values(plain, "id", "label")
+
+
 def test_replacing_drops_old_partitions_unless_told_to_keep_them(spark, workspace):
-    def write(ids: range, label: str, **how) -> list:
-        rows = spark.range(ids.start, ids.stop).selectExpr("id", f"'{label}' AS label")
-        workspace.write("parts", rows, divide_by="id", **how)
-        return values(workspace.read("parts"), "id", "label")
+    def write(*what, **how) -> list:
+        another_run = Workspace(spark, workspace.data_dir, workspace.folder.path)
+        return write_parts(another_run, *what, **how)
 
     assert write(range(2), "a") == [(0, "a"), (1, "a")]
     assert write(range(1, 3), "b", keep_other_parts=True) == [(0, "a"), (1, "b"), (2, "b")]
-    assert [Path(folder).name for folder in workspace.superseded("parts")] == ["id=1"]
+    assert values(spark.read.parquet(*workspace.superseded("parts")), "id", "label") == [(1, "a")]
+    then, now = (values(rows, "id", "label") for rows in workspace.rewritten_since("parts", 1))
+    assert (then, now) == ([(1, "a")], [(1, "b"), (2, "b")])
     assert write(range(2, 3), "c") == [(2, "c")]
     assert len(workspace.superseded("parts")) == 2
+    assert values(workspace.rewritten_since("parts", 1)[0], "label") == ["a", "a"]
     assert write(range(0), "d") == []
 
 
+def test_a_run_clears_away_what_it_wrote_and_then_replaced(workspace, work):
+    for label in "abc":
+        write_parts(workspace, range(1), label, keep_other_parts=True)
+    assert len(list(Path(work).rglob("*.parquet"))) == 1
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_commit_that_stops_midway_is_completed_by_the_next_access(spark, workspace, moves):
+    write_parts(workspace, range(2), "a")
+    move, allowed = workspace.folder.move, iter(range(moves))
+
+    def move_or_stop(*names: str) -> None:
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*names)
+
+    workspace.folder.move = move_or_stop
+    with pytest.raises(InterruptedError):
+        write_parts(workspace, range(1, 3), "b", keep_other_parts=True)
+    restarted = Workspace(spark, workspace.data_dir, workspace.folder.path)
+    assert values(restarted.read("parts"), "id", "label") == [(0, "a"), (1, "b"), (2, "b")]
+
+
 def test_reports_keep_the_worst_outcome(spark, workspace):
     workspace.publish_checks("sizes", spark.range(5), fail_if="id > 3", warn_if="id > 1")
     report = workspace.last_report("sizes")
