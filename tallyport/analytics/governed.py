@@ -12,24 +12,33 @@ from pyspark.sql import DataFrame
 from tallyport.analytics.tariffs import mean_rate
 from tallyport.domain import HOME_GENERAL
 from tallyport.functions.expressions import literal, named
-from tallyport.functions.periods import CALENDAR_YEAR, month_of, quarter_of
+from tallyport.functions.periods import month_of, quarter_of, year_of
 from tallyport.operators.frames import conform, inline_table, stack
 from tallyport.schemas import TRADE_MEASURES, column_types
+from tallyport.sources.tariff_xml import LINE_COUNTS
 from tallyport.warehouse.dimensions import countries_only
 from tallyport.warehouse.lookups import USAGE_RULES
 
 RATE = "ad_valorem_pct"
 
-_WITHIN_YEAR = {"month": month_of("date_key"), "quarter": quarter_of("date_key")}
-_STORED = """
-    partner_code partner_name region sub_region income_group has_fta hs6 commodity_group""".split()
-GROUPINGS = {
-    **{name: name for name in _STORED},
-    "hs4": "left(hs6, 4)",
-    "hs2": "left(hs6, 2)",
-    **_WITHIN_YEAR,
+# Each stored measure: its fact, how it aggregates, and what it must be grouped by to keep one unit
+# (any one name of each set).
+_ONE_PRODUCT = {"hs6", "commodity_key"}
+_ONE_COUNTRY = {"partner_code", "partner_key"}
+MEASURES = {
+    **{name: ("trade", f"sum({name})", []) for name in TRADE_MEASURES},
+    "qty": ("trade", "sum(qty)", [_ONE_PRODUCT]),
+    RATE: ("tariff", mean_rate(), []),
+    "min_rate": ("tariff", "min(min_rate)", []),
+    "max_rate": ("tariff", "max(max_rate)", []),
+    **{name: ("tariff", f"sum({name})", []) for name in LINE_COUNTS},
+    "value": ("macro", "sum(value)", [{"indicator_key"}, _ONE_COUNTRY]),
 }
 
+# Groupings beside the columns of a fact and its dimensions.
+_WITHIN_YEAR = {"month": month_of("date_key"), "quarter": quarter_of("date_key")}
+_CODE_PREFIXES = {"hs4": "left(hs6, 4)", "hs2": "left(hs6, 2)"}
+
 _ANSWER = """
     request string, perspective_key int, flow_key int, calendar_year int, member string,
     amount decimal(29,4), refused_by string"""
@@ -67,26 +76,36 @@ def governed_total(
     partners: DataFrame,
     commodities: DataFrame,
     request: Request,
+    macro: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``amount`` of any measure by any ``GROUPINGS``. Raises ``RuleViolation`` if it must."""
-    if request.measure not in (*TRADE_MEASURES, RATE) or not set(request.by) <= set(GROUPINGS):
-        raise ValueError(f"Unknown measure or grouping in {request}")
-    if request.measure == "qty" and "hs6" not in request.by:
+    """The ``amount`` of any of the ``MEASURES`` by any attributes of its fact and dimensions.
+
+    Raises ``RuleViolation`` if there is no right answer. Macro values need the ``macro`` fact.
+    """
+    if request.measure not in MEASURES:
+        raise ValueError(f"Unknown measure in {request}; there are {list(MEASURES)}")
+    fact, amount, units = MEASURES[request.measure]
+    if fact != "trade" and set(request.by) & set(_WITHIN_YEAR):
+        raise RuleViolation("R5")
+    if any(unit.isdisjoint(request.by) for unit in units):
         raise RuleViolation("R1")
-    if request.measure == RATE:
-        if set(request.by) & set(_WITHIN_YEAR):
-            raise RuleViolation("R5")
-        rates = tariffs.where(f"combo_code = {literal(request.combo_code)} AND {RATE} IS NOT NULL")
-        facts, apart, amount = rates.join(partners, "partner_key"), [], mean_rate()
+
+    apart, derived = [], {"calendar_year": year_of("date_key"), **_WITHIN_YEAR}
+    if fact == "macro":
+        facts = macro.join(partners, "partner_key")
     else:
-        facts = trade.join(countries_only(partners), "partner_key")
-        apart, amount = ["perspective_key", "flow_key"], f"sum({request.measure})"
-    return (
-        facts.join(commodities, "commodity_key")
-        .selectExpr("*", CALENDAR_YEAR)
-        .groupBy(*apart, "calendar_year", *named(**{name: GROUPINGS[name] for name in request.by}))
-        .agg(*named(amount=amount))
-    )
+        if fact == "trade":
+            facts = trade.join(countries_only(partners), "partner_key")
+            apart = ["perspective_key", "flow_key"]
+        else:
+            kind = f"combo_code = {literal(request.combo_code)} AND {request.measure} IS NOT NULL"
+            facts = tariffs.where(kind).join(partners, "partner_key")
+        facts, derived = facts.join(commodities, "commodity_key"), derived | _CODE_PREFIXES
+    groupings = {name: f"`{name}`" for name in facts.columns if name not in MEASURES} | derived
+    if not set(request.by) <= set(groupings):
+        raise ValueError(f"Unknown grouping in {request}; there are {list(groupings)}")
+    keys = {name: groupings[name] for name in (*apart, "calendar_year", *request.by)}
+    return facts.groupBy(*named(**keys)).agg(*named(amount=amount))
 
 
 def answer_requests(
@@ -95,12 +114,13 @@ def answer_requests(
     partners: DataFrame,
     commodities: DataFrame,
     requests: Mapping[str, Request] = STANDARD_REQUESTS,
+    macro: DataFrame | None = None,
 ) -> DataFrame:
     """Several named requests in one result. A refused one gives a row that names the rule."""
     answers = []
     for name, request in requests.items():
         try:
-            totals = governed_total(trade, tariffs, partners, commodities, request)
+            totals = governed_total(trade, tariffs, partners, commodities, request, macro)
         except RuleViolation as refusal:
             answer = inline_table(
                 trade.sparkSession, "request string, refused_by string", [(name, refusal.rule)]

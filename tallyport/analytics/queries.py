@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.analytics import (
     concentration,
+    elasticity,
     families,
     forecast,
     governed,
@@ -20,7 +21,7 @@ from tallyport.analytics import (
     trends,
     turnover,
 )
-from tallyport.operators.frames import observed
+from tallyport.operators.frames import observed, stack
 from tallyport.schemas import TRADE_STAR
 from tallyport.sources.workspace import Workspace, read_tables
 
@@ -215,6 +216,19 @@ def origin_fraud_alerts(
     return rerouting.rerouting_alerts(*read_tables(spark, data_dir, work_dir, *_BOTH_FACTS))
 
 
+def rerouting_with_extra_trade(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """``origin_fraud_alerts`` on the stored trade plus further reports that are not loaded."""
+    extra, trade, *others = read_tables(spark, data_dir, work_dir, "extra_trade", *_BOTH_FACTS)
+    return rerouting.rerouting_alerts(stack(trade, extra), *others)
+
+
+def tariff_cut_impact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How official trade moves with tariff changes, and its growth after cuts and elsewhere."""
+    return elasticity.tariff_cut_impact(*read_tables(spark, data_dir, work_dir, *_BOTH_FACTS))
+
+
 def governed_totals(
     spark: SparkSession,
     data_dir: str,
@@ -225,7 +239,9 @@ def governed_totals(
 ) -> DataFrame:
     """Any measure by any grouping under the usage rules; by default, the standard requests."""
     requests = {measure: governed.Request(measure, by)} if measure else governed.STANDARD_REQUESTS
-    return governed.answer_requests(*read_tables(spark, data_dir, work_dir, *_BOTH_FACTS), requests)
+    workspace = Workspace(spark, data_dir, work_dir)
+    indicators = workspace.read_or_empty("fact_macro")
+    return governed.answer_requests(*workspace.tables(*_BOTH_FACTS), requests, indicators)
 
 
 def forecast_gap_year(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

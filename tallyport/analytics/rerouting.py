@@ -4,31 +4,33 @@ Rerouted goods leave a trace in the statistics: in one year, a product's imports
 and its exports to another both jump, by comparable amounts and in the same months. Ordinary
 growth can look the same, so an alert is a lead for inspectors, not a finding.
 
-Origins are not paired with all destinations. Each product and year has one suspected origin,
-the one whose supply rose most, and its rise is shared out among the surging destinations.
+Every surging lane is scored, and no pairs are formed: an origin is held against the sum of the
+product's export surges to other countries, and a destination against that of its import surges.
+The two ends of a route thus appear as two alerts with the same product and year.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyport.domain import EXPORT, IMPORT, MARKET_GENERAL, MFN
+from tallyport.domain import EXPORT, FIRST_YEAR, IMPORT, MARKET_GENERAL, MFN
 from tallyport.functions.expressions import named
 from tallyport.functions.numbers import quotient, usd
 from tallyport.functions.periods import CALENDAR_YEAR, month_of, year_of
 from tallyport.functions.trade import HOME_FLOW, IS_MIRROR, IS_OFFICIAL
-from tallyport.operators.keys import number_in_order
+from tallyport.operators.running import total_before
 from tallyport.session import checkpointed
 from tallyport.warehouse.dimensions import countries_only
 
 # The signals, each held between 0 and 1, and the points out of 100 that each can contribute.
 SIGNALS = {
-    "double(rerouted_usd) / double(export_rise_usd)": 30,
-    "2 * double(export_rise_usd) / double(export_usd)": 20,
-    "monthly_correlation": 20,
-    "destination_mfn_pct / 20 * IF(destination_has_fta, 1, 0.5)": 20,
-    "mirror_excess_pct / 50": 10,
+    "double(rerouted_usd) / double(rise_usd)": 20,
+    "2 * double(rise_usd) / double(trade_usd)": 15,
+    "monthly_correlation": 45,
+    "duty_at_stake_pct / 20": 15,
+    "mirror_excess_pct / 50": 5,
 }
 
+_LANE = ["commodity_key", "partner_key", "flow_key"]
+
 
 def rerouting_alerts(
     trade: DataFrame,
@@ -36,103 +38,143 @@ def rerouting_alerts(
     partners: DataFrame,
     commodities: DataFrame,
     min_growth_pct: float = 25,
-    min_months: int = 6,
+    first_year: int = FIRST_YEAR,
 ) -> DataFrame:
-    """One ranked alert per year, product and destination whose surge an import surge could feed.
+    """One ranked alert per surging lane and year that a surge in the other direction could match.
+
+    A month counts with home's figure, or with the partner's where home is silent. A surge is
+    growth of ``min_growth_pct`` in both the yearly total and the monthly mean, so fuller
+    reporting alone is none. A lane without reports in the year before grows from zero, except in
+    ``first_year``, before which nothing is known. Thin evidence is not filtered out, but shown
+    in ``reported_months``, ``mirror_months`` and ``baseline_months``.
 
-    A surge is growth of ``min_growth_pct`` in both the yearly total and the monthly mean, between
-    two years of at least ``min_months`` reports each; fuller reporting alone is none. The score
-    rises with the share of the export surge that the imports cover, its steepness, the months'
-    correlation, the duty at stake, and the destination reporting more than home does.
+    The score rises with the share of the surge that the other direction matches month by month,
+    its steepness, the months' correlation, the duty at stake, and the partner reporting more than
+    home does. Exports may follow the imports by a month. Reports of one grain add up.
     """
     foreign = countries_only(partners).where("NOT is_home")
-    surges = _surges(_lane_years(trade), min_growth_pct, min_months)
-    surges = checkpointed(surges.join(foreign, "partner_key", "left_semi"))
-    origins = (
-        surges.where(f"flow_key = {IMPORT}")
-        .groupBy("commodity_key", "calendar_year")
-        .agg(*named(origin="max(struct(rise, partner_key, months))"))
-    )
-    # The part of all the product's export surges that the origin's surge can account for.
-    coverage = quotient("origin.rise", "sum(rise) OVER (PARTITION BY commodity_key, calendar_year)")
-    routes = (
-        surges.where(f"flow_key = {EXPORT}")
-        .join(origins, ["commodity_key", "calendar_year"])
-        .where("partner_key <> origin.partner_key")
-        .selectExpr("*", f"{usd(f'rise * least({coverage}, 1)')} AS rerouted_usd")
-    )
-    origin_names = foreign.selectExpr(
-        "partner_key AS origin_key", "partner_code AS origin_code", "partner_name AS origin_name"
-    )
+    lanes = _lane_years(trade.join(foreign, "partner_key", "left_semi"))
     latest_rate = "array_max(filter(rates, known -> known.year <= calendar_year)).rate"
+    surges = (
+        _surges(lanes, min_growth_pct, first_year)
+        .join(foreign, "partner_key")
+        .join(_market_rates(tariffs), _LANE, "left")
+        # Without an agreement, home's origin saves only part of the general rate.
+        .selectExpr("*", f"double({latest_rate}) * IF(has_fta, 1, 0.5) AS duty")
+    )
+    matched = ", ".join(_summed("least(x, y)", lag) for lag in (0, 1))
     points = " + ".join(
         f"{weight} * least(greatest(double({signal}), 0), 1)" for signal, weight in SIGNALS.items()
     )
     alerts = (
-        routes.join(_market_rates(tariffs), ["commodity_key", "partner_key"], "left")
-        .join(foreign, "partner_key")
-        .join(origin_names, F.expr("origin.partner_key = origin_key"))
+        _with_opposite_surges(surges)
+        .where("opposite_rise > 0")
         .join(commodities, "commodity_key")
         .selectExpr(
             "calendar_year",
             "hs6",
-            "origin_code",
-            "origin_name",
-            "partner_code AS destination_code",
-            "partner_name AS destination_name",
-            "origin.rise AS import_rise_usd",
-            "total AS export_usd",
-            "rise AS export_rise_usd",
-            "rerouted_usd",
+            f"IF(flow_key = {IMPORT}, 'ORIGIN', 'DESTINATION') AS role",
+            "partner_code",
+            "partner_name",
+            f"{usd('total')} AS trade_usd",
+            f"{usd('rise')} AS rise_usd",
+            f"{usd('opposite_rise')} AS opposite_rise_usd",
+            f"{usd(f'least(greatest({matched}), rise, opposite_rise)')} AS rerouted_usd",
             f"greatest({_correlation(lag=0)}, {_correlation(lag=1)}) AS monthly_correlation",
-            f"{latest_rate} AS destination_mfn_pct",
-            "has_fta AS destination_has_fta",
-            f"{quotient('mirror_mean - mean', 'mean', times=100)} AS mirror_excess_pct",
+            f"coalesce(duty, {quotient('opposite_duty', 'opposite_rise')}) AS duty_at_stake_pct",
+            "mirror_excess_pct",
+            "reported_months",
+            "mirror_months",
+            "baseline_months",
         )
         .selectExpr("*", f"round({points}, 3) AS risk_score")
     )
-    order = ["risk_score DESC", "rerouted_usd DESC", "hs6", "calendar_year", "destination_code"]
-    return number_in_order(checkpointed(alerts), "alert_rank", "-floor(risk_score * 100)", order)
+    order = ["-risk_score", "-rerouted_usd", "hs6", "calendar_year", "partner_code", "role"]
+    ranked = total_before(checkpointed(alerts), "ahead", "1", order)
+    return ranked.selectExpr("* EXCEPT (ahead)", "ahead + 1 AS alert_rank")
 
 
 def _lane_years(trade: DataFrame) -> DataFrame:
-    """Home's yearly total and monthly values per product, partner and flow."""
-    official = f"FILTER (WHERE {IS_OFFICIAL})"
+    """The yearly total and the monthly values per product, partner and flow."""
     month_values = ", ".join(
-        f"max(IF({IS_OFFICIAL} AND {month_of('date_key')} = {month}, double(value), 0))"
-        for month in range(1, 13)
+        f"sum(IF({month_of('date_key')} = {month}, value, 0))" for month in range(1, 13)
     )
     return (
-        trade.selectExpr(
-            "* EXCEPT (flow_key)",
-            f"{HOME_FLOW} AS flow_key",
-            CALENDAR_YEAR,
-            "primary_value_usd AS value",
+        trade.selectExpr("* EXCEPT (flow_key)", f"{HOME_FLOW} AS flow_key")
+        .repartition(*_LANE)
+        .groupBy(*_LANE, "date_key")
+        .agg(
+            *named(
+                official=f"sum(primary_value_usd) FILTER (WHERE {IS_OFFICIAL})",
+                mirror=f"sum(primary_value_usd) FILTER (WHERE {IS_MIRROR})",
+            )
         )
-        .groupBy("commodity_key", "partner_key", "flow_key", "calendar_year")
+        .selectExpr("*", CALENDAR_YEAR, "coalesce(official, mirror) AS value")
+        .groupBy(*_LANE, "calendar_year")
         .agg(
             *named(
-                total=f"sum(value) {official}",
-                reports=f"count(*) {official}",
-                mean=quotient(f"sum(value) {official}", f"count(*) {official}"),
-                mirror_mean=f"avg(value) FILTER (WHERE {IS_MIRROR})",
+                total=usd("sum(value)"),
+                mean=usd("avg(value)"),
                 months=f"array({month_values})",
+                reported_months="count(*)",
+                mirror_months="count_if(official IS NULL)",
+                mirror_excess_pct=quotient(
+                    "sum(mirror - official)", "sum(IF(mirror IS NULL, 0, official))", times=100
+                ),
             )
         )
     )
 
 
-def _surges(lane_years: DataFrame, min_growth_pct: float, min_months: int) -> DataFrame:
-    lane = "PARTITION BY commodity_key, partner_key, flow_key ORDER BY calendar_year"
+def _surges(lane_years: DataFrame, min_growth_pct: float, first_year: int) -> DataFrame:
+    """The surging years with their ``rise``, and each month's ``excess`` over last year's mean."""
+    last_year = f"""OVER (PARTITION BY {", ".join(_LANE)} ORDER BY calendar_year
+        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
     factor = 1 + min_growth_pct / 100
     return (
-        lane_years.where(f"reports >= {min_months} AND total >= 0")
-        .selectExpr("*", f"lag(struct(calendar_year, total, mean)) OVER ({lane}) AS before")
+        lane_years.selectExpr(
+            "*",
+            f"greatest(max(total) {last_year}, 0) AS old_total",
+            f"greatest(max(mean) {last_year}, 0) AS old_mean",
+            f"coalesce(max(reported_months) {last_year}, 0) AS baseline_months",
+        )
         .where(
-            "before.calendar_year = calendar_year - 1"
-            f" AND total > {factor} * before.total AND mean > {factor} * before.mean"
+            f"calendar_year > {first_year}"
+            f" AND total > {factor} * old_total AND mean > {factor} * old_mean"
+        )
+        .selectExpr(
+            "*",
+            f"{usd('total - old_total')} AS rise",
+            f"transform(months, value -> {usd('greatest(value - old_mean, 0)')}) AS excess",
         )
-        .selectExpr("* EXCEPT (before, reports)", f"{usd('total - before.total')} AS rise")
+    )
+
+
+def _with_opposite_surges(surges: DataFrame) -> DataFrame:
+    """Add the other direction's surges, but for the partner's own, and the two monthly series.
+
+    A window holds at most two rows per country. Sums are decimal, so taking a partner's own lane
+    out leaves no residue.
+    """
+    product_year = "PARTITION BY commodity_key, calendar_year"
+
+    def opposite(amount: str) -> str:
+        def of_flow(flow: int) -> str:
+            own = f"sum(IF(flow_key = {flow}, {amount}, 0))"
+            return f"{own} OVER ({product_year}) - {own} OVER ({product_year}, partner_key)"
+
+        return f"IF(flow_key = {EXPORT}, {of_flow(IMPORT)}, {of_flow(EXPORT)})"
+
+    months = ", ".join(opposite(f"excess[{month}]") for month in range(12))
+    return surges.selectExpr(
+        "*",
+        f"{opposite('rise')} AS opposite_rise",
+        f"{opposite(usd('rise * coalesce(duty, 0)'))} AS opposite_duty",
+        f"array({months}) AS opposite",
+    ).selectExpr(
+        "*",
+        f"CAST(IF(flow_key = {IMPORT}, excess, opposite) AS ARRAY<DOUBLE>) AS imports",
+        f"CAST(IF(flow_key = {EXPORT}, excess, opposite) AS ARRAY<DOUBLE>) AS exports",
     )
 
 
@@ -145,20 +187,25 @@ def _market_rates(tariffs: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"struct({year_of('date_key')} AS year, ad_valorem_pct AS rate) AS known")
         .groupBy("commodity_key", "partner_key")
-        .agg(*named(rates="collect_list(known)"))
+        .agg(*named(rates="collect_list(known)", flow_key=str(EXPORT)))
     )
 
 
+def _summed(term: str, lag: int) -> str:
+    """The sum of ``term`` over each month's imports ``x`` and the exports ``y``, ``lag`` later."""
+    series = f"slice(imports, 1, {12 - lag}), slice(exports, {1 + lag}, {12 - lag})"
+    return f"reduce(zip_with({series}, (x, y) -> {term}), 0D, (a, b) -> a + b)"
+
+
 def _correlation(lag: int) -> str:
-    """Pearson's r between the origin's monthly imports and the exports ``lag`` months later."""
-    n = 12 - lag
-    imports, exports = f"slice(origin.months, 1, {n})", f"slice(months, {1 + lag}, {n})"
+    """Pearson's r of the two series; null if one is flat.
 
-    def total(term: str) -> str:
-        return f"reduce(zip_with({imports}, {exports}, (x, y) -> {term}), 0D, (a, b) -> a + b)"
+    Each is taken relative to its first value, so that a flat one has no variance at all.
+    """
+    x, y = "(x - imports[0])", f"(y - exports[{lag}])"
 
     def spread(a: str, b: str) -> str:
-        return f"({n} * {total(f'{a} * {b}')} - {total(a)} * {total(b)})"
+        products, left, right = (_summed(term, lag) for term in (f"{a} * {b}", a, b))
+        return f"({12 - lag} * {products} - {left} * {right})"
 
-    variances = f"greatest({spread('x', 'x')} * {spread('y', 'y')}, 0)"
-    return f"try_divide({spread('x', 'y')}, sqrt({variances}))"
+    return f"try_divide({spread(x, y)}, sqrt(greatest({spread(x, x)} * {spread(y, y)}, 0)))"
