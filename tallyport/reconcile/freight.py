@@ -10,13 +10,16 @@ from tallyport.reconcile.estimates import routed_cells
 from tallyport.warehouse.lookups import LOOKUPS
 
 
-def asymmetry_by_group(trade: DataFrame, partners: DataFrame, commodities: DataFrame) -> DataFrame:
-    """How much of the gap between two-sided reports the fixed freight factors explain.
+def asymmetry_by_group(
+    trade: DataFrame, partners: DataFrame, commodities: DataFrame, factors: DataFrame | None = None
+) -> DataFrame:
+    """How much of the gap between two-sided reports the freight ``factors`` explain.
 
     The importer's figure includes freight and the exporter's does not. Per product group, route
     and flow, ``unexplained_pct`` is the importer's observed markup less the assumed freight.
     """
-    factors = LOOKUPS["freight_factor"].frame(trade.sparkSession)
+    if factors is None:
+        factors = LOOKUPS["freight_factor"].frame(trade.sparkSession)
     market = ["commodity_group", "transport_route"]
     return (
         routed_cells(trade, partners, commodities, "inner")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.domain import GAP_YEAR
-from tallyport.reconcile import agreement, cases, cells, estimates, freight
+from tallyport.reconcile import agreement, cases, cells, estimates, freight, gaps
 from tallyport.schemas import TRADE_STAR
 from tallyport.session import together
 from tallyport.sources.workspace import Workspace, read_tables
-from tallyport.warehouse.lookups import store_lookup
+from tallyport.warehouse.lookups import current_lookup, store_lookup
 
 
 def reconcile_trade(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -32,12 +32,14 @@ def gap_recovery(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, year: int = GAP_YEAR
 ) -> DataFrame:
     """How much of the unpublished year is recovered from partners' figures."""
-    return estimates.gap_recovery(*read_tables(spark, data_dir, work_dir, *TRADE_STAR), year)
+    workspace = Workspace(spark, data_dir, work_dir)
+    trade = workspace.read_years("fact_trade", year, year)
+    return estimates.gap_recovery(trade, *_star_and_factors(workspace)[1:], year=year)
 
 
 def monthly_overview(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Official, mirror and best-estimate totals side by side, month by month."""
-    return estimates.monthly_overview(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
+    return estimates.monthly_overview(*_star_and_factors(Workspace(spark, data_dir, work_dir)))
 
 
 def coverage_by_year(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -45,6 +47,11 @@ def coverage_by_year(spark: SparkSession, data_dir: str, work_dir: str | None =
     return estimates.coverage_by_year(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every run of months in which a lane lacks official figures, with or without a mirror."""
+    return gaps.reporting_gaps(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
+
+
 def coverage_by_region(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -74,7 +81,7 @@ def asymmetry_by_group(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The importer's markup per product group and route, and what freight leaves unexplained."""
-    return freight.asymmetry_by_group(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
+    return freight.asymmetry_by_group(*_star_and_factors(Workspace(spark, data_dir, work_dir)))
 
 
 def reconciliation_quality_cube(
@@ -107,3 +114,8 @@ def mirror_case_check(spark: SparkSession, data_dir: str, work_dir: str | None =
         lambda: workspace.write("quarantine/mirror_cases", cases.undirected_cases(requested)),
     )
     return checked.drop("period", "partner_code", "hs6")
+
+
+def _star_and_factors(workspace: Workspace) -> list[DataFrame]:
+    """The trade star, and the freight factors as ``best_estimate`` would store them."""
+    return [*workspace.tables(*TRADE_STAR), current_lookup(workspace, "freight_factor")]

@@ -6,12 +6,12 @@ import pytest
 
 from tallyport.analytics import queries as analytics
 from tallyport.operators.joins import look_up
-from tallyport.plans import marts
+from tallyport.plans import load_facts, marts
 from tallyport.quality import queries as quality
 from tallyport.reconcile import queries as reconcile
 from tallyport.sources.deliveries import file_deliveries, latest
 from tallyport.sources.trade_json import parse_batches
-from tallyport.sources.workspace import read_input
+from tallyport.sources.workspace import Workspace, read_input
 from tallyport.staging import queries as staging
 from tallyport.staging.rows import staged_macro, staged_tariffs, staged_trade
 from tallyport.warehouse.trade_reports import landed_reports, winning_reports
@@ -87,6 +87,19 @@ def test_one_year_of_a_mart_is_read_alone(spark, small, plan):
     assert re.search(r"PartitionFilters: .*calendar_year#\d+ = 2020", plan(year))
 
 
+def test_one_year_of_a_loaded_fact_is_read_alone(spark, small, work, plan):
+    workspace = Workspace(spark, small, work)
+    nothing_new = workspace.read("fact_trade").drop("trade_key").limit(0)
+    load_facts.store_fact(workspace, "fact_trade", nothing_new)
+    explained = plan(reconcile.gap_recovery(spark, small, work))
+    assert len(re.findall(r"PartitionFilters: .*calendar_year#\d+ >= 2024", explained)) == 2
+
+
+def test_world_is_dropped_before_the_reports_are_matched(spark, small, plan):
+    explained = plan(reconcile.coverage_by_year(spark, small), "simple")
+    assert explained.partition("FullOuter")[2].count("LeftAnti") == 2
+
+
 def test_each_document_is_parsed_once(spark, small, plan):
     answers = read_input(spark, small, "feed_responses")
     files = latest(file_deliveries(read_input(spark, small, "trade_batches")))
