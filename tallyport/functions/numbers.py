@@ -40,6 +40,11 @@ def percent(part: str, whole: str, places: int = 2, precision: int = 28) -> str:
     return ratio(f"({part}) * 100", whole, places, precision)
 
 
+def percent_text(value: str) -> str:
+    """A percentage for display, like ``12.50%``; empty for null."""
+    return f"coalesce(concat(string(try_cast({value} AS DECIMAL(38,2))), '%'), '')"
+
+
 def millions(amount: str) -> str:
     """``amount`` in millions, to two places."""
     return ratio(amount, "1000000", 2)

@@ -44,10 +44,10 @@ def acceptance_checks(
 
 
 def constraint_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Violations of every key, foreign key and not-null rule in the star schema's tables."""
+    """Every key, foreign key, not-null rule and expected size of the star schema, as a check."""
     workspace = Workspace(spark, data_dir, work_dir)
     return constraints.constraint_checks(
-        {name: workspace.read(name) for name in STAR if workspace.exists(name)}
+        {name: workspace.read(name) for name in (*STAR, "usage_rule") if workspace.exists(name)}
     )
 
 
@@ -234,7 +234,8 @@ def coverage_matrix(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Spot checks and trial calls stacked under one schema, and written as evidence."""
     workspace = Workspace(spark, data_dir, work_dir)
     tables = workspace.tables("mirror_cases", "fact_trade", "probe_results")
-    return workspace.publish("coverage_matrix", scope.coverage_matrix(*tables), csv=True)
+    names = map(workspace.read_or_empty, ("dim_partner", "dim_commodity"))
+    return workspace.publish("coverage_matrix", scope.coverage_matrix(*tables, *names), csv=True)
 
 
 def scope_recommendations(

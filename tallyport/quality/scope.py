@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from tallyport.domain import LAST_PUBLISHED_YEAR
 from tallyport.functions.expressions import first_match, lookup, named
+from tallyport.functions.numbers import percent_text
 from tallyport.operators.frames import stack
+from tallyport.operators.joins import look_up
 from tallyport.quality.annual import latest_annual
 from tallyport.quality.probes import NEEDS_REVIEW, availability
 from tallyport.reconcile.cases import check_cases
@@ -72,14 +74,31 @@ def scope_profile(
     )
 
 
-def coverage_matrix(cases: DataFrame, trade: DataFrame, probes: DataFrame) -> DataFrame:
-    """Spot checks and trial calls under one schema, each with its status and recommended action."""
+def coverage_matrix(
+    cases: DataFrame,
+    trade: DataFrame,
+    probes: DataFrame,
+    partners: DataFrame,
+    commodities: DataFrame,
+) -> DataFrame:
+    """Spot checks and trial calls under one schema, each with its status and recommended action.
+
+    A spot check under a retired code takes the name of the product that the code is bridged to.
+    """
 
     def is_available(value: str) -> str:
         return f"IF(discrepancy_level <> 'API_ERROR' AND {value} IS NOT NULL, 'YES', 'NO')"
 
     action = lookup("discrepancy_level", CASE_RECOMMENDATIONS, NEEDS_REVIEW)
-    checked = check_cases(cases, trade).selectExpr(
+    products = (
+        commodities.selectExpr("name_en", "hs6 AS own", "posexplode(array(hs6, old_hs6))")
+        .groupBy(*named(hs6="col"))
+        .agg(*named(commodity_name="min_by(name_en, struct(pos, own))"))
+    )
+    checked = look_up(check_cases(cases, trade), products, ["hs6"]).join(
+        partners.select("partner_code", "partner_name"), "partner_code", "left"
+    )
+    checked = checked.selectExpr(
         "'TRADE_MIRROR' AS coverage_area",
         "concat('case ', case_id) AS evidence",
         "discrepancy_level AS coverage_status",
@@ -87,12 +106,15 @@ def coverage_matrix(cases: DataFrame, trade: DataFrame, probes: DataFrame) -> Da
         "period AS year_or_month",
         "direction",
         "partner_code",
+        "partner_name",
         "hs6",
+        "commodity_name",
         f"{is_available('vn_value_usd')} AS home_available",
         f"{is_available('mirror_value_usd')} AS mirror_available",
         "vn_value_usd",
         "mirror_value_usd",
         "pct_diff_vs_vn",
+        f"{percent_text('pct_diff_vs_vn')} AS pct_diff_text",
         "analysis_note AS note",
     )
     return stack(checked, availability(probes).withColumnRenamed("test_name", "evidence"))

@@ -191,6 +191,18 @@ def test_coverage_matrix_stacks_cases_and_calls(spark, given):
     ]
 
 
+def test_coverage_matrix_names_members_and_spells_out_the_gap(spark, given):
+    data = given(
+        mirror_cases=[case(hs6="900001"), case(partner_code="9", hs6=None)],
+        fact_trade=[official(8, hs6_reported="900001"), mirrored(9, hs6_reported="900001")],
+        dim_partner=partners(1),
+        dim_commodity=[product(1, old_hs6="900001")],
+    )
+    matrix = queries.coverage_matrix(spark, data)
+    shown = values(matrix, "partner_name", "commodity_name", "pct_diff_text")
+    assert shown == [("Land 2", "Good 1", "12.50%"), (None, None, "")]
+
+
 def test_missing_evidence_fails_and_the_worst_verdict_stands(spark, given, work):
     cases = [case(vn_anchor_usd=100, mirror_anchor_usd=1)]
     data = given(mirror_cases=cases, trade_landing=[line()], annual_totals=[annual(5)])
