@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.session import shared_folder
 
+_ROWS_PER_FILE = 200_000
+
 
 class Folder:
     """A folder holding journals: series of numbered notes that are only ever added to."""
@@ -100,8 +102,14 @@ class Scratch(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, shared_folder(spark))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """``rows``, computed once and read back."""
+    def keep(self, rows: DataFrame, about_rows: int | None = None) -> DataFrame:
+        """``rows``, computed once and read back.
+
+        A loop that knows about how many rows its step handles can say so, and gets no more tasks
+        and files than those need, whatever number of partitions the session is set to.
+        """
+        if about_rows is not None:
+            rows = rows.coalesce(1 + about_rows // _ROWS_PER_FILE)
         path = f"{self.path}/{self.fresh('scratch-')}"
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
