@@ -7,6 +7,7 @@ to level the shards. Everything is DataFrame code, and the driver sees one numbe
 """
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -79,27 +80,29 @@ def _placed(
     )
     degrees = edges.groupBy("doc_id").agg(*named(degree="count(*)"))
     nodes = scratch.keep(nodes.join(degrees, "doc_id", "left"))
-    total, loose = nodes.selectExpr("sum(size)", "sum(IF(degree IS NULL, size, 0))").first()
-    total, loose = total or 0, loose or 0
+    sums = nodes.selectExpr("sum(size)", "sum(IF(degree IS NULL, size, 0))", "sum(degree)")
+    total, loose, ends = (value or 0 for value in sums.first())
     ceiling = (1 + slack) * total / shards
     # However the linked documents spread between these two bounds, the unlinked ones suffice to
     # bring every shard within the slack.
     floor = max(0, ((1 - slack) * total - 2 * loose) / shards)
 
-    linked = scratch.keep(_poured(nodes.where("degree > 0"), total - loose, [0] * shards))
+    keep = partial(scratch.keep, about_rows=ends)
+    linked = keep(_poured(nodes.where("degree > 0"), total - loose, [0] * shards))
     for seed in range(max_passes):
         loads = _loads(linked, shards)
         room, spare = [ceiling - load for load in loads], [load - floor for load in loads]
-        wishes = scratch.keep(_wishes(linked, edges, room, seed))
-        moves = scratch.keep(_unopposed(wishes, edges, seed))
+        wishes = keep(_wishes(linked, edges, room, seed))
+        if wishes.isEmpty():
+            break
+        moves = keep(_unopposed(wishes, edges, seed))
         moves = _within_quota(_within_quota(moves, "wanted", room, seed), "shard", spare, seed)
         moved, seen = observed(
             linked.join(moves.select("doc_id", "wanted"), "doc_id", "left"),
             moves="count(wanted)",
             documents="count(*)",
         )
-        moved = scratch.keep(moved)
-        linked = moved.selectExpr(*nodes.columns, "coalesce(wanted, shard) AS shard")
+        linked = keep(moved).selectExpr(*nodes.columns, "coalesce(wanted, shard) AS shard")
         if seen.get["moves"] <= seen.get["documents"] // 1000:
             break
     return linked.unionByName(_poured(nodes.where("degree IS NULL"), loose, _loads(linked, shards)))
