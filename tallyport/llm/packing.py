@@ -113,10 +113,13 @@ def plan_batches(
     """
     if buckets < 1 or not 0 < max_length <= batch_tokens:
         raise ValueError("There must be a bucket, and a batch must hold a sequence of max_length")
-    measured = documents.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("bigint"),
-        (F.col(length) if isinstance(length, str) else length).cast("bigint").alias("doc_tokens"),
-        F.struct(*[F.expr(term).alias(f"by_{i}") for i, term in enumerate(order)]).alias("turn"),
+    tokens = F.col(length) if isinstance(length, str) else length
+    turn = F.struct(*[F.expr(term).alias(f"by_{i}") for i, term in enumerate(order)])
+    # The order is read first: it may ask where a row lies, and a tokenizer reads ahead.
+    measured = (
+        documents.where("doc_id IS NOT NULL")
+        .withColumn("_turn", turn)
+        .select(F.col("doc_id").cast("bigint"), tokens.cast("bigint").alias("doc_tokens"), "_turn")
     )
     with Scratch(documents.sparkSession) as scratch:
         sequences = (
@@ -133,7 +136,7 @@ def plan_batches(
             sequences.selectExpr("*", f"{bucket} AS bucket"),
             "place",
             "1",
-            ["turn", "doc_id", "token_start", "doc_tokens"],
+            ["_turn", "doc_id", "token_start", "doc_tokens"],
             ["bucket"],
         )
     capacities = batch_tokens // boundaries
@@ -144,7 +147,7 @@ def plan_batches(
         for values in (boundaries, capacities, np.cumsum(batches) - batches)
     )
     return queued.selectExpr(
-        "* EXCEPT (turn, place)",
+        "* EXCEPT (_turn, place)",
         f"{padded} AS padded_length",
         f"{first_batch} + place DIV {capacity} AS batch_id",
         f"int(place % {capacity}) AS slot",
