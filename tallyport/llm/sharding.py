@@ -44,6 +44,9 @@ def shard_documents(
     even size, so a group that is too large for one shard stays split. Sizes can differ beyond
     that by the documents at a shard's two ends. Rows with the same id share a shard, and each
     has a slot. The result does not depend on the layout of the input.
+
+    Where nearly all documents are linked, a pass can move only ``slack`` of them: allow more
+    slack or more passes then.
     """
     if shards < 1 or slack < 0:
         raise ValueError("There must be a shard, and slack must not be negative")
