@@ -31,10 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that came before out of the texts. A document left without a word goes."""
+    """Cut out passages that came before. A document of which nothing is left goes."""
     return (
         remove_repeats(docs)
-        .where(r"size(spans) = 0 OR kept_text RLIKE r'\S'")
+        .where("NOT exists(spans, span -> span.stop - span.start = octet_length(text))")
         .withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")})
         .select(*[f"`{name}`" for name in docs.columns])
     )
