@@ -24,11 +24,11 @@ _ROWS_PER_BUCKET = 200_000_000
 def division_of(workspace: Workspace, name: str, rows: DataFrame, subject: str) -> dict[str, str]:
     """How the table is divided, or else how one of ``rows`` should be."""
     division = workspace.about(name)["division"]
-    if "bucket" in division:
+    if "hash_bucket" in division:
         return division
     fewest = int(workspace.spark.conf.get(MIN_BUCKETS_SETTING, "8"))
     buckets = max(fewest, rows.count() // _ROWS_PER_BUCKET)
-    return {**BY_YEAR, "bucket": f"int(pmod(xxhash64({subject}), {buckets}))"}
+    return {**BY_YEAR, "hash_bucket": f"int(pmod(xxhash64({subject}), {buckets}))"}
 
 
 def parts_of(rows: DataFrame, division: Mapping[str, str]) -> list[str]:
@@ -40,8 +40,9 @@ class PartedTable:
     """The table ``name``, now holding ``rows``, whose buckets go by the column ``subject``."""
 
     def __init__(self, workspace: Workspace, name: str, rows: DataFrame, subject: str):
-        self.rows, self._workspace, self._name, self._subject = rows, workspace, name, subject
+        self._workspace, self._name, self._subject = workspace, name, subject
         self._division = division_of(workspace, name, rows, subject)
+        self.rows = rows.drop(*self._division)
         self.is_divided = workspace.about(name)["division"] == self._division
 
     def met_by(self, incoming: DataFrame) -> DataFrame:
@@ -78,8 +79,9 @@ class PartedTable:
             divide_by=self._division,
             keep_other_parts=self.is_divided,
             figures=figures,
+            columns=self.rows.columns,
         )
 
     def _rows_in(self, parts: list[str]) -> DataFrame:
         found = self._workspace.read_parts(self._name, self._division, parts)
-        return stack(self.rows.limit(0), found)
+        return stack(self.rows.limit(0), found.drop(*self._division))

@@ -12,7 +12,7 @@ that an earlier run wrote are never deleted, but moved to ``_superseded``.
 
 import logging
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -185,14 +185,15 @@ class Workspace:
         file_format: str = "parquet",
         divide_by: str | Mapping[str, str] | None = None,
         figures: Mapping[str, str] | None = None,
+        columns: Sequence[str] | None = None,
     ) -> dict[str, Any]:
         """Write ``rows`` where no reader sees them, and return the note for ``commit``.
 
         ``divide_by`` is a column, or maps partition names to expressions; rows are then also
         rebalanced, so that each part gets few files. ``figures`` are aggregates to take on the
-        way. Columns that start with an underscore serve those only, and are not stored.
+        way. If only some ``columns`` are to be stored, the figures can still use the others.
         """
-        columns = [column for column in rows.columns if not column.startswith("_")]
+        columns = list(columns or rows.columns)
         division = {divide_by: divide_by} if isinstance(divide_by, str) else dict(divide_by or {})
         if isinstance(divide_by, Mapping):
             derived = {key: value for key, value in division.items() if key not in columns}
@@ -310,7 +311,7 @@ class Workspace:
 
 
 def part_name(division: Mapping[str, str]) -> str:
-    """The expression for the folder, like ``calendar_year=2020/bucket=3``, that a row lies in."""
+    """The expression for the folder, like ``calendar_year=2020/hash_bucket=3``, of a row."""
     levels = [f"concat('{name}=', {value})" for name, value in division.items()]
     return f"concat_ws('/', {', '.join(levels)})"
 
