@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tallyport.folders import Scratch
 from tallyport.functions.expressions import named
 from tallyport.operators.frames import observed
+from tallyport.operators.joins import look_up
 from tallyport.operators.winners import greatest_per_key
 
 # Points are ranked by distance in this many rings per e-fold. Those in one ring count as tied.
@@ -70,7 +71,7 @@ class RobustCovariance:
             if not seen.get["falling"]:
                 break
         best = scratch.keep(greatest_per_key(models, ["pool"], ["-log_det", "start"]))
-        ordinary = self.distances(points.join(best, "pool")).where(
+        ordinary = self.distances(look_up(points, best, ["pool"])).where(
             f"distance <= sqrt({chi_square_quantile(0.975, len(self.columns))})"
         )
         sums = ordinary.groupBy("pool").agg(*self._summed())
@@ -109,7 +110,7 @@ class RobustCovariance:
         """One step. Points are summed by ring first, so no pool is ever sorted or gathered."""
         keys = ["pool", "start", "before"]
         rings = (
-            self.distances(points.join(models, "pool"))
+            self.distances(look_up(points, models, ["pool"]))
             .selectExpr("*", "log_det AS before", f"floor({_RINGS} * log1p(distance)) AS ring")
             .groupBy(*keys, "ring")
             .agg(*self._summed())
