@@ -59,10 +59,10 @@ class RobustCovariance:
     def fit(self, points: DataFrame, scratch: Scratch) -> DataFrame:
         """One model for each value of the non-null column ``pool``.
 
-        Two starts are concentrated side by side until no determinant falls any more. The better
+        Three starts are concentrated side by side until no determinant falls any more. The best
         one is then estimated again from all the points that it finds ordinary.
         """
-        models = scratch.keep(self._starts(points))
+        models = scratch.keep(self._starts(points, scratch))
         for _ in range(self.max_steps):
             stepped, seen = observed(
                 self._concentrate(points, models), falling="count_if(log_det < before - 0.01)"
@@ -90,21 +90,32 @@ class RobustCovariance:
             f"sqrt({' + '.join(f'{z} * {z}' for z in whitened)}) AS distance",
         )
 
-    def _starts(self, points: DataFrame) -> DataFrame:
-        """The plain estimate, and the medians with nothing but the least spreads."""
-        plain = self._estimate(points.groupBy("pool").agg(*self._summed()), ["pool"])
+    def _starts(self, points: DataFrame, scratch: Scratch) -> DataFrame:
+        """The medians with the least spreads, and the tightest two of the whole and its halves.
+
+        A cluster of outliers lies beyond the median in some dimension, which leaves the other
+        half clean.
+        """
         # Rounding to a tenth of the spread bounds the number of values that a median holds.
         medians = {
             f"m_{i}": f"percentile(floor({column} / {spread / 10}D + 0.5), 0.5) * {spread / 10}D"
             for i, (column, spread) in enumerate(zip(self.columns, self.spreads))
         }
         diagonal = {f"l_{i}_{j}": f"{self.spreads[i] * (i == j)}D" for i, j in self._cells}
-        central = points.groupBy("pool").agg(*named(**medians, **diagonal))
-        first, second = (
-            start.selectExpr("pool", f"{number} AS start", *self._model, "double('inf') AS log_det")
-            for number, start in enumerate((plain, central))
+        central = scratch.keep(points.groupBy("pool").agg(*named(**medians, **diagonal)))
+        sides = ", ".join(f"{2 * i + 2} + int({self.columns[i]} > m_{i})" for i in self._axes)
+        halves = (
+            look_up(points, central, ["pool"])
+            .selectExpr("pool", *self.columns, f"explode(array(1, {sides})) AS start")
+            .groupBy("pool", "start")
+            .agg(*self._summed())
+            .selectExpr("*", "n / max(n) OVER (PARTITION BY pool) AS share")
+            .where("share >= 0.4")
         )
-        return first.union(second)
+        place = "row_number() OVER (PARTITION BY pool ORDER BY log_det, start) AS place"
+        tightest = self._estimate(halves, ["pool", "start"]).selectExpr("pool", place, *self._model)
+        starts = central.selectExpr("pool", "0 AS start", *self._model).union(tightest)
+        return starts.where("start <= 2").selectExpr("*", "double('inf') AS log_det")
 
     def _concentrate(self, points: DataFrame, models: DataFrame) -> DataFrame:
         """One step. Points are summed by ring first, so no pool is ever sorted or gathered."""
