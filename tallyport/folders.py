@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.session import shared_folder
 
-_ROWS_PER_FILE = 200_000
+_ROWS_PER_FILE = 40_000
 
 
 class Folder:
@@ -101,15 +101,19 @@ class Scratch(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, shared_folder(spark))
+        self._files_per_table: int | None = None
 
-    def keep(self, rows: DataFrame, about_rows: int | None = None) -> DataFrame:
-        """``rows``, computed once and read back.
+    def size_for(self, rows: int) -> None:
+        """From now on use no more tasks and files for a table than steps on so many rows need.
 
-        A loop that knows about how many rows its step handles can say so, and gets no more tasks
-        and files than those need, whatever number of partitions the session is set to.
+        A session's partitions are set for its largest shuffle, which narrow tables are far below.
         """
-        if about_rows is not None:
-            rows = rows.coalesce(1 + about_rows // _ROWS_PER_FILE)
+        self._files_per_table = 1 + rows // _ROWS_PER_FILE
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``rows``, computed once and read back."""
+        if self._files_per_table:
+            rows = rows.coalesce(self._files_per_table)
         path = f"{self.path}/{self.fresh('scratch-')}"
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
