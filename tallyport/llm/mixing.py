@@ -53,6 +53,7 @@ def plan_curriculum(
             .groupBy("doc_id", "origin")
             .agg(*named(size=f"sum(bigint({size}))"))
         )
+        scratch.size_for(sized.count())
         sources = scratch.keep(sized.groupBy("origin").agg(*named(source_size="sum(size)")))
         scheduled = scratch.keep(_integrated(_with_weights(sources, schedules)))
         targets = scratch.keep(_with_targets(scheduled, budget_ratio, max_epochs))

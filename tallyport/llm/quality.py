@@ -118,6 +118,7 @@ def judge_quality(
     )
     with Scratch(documents.sparkSession) as scratch:
         counts = scratch.keep(text_statistics(texts)).selectExpr("*", f"{failed} AS base_failed")
+        scratch.size_for(counts.count())
         vectors = counts.selectExpr(
             "*",
             f"{_POOLS} AS pools",

@@ -7,7 +7,6 @@ to level the shards. Everything is DataFrame code, and the driver sees one numbe
 """
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -54,7 +53,7 @@ def shard_documents(
         nodes = scratch.keep(
             texts_of(documents).groupBy("doc_id").agg(*named(size=f"sum({SIZE})", rows="count(*)"))
         )
-        placed = scratch.keep(_placed(nodes, links, shards, slack, max_passes, scratch))
+        placed = checkpointed(_placed(nodes, links, shards, slack, max_passes, scratch))
         slotted = total_before(placed, "slot", "rows", ["xxhash64(doc_id)", "doc_id"], ["shard"])
     places = slotted.selectExpr("doc_id AS _placed_id", "struct(shard, slot) AS _place")
     same_id = Window.partitionBy(documents["doc_id"]).orderBy(documents["doc_id"])
@@ -90,22 +89,22 @@ def _placed(
     # bring every shard within the slack.
     floor = max(0, ((1 - slack) * total - 2 * loose) / shards)
 
-    keep = partial(scratch.keep, about_rows=ends)
-    linked = keep(_poured(nodes.where("degree > 0"), total - loose, [0] * shards))
+    scratch.size_for(ends)
+    linked = scratch.keep(_poured(nodes.where("degree > 0"), total - loose, [0] * shards))
     for seed in range(max_passes):
         loads = _loads(linked, shards)
         room, spare = [ceiling - load for load in loads], [load - floor for load in loads]
-        wishes = keep(_wishes(linked, edges, room, seed))
+        wishes = scratch.keep(_wishes(linked, edges, room, seed))
         if wishes.isEmpty():
             break
-        moves = keep(_unopposed(wishes, edges, seed))
+        moves = scratch.keep(_unopposed(wishes, edges, seed))
         moves = _within_quota(_within_quota(moves, "wanted", room, seed), "shard", spare, seed)
         moved, seen = observed(
             linked.join(moves.select("doc_id", "wanted"), "doc_id", "left"),
             moves="count(wanted)",
             documents="count(*)",
         )
-        linked = keep(moved).selectExpr(*nodes.columns, "coalesce(wanted, shard) AS shard")
+        linked = scratch.keep(moved).selectExpr(*nodes.columns, "coalesce(wanted, shard) AS shard")
         if seen.get["moves"] <= seen.get["documents"] // 1000:
             break
     return linked.unionByName(_poured(nodes.where("degree IS NULL"), loose, _loads(linked, shards)))
