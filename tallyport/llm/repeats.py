@@ -25,6 +25,7 @@ from tallyport.session import checkpointed, configured
 _RUN = ["doc_id", "start", "windows"]
 _SPANS = "array<struct<start: int, stop: int>>"
 _DOCUMENTS_PER_BUCKET = 30_000
+_PIECE_WINDOWS = 9
 # Each step ends in a written table, so its shuffle files can go at once.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -41,8 +42,8 @@ def remove_repeats(
     spark = documents.sparkSession
     documents = _one_per_id(documents.where("doc_id IS NOT NULL"))
     texts = texts_of(documents)
-    shares = [number / batches for number in range(1, batches)]
-    cuts = sorted(set(map(int, texts.approxQuantile("doc_id", shares, 0.001))))
+    shares = [number / batches for number in range(batches)]
+    cuts = sorted(set(map(int, texts.approxQuantile("doc_id", shares, 0.001)[1:])))
     fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     buckets = min(max(texts.count() // _DOCUMENTS_PER_BUCKET, fewest), most)
@@ -63,8 +64,9 @@ def repeated_spans(
     batch or a later one are settled: the result is complete for the documents of those batches.
 
     Equal segments are settled by their hashes. Different segments with one head are compared
-    byte by byte in one task, unless the head has more than ``max_variants`` of them; then their
-    windows are grouped one by one, which spreads over the cluster.
+    byte by byte in one task. A head with more than ``max_variants`` of them, such as a common
+    line, is spread out: its segments are cut into short pieces, which meet only if they agree in
+    nearly a whole window. Where even those crowd together, single windows are grouped.
     """
     sampling, matches = index.sampling, index.matches()
     if from_batch:
@@ -73,21 +75,25 @@ def repeated_spans(
         earlier = index.matches(slice(from_batch)).join(heads, "head_hash", "left_semi")
         matches = recent.unionByName(earlier)
     with Scratch(corpus.sparkSession) as scratch, configured(corpus.sparkSession, _SETTINGS):
+        scratch.size_for(matches.count() + corpus.count())
         unsettled = matches.where("head_hash IS NOT NULL")
         distinct = scratch.keep(
             _earliest(unsettled, "head_hash", "context", "windows", "lead").drop("context")
         )
-        contested = scratch.keep(
-            distinct.groupBy("head_hash").agg(*named(variants="count(*)")).where("variants > 1")
-        )
+        contested = scratch.keep(_variants(distinct).where("variants > 1"))
         segments = scratch.keep(
             _with_bytes(distinct.join(contested, "head_hash"), texts_of(corpus), sampling.window)
         )
+        few, many = f"variants <= {max_variants}", f"variants > {max_variants}"
+        pieces = scratch.keep(_pieces(segments.where(many), sampling))
+        crowded = scratch.keep(_variants(pieces).where(many))
+        comparable = segments.where(few).drop("variants")
+        comparable = comparable.unionByName(pieces.join(crowded, "head_hash", "left_anti"))
         firsts = (
             distinct.join(contested, "head_hash", "left_anti")
             .select(*_RUN)
-            .union(_compared(segments.where(f"variants <= {max_variants}"), sampling))
-            .union(_grouped(segments.where(f"variants > {max_variants}"), sampling.window))
+            .union(_compared(comparable, sampling))
+            .union(_grouped(pieces.join(crowded, "head_hash"), sampling.window))
         )
         runs = matches.selectExpr(*_RUN, "false AS is_first").union(firsts.selectExpr("*", "true"))
         return checkpointed(
@@ -152,6 +158,33 @@ def _earliest(runs: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _variants(segments: DataFrame) -> DataFrame:
+    return segments.groupBy("head_hash").agg(*named(variants="count(*)"))
+
+
+def _pieces(segments: DataFrame, sampling: Sampling) -> DataFrame:
+    """Distinct pieces of segments, whose ``head_hash`` covers all bytes that their windows share.
+
+    Cuts lie at fixed distances from the anchor, so equal windows fall into matching pieces.
+    """
+    width, window = _PIECE_WINDOWS, sampling.window
+    shared = f"substring(bytes, cut + {width}, {window - width + 1})"
+    cuts = f"sequence(-pmod(-lead, {width}), windows - 1, {width})"
+    pieces = (
+        segments.selectExpr("*", f"explode({cuts}) AS cut")
+        .selectExpr("*", "greatest(cut, 0) AS skip", f"least(cut + {width}, windows) AS stop")
+        .selectExpr(
+            f"xxhash64(lead - cut, {shared}) AS head_hash",
+            "doc_id",
+            "start + skip AS start",
+            "stop - skip AS windows",
+            "lead - skip AS lead",
+            f"substring(bytes, skip + 1, stop - skip + {window - 1}) AS bytes",
+        )
+    )
+    return _earliest(pieces, "head_hash", "windows", "lead", "bytes")
+
+
 def _with_bytes(segments: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Fetch the segments' ``bytes``. They are listed per document, so each text is met once."""
     listed = segments.groupBy("doc_id").agg(
