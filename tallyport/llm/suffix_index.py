@@ -21,7 +21,6 @@ from tallyport.folders import Folder
 from tallyport.llm.suffix_arrays import ENTRY, RUN, Sampling
 from tallyport.llm.text import chunks, texts_of
 from tallyport.operators.frames import empty_table
-from tallyport.operators.winners import greatest_per_key
 from tallyport.session import configured
 
 _SEGMENT = "doc_id, start, windows, lead, context"
@@ -29,6 +28,12 @@ _MATCH = f"{RUN}, lead int, context bigint, head_hash bigint"
 _LEVEL = f"{ENTRY}, is_leader boolean, is_matched boolean"
 _KEY = ["head", "salt"]
 _CHUNK_BYTES = 2 << 20
+# Heads and hashes hardly repeat, so building dictionaries for them would be wasted.
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 _SETTINGS = {
     # Each bucket is one sorted file, so the planner may trust its order and skip the sorts.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
@@ -108,9 +113,10 @@ class SuffixIndex:
             *rest, (older, size), (newer, newer_size) = self.levels.items()
             if size != newer_size:
                 return
-            with self._opened(older, newer) as (left, right):
-                both = left.where("is_leader").union(right.where("is_leader"))
-                merged = self._write_level(greatest_per_key(both, _KEY, ["doc_id", "start"]))
+            with self._opened(older, newer) as levels:
+                left, right = (level.where("is_leader") for level in levels)
+                further = right.join(left.hint("merge"), _KEY, "left_anti")
+                merged = self._write_level(left.unionByName(further))
             self._commit({**dict(rest), merged: 2 * size}, self.batches)
             self._folder.retire(older)
             self._folder.retire(newer)
@@ -118,7 +124,7 @@ class SuffixIndex:
     def _write_level(self, entries: DataFrame) -> str:
         name = self._folder.fresh("level_")
         entries.write.bucketBy(self.buckets, *_KEY).sortBy(*_KEY).saveAsTable(
-            name, "parquet", path=f"{self._folder.path}/{name}", compression="zstd"
+            name, "parquet", path=f"{self._folder.path}/{name}", **_FILE_OPTIONS
         )
         self._spark.sql(f"DROP TABLE {name}")
         return name
