@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession) as scratch:
         links = scratch.keep(_distinct(links))
         passes = []
-        while not passes or not links.isEmpty():
+        while (size := links.count()) or not passes:
+            scratch.size_for(size)
             merges = scratch.keep(_merges(links, seed=len(passes)))
             passes.append(merges)
             links = scratch.keep(_distinct(_relabel(_relabel(links, "a", merges), "b", merges)))
