@@ -64,6 +64,7 @@ def near_copy_groups(
             .selectExpr("*", "xxhash64(text) AS text_hash")
             .mapInArrow(hash_texts, "doc_id bigint, text_hash bigint, fingerprint bigint")
         )
+        scratch.size_for(hashed.count())
         distinct = scratch.keep(hashed.groupBy("fingerprint").agg(*named(first_id="min(doc_id)")))
         links = hamming_links(distinct.select("fingerprint"), max_distance, scratch, **search)
         labels = connected_components(links).withColumnRenamed("node", "fingerprint")
