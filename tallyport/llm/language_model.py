@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyport.folders import Scratch
 from tallyport.functions.expressions import named
-from tallyport.llm.log_bilinear import LogBilinear
+from tallyport.llm.log_bilinear import STRIP_TOKENS, LogBilinear
 from tallyport.llm.text import chunks, texts_of
 from tallyport.session import checkpointed
 
@@ -44,6 +44,7 @@ class Training:
     dimensions: int = 16
     noise_draws: int = 2
     learning_rate: float = 0.15
+    batch_tokens: int = 2048
     rounds: int = 2
     max_broadcast: int = 250_000
     max_token_bytes: int = 64
@@ -83,8 +84,7 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     prior = np.append(mass - own.sum(), own) / mass
     network = LogBilinear(prior, training.context, training.dimensions)
     known = frequent["token"][: len(own)].combine_chunks()
-    # The last column is each row's sum of squared gradients, which sets its step size.
-    state = np.column_stack([network.weights, np.ones(len(network.weights), np.float32)])
+    state = _initial_state(network, training)
     for number in range(training.rounds):
         share = texts.where(f"pmod(xxhash64(doc_id), {training.rounds}) = {number}")
         state = _trained(share, known, prior, state, training)
@@ -180,6 +180,15 @@ def _most_frequent(counts: DataFrame, training: Training) -> pa.Table:
     return top.limit(training.max_broadcast).toArrow().combine_chunks()
 
 
+def _initial_state(network: LogBilinear, training: Training) -> np.ndarray:
+    """The weights, and as a last column the sums of squared gradients that set their step sizes.
+
+    A row that every batch uses many times starts with small steps, or it would overshoot.
+    """
+    uses = network.uses(training.noise_draws) * training.batch_tokens
+    return np.column_stack([network.weights, 1 + (uses / 8) ** 2]).astype(np.float32)
+
+
 def _trained(
     texts: DataFrame, known: pa.Array, prior: np.ndarray, state: np.ndarray, training: Training
 ) -> np.ndarray:
@@ -218,22 +227,16 @@ def _local_change(
 ) -> np.ndarray:
     """Run AdaGrad over a task's tokens. Returns each row's change times its say, then that say."""
     network = LogBilinear(prior, training.context, training.dimensions, state[:, :-1])
-    earlier, squares = state[:, -1].copy(), np.zeros(len(state), np.float32)
-    # A step touches all weights, so it takes in a number of tokens in proportion to them.
-    step = max(64, len(prior) // 2)
+    squares, step = state[:, -1].copy(), max(training.batch_tokens // STRIP_TOKENS, 1)
     for chunk in chunks(batches, _CHUNK_BYTES):
         tokens, bounds = _tokenized(chunk["text"])
-        symbols = _ranks(tokens, known)
         random = np.random.default_rng(chunk["doc_id"][0].as_py() % 2**63)
-        order = random.permutation(len(symbols))
-        histories = network.histories(symbols, bounds).take(order, axis=0)
-        contrasts = network.contrast(symbols[order], training.noise_draws, random)
-        for at in range(0, len(symbols), step):
-            gradient = network.gradient(histories[at : at + step], contrasts[at : at + step])
-            squares += np.square(gradient).mean(axis=1)
-            gradient *= (training.learning_rate / np.sqrt(earlier + squares))[:, None]
-            network.weights += gradient
-    return np.column_stack([(network.weights - state[:, :-1]) * squares[:, None], squares])
+        strips = random.permutation(network.strips(_ranks(tokens, known), bounds))
+        for at in range(0, len(strips), step):
+            contrasts = network.contrasts(strips[at : at + step], training.noise_draws, random)
+            network.learn(strips[at : at + step], *contrasts, squares, training.learning_rate)
+    say = squares - state[:, -1]
+    return np.column_stack([(network.weights - state[:, :-1]) * say[:, None], say])
 
 
 def _block_rows(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -4,14 +4,28 @@ The vectors of the last few symbols are mapped linearly to a predicted vector, a
 likelier the larger its own vector's product with that. Symbols fall into classes, so that a
 probability is the class's times the symbol's within it and both can be normalised exactly with
 small matrix products. Each factor is a prior times the exponential of a product, and training
-tells real symbols from ones drawn from that prior: noise-contrastive estimation (Mnih and Teh,
+tells real candidates from ones drawn from that prior: noise-contrastive estimation (Mnih and Teh,
 2012). Before any training the model equals the prior.
 """
 
+from typing import NamedTuple
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
+STRIP_TOKENS = 16
+# The most frequent symbols are classes of their own, which spares half the tokens a factor.
+_OWN_CLASSES = 32
 _LOGITS_AT_ONCE = 1 << 16
-_NOISE_POOL = 1 << 16
+# Exponentials of logits up to this size fit single precision without being shifted.
+_SAFE_LOGIT = 70
+
+
+class Contrast(NamedTuple):
+    """For some ``tokens`` of a batch, ``candidates``: first the real one, then the noise."""
+
+    tokens: np.ndarray
+    candidates: np.ndarray
 
 
 class LogBilinear:
@@ -24,13 +38,17 @@ class LogBilinear:
     """
 
     def __init__(self, prior: np.ndarray, context: int, dimensions: int, weights=None):
+        if dimensions < 2 or dimensions % 2 or context < 1:
+            raise ValueError("The model needs some context and an even number of dimensions")
         self.prior, self.context, self.start = prior, context, len(prior)
         # Cutting by the root of the frequency gives frequent symbols small classes.
         mass = np.cumsum(np.sqrt(prior))
-        cuts = np.linspace(0, mass[-1], int(np.sqrt(len(prior)) / 2) + 2)[:-1]
-        self._bounds = np.append(np.unique(np.searchsorted(mass, cuts)), len(prior))
+        cuts = np.searchsorted(mass, np.linspace(0, mass[-1], int(len(prior) ** 0.5 / 2) + 2)[:-1])
+        self._bounds = np.unique([*range(min(_OWN_CLASSES + 1, len(prior))), *cuts, len(prior)])
         self._class_of = np.repeat(np.arange(len(self._bounds) - 1), np.diff(self._bounds))
         self._class_prior = np.add.reduceat(prior, self._bounds[:-1])
+        self._has_rivals = np.append(np.diff(self._bounds)[self._class_of] > 1, False)
+        self._below = np.append(0, np.cumsum(prior[:-1]))
         self._classes = slice(len(prior), len(prior) + len(self._class_prior))
         self._inputs = slice(self._classes.stop, self._classes.stop + len(prior) + 1)
         self._mixing = slice(self._inputs.stop, self._inputs.stop + context * dimensions)
@@ -39,13 +57,13 @@ class LogBilinear:
             random = np.random.default_rng(0)
             weights[self._inputs] = random.normal(0, 0.1, (len(prior) + 1, dimensions))
             weights[self._mixing] = np.tile(np.eye(dimensions), (context, 1)) / np.sqrt(context)
-        self.weights = np.array(weights, np.float32)
+        self.weights = np.array(weights, np.float32, order="C")
 
     def histories(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The symbols before each one, latest first. A text begins at each of ``bounds[:-1]``."""
-        place = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
-        steps = range(1, self.context + 1)
-        return np.stack([np.where(place >= n, np.roll(symbols, n), self.start) for n in steps], 1)
+        stream = self._stream(symbols, bounds)
+        real = np.flatnonzero(stream != self.start)
+        return np.stack([stream[real - back] for back in range(1, self.context + 1)], axis=1)
 
     def log_probabilities(self, histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's normalised probability after its history."""
@@ -56,64 +74,122 @@ class LogBilinear:
             members = slice(*self._bounds[number : number + 2])
             shares = self.prior[members] / self._class_prior[number]
             step = max(_LOGITS_AT_ONCE // max(len(shares), len(self._class_prior)), 256)
-            for some in np.split(tokens, range(step, len(tokens), step)):
-                predicted, own = self._predict(histories[some])[1], symbols[some] - members.start
-                of_class = _lift(self.weights[self._classes], self._class_prior, predicted, number)
-                result[some] += of_class + _lift(self.weights[members], shares, predicted, own)
+            for some in (tokens[at : at + step] for at in range(0, len(tokens), step)):
+                inputs = self.weights[self._inputs].take(histories.take(some, axis=0), axis=0)
+                predicted = inputs.reshape(len(some), -1) @ self.weights[self._mixing]
+                predicted[:, -1] = 1
+                lift = _lift(self.weights[self._classes], self._class_prior, predicted, number)
+                if len(shares) > 1:
+                    own = symbols[some] - members.start
+                    lift += _lift(self.weights[members], shares, predicted, own)
+                result[some] += lift
         return result
 
-    def contrast(self, symbols: np.ndarray, draws: int, random: np.random.Generator) -> np.ndarray:
-        """Rows of ``weights`` per symbol: its own, its class's, and ``draws`` of noise for each."""
-        classes = self._class_of[symbols]
-        pool = random.choice(len(self._class_prior), _NOISE_POOL, p=self._class_prior)
-        rival_classes = pool[random.integers(_NOISE_POOL, size=(len(symbols), draws))]
-        rivals = np.empty((len(symbols), draws), np.int64)
-        by_class = np.argsort(classes.astype(np.uint16), kind="stable")
-        for number, tokens in enumerate(np.split(by_class, np.cumsum(np.bincount(classes)))[:-1]):
-            members = np.arange(*self._bounds[number : number + 2])
-            shares = self.prior[members] / self.prior[members].sum()
-            drawn = members.repeat(random.multinomial(len(tokens) * draws, shares))
-            rivals[tokens] = random.permutation(drawn).reshape(-1, draws)
-        first = self._classes.start
-        return np.column_stack([symbols, first + classes, rivals, first + rival_classes])
-
-    def gradient(self, histories: np.ndarray, contrasts: np.ndarray) -> np.ndarray:
-        """The gradient, shaped like ``weights``, of the log-likelihood of telling noise apart.
-
-        Model and noise share the prior, so the log-odds of a candidate being real are its product
-        with the prediction, less the logarithm of the number of draws.
+    def strips(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The texts cut into rows of ``STRIP_TOKENS`` symbols to learn, each after its context.
+
+        Neighbours share most of their context, so a strip looks up each vector only once.
+        """
+        stream = self._stream(symbols, bounds)
+        filled = np.append(stream, [self.start] * STRIP_TOKENS)
+        return sliding_window_view(filled, self.context + STRIP_TOKENS)[::STRIP_TOKENS]
+
+    def contrasts(
+        self, strips: np.ndarray, draws: int, random: np.random.Generator
+    ) -> tuple[Contrast, Contrast]:
+        """``draws`` of noise for each token's class, and for its symbol if that has rivals."""
+        symbols = strips.T[self.context :].ravel()
+        real = np.flatnonzero(symbols != self.start)
+        counts = random.multinomial(len(real) * draws, self._class_prior)
+        noise = random.permutation(np.arange(len(counts)).repeat(counts)).reshape(-1, draws)
+        of_class = Contrast(real, np.column_stack([self._class_of[symbols[real]], noise]))
+
+        contested = np.flatnonzero(self._has_rivals[symbols])
+        classes = self._class_of[symbols[contested]]
+        inside = random.random((draws, len(classes))) * self._class_prior[classes]
+        noise = np.searchsorted(self._below, self._below[self._bounds[classes]] + inside, "right")
+        return of_class, Contrast(contested, np.column_stack([symbols[contested], *(noise - 1)]))
+
+    def learn(
+        self,
+        strips: np.ndarray,
+        of_class: Contrast,
+        in_class: Contrast,
+        squares: np.ndarray,
+        rate: float,
+    ) -> None:
+        """Take one AdaGrad step up the log-likelihood of telling real candidates from noise.
+
+        ``squares`` holds each row's sum of squared gradients. The few classes are handled by
+        matrix products; of the symbols, only the rows in use are touched.
         """
-        inputs, predicted = self._predict(histories)
-        candidates = self.weights.take(contrasts, axis=0)
-        draws = contrasts.shape[1] // 2 - 1
-        log_odds = np.einsum("tcd,td->tc", candidates, predicted) - np.float32(np.log(draws))
-        errors = -0.5 - 0.5 * np.tanh(log_odds / 2)
-        errors[:, :2] += 1
-        pull = np.einsum("tc,tcd->td", errors, candidates)
+        size = self.weights.shape[1]
+        classes, mixing = self.weights[self._classes], self.weights[self._mixing]
+        vectors = self.weights[self._inputs].take(strips.T.ravel(), axis=0)
+        # Vectors lie place by place, so those a given distance before the tokens are one slice.
+        places = [
+            (slice((self.context - back) * len(strips), -back * len(strips)), matrix)
+            for back, matrix in enumerate(mixing.reshape(-1, size, size), start=1)
+        ]
+        predicted = sum(vectors[place] @ matrix for place, matrix in places)
+        predicted[:, -1] = 1
+
+        products = predicted @ classes.T
+        cells = of_class.candidates + len(classes) * of_class.tokens[:, None]
+        class_errors = np.zeros_like(products)
+        np.add.at(class_errors.ravel(), cells.ravel(), _errors(products.take(cells)).ravel())
+        pull = class_errors @ classes
+
+        rivals, own = self.weights.take(in_class.candidates, 0), predicted.take(in_class.tokens, 0)
+        errors = _errors(np.einsum("tcd,td->tc", rivals, own))
+        pull[in_class.tokens] += np.einsum("tc,tcd->td", errors, rivals)
         pull[:, -1] = 0
+        on_vectors = np.zeros_like(vectors)
+        for place, matrix in places:
+            on_vectors[place] += pull @ matrix.T
+
+        gradients = (
+            (in_class.candidates.ravel(), np.einsum("tc,td->tcd", errors, own).reshape(-1, size)),
+            (np.r_[self._classes], class_errors.T @ predicted),
+            (self._inputs.start + strips.T.ravel(), on_vectors),
+            (np.r_[self._mixing], np.vstack([vectors[place].T @ pull for place, _ in places])),
+        )
+        rows, terms = map(np.concatenate, zip(*gradients))
+        np.add.at(squares, rows, _squared_norms(terms) / size)
+        steps = np.einsum("r,rd->rd", rate / np.sqrt(squares.take(rows)), terms)
+        # Rows repeat, so they are added one by one. As complex numbers, two columns go at once.
+        for column, values in zip(self.weights.view(np.complex64).T, steps.view(np.complex64).T):
+            np.add.at(column, rows, values)
+
+    def uses(self, draws: int) -> np.ndarray:
+        """How many separate steps each row of ``weights`` can expect per token learnt."""
+        expected = np.zeros(len(self.weights))
+        expected[: self.start] = self.prior * (1 + draws)
+        expected[self._inputs] = np.append(self.prior, self.prior.max())
+        return expected
+
+    def _stream(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return np.insert(symbols, np.repeat(bounds[:-1], self.context), self.start)
+
+
+def _errors(products: np.ndarray) -> np.ndarray:
+    """Whether each candidate is real, less the chance that the model gives this.
+
+    Model and noise share the prior, so the log-odds are the product less the log of the draws.
+    """
+    errors = -0.5 - 0.5 * np.tanh((products - np.float32(np.log(products.shape[1] - 1))) / 2)
+    errors[:, 0] += 1
+    return errors
 
-        dimensions, mixing = self.weights.shape[1], self.weights[self._mixing]
-        rows = np.concatenate([contrasts.T, histories.T + self._inputs.start]).ravel()
-        on_inputs = (mixing @ pull.T).reshape(self.context, dimensions, -1)
-        errors, predicted = np.ascontiguousarray(errors.T), np.ascontiguousarray(predicted.T)
-        gradient = np.empty((dimensions, len(self.weights)), np.float32)
-        for axis in range(dimensions):
-            terms = np.concatenate([errors * predicted[axis], on_inputs[:, axis]], dtype=float)
-            gradient[axis] = np.bincount(rows, terms.ravel(), len(self.weights))
-        gradient[:, self._mixing] = pull.T @ inputs
-        return gradient.T
-
-    def _predict(self, histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = self.weights[self._inputs].take(histories, axis=0)
-        inputs = inputs.reshape(len(histories), self.context * self.weights.shape[1])
-        predicted = inputs @ self.weights[self._mixing]
-        predicted[:, -1] = 1
-        return inputs, predicted
+
+def _squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("rd,rd->r", rows, rows)
 
 
 def _lift(candidates: np.ndarray, prior: np.ndarray, predicted: np.ndarray, chosen) -> np.ndarray:
     """The logarithm of the ``chosen`` candidates' softmax probabilities over their priors."""
     logits = candidates @ predicted.T
-    logits -= logits.max(axis=0)
+    if _squared_norms(candidates).max() * _squared_norms(predicted).max() > _SAFE_LOGIT**2:
+        logits -= logits.max(axis=0)
     own = logits[chosen, np.arange(len(predicted))]
     return own - np.log(prior.astype(np.float32) @ np.exp(logits, out=logits))
