@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns that they were given.
+
+Odd rows fare as each operator says. In short: a row without an id goes, a null text is empty,
+repeated rows are copies until mixing makes new ones, and no rows give no rows. An extra column is
+carried along, but takes the operator's values if it is named like one of its results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
