@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their results or inside.
 CLASHING = """size shard slot position epoch row spans bytes kept kept_text words count fingerprint
-    score grade token bucket turn copy before origin a b key pool _range""".split()
+    score grade token bucket turn copy before origin a b key pool part failed matches items
+    _range""".split()
 
 # Texts that tend to break splitting, case folding and byte counting.
 ODD_TEXTS = [
