@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyport.llm.decontamination import find_contamination
+from tallyport.llm.filter_audit import audit_orders, mask_cells
 from tallyport.llm.language_model import score_documents, train_language_model
 from tallyport.llm.licenses import scan_licenses
 from tallyport.llm.mixing import plan_curriculum
@@ -24,6 +26,14 @@ MIX = {
 HELD_OUT = "crc32(string(doc_id)) % 5 = 1"
 NEIGHBOURS = 10
 SHARDS = 24
+# What fails a document: too short, too repetitive, too many capitals, markup. Filter E drops copies.
+FILTER_RULES = {
+    "A": "size(words) < 50",
+    "B": "100L * size(array_distinct(words)) < 65L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 5L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+}
+LABELLED_LOSSES = {"good_lost": "quality = 1", "toxic_lost": "toxic = 1"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -145,3 +155,25 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of their 120 orders."""
+    documents, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
+    rules = list(FILTER_RULES.values())
+    cells = mask_cells(documents, rules, labels, LABELLED_LOSSES, drop_copies=True)
+    return audit_orders(cells, [*FILTER_RULES, "E"])
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten that a benchmark item has too, and which items."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(read_table(spark, data_dir), benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(concat_ws(',', items), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+        "coalesce(array_max(matches.length), 0) AS longest_match",
+    )
