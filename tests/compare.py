@@ -8,17 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyport.schemas import TABLES
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run ``statement`` in an in-process DuckDB, with a view per table of ``data_dir``."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 
