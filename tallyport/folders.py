@@ -102,6 +102,7 @@ class Scratch(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, shared_folder(spark))
         self._files_per_table: int | None = None
+        self._names: dict[DataFrame, str] = {}
 
     def size_for(self, rows: int) -> None:
         """From now on use no more tasks and files for a table than steps on so many rows need.
@@ -114,9 +115,17 @@ class Scratch(Folder):
         """``rows``, computed once and read back."""
         if self._files_per_table:
             rows = rows.coalesce(self._files_per_table)
-        path = f"{self.path}/{self.fresh('scratch-')}"
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        name = self.fresh("scratch-")
+        rows.write.parquet(f"{self.path}/{name}")
+        kept = rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/{name}")
+        self._names[kept] = name
+        return kept
+
+    def replace(self, kept: DataFrame, rows: DataFrame) -> DataFrame:
+        """``keep`` the next state of a loop, and free the space of the last one."""
+        successor = self.keep(rows)
+        self.retire(self._names.pop(kept))
+        return successor
 
     def __enter__(self) -> "Scratch":
         return self

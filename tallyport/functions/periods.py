@@ -15,6 +15,16 @@ def quarter_of(date_key: str) -> str:
     return f"int(({month_of(date_key)} + 2) DIV 3)"
 
 
+def month_number(date_key: str | int) -> str:
+    """A month as a running number, so that December and January are one apart."""
+    return f"({year_of(date_key)} * 12 + {month_of(date_key)} - 1)"
+
+
+def month_at(number: str) -> str:
+    """The inverse of ``month_number``."""
+    return f"int(({number}) DIV 12 * 100 + ({number}) % 12 + 1)"
+
+
 def year_label(date_key: str) -> str:
     return f"lpad(string({year_of(date_key)}), 4, '0')"
 

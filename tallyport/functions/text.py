@@ -16,6 +16,11 @@ def has_digits(text: str, fewest: int, most: int | None = None) -> str:
     return matches(text, f"[0-9]{{{fewest},{most or fewest}}}")
 
 
+def words_of(text: str) -> str:
+    """The runs of letters, of any script, and of the digits 0-9, in lower case."""
+    return rf"regexp_extract_all(lower({text}), r'[\p{{L}}0-9]+', 0)"
+
+
 def tidy(text: str, limit: int) -> str:
     """A one-line label of at most ``limit`` characters; null gives the empty string."""
     return rf"left(trim(regexp_replace(coalesce({text}, ''), r'(?U)\s+', ' ')), {limit})"

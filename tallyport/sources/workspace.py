@@ -247,6 +247,25 @@ class Workspace:
         self.commit(note, [] if keep_other_parts else None)
         return note["figures"]
 
+    def write_changes(self, name: str, rows: DataFrame) -> None:
+        """``write`` an undivided table, unless it holds just these rows already."""
+        note = self.draft(name, rows)
+        if self.about(name).get("schema") == note["schema"]:
+            drafted, stored = self.drafted(note), self.read(name)
+            if drafted.exceptAll(stored).union(stored.exceptAll(drafted)).isEmpty():
+                self.discard(note)
+                return
+        self.commit(note)
+
+    def drafted(self, note: dict[str, Any]) -> DataFrame:
+        """The rows of a draft that is not committed yet."""
+        return self._load(note, note["draft"], [note["draft"]])
+
+    def discard(self, note: dict[str, Any], parts: Iterable[str] = (_WHOLE,)) -> None:
+        """Drop a draft, or only some of its ``parts``."""
+        for part in parts:
+            self.folder.retire(_inside(note["draft"], part))
+
     def publish(self, name: str, rows: DataFrame, csv: bool = False) -> DataFrame:
         """Write evidence as JSON, and as CSV too if asked. Returns the rows as written."""
         self.write(f"evidence/{name}", rows, "json")
