@@ -14,6 +14,7 @@ from tallyport.analytics import (
     forecast,
     governed,
     macro,
+    prices,
     rankings,
     rerouting,
     seasons,
@@ -197,6 +198,14 @@ def market_potential(spark: SparkSession, data_dir: str, work_dir: str | None =
     return macro.market_potential(*read_tables(spark, data_dir, work_dir, *_WITH_MACRO))
 
 
+def price_volume_index(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Chained price and volume indices per product group and flow, and the terms of trade."""
+    links = prices.yearly_links(*read_tables(spark, data_dir, work_dir, *TRADE_STAR))
+    return prices.chained_indices(links)
+
+
 def code_families(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Product codes grouped into families whose totals are comparable across the code change."""
     tables = read_tables(spark, data_dir, work_dir, "dim_commodity", "fact_trade")
