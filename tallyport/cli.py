@@ -31,6 +31,7 @@ _OPTION_TYPES = {
     "reporters": name_list,
     "by": name_list,
     "keys": name_list,
+    "tables": name_list,
     "expected": figure_list,
     "year": int,
     "top": int,

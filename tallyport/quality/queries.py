@@ -3,7 +3,8 @@
 Those that write evidence put it in ``work_dir``, or in a scratch folder without one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from tallyport.quality import (
     annual,
     constraints,
     coverage,
+    dependencies,
+    descriptions,
     estimated,
     probes,
     scope,
@@ -51,6 +54,31 @@ def constraint_checks(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
+def discover_dependencies(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    tables: Sequence[str] = (*FACTS, "dim_partner", "dim_commodity"),
+) -> DataFrame:
+    """The columns and pairs of columns that determine others, but for at most 1% of the rows."""
+
+    def rules_of(name: str) -> DataFrame:
+        rules = dependencies.minimal_dependencies(*read_tables(spark, data_dir, work_dir, name))
+        return rules.select(F.lit(name).alias("table_name"), "*")
+
+    return stack(*together(spark, *[partial(rules_of, name) for name in tables]))
+
+
+def match_descriptions(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Each delivered code and description with all products of nearly that name, in any word order."""
+    names = ("trade_landing", "annual_totals", "dim_commodity")
+    *delivered, commodities = read_tables(spark, data_dir, work_dir, *names)
+    return descriptions.match_descriptions(descriptions.described_codes(*delivered), commodities)
+
+
 def acceptance_anchors(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
