@@ -12,8 +12,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from tallyport.analytics import queries as analytics
+from tallyport.models import queries as models
 from tallyport.plans import (
+    churn,
     extract,
+    history,
     intake,
     land,
     lineage,
@@ -37,7 +40,9 @@ _MODULES = (
     setup,
     load_dimensions,
     load_facts,
+    history,
     marts,
+    churn,
     refresh,
     lineage,
     rebuild,
@@ -45,6 +50,7 @@ _MODULES = (
     reconciliation,
     reconcile,
     analytics,
+    models,
     quality,
 )
 

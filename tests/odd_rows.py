@@ -23,7 +23,8 @@ _SUB_REGIONS = [None, "South Asia", "North America", "West Europe", "Oceania"]
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    return _warehouse(random) | _landing(random) | _raw(random) | _evidence(random)
+    first = _warehouse(random) | _landing(random) | _raw(random) | _evidence(random)
+    return first | _further_deliveries(random)
 
 
 def _usually(random: Random, usual: list, odd: list):
@@ -129,6 +130,19 @@ def _landing(random: Random) -> dict[str, list[dict]]:
     return {"trade_landing": lines + whole_year + [make.line()] * 700}
 
 
+def _further_deliveries(random: Random) -> dict[str, list[dict]]:
+    pick = random.choice
+    products = [1, 2, 7, 0, -1, 32_768, 32_769, -32_768, 1 << 40]
+    reports = [
+        pick([make.official, make.mirrored])(
+            pick(_AMOUNTS), pick([*_MONTHS, 201907]), pick(range(1, 10)), pick(products), pick([1, 2])
+        )
+        for _ in range(400)
+    ]
+    lines = _landing(random)["trade_landing"][:150]
+    return {"trade_landing_next": lines, "extra_trade": reports + reports[:20]}
+
+
 def _raw(random: Random) -> dict[str, list[dict]]:
     pick = random.choice
 
