@@ -1,29 +1,37 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Linked documents start in random shards. In each pass a document asks for the shard that holds
-most of its neighbours, and moves if the quotas of both shards allow it (after Ugander and
-Backstrom, 2013). Documents without links cost nothing wherever they lie, so they are placed last,
-to level the shards. Everything is DataFrame code, and the driver sees one number per shard.
+Linked documents are first dealt out evenly, those with the same smallest neighbour side by side.
+In each pass a document then asks for the shard that holds most of its neighbours, and moves if the
+quotas allow it (after Ugander and Backstrom, 2013). A shard is charged only for its net change, so
+full shards can still trade documents. Documents without links cost nothing wherever they lie, so
+they are placed last, to level the shards. Everything is DataFrame code; moves are admitted in
+lots, and the driver sees the sums of a bounded number of lots.
 """
 
+import logging
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from dataclasses import dataclass
+from itertools import accumulate, count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyport.folders import Scratch
 from tallyport.functions.expressions import named
 from tallyport.llm.text import texts_of
-from tallyport.operators.frames import observed
 from tallyport.operators.joins import look_up
 from tallyport.operators.running import total_before
 from tallyport.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 # The bytes that a row takes in a shard: its text and its id.
 SIZE = "coalesce(octet_length(text), 0) + 8L"
-# Moves of similar worth are admitted in this many lots, drawn anew in each pass.
-_LOTS = 4096
+# A lot holds about this fraction of the corpus, or else one document.
+_LOT_SHARE = 2e-5
+# The best so many lots are weighed in one pass. Any others ask again in the next.
+_LOTS_PER_PASS = 100_000
 
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
@@ -34,18 +42,17 @@ def equal_text_links(documents: DataFrame) -> DataFrame:
 
 
 def shard_documents(
-    documents: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, max_passes: int = 12
+    documents: DataFrame, links: DataFrame, shards: int, slack: float = 0.02
 ) -> DataFrame:
     """``documents`` with their ``size``, ``shard`` and ``slot``, which counts from 0 in a shard.
 
     ``links(a, b)`` are undirected pairs of ids. A repeated link weighs more; one to itself, to
-    null or to an unknown id is ignored. No move takes a shard further than ``slack`` from the
-    even size, so a group that is too large for one shard stays split. Sizes can differ beyond
-    that by the documents at a shard's two ends. Rows with the same id share a shard, and each
-    has a slot. The result does not depend on the layout of the input.
-
-    Where nearly all documents are linked, a pass can move only ``slack`` of them: allow more
-    slack or more passes then.
+    null or to an unknown id is ignored. Every pass cuts fewer links than the last, and passes go
+    on until the quotas admit no move that gains. Each is logged, and ``cut_links`` lists what is
+    left. No move takes a shard further than ``slack`` from the even size, so a group that is too
+    large for one shard stays split. Sizes can differ beyond that by the documents at a shard's two
+    ends. Rows with the same id share a shard, and each has a slot. Ties between shards and between
+    moves are settled by hashes of the ids, so the layout of the input changes nothing.
     """
     if shards < 1 or slack < 0:
         raise ValueError("There must be a shard, and slack must not be negative")
@@ -53,7 +60,7 @@ def shard_documents(
         nodes = scratch.keep(
             texts_of(documents).groupBy("doc_id").agg(*named(size=f"sum({SIZE})", rows="count(*)"))
         )
-        placed = checkpointed(_placed(nodes, links, shards, slack, max_passes, scratch))
+        placed = checkpointed(_placed(nodes, links, shards, slack, scratch))
         slotted = total_before(placed, "slot", "rows", ["xxhash64(doc_id)", "doc_id"], ["shard"])
     places = slotted.selectExpr("doc_id AS _placed_id", "struct(shard, slot) AS _place")
     same_id = Window.partitionBy(documents["doc_id"]).orderBy(documents["doc_id"])
@@ -66,48 +73,96 @@ def shard_documents(
     )
 
 
+def cut_links(sharded: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``links`` whose two documents lie in different shards."""
+    homes = sharded.select("doc_id", "shard").distinct()
+    for end in "ab":
+        links = look_up(links, homes.toDF(end, f"_shard_of_{end}"), [end])
+    return links.where("_shard_of_a <> _shard_of_b").select("a", "b")
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write one Parquet folder per shard to the new ``path``, its files in order of slot."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+@dataclass
+class Quotas:
+    """The bytes of linked documents in each shard, and the bounds that no move may break."""
+
+    loads: list[int]
+    floor: float
+    ceiling: float
+
+    def admit(self, lots: Sequence[Row]) -> list[Row]:
+        """Carry out lots of ``bytes`` from ``shard`` to ``wanted``, which are given best first.
+
+        All are tried at once, so that moves in opposite directions or round a cycle offset each
+        other. A shard beyond its bounds then gives up its worst lots, which may unsettle others.
+        Last, every lot that was given up but now fits is taken after all.
+        """
+        bounds = [(min(self.floor, load), max(self.ceiling, load)) for load in self.loads]
+        arrivals, departures, admitted = defaultdict(list), defaultdict(list), set(lots)
+        for lot in lots:
+            self._move(lot, lot.bytes)
+            arrivals[lot.wanted].append(lot)
+            departures[lot.shard].append(lot)
+        unsettled = list(range(len(bounds)))
+        while unsettled:
+            low, high = bounds[shard := unsettled.pop()]
+            while not low <= self.loads[shard] <= high:
+                lot = (arrivals if self.loads[shard] > high else departures)[shard].pop()
+                if lot in admitted:
+                    admitted.remove(lot)
+                    self._move(lot, -lot.bytes)
+                    unsettled += [lot.shard, lot.wanted]
+        for lot in lots:
+            spare, room = self.loads[lot.shard] - self.floor, self.ceiling - self.loads[lot.wanted]
+            if lot not in admitted and lot.bytes <= min(spare, room):
+                admitted.add(lot)
+                self._move(lot, lot.bytes)
+        return [lot for lot in lots if lot in admitted]
+
+    def _move(self, lot: Row, size: int) -> None:
+        self.loads[lot.shard] -= size
+        self.loads[lot.wanted] += size
+
+
 def _placed(
-    nodes: DataFrame, links: DataFrame, shards: int, slack: float, max_passes: int, scratch: Scratch
+    nodes: DataFrame, links: DataFrame, shards: int, slack: float, scratch: Scratch
 ) -> DataFrame:
     """``nodes`` with their ``shard``."""
     edges = scratch.keep(
-        links.where("a <> b").selectExpr(
-            "stack(2, bigint(a), bigint(b), bigint(b), bigint(a)) AS (doc_id, neighbour)"
-        )
+        links.where("a <> b")
+        .selectExpr("stack(2, bigint(a), bigint(b), bigint(b), bigint(a)) AS (doc_id, neighbour)")
+        .join(nodes.selectExpr("doc_id AS neighbour"), "neighbour", "left_semi")
+    )
+    degrees = edges.groupBy("doc_id").agg(
+        *named(degree="count(*)", label="min(least(doc_id, neighbour))")
     )
-    degrees = edges.groupBy("doc_id").agg(*named(degree="count(*)"))
     nodes = scratch.keep(nodes.join(degrees, "doc_id", "left"))
     sums = nodes.selectExpr("sum(size)", "sum(IF(degree IS NULL, size, 0))", "sum(degree)")
     total, loose, ends = (value or 0 for value in sums.first())
-    ceiling = (1 + slack) * total / shards
-    # However the linked documents spread between these two bounds, the unlinked ones suffice to
-    # bring every shard within the slack.
+    # However the linked documents spread between this floor and the ceiling, the unlinked ones
+    # suffice to bring every shard within the slack.
     floor = max(0, ((1 - slack) * total - 2 * loose) / shards)
 
     scratch.size_for(ends)
     linked = scratch.keep(_poured(nodes.where("degree > 0"), total - loose, [0] * shards))
-    for seed in range(max_passes):
-        loads = _loads(linked, shards)
-        room, spare = [ceiling - load for load in loads], [load - floor for load in loads]
-        wishes = scratch.keep(_wishes(linked, edges, room, seed))
-        if wishes.isEmpty():
-            break
-        moves = scratch.keep(_unopposed(wishes, edges, seed))
-        moves = _within_quota(_within_quota(moves, "wanted", room, seed), "shard", spare, seed)
-        moved, seen = observed(
-            linked.join(moves.select("doc_id", "wanted"), "doc_id", "left"),
-            moves="count(wanted)",
-            documents="count(*)",
-        )
-        linked = scratch.keep(moved).selectExpr(*nodes.columns, "coalesce(wanted, shard) AS shard")
-        if seen.get["moves"] <= seen.get["documents"] // 1000:
-            break
-    return linked.unionByName(_poured(nodes.where("degree IS NULL"), loose, _loads(linked, shards)))
+    quotas = Quotas(_loads(linked, shards), floor, ceiling=(1 + slack) * total / shards)
+    for seed in count():
+        with Scratch(nodes.sparkSession) as passing:
+            passing.size_for(ends)
+            wishes = passing.keep(_wishes(linked, edges, quotas, seed))
+            if wishes.isEmpty():
+                break
+            moves = passing.keep(_in_lots(_unopposed(wishes, edges, seed), wishes, total, seed))
+            lots = quotas.admit(_best_lots(moves))
+            log.info("Sharding pass %d cuts %d links fewer", seed + 1, sum(lot.gain for lot in lots))
+            if not lots:
+                break
+            linked = scratch.replace(linked, _moved(linked, moves, lots))
+    return linked.unionByName(_poured(nodes.where("degree IS NULL"), loose, quotas.loads))
 
 
 def _loads(placed: DataFrame, shards: int) -> list[int]:
@@ -120,46 +175,56 @@ def _per_shard(values: Sequence[float]) -> str:
 
 
 def _poured(nodes: DataFrame, size: int, loads: Sequence[int]) -> DataFrame:
-    """Deal out ``nodes``, of ``size`` in all, in random order so as to level the ``loads``."""
+    """Deal out ``nodes``, of ``size`` in all, by random order of label to level the ``loads``."""
     lowest = enumerate(accumulate(sorted(loads)), start=1)
-    level = min((size + load) / count for count, load in lowest)
+    level = min((size + load) / filled for filled, load in lowest)
     ends = list(accumulate(max(0, level - load) for load in loads))
     passed = f"size(filter({_per_shard(ends)}, boundary -> boundary <= before + size / 2))"
-    lined_up = total_before(nodes, "before", "size", ["xxhash64(doc_id, -1)", "doc_id"])
+    order = ["xxhash64(coalesce(label, doc_id), -1)", "doc_id"]
+    lined_up = total_before(nodes, "before", "size", order)
     return lined_up.selectExpr(*nodes.columns, f"least({passed}, {len(loads) - 1}) AS shard")
 
 
-def _wishes(linked: DataFrame, edges: DataFrame, room: Sequence[float], seed: int) -> DataFrame:
-    """The documents that would ``gain`` neighbours in a ``wanted`` shard with room for them."""
+def _wishes(linked: DataFrame, edges: DataFrame, quotas: Quotas, seed: int) -> DataFrame:
+    """The documents that would ``gain`` neighbours in a ``wanted`` shard.
+
+    A move that the quotas allow on its own is preferred to one that ``needs_exchange``.
+    """
     tallies = (
         edges.join(linked.selectExpr("doc_id AS neighbour", "shard AS theirs"), "neighbour")
         .groupBy("doc_id", "theirs")
         .count()
     )
-    fits = f"theirs <> shard AND size <= {_per_shard(room)}[theirs]"
+    loads = _per_shard(quotas.loads)
+    fits = f"size <= least({quotas.ceiling}D - {loads}[theirs], {loads}[shard] - {quotas.floor}D)"
     option = f"struct(count, xxhash64(doc_id, theirs, {seed}) AS draw, theirs)"
+    own = ["doc_id", "size", "degree", "shard"]
     return (
         tallies.join(linked, "doc_id")
-        .groupBy("doc_id", "size", "degree", "shard")
+        .groupBy(*own)
         .agg(
             *named(
-                best=f"max({option}) FILTER (WHERE {fits})",
+                best=f"max({option})",
+                fitting=f"max({option}) FILTER (WHERE {fits})",
                 at_home="sum(IF(theirs = shard, count, 0))",
             )
         )
+        .where("best.count > at_home")
         .selectExpr(
-            "* EXCEPT (best, at_home)", "best.theirs AS wanted", "best.count - at_home AS gain"
+            *own,
+            "(fitting.count > at_home) IS NOT TRUE AS needs_exchange",
+            "IF(needs_exchange, best, fitting).theirs AS wanted",
+            "IF(needs_exchange, best, fitting).count - at_home AS gain",
         )
-        .where("gain > 0")
     )
 
 
 def _unopposed(wishes: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
-    """Of two neighbours that both wish to move, the one with more links waits.
+    """Of two neighbours that wish to move, one waits: if it needs an exchange, or has more links.
 
     Neighbours thus never swap places, and each move lowers the cut by exactly its gain.
     """
-    rank = f"struct(degree, xxhash64(doc_id, {seed}) AS draw, doc_id AS id)"
+    rank = f"struct(needs_exchange, degree, xxhash64(doc_id, {seed}) AS draw, doc_id AS id)"
     waiting = (
         edges.join(wishes.selectExpr("doc_id AS neighbour", f"{rank} AS theirs"), "neighbour")
         .groupBy("doc_id")
@@ -168,16 +233,29 @@ def _unopposed(wishes: DataFrame, edges: DataFrame, seed: int) -> DataFrame:
     return wishes.join(waiting, "doc_id", "left").where(f"(theirs < {rank}) IS NOT TRUE")
 
 
-def _within_quota(moves: DataFrame, side: str, quotas: Sequence[float], seed: int) -> DataFrame:
-    """The moves, by falling gain per byte, whose sizes fit the quota of the shard in ``side``."""
-    lot = f"floor(-4 * log2(gain / size)) * {_LOTS} + pmod(xxhash64(doc_id, {seed}), {_LOTS})"
-    drawn = moves.selectExpr("*", f"{lot} AS lot")
-    quota = f"{_per_shard(quotas)}[{side}]"
-    admitted = (
-        drawn.groupBy(side, "lot")
-        .agg(*named(bytes="sum(size)"))
-        .where(f"bytes <= {quota}")
-        .selectExpr("*", f"sum(bytes) OVER (PARTITION BY {side} ORDER BY lot) AS so_far")
-        .where(f"so_far <= {quota}")
+def _in_lots(moves: DataFrame, wishes: DataFrame, corpus_bytes: int, seed: int) -> DataFrame:
+    """Give each move a ``lot``, among the moves of similar worth between the same two shards."""
+    worth, kind = "floor(log2(gain / size)) AS worth", ["shard", "wanted", "worth"]
+    lots = named(lots=f"ceil(sum(size) / {corpus_bytes * _LOT_SHARE}D)")
+    counts = wishes.selectExpr("*", worth).groupBy(*kind).agg(*lots)
+    lot = f"concat_ws(':', {', '.join(kind)}, pmod(xxhash64(doc_id, {seed}), lots)) AS lot"
+    return look_up(moves.selectExpr("*", worth), counts, kind).selectExpr(
+        "doc_id", "size", "gain", "shard", "wanted", lot
+    )
+
+
+def _best_lots(moves: DataFrame) -> list[Row]:
+    lots = moves.groupBy("lot", "shard", "wanted").agg(*named(bytes="sum(size)", gain="sum(gain)"))
+    best_first = F.expr("bytes / gain"), F.xxhash64("lot"), "lot"
+    return lots.orderBy(*best_first).limit(_LOTS_PER_PASS).collect()
+
+
+def _moved(linked: DataFrame, moves: DataFrame, lots: Sequence[Row]) -> DataFrame:
+    names = F.split(F.lit(",".join(lot.lot for lot in lots)), ",")
+    admitted = linked.sparkSession.tvf.explode(names).toDF("lot")
+    going = moves.join(F.broadcast(admitted), "lot").select("doc_id", "wanted")
+    return (
+        linked.join(going, "doc_id", "left")
+        .withColumn("shard", F.coalesce("wanted", "shard"))
+        .drop("wanted")
     )
-    return drawn.join(admitted, [side, "lot"], "left_semi").drop("lot")
