@@ -9,7 +9,7 @@ most points does not make the covariance singular.
 A model is one row: the mean ``m_i`` and the Cholesky factor ``l_i_j`` of the covariance.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from math import exp, lgamma, log
 
 from pyspark.sql import DataFrame
@@ -42,11 +42,11 @@ def chi_square_quantile(share: float, freedom: int) -> float:
 class RobustCovariance:
     """Estimates over the columns named by ``spreads``, each with its least standard deviation."""
 
-    def __init__(self, spreads: Mapping[str, float], support: float = 0.6, max_steps: int = 25):
+    def __init__(self, spreads: Mapping[str, float], support: float = 0.6):
         if not 0.5 <= support < 1 or min(spreads.values()) <= 0:
             raise ValueError("support must lie in [0.5, 1) and spreads must be positive")
         self.columns, self.spreads = list(spreads), list(spreads.values())
-        self.support, self.max_steps = support, max_steps
+        self.support = support
         self._axes = range(len(spreads))
         self._cells = [(i, j) for i in self._axes for j in range(i + 1)]
         self._model = [*(f"m_{i}" for i in self._axes), *(f"l_{i}_{j}" for i, j in self._cells)]
@@ -59,15 +59,18 @@ class RobustCovariance:
     def fit(self, points: DataFrame, scratch: Scratch) -> DataFrame:
         """One model for each value of the non-null column ``pool``.
 
-        Three starts are concentrated side by side until no determinant falls any more. The best
-        one is then estimated again from all the points that it finds ordinary.
+        Three starts are concentrated side by side until no determinant reaches a new low, which
+        must happen, as the fixed variances bound it. The best one is then estimated again from
+        all the points that it finds ordinary.
         """
         models = scratch.keep(self._starts(points, scratch))
-        for _ in range(self.max_steps):
+        while True:
             stepped, seen = observed(
                 self._concentrate(points, models), falling="count_if(log_det < before - 0.01)"
             )
-            models = scratch.keep(stepped).drop("before")
+            models = scratch.keep(stepped).selectExpr(
+                "* EXCEPT (before)", "least(before, log_det) AS before"
+            )
             if not seen.get["falling"]:
                 break
         best = scratch.keep(greatest_per_key(models, ["pool"], ["-log_det", "start"]))
@@ -77,6 +80,16 @@ class RobustCovariance:
         sums = ordinary.groupBy("pool").agg(*self._summed())
         return scratch.keep(self._estimate(sums, ["pool"], trimmed_to=0.975))
 
+    def blend(self, models: DataFrame, key: str) -> DataFrame:
+        """Per ``key``, the average of the models' means and covariances by their ``weight``."""
+        means = {f"m_{i}": f"sum(weight * m_{i})" for i in self._axes}
+        covariances = {
+            f"c_{i}_{j}": " + ".join(f"sum(weight * l_{i}_{k} * l_{j}_{k})" for k in range(j + 1))
+            for i, j in self._cells
+        }
+        blended = models.groupBy(key).agg(*named(**means, **covariances))
+        return blended.selectExpr(key, *means, *self._factors(lambda i, j: f"c_{i}_{j}"))
+
     def distances(self, rows: DataFrame) -> DataFrame:
         """Replace the model that each row was joined to by the Mahalanobis ``distance`` from it."""
         whitened = [f"z_{i}" for i in self._axes]
@@ -115,14 +128,14 @@ class RobustCovariance:
         place = "row_number() OVER (PARTITION BY pool ORDER BY log_det, start) AS place"
         tightest = self._estimate(halves, ["pool", "start"]).selectExpr("pool", place, *self._model)
         starts = central.selectExpr("pool", "0 AS start", *self._model).union(tightest)
-        return starts.where("start <= 2").selectExpr("*", "double('inf') AS log_det")
+        return starts.where("start <= 2").selectExpr("*", "double('inf') AS before")
 
     def _concentrate(self, points: DataFrame, models: DataFrame) -> DataFrame:
         """One step. Points are summed by ring first, so no pool is ever sorted or gathered."""
         keys = ["pool", "start", "before"]
         rings = (
             self.distances(look_up(points, models, ["pool"]))
-            .selectExpr("*", "log_det AS before", f"floor({_RINGS} * log1p(distance)) AS ring")
+            .selectExpr("*", f"floor({_RINGS} * log1p(distance)) AS ring")
             .groupBy(*keys, "ring")
             .agg(*self._summed())
         )
@@ -144,11 +157,17 @@ class RobustCovariance:
         size, scale = len(self.columns), 1.0
         if trimmed_to < 1:
             scale = trimmed_to / chi_square_cdf(chi_square_quantile(trimmed_to, size), size + 2)
-        terms = [f"s_{i} / n AS m_{i}" for i in self._axes]
-        for i, j in self._cells:
-            rest = f"{scale}D * (s_{i}_{j} - s_{i} * s_{j} / n) / n"
-            rest += "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
-            cell = f"sqrt({self.spreads[i] ** 2}D + {rest})" if i == j else f"({rest}) / l_{j}_{j}"
-            terms.append(f"{cell} AS l_{i}_{j}")
+
+        def covariance(i: int, j: int) -> str:
+            fixed = self.spreads[i] ** 2 * (i == j)
+            return f"{fixed}D + {scale}D * (s_{i}_{j} - s_{i} * s_{j} / n) / n"
+
+        terms = [*(f"s_{i} / n AS m_{i}" for i in self._axes), *self._factors(covariance)]
         log_det = " + ".join(f"2 * ln(l_{i}_{i})" for i in self._axes)
         return sums.selectExpr(*keys, *terms).selectExpr("*", f"{log_det} AS log_det")
+
+    def _factors(self, covariance: Callable[[int, int], str]) -> Iterator[str]:
+        """The Cholesky factor's cells, each in terms of the ones before it."""
+        for i, j in self._cells:
+            rest = covariance(i, j) + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
+            yield f"sqrt({rest}) AS l_{i}_{j}" if i == j else f"({rest}) / l_{j}_{j} AS l_{i}_{j}"

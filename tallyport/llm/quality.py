@@ -14,6 +14,7 @@ from tallyport.folders import Scratch
 from tallyport.functions.expressions import named
 from tallyport.llm.covariance import RobustCovariance, chi_square_quantile
 from tallyport.llm.text import WORDS, texts_of
+from tallyport.operators.joins import look_up
 from tallyport.session import checkpointed
 
 REPEAT_WINDOW = 8
@@ -37,7 +38,7 @@ LEAST_SPREADS = {
     "richness": 0.03,
 }
 
-# The pools that a document can be judged in, from the narrowest to the widest.
+# The pools that a document belongs to: its language and source, its language, and the corpus.
 _POOLS = "array(to_json(array(lang, source)), to_json(array(lang)), '[]')"
 _ROW_HASH = "xxhash64(coalesce(text, ''), to_json(array(string(lang), string(source))))"
 
@@ -96,7 +97,7 @@ def judge_quality(
     min_words: int = 20,
     max_repeat_percent: int = 30,
     confidence: float = 0.9999,
-    min_pool: int = 50,
+    half_trust: float = 15,
     spreads: Mapping[str, float] = LEAST_SPREADS,
 ) -> DataFrame:
     """Each row's statistics, ``base_failed``, the ``pool`` that judged it, ``distance``, ``kept``.
@@ -104,10 +105,11 @@ def judge_quality(
     A document is kept if it passes the fixed rules and its Mahalanobis distance is one that the
     ``confidence`` share of normal points stay within. An empty text always fails the rules.
 
-    A null language or source is a value of its own. A language and source with fewer than
-    ``min_pool`` different vectors is judged with its whole language, or failing that the whole
-    corpus. Repeated rows each get a verdict, but equal vectors count once in an estimate, so a
-    flood of copies cannot make itself the norm.
+    Every language and source gets an estimate of its own; a null is a value like any other. Few
+    points say little, so it is shrunk towards that of the language, and that towards the corpus's:
+    ``n`` different vectors have the weight ``n² / (n² + half_trust²)``. Repeated rows each get a
+    verdict, but equal vectors count once in an estimate, so a flood of copies cannot make itself
+    the norm. Points tied in distance share the place at the edge of the fitted subset.
     """
     estimator = RobustCovariance(spreads)
     cutoff = chi_square_quantile(confidence, len(spreads)) ** 0.5
@@ -125,15 +127,15 @@ def judge_quality(
             *[f"IF(base_failed, NULL, {FEATURES[name]}) AS {name}" for name in spreads],
         )
         points = scratch.keep(vectors.where("NOT base_failed").select("pools", *spreads).distinct())
-        choices = scratch.keep(_narrowest_pools(points, min_pool))
-        members = points.selectExpr("explode(pools) AS pool", *spreads).join(
-            choices.select("pool"), "pool", "left_semi"
-        )
-        models = estimator.fit(scratch.keep(members), scratch)
-        judged = vectors.join(scratch.keep(choices.join(models, "pool")), "pools", "left")
+        models = estimator.fit(points.selectExpr("explode(pools) AS pool", *spreads), scratch)
+        shrunk = estimator.blend(_pool_weights(points, half_trust).join(models, "pool"), "pools")
+        judged = vectors.join(scratch.keep(shrunk), "pools", "left")
         return checkpointed(
             estimator.distances(judged).selectExpr(
-                *counts.columns, "pool", "distance", f"(distance <= {cutoff}) IS TRUE AS kept"
+                *counts.columns,
+                "pools[0] AS pool",
+                "distance",
+                f"(distance <= {cutoff}) IS TRUE AS kept",
             )
         )
 
@@ -146,13 +148,15 @@ def keep_good_documents(documents: DataFrame, **settings) -> DataFrame:
     return documents.where("doc_id IS NOT NULL").join(keys, same_row, "left_anti")
 
 
-def _narrowest_pools(points: DataFrame, min_pool: int) -> DataFrame:
-    """For each list of ``pools``, the first ``pool`` that is large enough, or else the last."""
+def _pool_weights(points: DataFrame, half_trust: float) -> DataFrame:
+    """For each list of ``pools``, the ``weight`` of every ``pool`` in it; they sum to 1."""
     options = points.groupBy("pools").count().selectExpr("*", "posexplode(pools) AS (width, pool)")
-    sizes = options.groupBy("pool").agg(*named(members="sum(count)"))
+    trust = f"1 / (1 + pow({half_trust} / sum(count), 2))"
+    trusts = options.groupBy("pool").agg(*named(trust=trust))
+    weights = "array(own, (1 - own) * language, (1 - own) * (1 - language))"
     return (
-        options.join(sizes, "pool")
-        .where(f"members >= {min_pool} OR width = size(pools) - 1")
+        look_up(options, trusts, ["pool"])
         .groupBy("pools")
-        .agg(*named(pool="min_by(pool, width)"))
+        .agg(*named(own="max(IF(width = 0, trust, 0))", language="max(IF(width = 1, trust, 0))"))
+        .selectExpr("pools", f"inline(arrays_zip(pools, {weights})) AS (pool, weight)")
     )

@@ -1,8 +1,10 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from tallyport.folders import Scratch
-from tallyport.llm.covariance import RobustCovariance, chi_square_quantile
+from tallyport.llm.covariance import RobustCovariance, chi_square_cdf, chi_square_quantile
 from tallyport.llm.quality import judge_quality, keep_good_documents, text_statistics
 from tallyport.llm.text import texts_of
 from tests.builders import values
@@ -51,6 +53,25 @@ def test_estimates_ignore_a_third_of_outliers_that_would_mask_themselves(spark):
     assert all((row.distance > 4.3) == row.is_odd for row in judged)
 
 
+def test_the_estimate_equals_trying_every_subset(spark):
+    random = np.random.default_rng(1)
+    points = np.r_[random.normal(0, 1, (9, 2)), random.normal(0, 1, (6, 2)) * 9 + 30]
+    scales = {p: p / chi_square_cdf(chi_square_quantile(p, 2), 4) for p in (0.6, 0.975)}
+
+    def estimate(subset: np.ndarray, share: float) -> tuple:
+        return subset.mean(axis=0), scales[share] * np.cov(subset.T, bias=True) + 0.01 * np.eye(2)
+
+    trials = (estimate(np.array(subset), 0.6) for subset in combinations(points, 9))
+    mean, covariance = min(trials, key=lambda trial: np.linalg.det(trial[1]))
+    squares = ((points - mean) @ np.linalg.inv(covariance) * (points - mean)).sum(axis=1)
+    mean, covariance = estimate(points[squares <= chi_square_quantile(0.975, 2)], 0.975)
+    rows = spark.createDataFrame(points.tolist(), "x double, y double").selectExpr("*", "1 AS pool")
+    with Scratch(spark) as scratch:
+        model = RobustCovariance({"x": 0.1, "y": 0.1}).fit(scratch.keep(rows), scratch).first()
+    factor = np.linalg.cholesky(covariance)[np.tril_indices(2)]
+    assert model[1:6] == pytest.approx((*mean, *factor))
+
+
 def test_documents_are_judged_by_their_own_language_and_source(spark):
     def table(seed: int) -> str:
         return prose(seed, 80).replace(" ", " | ")
@@ -63,7 +84,7 @@ def test_documents_are_judged_by_their_own_language_and_source(spark):
     verdicts = judge_quality(corpus(spark, clean + flood + junk + tables + rare))
     _, kept, pools = zip(*values(verdicts, "doc_id", "kept", "pool"))
     assert list(kept) == [True] * 80 + [False] * 203 + [True] * 60 + [True, False]
-    assert (pools[0], pools[-3], pools[-1]) == ('["en","web"]', '["en","tables"]', '["en"]')
+    assert (pools[0], pools[-3], pools[-1]) == ('["en","web"]', '["en","tables"]', '["en",null]')
 
 
 def test_fixed_rules_on_their_edges(spark):
