@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,10 @@ from tallyport.operators.running import total_before
 # How byte-level BPE vocabularies expect a text to be cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# Long texts are encoded in stretches that end before a word, where no token can span the cut.
-# Only an unbroken run longer than a stretch is cut anywhere, as it would stall the encoder.
-_STRETCH = re.compile(r".{1,20000}(?= \S|\Z)|.{1,20000}", re.DOTALL)
+# Merging takes time with the square of a piece's length, so none is longer than this.
+LONGEST_PIECE = 20_000
+# A piece always ends before a space and a word, so a long text can be cut there.
+_STRETCH = re.compile(rf"(?:.{{1,{LONGEST_PIECE}}}|.+?)(?= \S|\Z)", re.DOTALL)
 
 
 class Tokenizer:
@@ -35,6 +37,9 @@ class Tokenizer:
 
     The default file is taken from the folder in ``TOKENIZER_DIR``. Every text, even an empty or
     null one, ends with ``end_id``, the first id that the vocabulary leaves free.
+
+    Tokens are those of the whole text, with one exception: an unbroken run of letters, of digits,
+    of signs or of white space starts anew after every ``LONGEST_PIECE`` characters.
     """
 
     def __init__(self, spark: SparkSession, ranks_file: str | None = None):
@@ -62,7 +67,7 @@ class Tokenizer:
             ).encode_ordinary
 
             def ids(whole: str) -> list[int]:
-                return [*chain.from_iterable(map(encode, _STRETCH.findall(whole))), end_id]
+                return [*chain.from_iterable(map(encode, _stretches(whole))), end_id]
 
             for texts in batches:
                 yield pa.array([convert(ids(one.as_py() or "")) for one in texts], arrow_type)
@@ -70,6 +75,14 @@ class Tokenizer:
         return tokenize(text)
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """``text`` in bounded parts, cut only where ``SPLIT_PATTERN`` cuts or a piece is endless."""
+    for stretch in _STRETCH.findall(text):
+        is_long = len(stretch) > LONGEST_PIECE
+        for piece in regex.findall(SPLIT_PATTERN, stretch) if is_long else [stretch]:
+            yield from (piece[at : at + LONGEST_PIECE] for at in range(0, len(piece), LONGEST_PIECE))
+
+
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """At most ``buckets`` upper boundaries with the least padding for an ascending histogram.
 
@@ -108,8 +121,9 @@ def plan_batches(
     One whose length is null or not positive has none. Repeated rows are each packed.
 
     A batch holds as many sequences of one bucket as fit ``batch_tokens`` when padded, in the
-    ascending ``order`` given; only a bucket's last batch may hold fewer. Batch ids have no gaps.
-    The driver sees only the histogram, which has at most ``max_length`` rows.
+    ascending ``order`` given, with ties by id; only a bucket's last batch may hold fewer. Of
+    boundaries that pad equally, the lower are taken. Batch ids have no gaps. The driver sees only
+    the histogram, which has at most ``max_length`` rows.
     """
     if buckets < 1 or not 0 < max_length <= batch_tokens:
         raise ValueError("There must be a bucket, and a batch must hold a sequence of max_length")
