@@ -23,8 +23,10 @@ from tallyport.operators.winners import greatest_per_key
 from tallyport.session import checkpointed, configured
 
 _RUN = ["doc_id", "start", "windows"]
+_DIGEST = ["digest_high", "digest_low"]
 _SPANS = "array<struct<start: int, stop: int>>"
 _DOCUMENTS_PER_BUCKET = 30_000
+_USUAL_DOCUMENT_BYTES = 2_000
 _PIECE_WINDOWS = 9
 # Each step ends in a written table, so its shuffle files can go at once.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -46,7 +48,7 @@ def remove_repeats(
     cuts = sorted(set(map(int, texts.approxQuantile("doc_id", shares, 0.001)[1:])))
     fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    buckets = min(max(texts.count() // _DOCUMENTS_PER_BUCKET, fewest), most)
+    buckets = min(max(_in_usual_documents(texts) // _DOCUMENTS_PER_BUCKET, fewest), most)
     with Scratch(spark) as scratch, configured(spark, _SETTINGS):
         index = SuffixIndex(spark, f"{scratch.path}/{scratch.fresh('index-')}", buckets, sampling)
         for low, high in pairwise([None, *cuts, None]):
@@ -63,7 +65,7 @@ def repeated_spans(
     ``corpus`` holds all indexed documents. With ``from_batch``, only matches that involve that
     batch or a later one are settled: the result is complete for the documents of those batches.
 
-    Equal segments are settled by their hashes. Different segments with one head are compared
+    Equal segments are settled by their digests. Different segments with one head are compared
     byte by byte in one task. A head with more than ``max_variants`` of them, such as a common
     line, is spread out: its segments are cut into short pieces, which meet only if they agree in
     nearly a whole window. Where even those crowd together, single windows are grouped.
@@ -75,10 +77,10 @@ def repeated_spans(
         earlier = index.matches(slice(from_batch)).join(heads, "head_hash", "left_semi")
         matches = recent.unionByName(earlier)
     with Scratch(corpus.sparkSession) as scratch, configured(corpus.sparkSession, _SETTINGS):
-        scratch.size_for(matches.count() + corpus.count())
+        scratch.size_for(matches.count() + _in_usual_documents(corpus))
         unsettled = matches.where("head_hash IS NOT NULL")
         distinct = scratch.keep(
-            _earliest(unsettled, "head_hash", "context", "windows", "lead").drop("context")
+            _earliest(unsettled, "head_hash", *_DIGEST, "windows", "lead").drop(*_DIGEST)
         )
         contested = scratch.keep(_variants(distinct).where("variants > 1"))
         segments = scratch.keep(
@@ -143,6 +145,12 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return cut.select(*[F.col("row")[name].alias(name) for name in carried], *named(**added))
 
 
+def _in_usual_documents(texts: DataFrame) -> int:
+    """The size by which work on whole texts is divided, so that a few long books count as many."""
+    rows, size = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    return max(rows, size // _USUAL_DOCUMENT_BYTES)
+
+
 def _one_per_id(documents: DataFrame) -> DataFrame:
     """Ids are nearly always unique, and finding that out spares shuffling the texts."""
     if documents.groupBy("doc_id").count().where("count > 1").isEmpty():
@@ -213,10 +221,10 @@ def _compared(segments: DataFrame, sampling: Sampling) -> DataFrame:
 
 
 def _grouped(segments: DataFrame, window: int) -> DataFrame:
-    """The windows that come first, found by grouping single windows by their hash."""
+    """The windows that come first, found by grouping single windows by a 128-bit digest."""
     windows = segments.selectExpr("*", "explode(sequence(0, windows - 1)) AS step").selectExpr(
         "head_hash",
-        f"xxhash64(substring(bytes, step + 1, {window})) AS window_hash",
+        f"unhex(left(sha2(substring(bytes, step + 1, {window}), 256), 32)) AS window_hash",
         "doc_id",
         "start + step AS start",
     )

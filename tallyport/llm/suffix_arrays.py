@@ -11,16 +11,18 @@ its first window, the number of its ``windows`` and the ``lead`` from its start
 """
 
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyport.llm.arrays import GOLDEN, SpanHashes, ranges, run_heads
+from tallyport.llm.arrays import GOLDEN, ranges, run_heads
 from tallyport.llm.text import utf8_bytes
 
 RUN = "doc_id bigint, start int, windows int"
-ENTRY = f"{RUN}, lead int, context bigint, head binary, salt bigint"
+SEGMENT = f"{RUN}, lead int, digest_high bigint, digest_low bigint"
+ENTRY = f"{SEGMENT}, head binary, salt bigint"
 
 # Anchors are chosen for this many windows at a time, few enough to stay in the processor's cache.
 _STRIDE = 1 << 15
@@ -42,7 +44,7 @@ class Sampling:
         """The anchored suffixes of ``texts`` in sorted order, as ``ENTRY`` rows.
 
         What repeats within ``texts`` is settled at once, so that no head is hot later on. A
-        segment equal to an earlier one, by the hash in ``context``, loses its head and joins its
+        segment equal to an earlier one, by its 128-bit digest, loses its head and joins its
         like in longer runs. Of the other entries with one head, two are enough to show that it
         repeats, and the rest get a nonzero ``salt``.
         """
@@ -50,7 +52,7 @@ class Sampling:
         starts, windows, anchors = self._segments(data, offsets)
         owners = np.searchsorted(offsets, starts, "right") - 1
         doc_ids = texts["doc_id"].to_numpy()[owners]
-        contexts = SpanHashes(data).of(starts, starts + windows + self.window - 1)
+        high, low = _digests(data.tobytes(), starts, starts + windows + self.window - 1)
         padded = np.append(data, np.zeros(self.head, np.uint8))
         heads = sliding_window_view(padded, self.head)[anchors].view(f"V{self.head}").ravel()
         entries = {
@@ -58,19 +60,20 @@ class Sampling:
             "start": (starts - offsets[owners]).astype(np.int32),
             "windows": windows.astype(np.int32),
             "lead": (anchors - starts).astype(np.int32),
-            "context": contexts,
+            "digest_high": high,
+            "digest_low": low,
         }
 
-        by_context = np.lexsort((doc_ids, contexts))
-        is_new = run_heads(contexts[by_context], heads[by_context])
-        new, again = by_context[is_new], np.sort(by_context[~is_new])
+        by_digest = np.lexsort((doc_ids, high))
+        is_new = run_heads(high[by_digest], low[by_digest])
+        new, again = by_digest[is_new], np.sort(by_digest[~is_new])
         new = new[np.argsort(heads[new], kind="stable")]
         run_starts = np.flatnonzero(run_heads(again - np.arange(len(again)), owners[again]))
         runs = again[run_starts]
         entries["windows"][runs] = np.add.reduceat(windows[again], run_starts)
 
         kept = np.concatenate([new, runs])
-        salts = (contexts[kept] + doc_ids[kept] * 2) | 1
+        salts = (high[kept] + doc_ids[kept] * 2) | 1
         opening = run_heads(heads[new])
         salts[: len(new)][opening | np.roll(opening, 1)] = 0
         buffers = [None, pa.py_buffer(heads[new].tobytes())]
@@ -142,6 +145,13 @@ class Sampling:
         return (keys & _OFFSET_MASK).astype(np.int32)
 
 
+def _digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Two 64-bit halves per span. Texts are untrusted, so the hash is a cryptographic one."""
+    spans = zip(starts.tolist(), stops.tolist())
+    digests = b"".join([blake2b(data[start:stop]).digest()[:16] for start, stop in spans])
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
+
+
 class _PrefixClasses:
     """Rows of bytes in sorted order, with the longest common prefix of each and the one before."""
 

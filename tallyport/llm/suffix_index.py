@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyport.folders import Folder
-from tallyport.llm.suffix_arrays import ENTRY, RUN, Sampling
+from tallyport.llm.suffix_arrays import ENTRY, SEGMENT, Sampling
 from tallyport.llm.text import chunks, texts_of
 from tallyport.operators.frames import empty_table
 from tallyport.session import configured
 
-_SEGMENT = "doc_id, start, windows, lead, context"
-_MATCH = f"{RUN}, lead int, context bigint, head_hash bigint"
+_SEGMENT = "doc_id, start, windows, lead, digest_high, digest_low"
+_MATCH = f"{SEGMENT}, head_hash bigint"
 _LEVEL = f"{ENTRY}, is_leader boolean, is_matched boolean"
 _KEY = ["head", "salt"]
 _CHUNK_BYTES = 2 << 20

@@ -47,6 +47,14 @@ def test_a_repeat_needs_a_whole_window_inside_one_document(spark):
     assert list(kept) == [*texts[:3], "<>", "--"]
 
 
+@pytest.mark.parametrize("batches", [1, 2])
+def test_texts_made_to_collide_under_a_polynomial_hash_stay_whole(spark, batches):
+    opening = "The harbour office reported that the cargo ship arrived on Tuesday with the label "
+    texts = [opening + "mmmmmmmmmmmmmmmmmm", opening + "kigrspmkompmnlmkhk"]
+    result = remove_repeats(corpus(spark, texts, partitions=1), batches=batches)
+    assert values(result, "doc_id", "kept_text") == list(enumerate(texts))
+
+
 def test_a_suffix_array_is_sorted_sparse_and_covers_each_window_once():
     text = prose(0, 12_000)
     entries = Sampling().suffix_array(pa.record_batch({"doc_id": [7], "text": [text]})).to_pylist()
