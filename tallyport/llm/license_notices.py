@@ -16,6 +16,19 @@ class Notice(NamedTuple):
 
 _LEAD_INS = ("Licensed under", "Released under", "This work is licensed under")
 
+# The Creative Commons licenses: their terms, short and spelled out, and their versions.
+_COMMONS_TERMS = (
+    ("BY", "Attribution", "permissive"),
+    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    ("BY-ND", "Attribution-NoDerivatives", "restricted"),
+    ("BY-ND", "Attribution-NoDerivs", "restricted"),
+    ("BY-NC", "Attribution-NonCommercial", "restricted"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs", "restricted"),
+)
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
 # Each license's identifier, category and the names that a one-line notice calls it by.
 _NAMES = (
     ("MIT", "permissive", ["the [MIT] License"]),
@@ -24,38 +37,33 @@ _NAMES = (
     ("BSD-3-Clause", "permissive", ["the [BSD 3-Clause] License"]),
     ("Apache-2.0", "permissive", ["the [Apache] License, Version [2].0"]),
     ("MPL-2.0", "copyleft", ["the [Mozilla] Public License, version [2].0"]),
-    ("GPL-2.0", "copyleft", ["the [GNU General] Public License, version [2]"]),
-    ("GPL-3.0", "copyleft", ["the [GNU General] Public License, version [3]"]),
-    ("LGPL-2.1", "copyleft", ["the [GNU Lesser] General Public License, version [2.1]"]),
-    ("LGPL-3.0", "copyleft", ["the [GNU Lesser] General Public License, version [3]"]),
-    ("AGPL-3.0", "copyleft", ["the [GNU Affero] General Public License, version [3]"]),
-    ("CC0-1.0", "public_domain", ["[CC0] 1.0"]),
-    ("CC-BY-4.0", "permissive", ["[CC BY 4].0", "Creative [Commons Attribution 4].0"]),
+    ("GPL-2.0", "copyleft", ["the [GNU General] Public License, version [2]", "the [GPLv2]"]),
+    ("GPL-3.0", "copyleft", ["the [GNU General] Public License, version [3]", "the [GPLv3]"]),
     (
-        "CC-BY-SA-4.0",
+        "LGPL-2.1",
         "copyleft",
-        ["[CC BY-SA 4].0", "Creative [Commons Attribution-ShareAlike 4].0"],
-    ),
-    (
-        "CC-BY-ND-4.0",
-        "restricted",
-        ["[CC BY-ND 4].0", "Creative [Commons Attribution-NoDerivatives 4].0"],
-    ),
-    (
-        "CC-BY-NC-4.0",
-        "restricted",
-        ["[CC BY-NC 4].0", "Creative [Commons Attribution-NonCommercial 4].0"],
+        ["the [GNU Lesser] General Public License, version [2.1]", "the [LGPLv2.1]"],
     ),
     (
-        "CC-BY-NC-SA-4.0",
-        "restricted",
-        ["[CC BY-NC-SA 4].0", "Creative [Commons Attribution-NonCommercial-ShareAlike 4].0"],
+        "LGPL-3.0",
+        "copyleft",
+        ["the [GNU Lesser] General Public License, version [3]", "the [LGPLv3]"],
     ),
     (
-        "CC-BY-NC-ND-4.0",
-        "restricted",
-        ["[CC BY-NC-ND 4].0", "Creative [Commons Attribution-NonCommercial-NoDerivatives 4].0"],
+        "AGPL-3.0",
+        "copyleft",
+        ["the [GNU Affero] General Public License, version [3]", "the [AGPLv3]"],
     ),
+    ("CC0-1.0", "public_domain", ["[CC0] 1.0"]),
+    *[
+        (
+            f"CC-{short}-{version}",
+            category,
+            [f"[CC {short} {version}]", f"Creative [Commons {spelled} {version}]"],
+        )
+        for short, spelled, category in _COMMONS_TERMS
+        for version in _COMMONS_VERSIONS
+    ],
 )
 
 _GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the
@@ -112,9 +120,16 @@ _GRANTS = (
     Notice("All-Rights-Reserved", "proprietary", "[All rights reserved]."),
 )
 
-NOTICES = _GRANTS + tuple(
+_ONE_LINERS = [
     Notice(identifier, category, f"{lead_in} {name}.")
     for identifier, category, names in _NAMES
     for name in names
     for lead_in in _LEAD_INS
-)
+]
+_TAGS = [
+    Notice(identifier, category, f"[SPDX-License-Identifier: {identifier}]")
+    for identifier, category, _ in (*_GRANTS, *_NAMES)
+    if category != "proprietary"
+]
+
+NOTICES = tuple(dict.fromkeys([*_GRANTS, *_ONE_LINERS, *_TAGS]))

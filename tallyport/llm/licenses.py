@@ -22,7 +22,10 @@ from tallyport.llm.text import Terms, chunks, texts_of
 
 STRETCH = 2
 _CHUNK_BYTES = 1 << 20
-_MATCH = "license string, category string, coverage double, first_word bigint, last_word bigint"
+_MATCH = """license string, category string, coverage double, first_word bigint, last_word bigint,
+    negated boolean"""
+# Words that deny what follows them; "t" is what is left of "isn't".
+_NEGATIONS = "not never t"
 
 
 class _Match(NamedTuple):
@@ -31,6 +34,7 @@ class _Match(NamedTuple):
     coverage: float
     first_word: int
     last_word: int
+    negated: bool
     words: frozenset[int]
 
 
@@ -42,6 +46,8 @@ def scan_licenses(
     Where templates claim the same words, the longer and more complete match wins. Each license
     is listed once, with its best match, the most restrictive category first, and the first
     governs. A bare reservation of rights comes last, as it often accompanies an open license.
+    Ties go to the stricter category, then the license's name, then the earlier place. A match is
+    ``negated``, and never governs, if a denial comes right before it or ahead of the license's name.
 
     A text without a notice, empty or null, has no matches, a null license and coverage 0.
     Repeated rows are each scanned. Nothing is shuffled.
@@ -51,7 +57,8 @@ def scan_licenses(
     templates = [_Template(notice, min_coverage) for notice in notices]
     vocabulary = np.unique(np.concatenate([template.words for template in templates]))
     uses = [np.isin(vocabulary, template.words) for template in templates]
-    kinds = [pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
+    musts = [np.isin(vocabulary, [own.words[at] for at in own.required]) for own in templates]
+    kinds = [pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.bool_()]
     list_type = pa.list_(pa.struct(zip(_Match._fields, kinds)))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,20 +67,25 @@ def scan_licenses(
             words = terms.hashes()
             places, entries = find_sorted(vocabulary, words)
             found = [[] for _ in range(len(chunk))]
-            for template, used in zip(templates, uses):
-                for owner, match in template.matches(words, places[used[entries]], terms.bounds):
-                    found[owner].append(match)
+            owners, holds = terms.owners()[places], np.zeros((len(vocabulary), len(chunk)), bool)
+            holds[entries, owners] = True
+            for template, used, required in zip(templates, uses, musts):
+                if (is_candidate := holds[required].all(axis=0)).any():
+                    hits = places[used[entries] & is_candidate[owners]]
+                    for owner, match in template.matches(words, hits, terms.bounds):
+                        found[owner].append(match)
             listed = pa.array([[match[:-1] for match in _settled(own)] for own in found], list_type)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "matches": listed})
 
     return (
         texts_of(documents)
         .mapInArrow(scan, f"doc_id bigint, matches array<struct<{_MATCH}>>")
+        .selectExpr("*", "get(filter(matches, match -> NOT match.negated), 0) AS governing")
         .selectExpr(
             "doc_id",
-            "get(matches, 0).license AS license",
-            "get(matches, 0).category AS category",
-            "coalesce(get(matches, 0).coverage, 0) AS coverage",
+            "governing.license",
+            "governing.category",
+            "coalesce(governing.coverage, 0) AS coverage",
             "matches",
         )
     )
@@ -88,6 +100,7 @@ class _Template:
         self.required = set(np.flatnonzero(pieces.owners() % 2).tolist())
         self.needed = ceil(round(min_coverage * len(self.words), 9))
         self.span = STRETCH * len(self.words)
+        self._negations = set(Terms.of(pa.array([_NEGATIONS])).hashes().tolist())
 
     def matches(
         self, words: np.ndarray, hits: np.ndarray, bounds: np.ndarray
@@ -106,7 +119,11 @@ class _Template:
             if len(pairs) >= self.needed and self.required <= {place for _, place in pairs}:
                 at = (stretch[[place for place, _ in pairs]] - bounds[owner]).tolist()
                 coverage = len(pairs) / len(self.words)
-                yield owner, _Match(*self.notice[:2], coverage, at[0], at[-1], frozenset(at))
+                name_at = next((i for i, pair in zip(at, pairs) if pair[1] in self.required), at[0])
+                lead_in = words[bounds[owner] :][max(at[0] - 1, 0) : name_at]
+                negated = not self._negations.isdisjoint(lead_in.tolist())
+                found = coverage, at[0], at[-1], negated, frozenset(at)
+                yield owner, _Match(*self.notice[:2], *found)
 
 
 def _settled(matches: list[_Match]) -> list[_Match]:
@@ -122,5 +139,5 @@ def _settled(matches: list[_Match]) -> list[_Match]:
     for match in sorted(matches, key=merit):
         if 2 * len(match.words & claimed) < len(match.words):
             claimed |= match.words
-            best.setdefault(match.license, match)
+            best.setdefault((match.license, match.negated), match)
     return sorted(best.values(), key=lambda m: (m.category == "proprietary", -strictness(m)))

@@ -63,6 +63,22 @@ def test_edits_lower_the_coverage_and_look_alikes_do_not_match(spark):
     assert governing(spark, list(texts)) == list(texts.values())
 
 
+def test_tags_short_names_older_versions_and_denials(spark):
+    texts = {
+        "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
+        "Licensed under the GPLv3.": "GPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported"
+        " License.": "CC-BY-NC-3.0",
+        "This file is not licensed under the MIT License.": None,
+        "This work isn't licensed under the MIT License.": None,
+        "This work is not licensed under CC BY 4.0. All rights reserved.": "All-Rights-Reserved",
+        "Licensed under the Apache License, Version 2.0; you may not use this": "Apache-2.0",
+    }
+    found = sorted(scan_licenses(corpus(spark, list(texts))).collect())
+    assert [row.license for row in found] == list(texts.values())
+    assert [(match.license, match.negated) for match in found[3].matches] == [("MIT", True)]
+
+
 def test_skipping_stretches_loses_no_match(spark):
     random, template = Random(0), "a b c a d e f".split()
     texts = [random.choices("abcdefxyz", k=random.randrange(40)) for _ in range(300)]
