@@ -4,7 +4,7 @@ A delivery is a few months of all products, or all years of a few products. Divi
 confines the first kind to few parts, and by a hash bucket of the product the second.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,67 +21,70 @@ MIN_BUCKETS_SETTING = "spark.tallyport.minBuckets"
 _ROWS_PER_BUCKET = 200_000_000
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """Into how many buckets a table of ``rows`` should be divided."""
+    fewest = int(rows.sparkSession.conf.get(MIN_BUCKETS_SETTING, "8"))
+    return max(fewest, rows.count() // _ROWS_PER_BUCKET)
+
+
 def division_of(workspace: Workspace, name: str, rows: DataFrame, subject: str) -> dict[str, str]:
     """How the table is divided, or else how one of ``rows`` should be."""
     division = workspace.about(name)["division"]
     if "hash_bucket" in division:
         return division
-    fewest = int(workspace.spark.conf.get(MIN_BUCKETS_SETTING, "8"))
-    buckets = max(fewest, rows.count() // _ROWS_PER_BUCKET)
-    return {**BY_YEAR, "hash_bucket": f"int(pmod(xxhash64({subject}), {buckets}))"}
-
-
-def parts_of(rows: DataFrame, division: Mapping[str, str]) -> list[str]:
-    """The parts that ``rows`` fall into: at most one per year and bucket."""
-    return sorted(part for (part,) in rows.selectExpr(part_name(division)).distinct().collect())
+    return {**BY_YEAR, "hash_bucket": f"int(pmod(xxhash64({subject}), {bucket_count(rows)}))"}
 
 
 class PartedTable:
-    """The table ``name``, now holding ``rows``, whose buckets go by the column ``subject``."""
+    """The table ``name``, now holding ``rows``, whose buckets go by the column ``subject``.
+
+    An incoming row can only meet stored ones of its *slot*: the same subject and ``date_key``.
+    Slots are broadcast if they are counted to be few enough; beyond that, whole parts meet.
+    """
 
     def __init__(self, workspace: Workspace, name: str, rows: DataFrame, subject: str):
-        self._workspace, self._name, self._subject = workspace, name, subject
-        self._division = division_of(workspace, name, rows, subject)
-        self.rows = rows.drop(*self._division)
-        self.is_divided = workspace.about(name)["division"] == self._division
+        self._workspace, self._name, self._slot = workspace, name, f"xxhash64({subject}, date_key)"
+        self.division = division_of(workspace, name, rows, subject)
+        self.rows = rows.drop(*self.division)
+        self._is_divided = workspace.about(name)["division"] == self.division
 
     def met_by(self, incoming: DataFrame) -> DataFrame:
-        """The stored rows of the parts that ``incoming`` falls into."""
-        return self._rows_in(parts_of(incoming, self._division))
+        """The stored rows that ``incoming`` can meet."""
+        return self._split(incoming, self._slot_counts(incoming))[0]
 
     def merge(
-        self,
-        incoming: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        **figures: str,
+        self, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], **how: Any
     ) -> dict[str, Any]:
-        """Store ``merge(stored, incoming)``, and return ``figures`` over the rows written.
+        """Store ``merge(stored, incoming)``. ``how`` goes to ``draft``, whose figures are returned.
 
-        ``merge`` may only combine rows that agree in ``date_key`` and the subject. Once the table
-        is divided, parts without incoming rows are neither read nor rewritten. In the others,
-        stored rows that no incoming row can meet bypass the merge, provided that the incoming
-        subjects and dates are counted to be few enough to broadcast.
+        Stored rows that no incoming row can meet bypass the merge. Once the table is divided,
+        parts without incoming rows are neither read nor rewritten.
         """
-        slot = f"xxhash64({self._subject}, date_key)"
-        slots = incoming.selectExpr(f"{part_name(self._division)} AS part", f"{slot} AS _slot")
-        sizes = dict(slots.distinct().groupBy("part").count().collect())
-        if self.is_divided and not sizes:
+        sizes = self._slot_counts(incoming)
+        if self._is_divided and not sizes:
             return {}
-        stored, bypassing = self._rows_in(list(sizes)) if self.is_divided else self.rows, []
-        if sum(sizes.values()) <= MAX_BROADCAST_IDS:
-            touched = F.broadcast(slots.select("_slot").distinct())
-            is_touched = F.expr(f"{slot} = _slot")
-            bypassing = [stored.join(touched, is_touched, "left_anti")]
-            stored = stored.join(touched, is_touched, "left_semi")
+        met, bypassing = self._split(incoming, sizes)
         return self._workspace.write(
             self._name,
-            stack(merge(stored, incoming), *bypassing),
-            divide_by=self._division,
-            keep_other_parts=self.is_divided,
-            figures=figures,
+            stack(merge(met, incoming), bypassing),
+            divide_by=self.division,
+            keep_other_parts=self._is_divided,
             columns=self.rows.columns,
+            **how,
         )
 
-    def _rows_in(self, parts: list[str]) -> DataFrame:
-        found = self._workspace.read_parts(self._name, self._division, parts)
-        return stack(self.rows.limit(0), found.drop(*self._division))
+    def _slot_counts(self, incoming: DataFrame) -> dict[str, int]:
+        slots = incoming.selectExpr(f"{part_name(self.division)} AS part", self._slot).distinct()
+        return dict(slots.groupBy("part").count().collect())
+
+    def _split(self, incoming: DataFrame, sizes: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the parts in ``sizes`` that ``incoming`` can meet, and their other rows."""
+        stored = self.rows
+        if self._is_divided:
+            found = self._workspace.read_parts(self._name, self.division, sizes)
+            stored = stack(self.rows.limit(0), found.drop(*self.division))
+        if sum(sizes.values()) > MAX_BROADCAST_IDS:
+            return stored, stored.limit(0)
+        slots = F.broadcast(incoming.selectExpr(f"{self._slot} AS _slot").distinct())
+        is_met = F.expr(f"{self._slot} = _slot")
+        return stored.join(slots, is_met, "left_semi"), stored.join(slots, is_met, "left_anti")

@@ -61,7 +61,9 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, work_dir: str | None =
     division = division_of(workspace, "fact_trade", staged, "commodity_key")
     workspace.write("fact_trade", _keyed("fact_trade", fact, "audit_key"), divide_by=division)
     mart, _ = together(
-        spark, partial(store_mart, workspace, "mart_reconciliation"), partial(_check, workspace)
+        spark,
+        partial(store_mart, workspace, "mart_reconciliation", by_year_only=True),
+        partial(_check, workspace),
     )
     return (
         mart.groupBy("calendar_year", "partner_key", "discrepancy_level")

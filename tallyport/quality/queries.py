@@ -20,6 +20,7 @@ from tallyport.quality import (
     dependencies,
     descriptions,
     estimated,
+    ledger,
     probes,
     scope,
     verdicts,
@@ -46,11 +47,21 @@ def acceptance_checks(
     return acceptance.acceptance_checks(*tables, expected)
 
 
-def constraint_checks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Every key, foreign key, not-null rule and expected size of the star schema, as a check."""
+def constraint_checks(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    expected: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Every key, foreign key, not-null rule and expected size of the star schema, as a check.
+
+    ``expected`` gives the sizes of tables by name, in place of those that the loads have noted.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     return constraints.constraint_checks(
-        {name: workspace.read(name) for name in (*STAR, "usage_rule") if workspace.exists(name)}
+        {name: workspace.read(name) for name in (*STAR, "usage_rule") if workspace.exists(name)},
+        sizes=ledger.due_sizes(workspace) | dict(expected or {}),
     )
 
 

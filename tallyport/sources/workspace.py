@@ -96,7 +96,7 @@ class Workspace:
         """The table as last written, or else as delivered. ``where`` may name its partitions."""
         note = self.about(name)
         if note["version"]:
-            return self._load(note, name, [name], where)
+            return self._load(note, name, where)
         if name not in TABLES:
             raise FileNotFoundError(f"No job has written {name} to {self.folder.path}")
         return self.input(name).where(where)
@@ -144,39 +144,22 @@ class Workspace:
         return [f"{self.folder.path}/{retired}/{old}" for old in self.folder.children(retired)]
 
     def about(self, name: str) -> dict[str, Any]:
-        """The last write's note, with the table's ``version``, ``division`` and ``figures``.
-
-        ``whole_at`` is the last version that replaced the table as a whole.
-        """
+        """The last write's note, with the table's ``version``, ``division`` and ``figures``."""
         with _COMMITTING:
             note = self.folder.last_note(f"{_NOTES}/{name}")
             if note and self.folder.exists(note["draft"]):
                 self._move_in(note)
         return note or {"version": 0, "division": {}, "figures": {}}
 
-    def rewritten_since(self, name: str, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the parts written after an earlier run's ``version``: then, and now.
+    def commits_since(self, name: str, version: int) -> list[dict[str, Any]]:
+        """The notes of the writes after ``version``, oldest first."""
+        return list(self.folder.notes(f"{_NOTES}/{name}", version))
 
-        Rows whose superseded folder has been deleted are missing from the former.
-        """
-        current, earlier, written = self.about(name), [], set()
-        for note in self.folder.notes(f"{_NOTES}/{name}", version):
-            earlier += [(note, part, sorted(written)) for part in set(note["replaced"]) - written]
-            written |= {*note["parts"], *note["replaced"]}
-            if _WHOLE in written:
-                break
-        then, parts = [self.read(name).limit(0)], []
-        for note, part, newer in earlier:
-            if self.folder.exists(old := _retired(note, part)):
-                if part == _WHOLE:
-                    stale = f"NOT {_in_parts(current['division'], newer)}"
-                    then.append(self._load(current, old, [old], stale))
-                else:
-                    parts.append(old)
-        if parts:
-            then.append(self._load(current, f"{_RETIRED}/{name}", parts))
-        now = "true" if _WHOLE in written else _in_parts(current["division"], written)
-        return stack(*then), self.read(name, now)
+    def parts_written_since(self, name: str, version: int) -> set[str] | None:
+        """The parts written or emptied after ``version``, or ``None`` if any part may differ."""
+        notes = self.commits_since(name, version)
+        parts = {part for note in notes for part in (*note["parts"], *note["replaced"])}
+        return None if version == 0 or _WHOLE in parts else parts
 
     def draft(
         self,
@@ -186,12 +169,14 @@ class Workspace:
         divide_by: str | Mapping[str, str] | None = None,
         figures: Mapping[str, str] | None = None,
         columns: Sequence[str] | None = None,
+        order: Sequence[str] = (),
     ) -> dict[str, Any]:
         """Write ``rows`` where no reader sees them, and return the note for ``commit``.
 
         ``divide_by`` is a column, or maps partition names to expressions; rows are then also
         rebalanced, so that each part gets few files. ``figures`` are aggregates to take on the
         way. If only some ``columns`` are to be stored, the figures can still use the others.
+        Files are sorted by ``order``, so that a search for some values skips most of their pages.
         """
         columns = list(columns or rows.columns)
         division = {divide_by: divide_by} if isinstance(divide_by, str) else dict(divide_by or {})
@@ -201,6 +186,8 @@ class Workspace:
         if figures:
             rows, seen = observed(rows, **figures)
         rows = rows.selectExpr(*[f"`{column}`" for column in dict.fromkeys([*columns, *division])])
+        if order:
+            rows = rows.sortWithinPartitions(*division, *order)
         draft = self.folder.fresh(f"{_DRAFTS}/")
         path, options = f"{self.folder.path}/{draft}", FORMAT_OPTIONS[file_format]
         rows.write.save(path, file_format, partitionBy=list(division), **options)
@@ -227,7 +214,6 @@ class Workspace:
                 affected = sorted({*parts, *only_parts})
                 replaced = [part for part in affected if self.folder.exists(_inside(name, part))]
             note = note | {"version": version, "parts": parts, "replaced": replaced}
-            note["whole_at"] = version if parts == [_WHOLE] else last["whole_at"]
             self.folder.add_note(f"{_NOTES}/{name}", note)
             self._move_in(note)
 
@@ -251,21 +237,12 @@ class Workspace:
         """``write`` an undivided table, unless it holds just these rows already."""
         note = self.draft(name, rows)
         if self.about(name).get("schema") == note["schema"]:
-            drafted, stored = self.drafted(note), self.read(name)
+            drafted, stored = self._load(note, note["draft"]), self.read(name)
             if drafted.exceptAll(stored).union(stored.exceptAll(drafted)).isEmpty():
-                self.discard(note)
+                self.folder.retire(note["draft"])
                 return
         self.commit(note)
 
-    def drafted(self, note: dict[str, Any]) -> DataFrame:
-        """The rows of a draft that is not committed yet."""
-        return self._load(note, note["draft"], [note["draft"]])
-
-    def discard(self, note: dict[str, Any], parts: Iterable[str] = (_WHOLE,)) -> None:
-        """Drop a draft, or only some of its ``parts``."""
-        for part in parts:
-            self.folder.retire(_inside(note["draft"], part))
-
     def publish(self, name: str, rows: DataFrame, csv: bool = False) -> DataFrame:
         """Write evidence as JSON, and as CSV too if asked. Returns the rows as written."""
         self.write(f"evidence/{name}", rows, "json")
@@ -296,16 +273,9 @@ class Workspace:
     def last_report(self, job: str) -> dict[str, Any] | None:
         return self.folder.last_note(f"reports/{job}")
 
-    def _load(
-        self, note: dict[str, Any], base: str, folders: list[str], where: str = "true"
-    ) -> DataFrame:
-        rows = self.spark.read.load(
-            [f"{self.folder.path}/{folder}" for folder in folders],
-            note["format"],
-            note["schema"],
-            basePath=f"{self.folder.path}/{base}",
-            **FORMAT_OPTIONS[note["format"]],
-        )
+    def _load(self, note: dict[str, Any], folder: str, where: str = "true") -> DataFrame:
+        path, options = f"{self.folder.path}/{folder}", FORMAT_OPTIONS[note["format"]]
+        rows = self.spark.read.load(path, note["format"], note["schema"], **options)
         return rows.where(where).selectExpr(*[f"`{column}`" for column in note["columns"]])
 
     def _parts(self, folder: str, depth: int) -> list[str]:
@@ -331,12 +301,18 @@ class Workspace:
 
 def part_name(division: Mapping[str, str]) -> str:
     """The expression for the folder, like ``calendar_year=2020/hash_bucket=3``, of a row."""
-    levels = [f"concat('{name}=', {value})" for name, value in division.items()]
+    levels = [f"concat('{name}=', {value})" for name, value in division.items()] or ["''"]
     return f"concat_ws('/', {', '.join(levels)})"
 
 
-def _in_parts(columns: Iterable[str], parts: Iterable[str]) -> str:
-    return one_of(part_name({column: column for column in columns}), sorted(parts))
+def part_value(part: str, level: str) -> str | None:
+    """What the folder name ``part`` says of ``level``, if anything."""
+    return dict(step.split("=", 1) for step in part.split("/") if step).get(level)
+
+
+def in_parts(levels: Iterable[str], parts: Iterable[str]) -> str:
+    """A condition for ``read`` that opens only the folders ``parts`` of the first ``levels``."""
+    return one_of(part_name({level: level for level in levels}), sorted(parts))
 
 
 def _inside(folder: str, part: str) -> str:

@@ -60,11 +60,11 @@ def test_replacing_drops_old_partitions_unless_told_to_keep_them(spark, workspac
     assert write(range(2), "a") == [(0, "a"), (1, "a")]
     assert write(range(1, 3), "b", keep_other_parts=True) == [(0, "a"), (1, "b"), (2, "b")]
     assert values(spark.read.parquet(*workspace.superseded("parts")), "id", "label") == [(1, "a")]
-    then, now = (values(rows, "id", "label") for rows in workspace.rewritten_since("parts", 1))
-    assert (then, now) == ([(1, "a")], [(1, "b"), (2, "b")])
+    assert workspace.parts_written_since("parts", 1) == {"id=1", "id=2"}
+    assert workspace.parts_written_since("parts", 2) == set()
     assert write(range(2, 3), "c") == [(2, "c")]
     assert len(workspace.superseded("parts")) == 2
-    assert values(workspace.rewritten_since("parts", 1)[0], "label") == ["a", "a"]
+    assert workspace.parts_written_since("parts", 1) is None
     assert write(range(0), "d") == []
 
 
