@@ -103,6 +103,7 @@ class Scratch(Folder):
         super().__init__(spark, shared_folder(spark))
         self._files_per_table: int | None = None
         self._names: dict[DataFrame, str] = {}
+        self._spark, self._catalogued = spark, []
 
     def size_for(self, rows: int) -> None:
         """From now on use no more tasks and files for a table than steps on so many rows need.
@@ -121,6 +122,13 @@ class Scratch(Folder):
         self._names[kept] = name
         return kept
 
+    def keep_bucketed(self, rows: DataFrame, buckets: int, key: str) -> DataFrame:
+        """``keep`` rows that are already dealt into ``buckets`` by ``key``, for joins to reuse."""
+        name = self.fresh("scratch_")
+        self._catalogued.append(name)
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{self.path}/{name}")
+        return rows.sparkSession.table(name)
+
     def replace(self, kept: DataFrame, rows: DataFrame) -> DataFrame:
         """``keep`` the next state of a loop, and free the space of the last one."""
         successor = self.keep(rows)
@@ -131,5 +139,7 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *failure) -> None:
+        for name in self._catalogued:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
         for name in list(self._made):
             self.retire(name)
