@@ -1,228 +1,332 @@
-"""Approximate nearest neighbours by multi-index hashing.
+"""Approximate nearest neighbours by multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
-Vectors become binary codes by the signs of learnt rotations (iterative quantisation: Gong and
-Lazebnik, 2011). A code is cut into substrings and each is indexed. Codes within a Hamming radius
-of a query must be within a fraction of it in some substring, so probing every index that far
-retrieves them all (Norouzi, Punjani and Fleet, 2012). They are reranked by their true distance.
+A vector's binary code is cut into ``m`` substrings of about log2(rows) bits, and each is indexed
+in a table of its own. By the pigeonhole principle, going from Hamming radius ``r - 1`` to ``r``
+takes one more probe: of table ``r mod m``, with ``r div m`` bits flipped.
 
-Rows are dealt into shards and queries into blocks, both of bounded size and by id, so equal
-vectors make no hot spot. Each task searches one shard for one block.
+The postings are stored once, in buckets by table and leading bits of the substring, and are never
+moved again. A query's probes are joined to just the buckets that they name, and its radius grows
+until it is unlikely to have missed a neighbour. Floats are fetched last, for the nearest codes.
+
+Equal vectors share their postings and their probes. A crowded bucket is dealt into pieces, and a
+piece meets its probes in blocks, so a task holds a bounded number of each.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import log2
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyport.llm.arrays import flip_masks, ranges
+from tallyport.folders import Scratch
+from tallyport.functions.expressions import literals, named
+from tallyport.llm.arrays import bounded_slices, flip_masks, ranges
+from tallyport.llm.binary_codes import Coder, hamming
+from tallyport.llm.text import utf8_bytes
+from tallyport.operators.frames import empty_table, stack
 from tallyport.operators.winners import greatest_per_key
 from tallyport.session import checkpointed
 
-SUBSTRING_BITS = 12
-_FOUND = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double", "hamming": "int64"})
-
-
-class SubstringTables:
-    """One table from value to rows for each column of ``codes``."""
-
-    def __init__(self, codes: np.ndarray, radius: int):
-        self._codes, self._radius = codes, radius
-        count = codes.shape[1]
-        keys = (codes.astype(np.int64) + (np.arange(count) << SUBSTRING_BITS)).ravel()
-        self._rows = np.argsort(keys, kind="stable") // count
-        self._sizes = np.bincount(keys, minlength=count << SUBSTRING_BITS)
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        # With radius = count * reach + extra, a code that differs by more than `reach` in the
-        # first `extra + 1` substrings and by `reach` in all others lies beyond the radius.
-        reach, extra = divmod(radius, count)
-        wide, narrow = flip_masks(SUBSTRING_BITS, reach), flip_masks(SUBSTRING_BITS, reach - 1)
-        masks = [wide if table <= extra else narrow for table in range(count)]
-        self._tables = np.repeat(np.arange(count), list(map(len, masks)))
-        self._masks = np.concatenate(masks) | self._tables << SUBSTRING_BITS
-
-    def within_radius(self, code: np.ndarray) -> np.ndarray:
-        """Exactly the rows whose code differs from ``code`` in at most ``radius`` bits."""
-        probes = self._masks ^ code[self._tables]
-        hit = np.zeros(len(self._codes), bool)
-        hit[self._rows[ranges(self._starts[probes], self._sizes[probes])]] = True
-        rows = np.flatnonzero(hit)
-        return rows[_hamming(self._codes.take(rows, axis=0), code) <= self._radius]
+_PROBES_PER_BLOCK = 2048
+_CODES_AT_ONCE = 1 << 17
+_PIECES_PER_FILE = 128
+_HITS = "query bigint, point bigint, hamming int"
+_NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double, hamming int"
 
 
 @dataclass(frozen=True)
-class HashIndex:
-    """All usable ``rows(vec_id, embedding, code)``, and the map from vectors to codes."""
+class Layout:
+    """The shape of an index.
 
-    rows: DataFrame
-    size: int
-    centre: np.ndarray
-    projection: np.ndarray
-    tile_rows: int
-
-    def search(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
-        """The ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, ``score`` and ``hamming``.
-
-        ``queries`` has the columns of the indexed table, and the same rows take no part. The row
-        with a query's own id is no candidate. ``score`` is the exact Euclidean distance, and ties
-        go to the smaller id. A query with fewer than ``k`` rows within ``radius`` is searched
-        again with wider ones, so each gets ``k`` rows, or all there are.
-        """
-        pending = checkpointed(_coded(_usable(queries), self.centre, self.projection))
-        bits, settled = self.projection.shape[1], None
-        while True:
-            probing = _probing(radius)
-            found = checkpointed(self._nearest(pending, k, probing))
-            if radius < bits:
-                full = found.where(f"rank = {k}").select("query_id")
-                found = found.join(full, "query_id", "left_semi")
-                pending = checkpointed(pending.join(full.toDF("vec_id"), "vec_id", "left_anti"))
-            settled = found if settled is None else settled.union(found)
-            if radius >= bits or pending.isEmpty():
-                return settled
-            radius = min(bits, max(radius * 5 // 4, radius + bits // 8))
-
-    def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
-        """What ``search`` approximates, by comparing every query with every row."""
-        coded = _coded(_usable(queries), self.centre, self.projection)
-        return self._nearest(checkpointed(coded), k, _scanning)
-
-    def radius_for(self, k: int, recall: float = 0.995, trial_queries: int = 200) -> int:
-        """The radius that holds a ``recall`` share of the true neighbours of some indexed rows."""
-        trials = self.rows.orderBy(F.xxhash64("vec_id", F.lit("trial"))).limit(trial_queries)
-        true = self._nearest(checkpointed(trials), k, _scanning)
-        return ceil(true.agg(F.percentile("hamming", recall)).first()[0] or 0)
-
-    def _nearest(self, queries: DataFrame, k: int, retriever: Callable) -> DataFrame:
-        shards = max(ceil(self.size / self.tile_rows), 1)
-        blocks = max(ceil(queries.count() / self.tile_rows), 1)
-
-        def tiled(rows: DataFrame, own: str, count: int, other: str, copies: int):
-            return rows.selectExpr(
-                "* EXCEPT (vec_id)",
-                "vec_id AS vec_id",
-                f"int(pmod(xxhash64(vec_id), {count})) AS {own}",
-                f"explode(sequence(0, {copies - 1})) AS {other}",
-            ).groupBy("shard", "block")
-
-        def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _reranked(block, shard, k, retriever)
+    The last ``bucket_bits`` of a substring are looked up inside a task, so a bucket has about
+    ``2 ** bucket_bits`` postings; one with over twice as many is dealt into pieces. The codes are
+    learnt and calibrated on the driver, from at most ``sample_rows`` distinct vectors.
+    """
 
-        place = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)"
-        return (
-            tiled(queries, "block", blocks, "shard", shards)
-            .cogroup(tiled(self.rows, "shard", shards, "block", blocks))
-            .applyInArrow(search_tile, "query_id long, vec_id long, score double, hamming long")
-            .selectExpr("query_id", f"{place} AS rank", "vec_id", "score", "hamming")
-            .where(f"rank <= {k}")
-        )
+    tables: int = 32
+    bucket_bits: int = 13
+    sample_rows: int = 10_000
 
 
-def build_index(
-    embeddings: DataFrame, substrings: int = 32, sample_rows: int = 10_000, tile_rows: int = 8192
-) -> HashIndex:
-    """Index every usable row of ``embeddings(vec_id, embedding)``.
+def find_neighbours(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float = 0.96,
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """The ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, ``score`` and ``hamming``.
 
-    The rotations are learnt on the driver from at most ``sample_rows`` vectors. Rows take no part
-    if their id or vector is null, or the vector is zero, holds a null or non-finite number or is
-    not of the most common length. Of rows with the same id, the greatest vector counts.
+    Both tables have ``vec_id`` and ``embedding``. A query's candidates are all vectors of its
+    length but the one with its own id, and it gets ``k`` of them, or all there are. ``score`` is
+    the exact Euclidean distance, and ties go to the smaller id. ``recall`` is the share of the
+    true neighbours to aim for.
+
+    Rows take no part if their id or vector is null, or the vector is zero or holds a null or
+    non-finite number. Of rows with the same id, the greatest vector counts.
     """
-    if substrings < 4 or substrings % 4:
-        raise ValueError("Codes are compared four substrings at a time; give a multiple of 4")
-    usable = checkpointed(_usable(embeddings))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    length, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    drawn = usable.where(f"size(embedding) = {length}").orderBy(F.xxhash64("vec_id"))
-    sample = _matrix(drawn.limit(sample_rows).toArrow()["embedding"], length).astype(float)
-    centre = sample.sum(axis=0) / max(len(sample), 1)
-    projection = learn_projection(sample - centre, substrings * SUBSTRING_BITS)
-    rows = checkpointed(_coded(usable, centre, projection))
-    return HashIndex(rows, size, centre, projection, tile_rows)
-
-
-def recall_of(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the ``exact`` neighbours that were ``found``; 1 if there are none."""
-    pair = ["query_id", "vec_id"]
-    hits = exact.join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
-    return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
-
-
-def learn_projection(centred: np.ndarray, bits: int, iterations: int = 20) -> np.ndarray:
-    """``bits`` directions: principal axes, rotated so that taking signs loses the least.
-
-    A rotation yields at most one bit per dimension, so longer codes take several, each fitted
-    from another random start.
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("Ask for at least one neighbour, and for a recall above 0 and up to 1")
+    spark = embeddings.sparkSession
+    found = [empty_table(spark, _NEIGHBOURS)]
+    with Scratch(spark) as scratch:
+        rows, asked = (scratch.keep(usable(table)) for table in (embeddings, queries))
+        for (length,) in asked.selectExpr("size(embedding)").distinct().collect():
+            own = f"size(embedding) = {length}"
+            if index := build_index(rows.where(own), scratch, layout):
+                found.append(index.search(asked.where(own), k, recall))
+        return checkpointed(stack(*found))
+
+
+def usable(embeddings: DataFrame) -> DataFrame:
+    """One row per ``vec_id`` that can take part, with a hash of its vector as its ``point``.
+
+    Scores come from each row's own floats, so two vectors with one hash only add a candidate.
     """
-    axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :bits]
-    reduced, width = (centred @ axes).astype(np.float32), axes.shape[1]
-    random, rotations = np.random.default_rng(0), []
-    for _ in range(ceil(bits / width)):
-        rotation = np.linalg.qr(random.normal(size=(width, width)))[0].astype(np.float32)
-        for _ in range(iterations):
-            left, _, right = np.linalg.svd(reduced.T @ np.sign(reduced @ rotation))
-            rotation = left @ right
-        rotations.append(rotation)
-    return axes @ np.hstack(rotations)[:, :bits]
-
-
-def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(
         """vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
     )
-    return greatest_per_key(rows, ["vec_id"], ["embedding"])
-
+    distinct = greatest_per_key(rows, ["vec_id"], ["embedding"])
+    return distinct.selectExpr("*", "xxhash64(embedding) AS point")
 
-def _coded(rows: DataFrame, centre: np.ndarray, projection: np.ndarray) -> DataFrame:
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signs = (_matrix(batch["embedding"], len(centre)) - centre) @ projection > 0
-            values = signs.reshape(-1, SUBSTRING_BITS) @ np.int16(1 << np.arange(SUBSTRING_BITS))
-            bounds = np.arange(len(batch) + 1) * (projection.shape[1] // SUBSTRING_BITS)
-            yield batch.append_column("code", pa.ListArray.from_arrays(bounds, values))
-
-    schema = f"vec_id bigint, embedding {dict(rows.dtypes)['embedding']}, code array<smallint>"
-    return rows.where(f"size(embedding) = {len(centre)}").mapInArrow(encode, schema)
 
+@dataclass(frozen=True)
+class HashIndex:
+    """The ``pieces`` of postings of all ``rows``, valid while their ``scratch`` folder lasts.
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), width)
+    ``crowded`` lists the buckets with several pieces. ``comparisons`` counts the postings that
+    probes have met so far, which shows how much a search prunes.
+    """
 
+    scratch: Scratch
+    rows: DataFrame
+    pieces: DataFrame
+    crowded: DataFrame
+    coder: Coder
+    sample: np.ndarray
+    points: int
+    low_bits: int
+    comparisons: Accumulator
+
+    def search(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+        """``find_neighbours`` for ``usable`` queries of the indexed length."""
+        tables, bits, wanted = self.coder.tables, self.coder.bits, min(k + 1, self.points)
+        reranked, radii = self.coder.limits(self.sample, k, recall)
+        first = bits if wanted == self.points else 2 * tables - 1
+        pending = self.scratch.keep(self._started(queries, first))
+        hits = self.scratch.keep(empty_table(queries.sparkSession, _HITS))
+        while not pending.isEmpty():
+            met = hits.union(self._probed(pending, wanted, reranked)).distinct()
+            hits = self.scratch.replace(hits, met)
+            bounds = _bounds(hits, wanted)
+            widened = pending.drop("bound").join(bounds, "query", "left").fillna({"bound": bits})
+            further = f"least(array({literals(radii)})[bound], radius + {tables})"
+            widened = widened.withColumns({"done": F.col("radius"), "radius": F.expr(further)})
+            pending = self.scratch.replace(pending, widened.where("radius > done"))
+        near = hits.join(_bounds(hits, wanted), "query", "left").where(
+            f"hamming <= array({literals(reranked)})[coalesce(bound, {bits})]"
+        )
+        return self._reranked(near, queries, k)
+
+    def within_radius(self, queries: DataFrame, radius: int) -> DataFrame:
+        """Exactly the pairs of ``query`` and ``point`` whose codes are at most ``radius`` apart."""
+        kept = np.full(self.coder.bits + 1, radius)
+        return self._probed(self._started(queries, radius), 1, kept).distinct()
+
+    def _started(self, queries: DataFrame, radius: int) -> DataFrame:
+        """A query has been probed up to ``done``, and has enough codes within its ``bound``."""
+        return _coded(queries, self.coder).selectExpr(
+            "point AS query",
+            "code",
+            "substrings",
+            "-1 AS done",
+            f"{radius} AS radius",
+            f"{self.coder.bits} AS bound",
+        )
 
-def _columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vectors = _matrix(rows["embedding"], -1).astype(float)
-    return rows["vec_id"].to_numpy(), vectors, _matrix(rows["code"], -1)
+    def _probed(self, pending: DataFrame, wanted: int, kept: np.ndarray) -> DataFrame:
+        """The codes that the probes from ``done`` to ``radius`` meet, up to ``kept[bound]``."""
+        tables, low_bits, comparisons = self.coder.tables, self.low_bits, self.comparisons
+        widest = (pending.agg(F.max("radius")).first()[0] or 0) // tables
+        masks = f"array({literals(flip_masks(self.coder.width - low_bits, widest))})"
+        flips = f"int(step div {tables}) - bit_count(mask)"
+        probes = (
+            pending.selectExpr("*", "explode(sequence(done + 1, radius)) AS step")
+            .selectExpr("*", f"step % {tables} AS number", f"explode({masks}) AS mask")
+            .where(f"{flips} BETWEEN 0 AND {low_bits}")
+            .selectExpr("*", f"substrings[number] ^ shiftleft(bigint(mask), {low_bits}) AS value")
+        )
+        place = "row_number() OVER (PARTITION BY piece ORDER BY query)"
+        blocks = (
+            _in_buckets(probes, self.crowded, low_bits)
+            .selectExpr(
+                "explode(sequence(bucket, bucket + pieces - 1)) AS piece",
+                "query",
+                f"struct(query, low, {flips} AS flips, bound, code) AS probe",
+            )
+            .repartition(_file_count(pending, self.points * tables, low_bits), "piece")
+            .selectExpr("*", f"{place} div {_PROBES_PER_BLOCK} AS block")
+            .groupBy("piece", "block")
+            .agg(*named(probes="collect_list(probe)"))
+        )
 
+        def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, *postings in zip(*batch.columns):
+                    piece = _Piece(*(packed.as_buffer() for packed in postings), low_bits)
+                    for compared, hits in piece.meet(block.values, wanted, kept):
+                        comparisons.add(compared)
+                        yield hits
+
+        joined = blocks.join(self.pieces.hint("merge"), "piece")
+        return joined.select("probes", "lows", "points", "codes").mapInArrow(look_up, _HITS)
+
+    def _reranked(self, hits: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+        """Ties go to the smaller id, so only the first ``k + 1`` of equal vectors can be found."""
+        copy = "row_number() OVER (PARTITION BY point, embedding ORDER BY vec_id)"
+        contenders = self.rows.selectExpr("*", f"{copy} AS copy").where(f"copy <= {k + 1}")
+        asked = queries.selectExpr("point AS query", "vec_id AS query_id", "embedding AS wanted")
+        offsets = "zip_with(embedding, wanted, (x, y) -> double(x) - double(y))"
+        score = f"sqrt(aggregate({offsets}, 0D, (total, x) -> total + x * x))"
+        place = "row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)"
+        return (
+            hits.join(contenders, "point")
+            .join(asked, "query")
+            .where("vec_id <> query_id")
+            .selectExpr("query_id", "vec_id", f"{score} AS score", "hamming")
+            .selectExpr("query_id", f"{place} AS rank", "vec_id", "score", "hamming")
+            .where(f"rank <= {k}")
+        )
 
-def _hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(codes.view(np.uint64) ^ code.view(np.uint64)).sum(1, dtype=np.int64)
 
+def build_index(rows: DataFrame, scratch: Scratch, layout: Layout = Layout()) -> HashIndex | None:
+    """Index all ``usable`` rows, whose vectors have one length. Without rows there is no index."""
+    distinct = greatest_per_key(rows, ["point"], ["vec_id"])
+    points = rows.select("point").distinct().count()
+    if not points:
+        return None
+    sample = _matrix(distinct.orderBy("point").limit(layout.sample_rows).toArrow()["embedding"])
+    coder = Coder.learn(sample, layout.tables, width=min(max(round(log2(points)), 8), 32))
+    low_bits = min(layout.bucket_bits, coder.width, 16)
 
-def _probing(radius: int) -> Callable:
-    return lambda codes: SubstringTables(codes, radius).within_radius
+    postings = scratch.keep(_coded(rows, coder)).selectExpr(
+        "point", "code", "posexplode(substrings) AS (number, value)"
+    )
+    sizes = postings.groupBy(*named(bucket=_bucket(low_bits)))
+    crowded = scratch.keep(
+        sizes.agg(*named(pieces=f"ceil(count(*) / {2 << low_bits})")).where("pieces > 1")
+    )
+    files = _file_count(rows, points * layout.tables, low_bits)
+    packed = (
+        _in_buckets(postings, crowded, low_bits)
+        .selectExpr("bucket + pmod(point, pieces) AS piece", "low", "point", "code")
+        .repartition(files, "piece")
+        .groupBy("piece")
+        .applyInArrow(_Piece.pack, "piece bigint, lows binary, points binary, codes binary")
+    )
+    pieces = scratch.keep_bucketed(packed, files, "piece")
+    comparisons = rows.sparkSession.sparkContext.accumulator(0)
+    return HashIndex(scratch, rows, pieces, crowded, coder, sample, points, low_bits, comparisons)
 
 
-def _scanning(codes: np.ndarray) -> Callable:
-    return lambda code: np.arange(len(codes))
+class _Piece:
+    """The postings of one piece of a bucket, addressed by the low bits of their substring."""
 
+    def __init__(self, lows: pa.Buffer, points: pa.Buffer, codes: pa.Buffer, low_bits: int):
+        self._points = np.frombuffer(points, np.int64)
+        self._codes = np.frombuffer(codes, np.uint64).reshape(len(self._points), -1)
+        self._sizes = np.bincount(np.frombuffer(lows, np.uint16), minlength=1 << low_bits)
+        self._starts = np.cumsum(self._sizes) - self._sizes
 
-def _reranked(block: pa.Table, shard: pa.Table, k: int, retriever: Callable) -> pa.Table:
-    """For each query of ``block``, the ``k`` nearest of the rows retrieved from ``shard``."""
-    if not (len(block) and len(shard)):
-        return _FOUND.empty_table()
-    ids, vectors, codes = _columns(shard.sort_by("vec_id"))
-    retrieve, found = retriever(codes), []
-    for query_id, vector, code in zip(*_columns(block)):
-        rows = retrieve(code)
-        rows = rows[ids[rows] != query_id]
-        offsets = vectors.take(rows, axis=0) - vector
-        scores = np.sqrt(np.einsum("rd,rd->r", offsets, offsets))
-        best = np.argsort(scores, kind="stable")[:k]
-        rows = rows[best]
-        distances = scores[best], _hamming(codes[rows], code)
-        found.append((np.full(len(rows), query_id), ids[rows], *distances))
-    return pa.table(list(map(np.concatenate, zip(*found))), schema=_FOUND)
+    @staticmethod
+    def pack(postings: pa.Table) -> pa.Table:
+        ordered = postings.sort_by("low")
+        packed = {
+            "lows": ordered["low"].to_numpy().astype(np.uint16),
+            "points": ordered["point"].to_numpy(),
+            "codes": utf8_bytes(ordered["code"].combine_chunks())[0],
+        }
+        blobs = {name: [values.tobytes()] for name, values in packed.items()}
+        return pa.table({"piece": postings["piece"][:1], **blobs})
+
+    def meet(
+        self, probes: pa.StructArray, wanted: int, kept: np.ndarray
+    ) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """How many postings ``probes`` meet, and the hits among them, a bounded run at a time."""
+        *numbers, packed = probes.flatten()
+        queries, lows, flips, bounds = (column.to_numpy().copy() for column in numbers)
+        codes = utf8_bytes(packed)[0].view(np.uint64).reshape(len(probes), -1)
+        ones = np.bitwise_count(np.arange(len(self._sizes)))
+        for count in np.unique(flips):
+            alike = np.flatnonzero(flips == count)
+            keys = lows[alike, None] ^ np.flatnonzero(ones == count)
+            sizes = self._sizes[keys]
+            for some in bounded_slices(sizes.sum(axis=1), _CODES_AT_ONCE):
+                rows = ranges(self._starts[keys[some]].ravel(), sizes[some].ravel())
+                owners = np.repeat(alike[some], sizes[some].sum(axis=1))
+                distances = hamming(self._codes.take(rows, axis=0), codes.take(owners, axis=0))
+                near = _screened(owners, distances, bounds, wanted, kept)
+                hits = queries[owners[near]], self._points[rows[near]], distances[near]
+                yield len(rows), pa.record_batch(list(hits), ["query", "point", "hamming"])
+
+
+def _screened(
+    owners: np.ndarray, distances: np.ndarray, bounds: np.ndarray, wanted: int, kept: np.ndarray
+) -> np.ndarray:
+    """Which distances are within ``kept`` of their owner's bound, once these have lowered it."""
+    near = np.flatnonzero(distances <= kept[bounds[owners]])
+    near = near[np.lexsort((distances[near], owners[near]))]
+    places = np.arange(len(near)) - np.searchsorted(owners[near], owners[near])
+    last = near[places == wanted - 1]
+    np.minimum.at(bounds, owners[last], distances[last])
+    return near[distances[near] <= kept[bounds[owners[near]]]]
+
+
+def _bounds(hits: DataFrame, wanted: int) -> DataFrame:
+    """For each query that has ``wanted`` hits, the Hamming distance within which they lie."""
+    place = "row_number() OVER (PARTITION BY query ORDER BY hamming)"
+    ranked = hits.selectExpr("query", "hamming AS bound", f"{place} AS place")
+    return ranked.where(f"place = {wanted}").drop("place")
+
+
+def _bucket(low_bits: int) -> str:
+    """The first piece for ``value`` in table ``number``. Further pieces count up from it."""
+    return f"shiftleft(shiftleft(bigint(number), 32) + shiftright(value, {low_bits}), 24)"
+
+
+def _in_buckets(rows: DataFrame, crowded: DataFrame, low_bits: int) -> DataFrame:
+    low = f"int(value & {(1 << low_bits) - 1})"
+    placed = rows.select("*", *named(bucket=_bucket(low_bits), low=low))
+    return placed.join(crowded, "bucket", "left").fillna({"pieces": 1})
+
+
+def _file_count(rows: DataFrame, postings: int, low_bits: int) -> int:
+    """One per shuffle partition, but no more than there are pieces and enough to keep them small."""
+    pieces = (postings >> low_bits) + 1
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(tasks, pieces), pieces // _PIECES_PER_FILE)
+
+
+def _coded(rows: DataFrame, coder: Coder) -> DataFrame:
+    """The ``code`` and ``substrings`` of each distinct vector."""
+
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, values = coder.encode(_matrix(batch["embedding"]))
+        codes = pa.array([code.tobytes() for code in words], pa.binary())
+        bounds = np.arange(len(batch) + 1) * coder.tables
+        substrings = pa.ListArray.from_arrays(bounds, values.ravel())
+        return pa.record_batch({"point": batch["point"], "code": codes, "substrings": substrings})
+
+    distinct = rows.select("point", "embedding").distinct()
+    schema = "point bigint, code binary, substrings array<bigint>"
+    return distinct.mapInArrow(lambda batches: map(encode, batches), schema)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(vectors), float).reshape(len(vectors), -1)

@@ -8,7 +8,7 @@ from tallyport.llm.filter_audit import audit_orders, mask_cells
 from tallyport.llm.language_model import score_documents, train_language_model
 from tallyport.llm.licenses import scan_licenses
 from tallyport.llm.mixing import plan_curriculum
-from tallyport.llm.neighbours import build_index
+from tallyport.llm.neighbours import find_neighbours
 from tallyport.llm.packing import Tokenizer, plan_batches
 from tallyport.llm.quality import judge_quality
 from tallyport.llm.repeats import remove_repeats
@@ -110,9 +110,7 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all other embeddings, for each one whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    index = build_index(embeddings)
-    queries = embeddings.where("vec_id % 100 = 0")
-    return index.search(queries, NEIGHBOURS, index.radius_for(NEIGHBOURS))
+    return find_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), NEIGHBOURS)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

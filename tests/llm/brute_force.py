@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
+import pytest
 import xxhash
 
 _LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
@@ -86,3 +88,17 @@ def capped_targets(sizes: dict, weights: dict, budget: float, epochs: float) ->
         if not over:
             return capped | shares
         capped |= over
+
+
+def recall(found: list[tuple], vectors: dict[int, list], k: int) -> float:
+    """The share of true neighbours among rows of query, rank, id and score; scores must be exact."""
+    ids = np.array(sorted(vectors))
+    matrix, hits = np.array([vectors[key] for key in ids], float), []
+    for query in {row[0] for row in found}:
+        distances = np.linalg.norm(matrix - np.array(vectors[query], float), axis=1)
+        distances[ids == query] = np.inf
+        own = [(row[3], row[2]) for row in sorted(found) if row[0] == query]
+        scores, neighbours = zip(*own)
+        assert own == sorted(own) and scores == pytest.approx(distances[ids.searchsorted(neighbours)])
+        hits += np.isin(neighbours, ids[np.argsort(distances, kind="stable")[:k]]).tolist()
+    return np.mean(hits)
