@@ -5,10 +5,16 @@ grades: the chance of a grade above ``k`` is ``sigmoid(score - thresholds[k])``.
 share the same weights, and their chances can never cross.
 """
 
+from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+# A little squared penalty makes the best fit unique: features that always come together share.
+_RIDGE = 0.01
+_TOLERANCE = 1e-3
+
 
 class SparseRows(NamedTuple):
     """A matrix of ``shape`` that is zero but for ``values`` at ``rows`` and ``columns``."""
@@ -31,44 +37,100 @@ def chances_above(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return _sigmoid(scores[:, None] - thresholds)
 
 
+def pulls(scores: np.ndarray, grades: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The slope of each row's log-likelihood in its score."""
+    cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    return _sigmoid(cuts[grades] - scores) - _sigmoid(scores - cuts[grades + 1])
+
+
 def fit_ordinal(
-    features: SparseRows, grades: np.ndarray, grade_count: int, penalty: float, steps: int = 400
+    features: SparseRows, grades: np.ndarray, grade_count: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds that maximise the log-likelihood less ``penalty`` times L1.
+    """The weights and thresholds that maximise the log-likelihood less an L1 penalty.
 
-    It takes proximal Adam steps of shrinking size. The thresholds are kept in order by fitting
-    the first one and the logarithms of the gaps. A grade without rows ends up improbable.
+    A weight costs ``penalty`` times ``sqrt(1 + s)``, where ``s`` sums its feature's squared
+    values. It thus stays zero unless its slope exceeds that, which common features are no likelier
+    to do by chance than rare ones. The thresholds are kept in order by fitting the first one and
+    the logarithms of the gaps, and finite by half a featureless row of every grade.
     """
-    width, by_feature = features.shape[1], features.transposed()
-    at_most = np.cumsum(np.bincount(grades, minlength=grade_count) + 0.5)
-    start = np.log(at_most[:-1] / (at_most[-1] - at_most[:-1]))
-    fitted = np.concatenate([np.zeros(width), start[:1], np.log(np.diff(start))])
-    weights, gaps = fitted[:width], fitted[width:]
-    mean, square = np.zeros_like(fitted), np.zeros_like(fitted)
-
-    def thresholds() -> np.ndarray:
-        return np.cumsum(np.append(gaps[0], np.exp(gaps[1:])))
-
-    for step in range(1, steps + 1):
-        scores, cuts = features.times(weights), np.concatenate([[-np.inf], thresholds(), [np.inf]])
+    rows, width = features.shape
+    scales = np.sqrt(1 + np.bincount(features.columns, features.values**2, width))
+    scaled = features._replace(values=features.values / scales[features.columns])
+    by_feature, root = scaled.transposed(), np.sqrt(rows + 1)
+    grades = np.append(grades, np.arange(grade_count))
+    says = np.append(np.ones(rows), np.full(grade_count, 0.5))
+
+    def steps(fitted: np.ndarray) -> np.ndarray:
+        gaps = fitted[width:] / root
+        return np.append(gaps[0], np.exp(np.clip(gaps[1:], -30, 30)))
+
+    def loss(fitted: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, rises = fitted[:width], steps(fitted)
+        scores = np.append(scaled.times(weights), np.zeros(grade_count))
+        cuts = np.concatenate([[-np.inf], np.cumsum(rises), [np.inf]])
         # The likelihood of a grade is the product of the chances of passing its lower cut and of
         # not passing its upper cut, times a factor that depends on the gap between them alone.
-        too_low, too_high = _sigmoid(cuts[grades] - scores), _sigmoid(scores - cuts[grades + 1])
-        narrow = 1 / np.expm1(np.minimum(np.diff(cuts), 50))[grades]
+        short, over = cuts[grades] - scores, scores - cuts[grades + 1]
+        factors = -np.expm1(-np.diff(cuts))[grades]
+        value = says @ (np.logaddexp(0, short) + np.logaddexp(0, over) - np.log(factors))
+        too_low, too_high, narrow = _sigmoid(short), _sigmoid(over), 1 / factors - 1
         on_cuts = (
-            np.bincount(grades + 1, too_high + narrow, grade_count + 1)
-            - np.bincount(grades, too_low + narrow, grade_count + 1)
+            np.bincount(grades, says * (too_low + narrow), grade_count + 1)
+            - np.bincount(grades + 1, says * (too_high + narrow), grade_count + 1)
         )[1:-1]
-        on_gaps = np.cumsum(on_cuts[::-1])[::-1] * np.append(1, np.exp(gaps[1:]))
-        gradient = np.concatenate([by_feature.times(too_low - too_high), on_gaps])
-
-        mean += 0.1 * (gradient - mean)
-        square += 0.05 * (gradient**2 - square)
-        typical = np.sqrt(square / (1 - 0.95**step)) + penalty + 1e-6
-        size = 0.2 * (1 - step / (steps + 1)) / typical
-        fitted += size * mean / (1 - 0.9**step)
-        weights -= np.clip(weights, -size[:width] * penalty, size[:width] * penalty)
-    return weights.copy(), thresholds()
+        on_gaps = np.cumsum(on_cuts[::-1])[::-1] * np.append(1, rises[1:]) / root
+        ridge = _RIDGE * penalty * weights
+        on_weights = by_feature.times((too_high - too_low)[:rows]) + ridge
+        return value + ridge @ weights / 2, np.append(on_weights, on_gaps)
+
+    at_most = np.cumsum(np.bincount(grades, says))
+    cuts = np.log(at_most[:-1] / (at_most[-1] - at_most[:-1]))
+    start = np.concatenate([np.zeros(width), root * cuts[:1], root * np.log(np.diff(cuts))])
+    fitted = _minimise(loss, start, np.where(np.arange(len(start)) < width, penalty, 0))
+    return fitted[:width] / scales, np.cumsum(steps(fitted))
+
+
+def _minimise(loss: Callable, point: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The least of a smooth ``loss`` plus ``penalties`` times the absolute coordinates.
+
+    Quasi-Newton steps are kept from crossing zero in any penalised coordinate (Andrew and Gao,
+    2007). They go on until no slope exceeds the tolerance, or rounding leaves nothing to gain.
+    """
+    (value, gradient), history = loss(point), deque(maxlen=10)
+    while True:
+        at_zero = gradient - np.clip(gradient, -penalties, penalties)
+        slope = np.where(point == 0, at_zero, gradient + penalties * np.sign(point))
+        if np.abs(slope).max() <= _TOLERANCE:
+            return point
+        signs = np.where(point == 0, -np.sign(slope), np.sign(point))
+        total, step = value + penalties @ np.abs(point), -_newton_step(slope, history)
+        for _ in range(40):
+            trial = np.where((penalties > 0) & ((point + step) * signs <= 0), 0, point + step)
+            new_value, new_gradient = loss(trial)
+            if new_value + penalties @ np.abs(trial) < total + 1e-4 * min(slope @ (trial - point), 0):
+                moved, bend = trial - point, (new_gradient - gradient) * (trial != point)
+                history.extend([(moved, bend)] if moved @ bend > 0 else [])
+                point, value, gradient = trial, new_value, new_gradient
+                break
+            step /= 2
+        else:
+            if not history:
+                return point
+            history.clear()
+
+
+def _newton_step(slope: np.ndarray, history: deque) -> np.ndarray:
+    """``slope`` over the curvature that the last moves and their changes of gradient suggest."""
+    step, shares = slope.copy(), []
+    for moved, bend in reversed(history):
+        shares.append(moved @ step / (moved @ bend))
+        step -= shares[-1] * bend
+    if history:
+        moved, bend = history[-1]
+        step *= moved @ bend / (bend @ bend)
+    for (moved, bend), share in zip(history, reversed(shares)):
+        step += (share - bend @ step / (moved @ bend)) * moved
+    return step
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from tallyport.folders import Scratch
 from tallyport.functions.expressions import named
-from tallyport.llm.arrays import find_sorted, run_heads
-from tallyport.llm.ordinal import SparseRows, chances_above, fit_ordinal
+from tallyport.llm.arrays import find_sorted
+from tallyport.llm.ordinal import SparseRows, chances_above, fit_ordinal, pulls
 from tallyport.llm.text import Terms, chunks, texts_of
+from tallyport.session import configured
 
 STEM_BYTES = (4, 5)
 # Added to a text's length, so that one term in a very short text is not an extreme share.
 LENGTH_PRIOR = 100
 _CHUNK_BYTES = 1 << 20
 _PAIR_FACTOR = 0x2545F4914F6CDD1D
+# Each pass frees its shuffle files at once, so that a fit needs the disk of only one.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -41,14 +44,15 @@ def train_severity(
     grade_count: int,
     split_top_grade: Sequence[float] = (),
     max_documents: int = 50_000,
-    max_features: int = 2048,
-    penalty: float = 0.25,
+    penalty: float = 0.1,
+    features_per_pass: int = 16_384,
 ) -> SeverityModel:
     """Fit a model to ``labels(doc_id, grade)``, with grades from 0, harmless, upwards.
 
     It learns from at most ``max_documents`` labelled documents, drawn by a hash of their ids.
-    Spark counts all their features, and the ``max_features`` that go most clearly with high
-    grades are fitted on the driver; the two bounds limit what it holds.
+    The fit is that on all their features, nearly all of which the ``penalty`` leaves at zero.
+    Spark takes every feature's slope, the steepest ``features_per_pass`` join those fitted on the
+    driver, and so on until none that is left out would get a weight.
 
     Labels are often mere flags. ``split_top_grade`` then names quantiles at which the top grade
     is cut into further grades, by how densely a first fit finds each text abusive.
@@ -72,25 +76,26 @@ def train_severity(
         sample = scratch.keep(
             texts.join(F.broadcast(drawn), "doc_id")
             .groupBy("text")
-            .agg(*named(doc_id="min(doc_id)", grade="max(grade)"))
+            .agg(*named(grade="max(grade)"))
+            .withColumn("row", F.xxhash64("text"))
         )
-        features = _telling_features(sample, max_features)
-        matrix, grades = _training_matrix(sample, features)
-    weights, thresholds = fit_ordinal(matrix, grades, grade_count, penalty)
-    if split_top_grade:
-        top, density = grades == grade_count - 1, matrix.times(np.maximum(weights, 0))
-        if top.any():
-            grades[top] += np.searchsorted(np.quantile(density[top], split_top_grade), density[top])
-        grade_count += len(split_top_grade)
-        weights, thresholds = fit_ordinal(matrix, grades, grade_count, penalty)
-    return SeverityModel(features[weights != 0], weights[weights != 0], thresholds)
+        fit = _GrowingFit(sample, penalty, features_per_pass)
+        weights, thresholds = fit.solve(grade_count)
+        if split_top_grade:
+            top = fit.grades == grade_count - 1
+            if top.any():
+                density = fit.matrix.times(np.maximum(weights, 0))[top]
+                fit.grades[top] += np.searchsorted(np.quantile(density, split_top_grade), density)
+            weights, thresholds = fit.solve(grade_count + len(split_top_grade))
+    return SeverityModel(fit.features[weights != 0], weights[weights != 0], thresholds)
 
 
 def grade_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """Each row's ``expected_severity``, its median ``grade`` and the chance of every grade.
 
-    ``toxic`` says that a grade above 0 is likelier than not. An empty text has score 0, like one
-    without any known feature. Repeated rows are each graded. Nothing is shuffled.
+    ``toxic`` says that a grade above 0 is likelier than not; even chances go to the lower grade.
+    An empty text has score 0, like one without any known feature. Repeated rows are each graded.
+    Nothing is shuffled.
     """
 
     def grade(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,48 +134,73 @@ def _occurrences(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    """One row per text, with the root of each feature's percentage of its terms."""
+    """One row per text, with its values of the sorted ``features``."""
     terms = Terms.of(texts)
     owners, hashes = _occurrences(terms)
     which, columns = find_sorted(features, hashes)
-    cells, counts = np.unique(owners[which] << 32 | columns, return_counts=True)
-    rows, columns = cells >> 32, cells & 0xFFFFFFFF
-    values = np.sqrt(100 * counts / (np.diff(terms.bounds)[rows] + LENGTH_PRIOR))
-    return SparseRows(rows, columns, values, (len(texts), len(features)))
-
+    return _shares(terms, owners[which], columns, len(features))
 
-def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features whose texts have the most surprisingly high grades (a test for trend)."""
-    total, mean = sample.selectExpr("count(*)", "coalesce(avg(grade), 0)").first()
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 2 * _CHUNK_BYTES):
-            owners, hashes = _occurrences(Terms.of(chunk["text"]))
-            features, numbers = np.unique(hashes, return_inverse=True)
-            cells = np.sort(numbers << 32 | owners)
-            cells = cells[run_heads(cells)]
-            excess = chunk["grade"].to_numpy()[cells & 0xFFFFFFFF] - mean
-            yield pa.record_batch(
-                {
+def _shares(terms: Terms, owners: np.ndarray, columns: np.ndarray, width: int) -> SparseRows:
+    """From a feature's occurrences in a text, the root of its percentage of that text's terms."""
+    cells, counts = np.unique(owners << 32 | columns, return_counts=True)
+    rows, columns = cells >> 32, cells & 0xFFFFFFFF
+    values = np.sqrt(100 * counts / (np.diff(terms.bounds)[rows] + LENGTH_PRIOR))
+    return SparseRows(rows, columns, values, (len(terms.bounds) - 1, width))
+
+
+class _GrowingFit:
+    """The labelled ``sample``, with its ``grades`` and its ``matrix`` of the ``features`` in use."""
+
+    def __init__(self, sample: DataFrame, penalty: float, features_per_pass: int):
+        self._sample, self._penalty, self._step = sample, penalty, features_per_pass
+        labels = sample.select("row", "grade").toArrow().sort_by("row")
+        self._rows, self.grades = (column.to_numpy().copy() for column in labels.columns)
+        self.features = np.zeros(0, np.int64)
+        self.matrix = SparseRows(self.features, self.features, np.zeros(0), (len(labels), 0))
+
+    def solve(self, grade_count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and thresholds of the best fit, which no further feature would change."""
+        while True:
+            weights, thresholds = fit_ordinal(self.matrix, self.grades, grade_count, self._penalty)
+            with configured(self._sample.sparkSession, _SETTINGS):
+                wanted = self._steepest(pulls(self.matrix.times(weights), self.grades, thresholds))
+            if not len(wanted):
+                return weights, thresholds
+            self.features = np.union1d(self.features, wanted)
+            self.matrix = _training_matrix(self._sample, self.features)
+
+    def _steepest(self, pull: np.ndarray) -> np.ndarray:
+        """The features not in use whose slope exceeds their penalty the most."""
+        rows, in_use = self._rows, self.features
+
+        def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, 2 * _CHUNK_BYTES):
+                terms = Terms.of(chunk["text"])
+                owners, hashes = _occurrences(terms)
+                features, numbers = np.unique(hashes, return_inverse=True)
+                matrix = _shares(terms, owners, numbers, len(features)).transposed()
+                sums = {
                     "feature": features,
-                    "texts": np.bincount(cells >> 32),
-                    "excess": np.bincount(cells >> 32, excess).astype(float),
+                    "slope": np.float32(matrix.times(pull[rows.searchsorted(chunk["row"])])),
+                    "squares": np.float32(np.bincount(matrix.rows, matrix.values**2)),
                 }
-            )
-
-    best = (
-        sample.mapInArrow(tally, "feature bigint, texts bigint, excess double")
-        .groupBy("feature")
-        .agg(*named(texts="sum(texts)", excess="round(sum(excess), 6)"))
-        .where(f"texts > 1 AND texts < {total} AND excess > 0")
-        .orderBy(F.expr(f"-excess / sqrt(texts * (1 - texts / {total}))"), "feature")
-        .limit(limit)
-    )
-    return np.sort(best.toArrow()["feature"].to_numpy())
+                used = find_sorted(in_use, features)[0]
+                yield pa.record_batch({name: np.delete(own, used) for name, own in sums.items()})
+
+        steepest = (
+            self._sample.mapInArrow(tally, "feature bigint, slope float, squares float")
+            .groupBy("feature")
+            .agg(*named(steepness="round(abs(sum(slope)) / sqrt(1 + sum(squares)), 6)"))
+            .where(f"steepness > {self._penalty}")
+            .orderBy(F.desc("steepness"), "feature")
+            .limit(self._step)
+        )
+        return steepest.toArrow()["feature"].to_numpy()
 
 
-def _training_matrix(sample: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """The sample's rows of features and its grades, in order of id."""
+def _training_matrix(sample: DataFrame, features: np.ndarray) -> SparseRows:
+    """The sample's values of ``features``, in order of ``row``."""
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
@@ -178,16 +208,14 @@ def _training_matrix(sample: DataFrame, features: np.ndarray) -> tuple[SparseRow
             bounds = np.searchsorted(matrix.rows, np.arange(len(chunk) + 1))
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"],
-                    "grade": chunk["grade"],
+                    "row": chunk["row"],
                     "columns": pa.ListArray.from_arrays(bounds, matrix.columns.astype(np.int32)),
                     "values": pa.ListArray.from_arrays(bounds, matrix.values.astype(np.float32)),
                 }
             )
 
-    schema = "doc_id bigint, grade bigint, columns array<int>, values array<float>"
-    table = sample.mapInArrow(listed, schema).toArrow().sort_by("doc_id")
+    schema = "row bigint, columns array<int>, values array<float>"
+    table = sample.mapInArrow(listed, schema).toArrow().sort_by("row")
     columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
     cells = (columns.value_parent_indices(), columns.flatten(), values.flatten())
-    matrix = SparseRows(*(part.to_numpy() for part in cells), (len(table), len(features)))
-    return matrix, table["grade"].to_numpy().copy()
+    return SparseRows(*(part.to_numpy() for part in cells), (len(table), len(features)))

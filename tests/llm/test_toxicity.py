@@ -1,10 +1,13 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyport.llm.ordinal import SparseRows, fit_ordinal
-from tallyport.llm.toxicity import grade_toxicity, train_severity
+from tallyport.llm import toxicity
+from tallyport.llm.ordinal import SparseRows, chances_above, fit_ordinal
+from tallyport.llm.text import Terms
+from tallyport.llm.toxicity import SeverityModel, grade_toxicity, train_severity
 from tests.builders import values
 from tests.llm.corpora import corpus, odd_corpus, prose
 
@@ -35,6 +38,46 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     assert fitted[1] == pytest.approx(thresholds, abs=0.15)
 
 
+def test_no_small_step_improves_the_penalised_likelihood():
+    random = np.random.default_rng(1)
+    dense = random.random((200, 12)) * (random.random((200, 12)) < 0.3)
+    grades = np.searchsorted([0, 2], 4 * dense[:, 0] - 3 * dense[:, 1] + random.logistic(size=200))
+    scales = np.sqrt(1 + (dense**2).sum(axis=0))
+
+    def cost(point: np.ndarray) -> float:
+        scores = np.append(dense @ point[:12], 0)[:, None]
+        chances = np.diff(1 / (1 + np.exp(scores - point[12:])), prepend=0, append=1)
+        fit = np.log(chances[np.arange(200), grades]).sum() + np.log(chances[-1]).sum() / 2
+        sizes = np.abs(point[:12]) * scales
+        return 0.3 * (sizes.sum() + 0.005 * sizes @ sizes) - fit
+
+    cells = np.nonzero(dense)
+    best = np.append(*fit_ordinal(SparseRows(*cells, dense[cells], dense.shape), grades, 3, 0.3))
+    assert 2 <= np.count_nonzero(best[:12]) < 12
+    assert all(cost(best + size * step) > cost(best) for step in np.eye(14) for size in (-0.01, 0.01))
+
+
+def test_growing_the_features_ends_at_the_fit_on_all_of_them(spark):
+    texts = pa.array([graded_text(seed, seed % 3) + " kindly" * (seed % 6 == 0) for seed in range(60)])
+    documents = corpus(spark, texts.to_pylist())
+    labels = documents.selectExpr("doc_id", "doc_id % 3 AS grade")
+    model = train_severity(documents, labels, 3, features_per_pass=60)
+
+    features = np.unique(toxicity._occurrences(Terms.of(texts))[1])
+    matrix = toxicity._matrix(texts, features)
+    weights, thresholds = fit_ordinal(matrix, np.arange(60) % 3, 3, penalty=0.1)
+    assert len(features) > 5000 and model.weights.min() < 0
+    assert model.thresholds == pytest.approx(thresholds, abs=0.05)
+    severities = values(grade_toxicity(documents, model), "doc_id", "expected_severity")
+    expected = chances_above(matrix.times(weights), thresholds).sum(axis=1)
+    assert [severity for _, severity in severities] == pytest.approx(expected, abs=0.01)
+
+
+def test_even_chances_go_to_the_lower_grade(spark):
+    undecided = SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(1))
+    assert values(grade_toxicity(corpus(spark, ["text"]), undecided), "toxic", "grade") == [(0, 0)]
+
+
 def test_held_out_grades_are_predicted(documents):
     labels = documents.where("doc_id < 600").selectExpr("doc_id", "doc_id % 3 AS grade")
     model = train_severity(documents, labels, 3, max_documents=500)
