@@ -3,11 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns that they were given.
 
-Odd rows fare as each operator says. In short: a row without an id goes, a null text is empty,
-repeated rows are copies until mixing makes new ones, and no rows give no rows. An extra column is
-carried along, but takes the operator's values if it is named like one of its results.
+In every stage a row without an id goes, a null text is empty, long texts are read whole, and no
+rows give no rows. Extra columns are carried along unchanged, whatever their names.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,41 +21,70 @@ from tallyport.llm.repeats import remove_repeats
 from tallyport.llm.simhash import drop_near_copies
 from tallyport.session import checkpointed
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # The order in which rows lie in a folder of Parquet files.
 FILE_ORDER = ("input_file_name()", "input_file_block_start()", "monotonically_increasing_id()")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or repetitive, or unlike their language and source."""
-    return keep_good_documents(docs)
+    """Drop documents that are too short or repetitive, or unlike their language and source.
+
+    Repeated rows, and rows that tie in all statistics, share one verdict.
+    """
+    return _carrying_extras(docs, keep_good_documents)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near copies."""
+    """Keep the document with the smallest id of each group of SimHash near copies.
+
+    Repeated rows are copies, and so are all texts without words.
+    """
     return drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that came before. A document of which nothing is left goes."""
-    return (
-        remove_repeats(docs)
-        .where("NOT exists(spans, span -> span.stop - span.start = octet_length(text))")
-        .withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")})
-        .select(*[f"`{name}`" for name in docs.columns])
-    )
+    """Cut out passages that came before. A document of which nothing is left goes.
+
+    An empty text stays, as nothing was cut from it. Of repeated rows one stays.
+    """
+
+    def cut(documents: DataFrame) -> DataFrame:
+        kept = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")}
+        return (
+            remove_repeats(documents)
+            .where("NOT exists(spans, span -> span.stop - span.start = octet_length(text))")
+            .withColumns(kept)
+        )
+
+    return _carrying_extras(docs, cut)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, under its own id, in curriculum order."""
-    ordered = in_training_order(docs, plan_curriculum(docs, **MIX))
-    return ordered.select(*[f"`{name}`" for name in docs.columns])
+    """Each document as often as the mix takes it, under its own id, in curriculum order.
+
+    Ties in that order go to the smaller id. Repeated rows travel together, and texts without
+    words are never taken.
+    """
+    return _carrying_extras(docs, lambda own: in_training_order(own, plan_curriculum(own, **MIX)))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of tokens a batch. Each length bucket keeps the order of the files."""
+    """Give every sequence of tokens a batch. Each length bucket keeps the order of the files.
+
+    Repeated rows are each packed, a long text in several sequences and an empty one as its end.
+    """
     return plan_batches(docs, Tokenizer(spark).count("text"), order=FILE_ORDER)
 
 
+def _carrying_extras(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` while the extra columns go by names that no operator's result has."""
+    names = [
+        name if name in DOCUMENT_COLUMNS else f"_extra_{place}"
+        for place, name in enumerate(docs.columns)
+    ]
+    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("simhash_near_dedup", drop_near_duplicates),

@@ -63,7 +63,10 @@ def plan_curriculum(
 
 
 def in_training_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """``documents`` once per planned position, range-sorted, with ``epoch`` and ``position``."""
+    """``documents`` once per planned position, range-sorted, with ``epoch`` and ``position``.
+
+    Documents that tie for a position come in order of id.
+    """
     places = plan.selectExpr("struct(doc_id, source, positions) AS _planned")
     planned = places["_planned"]
     same = (documents["doc_id"] == planned["doc_id"]) & (
