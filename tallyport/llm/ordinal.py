@@ -13,7 +13,7 @@ import numpy as np
 
 # A little squared penalty makes the best fit unique: features that always come together share.
 _RIDGE = 0.01
-_TOLERANCE = 1e-3
+TOLERANCE = 1e-3
 
 
 class SparseRows(NamedTuple):
@@ -44,73 +44,93 @@ def pulls(scores: np.ndarray, grades: np.ndarray, thresholds: np.ndarray) -> np.
 
 
 def fit_ordinal(
-    features: SparseRows, grades: np.ndarray, grade_count: int, penalty: float
+    features: SparseRows,
+    grades: np.ndarray,
+    grade_count: int,
+    penalty: float,
+    weights: np.ndarray | float = 0.0,
+    thresholds: np.ndarray | None = None,
+    tolerance: float = TOLERANCE,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds that maximise the log-likelihood less an L1 penalty.
 
     A weight costs ``penalty`` times ``sqrt(1 + s)``, where ``s`` sums its feature's squared
     values. It thus stays zero unless its slope exceeds that, which common features are no likelier
     to do by chance than rare ones. The thresholds are kept in order by fitting the first one and
-    the logarithms of the gaps, and finite by half a featureless row of every grade.
+    the logarithms of the gaps, and finite by half a featureless row of every grade. The search
+    starts from the ``weights`` and ``thresholds`` given, and ends when no slope exceeds
+    ``tolerance``.
     """
     rows, width = features.shape
     scales = np.sqrt(1 + np.bincount(features.columns, features.values**2, width))
     scaled = features._replace(values=features.values / scales[features.columns])
     by_feature, root = scaled.transposed(), np.sqrt(rows + 1)
+    squared = by_feature._replace(values=scaled.values**2)
     grades = np.append(grades, np.arange(grade_count))
     says = np.append(np.ones(rows), np.full(grade_count, 0.5))
+    counts = np.bincount(grades, says)
 
     def steps(fitted: np.ndarray) -> np.ndarray:
         gaps = fitted[width:] / root
-        return np.append(gaps[0], np.exp(np.clip(gaps[1:], -30, 30)))
+        return np.append(gaps[0], np.exp(np.clip(gaps[1:], -30, 6)))
 
-    def loss(fitted: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, rises = fitted[:width], steps(fitted)
-        scores = np.append(scaled.times(weights), np.zeros(grade_count))
+    def loss(fitted: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sizes, rises = fitted[:width], steps(fitted)
+        scores = np.append(scaled.times(sizes), np.zeros(grade_count))
         cuts = np.concatenate([[-np.inf], np.cumsum(rises), [np.inf]])
         # The likelihood of a grade is the product of the chances of passing its lower cut and of
         # not passing its upper cut, times a factor that depends on the gap between them alone.
-        short, over = cuts[grades] - scores, scores - cuts[grades + 1]
-        factors = -np.expm1(-np.diff(cuts))[grades]
-        value = says @ (np.logaddexp(0, short) + np.logaddexp(0, over) - np.log(factors))
-        too_low, too_high, narrow = _sigmoid(short), _sigmoid(over), 1 / factors - 1
-        on_cuts = (
-            np.bincount(grades, says * (too_low + narrow), grade_count + 1)
-            - np.bincount(grades + 1, says * (too_high + narrow), grade_count + 1)
-        )[1:-1]
-        on_gaps = np.cumsum(on_cuts[::-1])[::-1] * np.append(1, rises[1:]) / root
-        ridge = _RIDGE * penalty * weights
-        on_weights = by_feature.times((too_high - too_low)[:rows]) + ridge
-        return value + ridge @ weights / 2, np.append(on_weights, on_gaps)
-
-    at_most = np.cumsum(np.bincount(grades, says))
-    cuts = np.log(at_most[:-1] / (at_most[-1] - at_most[:-1]))
-    start = np.concatenate([np.zeros(width), root * cuts[:1], root * np.log(np.diff(cuts))])
-    fitted = _minimise(loss, start, np.where(np.arange(len(start)) < width, penalty, 0))
+        misses = np.stack([cuts[grades] - scores, scores - cuts[1:][grades]])
+        too_low, too_high = chances = _sigmoid(misses)
+        likelier = np.maximum(chances, 1 - chances).prod(axis=0)
+        value = _dot(says, np.maximum(misses, 0).sum(axis=0) - np.log(likelier))
+        value -= counts[1:-1] @ np.log(-np.expm1(-rises[1:]))
+        lower, upper = (np.bincount(grades, says * chance) for chance in (too_low, too_high))
+        on_rises = np.cumsum((lower[1:] - upper[:-1])[::-1])[::-1]
+        on_rises[1:] -= counts[1:-1] / np.expm1(rises[1:])
+        ridge, levers = _RIDGE * penalty, np.append(1, rises[1:]) / root
+        on_sizes = by_feature.times(too_high - too_low) + ridge * sizes
+        doubts = too_low * (1 - too_low) + too_high * (1 - too_high)
+        at_cuts = np.cumsum(np.bincount(grades, doubts)[::-1])[:0:-1] + 1
+        curvature = np.append(squared.times(doubts) + ridge + 1e-6, at_cuts * levers**2)
+        return value + ridge * (sizes**2).sum() / 2, np.append(on_sizes, on_rises * levers), curvature
+
+    if thresholds is None:
+        at_most = np.cumsum(counts)
+        thresholds = np.log(at_most[:-1] / (at_most[-1] - at_most[:-1]))
+        weights = 0.0
+    gaps = np.append(thresholds[0], np.log(np.diff(thresholds)))
+    penalties = np.append(np.full(width, penalty), np.zeros(len(gaps)))
+    fitted = _minimise(loss, np.append(weights * scales, root * gaps), penalties, tolerance)
     return fitted[:width] / scales, np.cumsum(steps(fitted))
 
 
-def _minimise(loss: Callable, point: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _minimise(
+    loss: Callable, point: np.ndarray, penalties: np.ndarray, tolerance: float
+) -> np.ndarray:
     """The least of a smooth ``loss`` plus ``penalties`` times the absolute coordinates.
 
-    Quasi-Newton steps are kept from crossing zero in any penalised coordinate (Andrew and Gao,
-    2007). They go on until no slope exceeds the tolerance, or rounding leaves nothing to gain.
+    ``loss`` gives its value, gradient and rough curvature. Quasi-Newton steps are kept from
+    crossing zero in any penalised coordinate (Andrew and Gao, 2007). They go on until no slope
+    exceeds ``tolerance``, or rounding leaves nothing to gain.
     """
-    (value, gradient), history = loss(point), deque(maxlen=10)
+    (value, gradient, curvature), history = loss(point), deque(maxlen=10)
     while True:
         at_zero = gradient - np.clip(gradient, -penalties, penalties)
         slope = np.where(point == 0, at_zero, gradient + penalties * np.sign(point))
-        if np.abs(slope).max() <= _TOLERANCE:
+        if np.abs(slope).max() <= tolerance:
             return point
         signs = np.where(point == 0, -np.sign(slope), np.sign(point))
-        total, step = value + penalties @ np.abs(point), -_newton_step(slope, history)
+        step = -_newton_step(slope, curvature, history)
         for _ in range(40):
             trial = np.where((penalties > 0) & ((point + step) * signs <= 0), 0, point + step)
-            new_value, new_gradient = loss(trial)
-            if new_value + penalties @ np.abs(trial) < total + 1e-4 * min(slope @ (trial - point), 0):
-                moved, bend = trial - point, (new_gradient - gradient) * (trial != point)
-                history.extend([(moved, bend)] if moved @ bend > 0 else [])
-                point, value, gradient = trial, new_value, new_gradient
+            there, moved = loss(trial), trial - point
+            change = there[0] - value + _dot(penalties, np.abs(trial) - np.abs(point))
+            if change < 1e-4 * min(_dot(slope, moved), 0):
+                bend = (there[1] - gradient) * (moved != 0)
+                if (agreement := _dot(moved, bend)) > 0:
+                    history.append((moved, bend, agreement))
+                point, (value, gradient, curvature) = trial, there
                 break
             step /= 2
         else:
@@ -119,19 +139,25 @@ def _minimise(loss: Callable, point: np.ndarray, penalties: np.ndarray) -> np.nd
             history.clear()
 
 
-def _newton_step(slope: np.ndarray, history: deque) -> np.ndarray:
-    """``slope`` over the curvature that the last moves and their changes of gradient suggest."""
+def _newton_step(slope: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+    """``slope`` over the ``curvature``, corrected by the last moves and their changes of slope."""
     step, shares = slope.copy(), []
-    for moved, bend in reversed(history):
-        shares.append(moved @ step / (moved @ bend))
+    for moved, bend, agreement in reversed(history):
+        shares.append(_dot(moved, step) / agreement)
         step -= shares[-1] * bend
+    step /= curvature
     if history:
-        moved, bend = history[-1]
-        step *= moved @ bend / (bend @ bend)
-    for (moved, bend), share in zip(history, reversed(shares)):
-        step += (share - bend @ step / (moved @ bend)) * moved
+        _, bend, agreement = history[-1]
+        step *= agreement / _dot(bend, bend / curvature)
+    for (moved, bend, agreement), share in zip(history, reversed(shares)):
+        step += (share - _dot(bend, step) / agreement) * moved
     return step
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """On one thread: these vectors are too short to be worth waking others for."""
+    return np.einsum("i,i->", left, right)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)

@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 from tallyport.folders import Scratch
 from tallyport.functions.expressions import named
 from tallyport.llm.arrays import find_sorted
-from tallyport.llm.ordinal import SparseRows, chances_above, fit_ordinal, pulls
+from tallyport.llm.ordinal import SparseRows, chances_above
 from tallyport.llm.text import Terms, chunks, texts_of
+from tallyport.llm.working_set import BLOCKS, WorkingSet, in_blocks, merge_blocks
 from tallyport.session import configured
 
 STEM_BYTES = (4, 5)
 # Added to a text's length, so that one term in a very short text is not an extreme share.
 LENGTH_PRIOR = 100
 _CHUNK_BYTES = 1 << 20
+# The features of so many bytes of text make one block of the stored matrix.
+_BLOCK_BYTES = 2 << 20
 _PAIR_FACTOR = 0x2545F4914F6CDD1D
-# Each pass frees its shuffle files at once, so that a fit needs the disk of only one.
+# Each step ends in a written table, so its shuffle files can go at once.
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -45,7 +48,7 @@ def train_severity(
     split_top_grade: Sequence[float] = (),
     max_documents: int = 50_000,
     penalty: float = 0.1,
-    features_per_pass: int = 16_384,
+    features_per_pass: int = 4096,
 ) -> SeverityModel:
     """Fit a model to ``labels(doc_id, grade)``, with grades from 0, harmless, upwards.
 
@@ -72,22 +75,26 @@ def train_severity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
-    with Scratch(documents.sparkSession) as scratch:
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch, configured(spark, _SETTINGS):
         sample = scratch.keep(
             texts.join(F.broadcast(drawn), "doc_id")
             .groupBy("text")
             .agg(*named(grade="max(grade)"))
             .withColumn("row", F.xxhash64("text"))
         )
-        fit = _GrowingFit(sample, penalty, features_per_pass)
-        weights, thresholds = fit.solve(grade_count)
+        listed = sample.selectExpr("row", "grade", "octet_length(text)").toArrow().sort_by("row")
+        rows, grades, sizes = (column.to_numpy().copy() for column in listed.columns)
+        blocks = _by_feature(sample, rows, int(sizes.sum()) // _BLOCK_BYTES + 1)
+        model = WorkingSet(scratch.replace(sample, blocks), len(rows), penalty, features_per_pass)
+        thresholds = model.fit(grades, grade_count)
         if split_top_grade:
-            top = fit.grades == grade_count - 1
-            if top.any():
-                density = fit.matrix.times(np.maximum(weights, 0))[top]
-                fit.grades[top] += np.searchsorted(np.quantile(density, split_top_grade), density)
-            weights, thresholds = fit.solve(grade_count + len(split_top_grade))
-    return SeverityModel(fit.features[weights != 0], weights[weights != 0], thresholds)
+            if (top := grades == grade_count - 1).any():
+                density = model.matrix.times(np.maximum(model.weights, 0))[top]
+                grades[top] += np.searchsorted(np.quantile(density, split_top_grade), density)
+            thresholds = model.fit(grades, grade_count + len(split_top_grade))
+    order = np.argsort(model.features)
+    return SeverityModel(model.features[order], model.weights[order], thresholds)
 
 
 def grade_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -149,73 +156,16 @@ def _shares(terms: Terms, owners: np.ndarray, columns: np.ndarray, width: int) -
     return SparseRows(rows, columns, values, (len(terms.bounds) - 1, width))
 
 
-class _GrowingFit:
-    """The labelled ``sample``, with its ``grades`` and its ``matrix`` of the ``features`` in use."""
-
-    def __init__(self, sample: DataFrame, penalty: float, features_per_pass: int):
-        self._sample, self._penalty, self._step = sample, penalty, features_per_pass
-        labels = sample.select("row", "grade").toArrow().sort_by("row")
-        self._rows, self.grades = (column.to_numpy().copy() for column in labels.columns)
-        self.features = np.zeros(0, np.int64)
-        self.matrix = SparseRows(self.features, self.features, np.zeros(0), (len(labels), 0))
-
-    def solve(self, grade_count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The weights and thresholds of the best fit, which no further feature would change."""
-        while True:
-            weights, thresholds = fit_ordinal(self.matrix, self.grades, grade_count, self._penalty)
-            with configured(self._sample.sparkSession, _SETTINGS):
-                wanted = self._steepest(pulls(self.matrix.times(weights), self.grades, thresholds))
-            if not len(wanted):
-                return weights, thresholds
-            self.features = np.union1d(self.features, wanted)
-            self.matrix = _training_matrix(self._sample, self.features)
-
-    def _steepest(self, pull: np.ndarray) -> np.ndarray:
-        """The features not in use whose slope exceeds their penalty the most."""
-        rows, in_use = self._rows, self.features
-
-        def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches, 2 * _CHUNK_BYTES):
-                terms = Terms.of(chunk["text"])
-                owners, hashes = _occurrences(terms)
-                features, numbers = np.unique(hashes, return_inverse=True)
-                matrix = _shares(terms, owners, numbers, len(features)).transposed()
-                sums = {
-                    "feature": features,
-                    "slope": np.float32(matrix.times(pull[rows.searchsorted(chunk["row"])])),
-                    "squares": np.float32(np.bincount(matrix.rows, matrix.values**2)),
-                }
-                used = find_sorted(in_use, features)[0]
-                yield pa.record_batch({name: np.delete(own, used) for name, own in sums.items()})
-
-        steepest = (
-            self._sample.mapInArrow(tally, "feature bigint, slope float, squares float")
-            .groupBy("feature")
-            .agg(*named(steepness="round(abs(sum(slope)) / sqrt(1 + sum(squares)), 6)"))
-            .where(f"steepness > {self._penalty}")
-            .orderBy(F.desc("steepness"), "feature")
-            .limit(self._step)
-        )
-        return steepest.toArrow()["feature"].to_numpy()
-
+def _by_feature(sample: DataFrame, rows: np.ndarray, blocks: int) -> DataFrame:
+    """The matrix of all features of the ``sample``, whose sorted ``rows`` number its texts."""
 
-def _training_matrix(sample: DataFrame, features: np.ndarray) -> SparseRows:
-    """The sample's values of ``features``, in order of ``row``."""
-
-    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            matrix = _matrix(chunk["text"], features)
-            bounds = np.searchsorted(matrix.rows, np.arange(len(chunk) + 1))
-            yield pa.record_batch(
-                {
-                    "row": chunk["row"],
-                    "columns": pa.ListArray.from_arrays(bounds, matrix.columns.astype(np.int32)),
-                    "values": pa.ListArray.from_arrays(bounds, matrix.values.astype(np.float32)),
-                }
-            )
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _BLOCK_BYTES):
+            terms = Terms.of(chunk["text"])
+            owners, hashes = _occurrences(terms)
+            features, columns = np.unique(hashes, return_inverse=True)
+            matrix = _shares(terms, owners, columns, len(features))
+            numbered = matrix._replace(rows=rows.searchsorted(chunk["row"])[matrix.rows])
+            yield in_blocks(features, numbered, blocks)
 
-    schema = "row bigint, columns array<int>, values array<float>"
-    table = sample.mapInArrow(listed, schema).toArrow().sort_by("row")
-    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    cells = (columns.value_parent_indices(), columns.flatten(), values.flatten())
-    return SparseRows(*(part.to_numpy() for part in cells), (len(table), len(features)))
+    return merge_blocks(sample.mapInArrow(cut, BLOCKS), blocks)
