@@ -1,13 +1,20 @@
 """The operators' definitions in plain Python, with no thought for speed."""
 
+import base64
+import os
 import re
 from collections import Counter
+from functools import cache
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
+import tiktoken
 import xxhash
 
+from tallyport.llm.packing import DEFAULT_VOCABULARY, SPLIT_PATTERN
+
 _LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
 
@@ -102,3 +109,15 @@ def recall(found: list[tuple], vectors: dict[int, list], k: int) -> float:
         assert own == sorted(own) and scores == pytest.approx(distances[ids.searchsorted(neighbours)])
         hits += np.isin(neighbours, ids[np.argsort(distances, kind="stable")[:k]]).tolist()
     return np.mean(hits)
+
+
+@cache
+def whole_text_encoder() -> tiktoken.Encoding:
+    lines = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes().splitlines()
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_count(text: str) -> int:
+    """The BPE tokens of a text, and its end."""
+    return len(whole_text_encoder().encode_ordinary(text)) + 1

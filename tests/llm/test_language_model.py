@@ -71,6 +71,25 @@ def test_a_step_follows_the_gradient_of_the_noise_contrastive_likelihood(network
     assert ((network.weights - before) * 2 * nudge).sum() == pytest.approx(change, 1e-3)
 
 
+def test_scores_equal_two_plain_softmaxes_per_token(spark):
+    texts = [f"{chained(seed)} rare{seed % 40}" for seed in range(60)]
+    model = train_language_model(corpus(spark, texts))
+    net, text = model.network, f"{chained(99)} rare1 unseen W3"
+    weights, symbols = net.weights.astype(float), model.frequent["token"].to_pylist()
+    counts, history, expected = dict(model.counts.collect()), [net.start] * net.context, 0
+    for token in [*brute_force.words(text, lower=True), ""]:
+        symbol = symbols.index(token) + 1 if token in symbols else 0
+        predicted = weights[net._inputs][history].ravel() @ weights[net._mixing]
+        odds = np.exp(weights @ np.append(predicted[:-1], 1))
+        classes, own = net._class_prior * odds[net._classes], net._class_of[symbol]
+        rivals = net.prior * odds[: net.start] * (net._class_of == own)
+        share = (counts.get(token, 0) + 0.5) / model.mass / net.prior[symbol]
+        expected += np.log10(classes[own] / classes.sum() * rivals[symbol] / rivals.sum() * share)
+        history = [symbol, *history[:-1]]
+    (score,) = values(score_documents(corpus(spark, [text]), model), "score")
+    assert score == pytest.approx(expected, rel=1e-5)
+
+
 def test_held_out_text_beats_the_counts_and_shuffled_text(spark):
     model = train_language_model(corpus(spark, [chained(seed) for seed in range(300)]))
     unseen = chained(1000)

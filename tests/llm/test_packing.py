@@ -1,16 +1,14 @@
 import base64
-import os
 from collections import Counter
 from itertools import combinations
-from pathlib import Path
 
 import numpy as np
 import pytest
-import tiktoken
 
 from tallyport.llm import packing
 from tallyport.llm.packing import Tokenizer, best_boundaries, fill_batches, plan_batches
 from tests.builders import values
+from tests.llm.brute_force import whole_text_encoder
 from tests.llm.corpora import ODD_TEXTS, corpus, odd_corpus, prose
 
 
@@ -77,11 +75,7 @@ def test_long_texts_count_like_their_parts_and_endless_runs_do_not_stall(spark):
 
 
 def test_tokens_equal_those_of_the_whole_text_even_without_spaces(spark):
-    lines = Path(os.environ["TOKENIZER_DIR"], packing.DEFAULT_VOCABULARY).read_bytes().splitlines()
-    ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding(
-        "whole", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
+    encode = whole_text_encoder().encode_ordinary
     long = prose(0, 12_000)
     texts = [long.replace(" ", gap) for gap in (" ", "  ", "\n", "'s\n\n", "。")] + ["中文，" * 9000]
     expected = list(map(encode, texts))

@@ -1,19 +1,24 @@
 """The operators with their production settings, and the pipeline, on the sample tables."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 from functools import partial
+from itertools import cycle
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from tallyport.catalog import portable_sql
 from tallyport.llm import queries
+from tallyport.llm.toxicity import grade_toxicity, train_severity
 from tallyport.session import together
 from tests.builders import values
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.llm import brute_force
-from tests.llm.corpora import corpus, odd_corpus, prose
+from tests.llm.corpora import CLASHING, corpus, odd_corpus, prose
 
 QUERIES = (
     queries.repeated_passages,
@@ -66,6 +71,60 @@ def test_digests_equal_brute_force(results, texts):
         assert row[1:4] == (len(data) + 8, zlib.crc32(data), "bytes")
 
 
+@pytest.mark.parametrize("query", [queries.filter_interactions, queries.benchmark_overlap])
+def test_results_equal_their_sql(spark, medium, query):
+    assert_same_rows(query(spark, medium), run_sql(medium, portable_sql(query.__name__)))
+
+
+def test_neighbours_are_nearly_those_of_brute_force(spark, small, results):
+    vectors = dict(values(queries.read_table(spark, small, "embeddings"), "vec_id", "embedding"))
+    assert brute_force.recall(results["nearest_neighbours"], vectors, queries.NEIGHBOURS) >= 0.9
+
+
+def test_the_mix_meets_the_targets_of_weights_three_one_and_two(results, texts):
+    assert np.trapezoid(queries.MIX["schedules"], dx=0.5).tolist() == [3, 1, 2]
+    rows, sizes, taken = results["curriculum_mix"], Counter(), Counter()
+    for row in rows:
+        assert row.size == len(brute_force.words(texts[row.doc_id])) >= row.taken / 2
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    weights = dict(zip(sorted(sizes), cycle([3, 1, 2])))
+    targets = brute_force.capped_targets(sizes, weights, 1.5 * sizes.total(), 2)
+    assert {row.source: row.source_size for row in rows} == sizes
+    assert {row.source: row.target for row in rows} == pytest.approx(targets)
+    for source, target in targets.items():
+        largest = max(row.size for row in rows if row.source == source)
+        assert abs(taken[source] - target) <= largest / 2
+
+
+def test_batches_hold_every_token_once_within_their_budget(results, texts):
+    tokens, padded = Counter(), Counter()
+    for row in results["length_bucket_batches"]:
+        assert row.n_tokens <= row.padded_length
+        tokens[row.doc_id] += row.n_tokens
+        padded[row.batch_id] += row.padded_length
+    assert tokens == {key: brute_force.token_count(text) for key, text in texts.items()}
+    assert max(padded.values()) <= 65_536
+
+
+def test_notices_are_found_just_where_texts_speak_of_rights(results, texts):
+    speaks = re.compile("licen[cs]e|rights reserved|public domain", re.IGNORECASE).search
+    expected = {key for key, text in texts.items() if speaks(text)}
+    assert expected and {row.doc_id for row in results["license_scan"] if row.matches} == expected
+
+
+def test_toxic_documents_are_found_among_those_held_out(spark, data_root):
+    documents, labels = (
+        queries.read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels")
+    )
+    known = labels.where("doc_id % 2 = 0").selectExpr("doc_id", "toxic AS grade")
+    graded = grade_toxicity(documents, train_severity(documents, known, 2, (0.5, 0.85)))
+    held_out = labels.where("doc_id % 2 = 1").selectExpr("doc_id", "toxic AS label")
+    outcomes = Counter(values(graded.join(held_out, "doc_id"), "label", "toxic"))
+    assert outcomes[1, True] > 9 * outcomes[1, False]
+    assert outcomes[0, False] > 200 * outcomes[0, True]
+
+
 def test_the_language_model_beats_its_counts_on_held_out_documents(results, texts):
     rows = results["language_model_scores"]
     held_out = {key for key in texts if zlib.crc32(str(key).encode()) % 5 == 1}
@@ -133,8 +192,29 @@ def test_each_stage_takes_odd_rows_or_none(spark, tmp_path, is_empty):
     def outcome(stage) -> tuple:
         session = spark.newSession()
         result = stage(session, queries.read_table(session, str(tmp_path)), str(tmp_path))
-        return result.columns, not result.collect()
+        return result.columns, result.collect()
+
+    outcomes = together(spark, *[partial(outcome, run) for _, run in corpus_pipeline.STAGES])
+    columns, (good, distinct, cut, mixed, packed) = zip(*outcomes)
+    assert columns[:4] == (queries.read_table(spark, str(tmp_path)).columns,) * 4
+    if is_empty:
+        assert good == distinct == cut == mixed == packed == []
+        return
 
-    *kept, packed = together(spark, *[partial(outcome, run) for _, run in corpus_pipeline.STAGES])
-    assert kept == [(queries.read_table(spark, str(tmp_path)).columns, is_empty)] * 4
-    assert packed[1] == is_empty
+    def contents(rows: list) -> list[tuple]:
+        assert all(row[name] == "own" for row in rows for name in CLASHING)
+        return sorted((row.doc_id, row.text or "") for row in rows)
+
+    texts = {key: text or "" for key, text in odd_corpus(spark)[1].items()}
+    assert contents(good) == [(100, texts[100])] * 2
+    prints = {key: brute_force.fingerprint(text) for key, text in texts.items()}
+    firsts = sorted(set(brute_force.hamming_components(prints, 4).values()))
+    assert contents(distinct) == [(key, texts[key]) for key in firsts]
+    left = brute_force.repeats(texts, 100)
+    assert contents(cut) == [(key, kept.decode()) for key, (_, kept) in left.items()]
+    uses = Counter(contents(mixed))
+    assert uses.pop((100, texts[100])) == 4 and set(uses.values()) <= {1, 2}
+    assert list(uses) == [(key, texts[key]) for key in range(3, 10)]
+    tokens = {key: sum(row.n_tokens for row in packed if row.doc_id == key) for key in texts}
+    assert tokens.pop(100) == 2 * brute_force.token_count(texts.pop(100))
+    assert tokens == {key: brute_force.token_count(text) for key, text in texts.items()}
