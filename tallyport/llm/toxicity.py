@@ -7,6 +7,7 @@ their share of the text. No word list is built in: all weights are learnt from l
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +55,8 @@ def train_severity(
 
     It learns from at most ``max_documents`` labelled documents, drawn by a hash of their ids.
     The fit is that on all their features, nearly all of which the ``penalty`` leaves at zero.
-    Spark takes every feature's slope, the steepest ``features_per_pass`` join those fitted on the
-    driver, and so on until none that is left out would get a weight.
+    Spark takes every feature's slope, about ``features_per_pass`` of the steepest join those
+    fitted on the driver, and so on until none that is left out would get a weight.
 
     Labels are often mere flags. ``split_top_grade`` then names quantiles at which the top grade
     is cut into further grades, by how densely a first fit finds each text abusive.
@@ -85,8 +86,10 @@ def train_severity(
         )
         listed = sample.selectExpr("row", "grade", "octet_length(text)").toArrow().sort_by("row")
         rows, grades, sizes = (column.to_numpy().copy() for column in listed.columns)
-        blocks = _by_feature(sample, rows, int(sizes.sum()) // _BLOCK_BYTES + 1)
-        model = WorkingSet(scratch.replace(sample, blocks), len(rows), penalty, features_per_pass)
+        count = int(sizes.sum()) // (2 * _BLOCK_BYTES) + 1
+        # Even and odd features are shuffled one after the other, which halves the disk in use.
+        even, odd = (scratch.keep(_by_feature(sample, rows, count, parity)) for parity in (0, 1))
+        model = WorkingSet(even.union(odd), len(rows), penalty, ceil(features_per_pass / 2 / count))
         thresholds = model.fit(grades, grade_count)
         if split_top_grade:
             if (top := grades == grade_count - 1).any():
@@ -156,15 +159,16 @@ def _shares(terms: Terms, owners: np.ndarray, columns: np.ndarray, width: int) -
     return SparseRows(rows, columns, values, (len(terms.bounds) - 1, width))
 
 
-def _by_feature(sample: DataFrame, rows: np.ndarray, blocks: int) -> DataFrame:
-    """The matrix of all features of the ``sample``, whose sorted ``rows`` number its texts."""
+def _by_feature(sample: DataFrame, rows: np.ndarray, blocks: int, parity: int) -> DataFrame:
+    """The matrix of the features of one ``parity``. The sorted ``rows`` number the texts."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _BLOCK_BYTES):
             terms = Terms.of(chunk["text"])
             owners, hashes = _occurrences(terms)
-            features, columns = np.unique(hashes, return_inverse=True)
-            matrix = _shares(terms, owners, columns, len(features))
+            own = hashes & 1 == parity
+            features, columns = np.unique(hashes[own], return_inverse=True)
+            matrix = _shares(terms, owners[own], columns, len(features))
             numbered = matrix._replace(rows=rows.searchsorted(chunk["row"])[matrix.rows])
             yield in_blocks(features, numbered, blocks)
 

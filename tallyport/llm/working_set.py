@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyport.llm.arrays import ranges, run_heads
 from tallyport.llm.ordinal import TOLERANCE, SparseRows, fit_ordinal, pulls
@@ -54,8 +53,8 @@ def merge_blocks(pieces: DataFrame, blocks: int) -> DataFrame:
 class WorkingSet:
     """The ``features`` in use among the stored ``blocks``, their ``matrix`` and their ``weights``."""
 
-    def __init__(self, blocks: DataFrame, rows: int, penalty: float, features_per_pass: int):
-        self._blocks, self._penalty, self._step = blocks, penalty, features_per_pass
+    def __init__(self, blocks: DataFrame, rows: int, penalty: float, features_per_block: int):
+        self._blocks, self._penalty, self._step = blocks, penalty, features_per_block
         self.features, self.weights = np.zeros(0, np.int64), np.zeros(0)
         self.matrix = SparseRows(self.features, self.features, self.weights, (rows, 0))
 
@@ -93,7 +92,7 @@ class WorkingSet:
         self.matrix = SparseRows(*cells, (self.matrix.shape[0], len(self.features)))
 
     def _steepest(self, pull: np.ndarray) -> pa.Table:
-        """The columns of the features not in use whose slope exceeds their penalty the most."""
+        """Of each block, the unused features whose slope exceeds their penalty the most."""
         in_use, step, bar = self.features, self._step, self._penalty + 2 * TOLERANCE
 
         def steepest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +111,7 @@ class WorkingSet:
                 found = [features[steep], steepness[steep], *lists]
                 yield pa.record_batch(found, ["feature", "steepness", "rows", "values"])
 
-        columns = self._blocks.mapInArrow(steepest, _COLUMNS)
-        return columns.orderBy(F.desc("steepness"), "feature").limit(step).toArrow()
+        return self._blocks.mapInArrow(steepest, _COLUMNS).toArrow().sort_by("feature")
 
 
 def _pack(hashes: np.ndarray, rows: np.ndarray, values: np.ndarray) -> bytes:
