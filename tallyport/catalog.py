@@ -26,6 +26,7 @@ from tallyport.plans import (
     rebuild,
     refresh,
     setup,
+    summary,
 )
 from tallyport.quality import queries as quality
 from tallyport.reconcile import queries as reconcile
@@ -42,6 +43,7 @@ _MODULES = (
     load_facts,
     history,
     marts,
+    summary,
     churn,
     refresh,
     lineage,
