@@ -20,6 +20,11 @@ HOME_GENERAL = "VN_IMPORT_MFN"
 HOME_PREFERENTIAL = "VN_IMPORT_PREF"
 MARKET_GENERAL = "MKT_EXPORT_MFN"
 
+# Rates fetched only to validate the feed, as reporter, partner and product: home's general rate on
+# green coffee, and its rate for Japan.
+ANCHOR = "ANCHOR"
+TARIFF_ANCHORS = ((HOME, TARIFF_WORLD, "090111"), (HOME, "392", "090111"))
+
 # The audit batches under which the annual feeds are loaded.
 FEED_BATCHES = {"tariff": "wits_week2", "macro": "wb_week2"}
 

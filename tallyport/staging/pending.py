@@ -1,10 +1,11 @@
 """What the product and market scope calls for, and which of it is still to be fetched."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
 from tallyport.domain import (
+    ANCHOR,
     FLOW_CODES,
     HOME,
     HOME_GENERAL,
@@ -14,7 +15,7 @@ from tallyport.domain import (
     YEARS,
 )
 from tallyport.functions.expressions import first_match, literals, named
-from tallyport.operators.frames import stack
+from tallyport.operators.frames import inline_table, stack
 from tallyport.sources.deliveries import feed_deliveries, file_deliveries, latest_ids
 from tallyport.sources.trade_json import is_batch_of, parse_manifests
 
@@ -76,12 +77,16 @@ def pending_batches(
 
 
 def tariff_requests(
-    commodities: DataFrame, countries: DataFrame, feed_responses: DataFrame
+    commodities: DataFrame,
+    countries: DataFrame,
+    feed_responses: DataFrame,
+    anchors: Collection[tuple[str, str, str]] = (),
 ) -> DataFrame:
     """Every tariff request of the scope, and whether it is still to be fetched.
 
     Imported products need home's general rate and its rate for each tier-1 market. Exported
     ones, under old and new codes alike, need each market's general rate. A failure is retried.
+    ``anchors``, each a reporter, partner and product, are added unless the scope has them already.
     """
     markets = countries.where("tier = 1").agg(*named(codes="collect_list(country_code)")).scalar()
     imported = commodities.where("side IN ('IMPORT', 'BOTH')").select("hs6")
@@ -103,7 +108,13 @@ def tariff_requests(
         requests(imported, HOME_GENERAL, f"'{HOME}'", f"'{TARIFF_WORLD}'"),
         requests(imported, HOME_PREFERENTIAL, f"'{HOME}'", "explode(markets)"),
         requests(exported, MARKET_GENERAL, "explode(markets)", f"'{TARIFF_WORLD}'"),
-    ).selectExpr("*", "concat_ws('_', reporter_code, partner_code, hs6) AS name")
+    )
+    if anchors:
+        schema = "reporter_code string, partner_code string, hs6 string"
+        listed = inline_table(commodities.sparkSession, schema, sorted(set(anchors)))
+        further = listed.join(wanted, listed.columns, "left_anti")
+        wanted = stack(wanted, further.selectExpr(f"'{ANCHOR}' AS combo_type", "*"))
+    wanted = wanted.selectExpr("*", "concat_ws('_', reporter_code, partner_code, hs6) AS name")
     answered = (
         feed_deliveries(feed_responses, "tariff")
         .groupBy("name")

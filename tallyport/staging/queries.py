@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyport.domain import TARIFF_ANCHORS
 from tallyport.sources.workspace import read_tables
 from tallyport.staging import pending
 
@@ -15,8 +16,12 @@ def plan_pending_batches(
 
 
 def plan_tariff_requests(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, with_anchors: bool = False
 ) -> DataFrame:
-    """All tariff requests of the product and market scope, marking those still to fetch."""
+    """All tariff requests of the product and market scope, marking those still to fetch.
+
+    ``with_anchors`` adds the rates by which the feed is validated, if the scope lacks them.
+    """
     names = ("dim_commodity", "country_codes", "feed_responses")
-    return pending.tariff_requests(*read_tables(spark, data_dir, work_dir, *names))
+    anchors = TARIFF_ANCHORS if with_anchors else ()
+    return pending.tariff_requests(*read_tables(spark, data_dir, work_dir, *names), anchors)

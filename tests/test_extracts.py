@@ -261,6 +261,19 @@ def test_general_rates_are_requested_even_without_markets(spark, given):
     assert values(plan, "request", "pending") == [("704_000_000001", True)]
 
 
+def test_anchors_are_requested_unless_the_scope_has_them(spark, given):
+    def planned(**tables) -> list:
+        plan = plan_tariff_requests(spark, given(**tables), with_anchors=True)
+        return values(plan, "request", "combo_type", "pending")
+
+    general, by_origin = "704_000_090111", "704_392_090111"
+    assert planned() == [(general, "ANCHOR", True), (by_origin, "ANCHOR", True)]
+    assert planned(
+        dim_commodity=[product(1, hs6="090111", side="IMPORT")],
+        feed_responses=[answer("tariff", by_origin, tariff_xml(), combo_type="ANCHOR")],
+    ) == [(general, "VN_IMPORT_MFN", True), (by_origin, "ANCHOR", False)]
+
+
 def test_a_download_cache_can_be_imported(spark, given, work, tmp_path):
     rate = {"TIME_PERIOD": "2018", "OBS_VALUE": "8", "PARTNER": "000", "OBS_VALUE_MEASURE": "a<b"}
     cache = {
