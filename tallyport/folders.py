@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import Any
 from uuid import uuid4
 
@@ -83,7 +84,7 @@ class Folder:
             raise OSError(f"Could not append to {self.path}/{journal}; is another job writing?")
 
     def _is_own(self, name: str) -> bool:
-        return any(f"{name}/".startswith(f"{made}/") for made in tuple(self._made))
+        return any(folder in self._made for folder in accumulate(name.split("/"), "{}/{}".format))
 
     def _notes(self, journal: str) -> list[str]:
         return [name for name in self.children(journal) if name.endswith(".json")]
