@@ -56,7 +56,7 @@ def hamming_links(
 
     postings = fingerprints.mapInArrow(post, "bucket bigint, fingerprint bigint, is_probe boolean")
     return (
-        _tiled(postings, tile_rows, scratch)
+        _tiled(scratch.keep(postings), tile_rows, scratch)
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(lambda batches: _verify(batches, distance), "a bigint, b bigint")
