@@ -36,6 +36,7 @@ class Training:
     The corpus is dealt into ``rounds`` shares. For each share, every task trains a copy of the
     network on its own documents, and the copies are averaged. ``max_broadcast`` bounds the tokens
     whose counts travel to every task, and ``max_token_bytes`` their length; others are joined.
+    The copies are first summed ``tasks_per_sum`` at a time, so that no task hears from all others.
     """
 
     max_symbols: int = 30_000
@@ -48,6 +49,7 @@ class Training:
     rounds: int = 2
     max_broadcast: int = 250_000
     max_token_bytes: int = 64
+    tasks_per_sum: int = 256
 
 
 @dataclass(frozen=True)
@@ -208,7 +210,15 @@ def _trained(
         return _block_rows(sums)
 
     schema = "block bigint, cells binary"
-    sums = texts.mapInArrow(train, schema).repartition("block").mapInArrow(add_up, schema).toArrow()
+    sums = (
+        texts.mapInArrow(train, schema)
+        .selectExpr("*", f"spark_partition_id() DIV {training.tasks_per_sum} AS team")
+        .repartition("block", "team")
+        .mapInArrow(add_up, schema)
+        .repartition("block")
+        .mapInArrow(add_up, schema)
+        .toArrow()
+    )
     shipped.unpersist()
     change = np.zeros_like(state)
     for number, cells in zip(sums["block"].to_pylist(), sums["cells"]):

@@ -5,6 +5,7 @@ import pytest
 
 from tallyport.llm.language_model import Training, score_documents, train_language_model
 from tallyport.llm.log_bilinear import LogBilinear
+from tallyport.session import configured
 from tests.builders import values
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, odd_corpus, prose
@@ -113,6 +114,17 @@ def test_counts_are_exact_whether_they_are_broadcast_or_joined(spark):
     assert all(row[1:4] == pytest.approx(expected[row.doc_id]) and row.score < 0 for row in rows)
 
 
+def test_weights_do_not_depend_on_how_many_tasks_are_summed_at_a_time(spark):
+    documents = corpus(spark, [chained(seed) for seed in range(60)]).repartition(4).checkpoint()
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        apart, at_once, untrained = (
+            train_language_model(documents, Training(**settings)).network.weights
+            for settings in ({"rounds": 1, "tasks_per_sum": 1}, {"rounds": 1}, {"rounds": 0})
+        )
+    assert apart == pytest.approx(at_once, abs=1e-5)
+    assert np.abs(apart - untrained).max() > 0.01
+
+
 def test_no_documents(spark):
     model = train_language_model(corpus(spark, []))
     assert score_documents(corpus(spark, []), model).isEmpty()
