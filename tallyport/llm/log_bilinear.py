@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.polynomial import Chebyshev, Polynomial
 
 STRIP_TOKENS = 16
 # The most frequent symbols are classes of their own, which spares half the tokens a factor.
@@ -19,6 +20,11 @@ _OWN_CLASSES = 32
 _LOGITS_AT_ONCE = 1 << 16
 # Exponentials of logits up to this size fit single precision without being shifted.
 _SAFE_LOGIT = 70
+_LOG2_E = np.float32(np.log2(np.e))
+# Rising coefficients of a quartic that is within four millionths of 2**x from -1/2 to 1/2.
+_QUARTIC = np.float32(Chebyshev.interpolate(np.exp2, 4, [-0.5, 0.5]).convert(kind=Polynomial).coef)
+# Adding this to a small single-precision number leaves its nearest integer in the lowest bits.
+_ROUNDER = np.float32(1.5 * 2**23)
 
 
 class Contrast(NamedTuple):
@@ -120,8 +126,8 @@ class LogBilinear:
     ) -> None:
         """Take one AdaGrad step up the log-likelihood of telling real candidates from noise.
 
-        ``squares`` holds each row's sum of squared gradients. The few classes are handled by
-        matrix products; of the symbols, only the rows in use are touched.
+        ``squares`` holds each row's sum of squared gradients. The few classes get their gradients
+        from one matrix product; of the symbols, only the rows in use are touched.
         """
         size = self.weights.shape[1]
         classes, mixing = self.weights[self._classes], self.weights[self._mixing]
@@ -134,11 +140,13 @@ class LogBilinear:
         predicted = sum(vectors[place] @ matrix for place, matrix in places)
         predicted[:, -1] = 1
 
-        products = predicted @ classes.T
+        drawn = classes.take(of_class.candidates, 0)
+        errors = _errors(np.einsum("tcd,td->tc", drawn, predicted.take(of_class.tokens, 0)))
         cells = of_class.candidates + len(classes) * of_class.tokens[:, None]
-        class_errors = np.zeros_like(products)
-        np.add.at(class_errors.ravel(), cells.ravel(), _errors(products.take(cells)).ravel())
-        pull = class_errors @ classes
+        class_errors = np.zeros((len(predicted), len(classes)), np.float32)
+        np.add.at(class_errors.ravel(), cells.ravel(), errors.ravel())
+        pull = np.zeros_like(predicted)
+        pull[of_class.tokens] = np.einsum("tc,tcd->td", errors, drawn)
 
         rivals, own = self.weights.take(in_class.candidates, 0), predicted.take(in_class.tokens, 0)
         errors = _errors(np.einsum("tcd,td->tc", rivals, own))
@@ -188,8 +196,30 @@ def _squared_norms(rows: np.ndarray) -> np.ndarray:
 
 def _lift(candidates: np.ndarray, prior: np.ndarray, predicted: np.ndarray, chosen) -> np.ndarray:
     """The logarithm of the ``chosen`` candidates' softmax probabilities over their priors."""
-    logits = candidates @ predicted.T
+    exponents = (candidates * _LOG2_E) @ predicted.T
+    own = exponents[chosen, np.arange(len(predicted))]
     if _squared_norms(candidates).max() * _squared_norms(predicted).max() > _SAFE_LOGIT**2:
-        logits -= logits.max(axis=0)
-    own = logits[chosen, np.arange(len(predicted))]
-    return own - np.log(prior.astype(np.float32) @ np.exp(logits, out=logits))
+        greatest = exponents.max(axis=0)
+        own, exponents = own - greatest, np.maximum(exponents - greatest, -_SAFE_LOGIT * _LOG2_E)
+    return own / _LOG2_E - np.log(prior.astype(np.float32) @ powers_of_two(exponents))
+
+
+def powers_of_two(exponents: np.ndarray) -> np.ndarray:
+    """``2 ** exponents`` for single-precision ones from -125 to 125, which are overwritten.
+
+    On some processors NumPy takes exponentials one by one, which then is most of the cost of
+    scoring. Sums and products are vectorised on all of them.
+    """
+    whole = exponents + _ROUNDER
+    powers = whole - _ROUNDER
+    exponents -= powers
+    np.multiply(exponents, _QUARTIC[-1], out=powers)
+    for coefficient in _QUARTIC[-2:0:-1]:
+        powers += coefficient
+        powers *= exponents
+    powers += _QUARTIC[0]
+    # The whole part goes straight into the exponent field.
+    fields, bits = whole.view(np.uint32), powers.view(np.uint32)
+    fields <<= 23
+    bits += fields
+    return powers

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallyport.llm.language_model import Training, score_documents, train_language_model
-from tallyport.llm.log_bilinear import LogBilinear
+from tallyport.llm.log_bilinear import LogBilinear, powers_of_two
 from tallyport.session import configured
 from tests.builders import values
 from tests.llm import brute_force
@@ -34,6 +34,17 @@ def test_probabilities_sum_to_one_after_any_history(network, history):
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_probabilities_sum_to_one_under_huge_weights(network):
+    network.weights *= 8
+    logs = network.log_probabilities(np.tile((0, 59), (60, 1)), np.arange(60))
+    assert logs.min() < -200 and np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_powers_of_two_are_right_to_four_millionths():
+    exponents = np.linspace(-125, 125, 200_001, dtype=np.float32)
+    np.testing.assert_allclose(powers_of_two(exponents.copy()), 2 ** exponents.astype(float), 4e-6)
+
+
 def test_histories_never_cross_texts(network):
     histories = network.histories(np.arange(4), np.array([0, 3, 4]))
     assert histories.tolist() == [[60, 60], [0, 60], [1, 0], [60, 60]]
