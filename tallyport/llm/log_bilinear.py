@@ -11,12 +11,14 @@ tells real candidates from ones drawn from that prior: noise-contrastive estimat
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 from numpy.lib.stride_tricks import sliding_window_view
 from numpy.polynomial import Chebyshev, Polynomial
 
 STRIP_TOKENS = 16
 # The most frequent symbols are classes of their own, which spares half the tokens a factor.
 _OWN_CLASSES = 32
+_PREDICTIONS_AT_ONCE = 1 << 12
 _LOGITS_AT_ONCE = 1 << 16
 # Exponentials of logits up to this size fit single precision without being shifted.
 _SAFE_LOGIT = 70
@@ -25,6 +27,10 @@ _LOG2_E = np.float32(np.log2(np.e))
 _QUARTIC = np.float32(Chebyshev.interpolate(np.exp2, 4, [-0.5, 0.5]).convert(kind=Polynomial).coef)
 # Adding this to a small single-precision number leaves its nearest integer in the lowest bits.
 _ROUNDER = np.float32(1.5 * 2**23)
+_HAS_VECTOR_EXP2 = any(
+    not loop["current"].startswith("baseline")
+    for loop in opt_func_info("^exp2$", "float32").get("exp2", {}).values()
+)
 
 
 class Contrast(NamedTuple):
@@ -76,18 +82,19 @@ class LogBilinear:
         classes = self._class_of[symbols].astype(np.uint16)
         by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
         result = np.log(self.prior)[symbols]
+        of_class = _Softmax(self.weights[self._classes], self._class_prior)
         for number, tokens in enumerate(by_class[:-1]):
             members = slice(*self._bounds[number : number + 2])
             shares = self.prior[members] / self._class_prior[number]
-            step = max(_LOGITS_AT_ONCE // max(len(shares), len(self._class_prior)), 256)
-            for some in (tokens[at : at + step] for at in range(0, len(tokens), step)):
+            in_class = _Softmax(self.weights[members], shares)
+            for at in range(0, len(tokens), _PREDICTIONS_AT_ONCE):
+                some = tokens[at : at + _PREDICTIONS_AT_ONCE]
                 inputs = self.weights[self._inputs].take(histories.take(some, axis=0), axis=0)
                 predicted = inputs.reshape(len(some), -1) @ self.weights[self._mixing]
                 predicted[:, -1] = 1
-                lift = _lift(self.weights[self._classes], self._class_prior, predicted, number)
+                lift = of_class.lift(predicted, np.full(len(some), number))
                 if len(shares) > 1:
-                    own = symbols[some] - members.start
-                    lift += _lift(self.weights[members], shares, predicted, own)
+                    lift += in_class.lift(predicted, symbols[some] - members.start)
                 result[some] += lift
         return result
 
@@ -194,14 +201,28 @@ def _squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.einsum("rd,rd->r", rows, rows)
 
 
-def _lift(candidates: np.ndarray, prior: np.ndarray, predicted: np.ndarray, chosen) -> np.ndarray:
-    """The logarithm of the ``chosen`` candidates' softmax probabilities over their priors."""
-    exponents = (candidates * _LOG2_E) @ predicted.T
-    own = exponents[chosen, np.arange(len(predicted))]
-    if _squared_norms(candidates).max() * _squared_norms(predicted).max() > _SAFE_LOGIT**2:
-        greatest = exponents.max(axis=0)
-        own, exponents = own - greatest, np.maximum(exponents - greatest, -_SAFE_LOGIT * _LOG2_E)
-    return own / _LOG2_E - np.log(prior.astype(np.float32) @ powers_of_two(exponents))
+class _Softmax:
+    """The normalised choice among ``candidates``, each weighted by its ``prior``."""
+
+    def __init__(self, candidates: np.ndarray, prior: np.ndarray):
+        self._scaled, self._prior = candidates * _LOG2_E, prior.astype(np.float32)
+        self._longest = _squared_norms(candidates).max()
+        self._step = max(_LOGITS_AT_ONCE // len(prior), 128)
+
+    def lift(self, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The logarithm of the ``chosen`` candidates' probabilities over their priors."""
+        is_safe = self._longest * _squared_norms(predicted).max() <= _SAFE_LOGIT**2
+        own, sums = np.empty((2, len(chosen)), np.float32)
+        for some in (slice(at, at + self._step) for at in range(0, len(chosen), self._step)):
+            exponents = self._scaled @ predicted[some].T
+            if not is_safe:
+                exponents -= exponents.max(axis=0)
+            own[some] = exponents[chosen[some], np.arange(exponents.shape[1])]
+            if not is_safe:
+                np.maximum(exponents, -_SAFE_LOGIT * _LOG2_E, out=exponents)
+            powers = np.exp2(exponents, exponents) if _HAS_VECTOR_EXP2 else powers_of_two(exponents)
+            sums[some] = self._prior @ powers
+        return own / _LOG2_E - np.log(sums)
 
 
 def powers_of_two(exponents: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tallyport.llm import log_bilinear
 from tallyport.llm.language_model import Training, score_documents, train_language_model
 from tallyport.llm.log_bilinear import LogBilinear, powers_of_two
 from tallyport.session import configured
@@ -45,6 +46,18 @@ def test_powers_of_two_are_right_to_four_millionths():
     np.testing.assert_allclose(powers_of_two(exponents.copy()), 2 ** exponents.astype(float), 4e-6)
 
 
+@pytest.mark.parametrize("scale", [1, 8])
+def test_probabilities_depend_on_neither_the_processor_nor_the_batch(network, monkeypatch, scale):
+    network.weights *= scale
+    symbols = np.random.default_rng(2).choice(60, 30_000, p=network.prior)
+    histories = network.histories(symbols, np.array([0, len(symbols)]))
+    singly = [network.log_probabilities(histories[[at]], symbols[[at]])[0] for at in range(-99, 0)]
+    for has_vector_exp2 in (False, True):
+        monkeypatch.setattr(log_bilinear, "_HAS_VECTOR_EXP2", has_vector_exp2)
+        together = network.log_probabilities(histories, symbols)[-99:]
+        assert together == pytest.approx(singly, rel=1e-4, abs=1e-4)
+
+
 def test_histories_never_cross_texts(network):
     histories = network.histories(np.arange(4), np.array([0, 3, 4]))
     assert histories.tolist() == [[60, 60], [0, 60], [1, 0], [60, 60]]
