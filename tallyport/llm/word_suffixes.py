@@ -83,6 +83,9 @@ class SuffixArray:
         self._symbols = np.insert(words.codes + self._texts, words.bounds[1:], range(self._texts))
         self._firsts = words.bounds[:-1] + np.arange(self._texts)
         self._order = sort_suffixes(self._symbols)
+        self._first_with = np.append(0, np.cumsum(np.bincount(self._symbols)))
+        self._before = self._symbols[self._order - 1]
+        self._runs_before = np.cumsum(run_heads(self._before))
 
     def matches(self, items: Words, window: int) -> dict[str, np.ndarray]:
         """The longest matches of ``window`` words or more, or of all words of a shorter item.
@@ -115,6 +118,9 @@ class SuffixArray:
         Each keeps the range of the array that agrees with it so far. What leaves all ranges of an
         item has reached its longest match with it, and is yielded in spans: item, start in the
         item, length of the match, first place in the array, and number of places.
+
+        A suffix retires once all its places lie a word into a longer match, and stretches in which
+        no range changes are passed in doubling strides. A copied book thus takes linear time.
         """
         known = pc.index_in(items.vocabulary, self._words.vocabulary)
         symbols = pc.add(known, self._texts).fill_null(_NO_WORD).to_numpy()
@@ -129,7 +135,7 @@ class SuffixArray:
             opens, first = np.unique(shifts + lows[long], return_index=True)
             return opens, (shifts + highs[long])[first], suffixes[long[first]]
 
-        suffixes, depth = np.arange(len(owners)), 0
+        suffixes, depth, stride = np.arange(len(owners)), 0, 1
         lows, highs = np.zeros(len(owners), int), np.full(len(owners), len(self._order))
         while len(suffixes):
             opens, closes, leaders = distinct_ranges(depth)
@@ -146,12 +152,34 @@ class SuffixArray:
             item, place = np.divmod(firsts, axis)
             lengths = np.full(len(item), depth)
             yield np.stack([item, leaders - items.bounds[item], lengths, place, counts])
-            depth += 1
+            leads = ~self._always_after(wanted[suffixes + owners[suffixes] - 1], lows, highs)
+            suffixes, lows, highs, depth = suffixes[leads], lows[leads], highs[leads], depth + 1
+            ahead = depth + np.arange(min(stride, _OCCURRENCES_AT_ONCE // (len(suffixes) + 1)))
+            coming = wanted.take((suffixes + owners[suffixes])[:, None] + ahead, mode="clip")
+            passed = self._unchanged_for(coming, lows, highs, ahead)
+            depth, stride = depth + passed, 2 * passed + 1
+
+    def _always_after(self, symbols: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """Whether all suffixes in each range come right after that symbol."""
+        is_uniform = self._runs_before[lows] == self._runs_before[highs - 1]
+        return is_uniform & (self._before[lows] == symbols)
+
+    def _unchanged_for(
+        self, coming: np.ndarray, lows: np.ndarray, highs: np.ndarray, depths: np.ndarray
+    ) -> int:
+        """For how many of the ``depths`` both ends of every range have its ``coming`` symbols."""
+        first, last = (
+            self._symbols.take(self._order[end, None] + depths, mode="clip") == coming
+            for end in (lows, highs - 1)
+        )
+        return int(np.append((first & last).all(axis=0), False).argmin())
 
     def _first_at_least(
         self, symbols: np.ndarray, lows: np.ndarray, highs: np.ndarray, depth: int
     ) -> np.ndarray:
         """In each range, the first place whose suffix has at least that symbol at ``depth``."""
+        if depth == 0:
+            return np.clip(self._first_with[symbols], lows, highs)
         lows, highs = lows.copy(), highs.copy()
         unsettled = np.flatnonzero(lows < highs)
         while len(unsettled):
@@ -163,9 +191,10 @@ class SuffixArray:
         return lows
 
     def _maximal(self, spans: np.ndarray) -> np.ndarray:
-        """The occurrences in ``spans`` that are more than the tail of the one a word earlier."""
+        """The occurrences in ``spans`` that reach beyond all earlier ones of their item."""
         places = self._order[ranges(spans[3], spans[4])]
         owners, item_starts, lengths = np.repeat(spans[:3], spans[4], axis=1)
         order = np.lexsort((places, owners))
-        kept = order[run_heads(owners[order], (places + lengths)[order])]
+        reach = np.maximum.accumulate((owners * len(self._order) + places + lengths)[order])
+        kept = order[run_heads(reach)]
         return np.stack([places[kept], lengths[kept], owners[kept], item_starts[kept]])

@@ -74,6 +74,29 @@ def test_longest_matches_equal_extending_every_pair_of_places(seed):
     assert list(zip(*found.values())) == extend_every_pair(texts, items, window)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_overlapping_long_copies_equal_extending_every_pair_of_places(seed):
+    random = Random(seed)
+    source = random.choices("abcdefgh"[: 2 + seed % 7], k=60)
+
+    def spliced(count: int) -> list[str]:
+        cuts = [[sorted(random.sample(range(61), 2)) for _ in range(3)] for _ in range(count)]
+        return [" ".join(word for a, b in own for word in source[a:b]) for own in cuts]
+
+    texts, items, window = spliced(3), spliced(2), random.randint(1, 12)
+    found = SuffixArray(Words.of(pa.array(texts))).matches(Words.of(pa.array(items)), window)
+    assert list(zip(*found.values())) == extend_every_pair(texts, items, window)
+
+
+def test_a_copied_book_is_one_match_found_in_few_steps():
+    book = [f"w{number}" for number in Random(0).choices(range(500), k=100_000)]
+    texts = [" ".join(["preface", *book, "index"]), " ".join(book[40_000:70_000])]
+    array, items = SuffixArray(Words.of(pa.array(texts))), Words.of(pa.array([" ".join(book)]))
+    found = array.matches(items, 10)
+    assert list(zip(*found.values())) == [(0, 1, 100_000, 0, 0), (1, 0, 30_000, 0, 40_000)]
+    assert len(list(array._ended(items, 10))) < 50
+
+
 def test_a_text_of_one_repeated_word_does_not_multiply_with_the_item():
     text, item = (Words.of(pa.array(["la " * count])) for count in (300_000, 500))
     found = SuffixArray(text).matches(item, 10)
