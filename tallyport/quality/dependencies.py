@@ -6,9 +6,11 @@ Mannila, 1995). Determinants are tried by size, and never beyond one that holds
 1999).
 
 Most candidates are far from true. The violations within batches of rows add up to no more than
-those of the table, so a scan without a shuffle refutes these. Only the rest are counted in full.
+those of the table, so a scan without a shuffle refutes these, and shows most determinants to be no
+keys. Only the rest are counted in full.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 from itertools import combinations
@@ -39,29 +41,38 @@ def minimal_dependencies(rows: DataFrame, max_columns: int = 2, tolerance: float
     dependent is as good as constant. ``is_key`` says whether no two rows agree on it. Null equals
     null and nothing else. All counts are exact, and an empty table has no rules.
     """
-    kinds = {name: kind for name, kind in sorted(rows.dtypes) if not kind.startswith(_SKIPPED_TYPES)}
+    rows, names = _comparable(rows)
     total, found = rows.count(), {}
     allowed = total * Fraction(str(tolerance))
-    # Unlike its text, a timestamp's number is unique in every time zone.
-    values = {
-        name: f"unix_micros(`{name}`)" if kind == "timestamp" else f"`{name}`"
-        for name, kind in kinds.items()
-    }
-    rows = rows.select(*named(**values))
     for size in range(max_columns + 1 if total else 0):
-        candidates = list(_candidates(list(kinds), size, found))
-        at_least = _violations_at_least(rows, candidates, tolerance)
+        candidates = list(_candidates(list(names), size, found))
+        at_least, repeating = _screened(rows, candidates, tolerance)
         rules = [rule for rule in candidates if at_least[rule] <= allowed]
-        groups = _group_counts(rows, sorted({rule.determinant for rule in rules}))
-        agreeing = _agreeing_rows(rows, [r for r in rules if groups[r.determinant] < total])
+        keys = _keys_among(rows, sorted({rule.determinant for rule in rules} - repeating), total)
+        violations = _violations(rows, [rule for rule in rules if rule.determinant not in keys])
         for rule in rules:
-            if (violations := total - agreeing.get(rule, total)) <= allowed:
-                found[rule] = violations, groups[rule.determinant] == total
-    result = [(",".join(rule[0]), rule[1], total, *figures) for rule, figures in found.items()]
+            if violations[rule] <= allowed:
+                found[rule] = violations[rule], rule.determinant in keys
+    result = [
+        (",".join(map(names.get, rule.determinant)), names[rule.dependent], total, *figures)
+        for rule, figures in found.items()
+    ]
     spark = rows.sparkSession
     return inline_table(spark, _RESULT, result) if result else empty_table(spark, _RESULT)
 
 
+def _comparable(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The columns to profile under plain aliases, and each alias's name, in the order of those."""
+    aliased = rows.toDF(*[f"column_{place}" for place in range(len(rows.columns))])
+    names, values = {}, {}
+    for name, (alias, kind) in sorted(zip(rows.columns, aliased.dtypes)):
+        if not kind.startswith(_SKIPPED_TYPES):
+            names[alias] = name
+            # Unlike its text, a timestamp's number is unique in every time zone.
+            values[alias] = f"unix_micros({alias})" if kind == "timestamp" else alias
+    return aliased.select(*named(**values)), names
+
+
 def _candidates(columns: Sequence[str], size: int, holding: Iterable[Rule]) -> Iterator[Rule]:
     for determinant in combinations(columns, size):
         implied = {rule.dependent for rule in holding if set(rule.determinant) < set(determinant)}
@@ -70,10 +81,13 @@ def _candidates(columns: Sequence[str], size: int, holding: Iterable[Rule]) -> I
                 yield Rule(determinant, dependent)
 
 
-def _violations_at_least(
+def _screened(
     rows: DataFrame, rules: Sequence[Rule], tolerance: float
-) -> dict[Rule, int]:
-    """Lower bounds. A task skips a rule for as long as it has seen plenty of its violations."""
+) -> tuple[dict[Rule, int], set[tuple]]:
+    """Lower bounds on the rules' violations, and the determinants that were seen to repeat.
+
+    A task skips a rule for as long as it has seen plenty of its violations.
+    """
 
     def violations(groups: np.ndarray, dependent: np.ndarray) -> int:
         pairs, counts = np.unique(groups * len(groups) + dependent, return_counts=True)
@@ -81,7 +95,7 @@ def _violations_at_least(
         return len(groups) - np.maximum.reduceat(counts, firsts).sum()
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds, seen = np.zeros(len(plain), np.int64), 0
+        (bounds, repeats), seen = np.zeros((2, len(plain)), np.int64), 0
         for batch in batches:
             seen += len(batch)
             codes = {
@@ -96,47 +110,49 @@ def _violations_at_least(
                     for name in determinant:
                         groups = np.unique_inverse(groups * len(batch) + codes[name])[1]
                 bounds[number] += violations(groups, codes[dependent])
-        yield pa.record_batch({"number": np.arange(len(plain)), "bound": bounds})
+                repeats[number] += len(batch) - groups.max() - 1
+        yield pa.record_batch({"number": range(len(plain)), "bound": bounds, "repeats": repeats})
 
     if not rules:
-        return {}
+        return {}, set()
     plain = list(map(tuple, rules))
-    sums = rows.mapInArrow(screen, "number long, bound long").groupBy("number").sum("bound")
-    return {rules[number]: bound for number, bound in sums.collect()}
+    screened = rows.mapInArrow(screen, "number long, bound long, repeats long")
+    sums = screened.groupBy("number").sum("bound", "repeats").collect()
+    return (
+        {rules[number]: bound for number, bound, _ in sums},
+        {rules[number].determinant for number, _, repeats in sums if repeats},
+    )
 
 
-def _group_counts(rows: DataFrame, determinants: Sequence[tuple]) -> dict[tuple, int]:
-    """The number of different values of each determinant."""
+def _keys_among(rows: DataFrame, determinants: Sequence[tuple], total: int) -> set[tuple]:
+    """The determinants that have as many different values as there are rows."""
     if not determinants:
-        return {}
-    values = _spelled_out(rows, [(columns,) for columns in determinants], "determinant")
-    counts = values.distinct().groupBy("number").count()
-    return {determinants[number]: count for number, count in counts.collect()}
+        return set()
+    counts = _spelled_out(rows, determinants).distinct().groupBy("number").count()
+    return {determinants[number] for number, count in counts.collect() if count == total}
 
 
-def _agreeing_rows(rows: DataFrame, rules: Sequence[Rule]) -> dict[Rule, int]:
-    """Per rule, the rows that have the commonest dependent of their determinant's value."""
+def _violations(rows: DataFrame, rules: Sequence[Rule]) -> Counter[Rule]:
+    """Per rule, the rows that lack the commonest dependent of their determinant's value."""
     if not rules:
-        return {}
-    sides = [(rule.determinant, (rule.dependent,)) for rule in rules]
+        return Counter()
+    values = _spelled_out(rows, [(*rule.determinant, rule.dependent) for rule in rules])
+    *group, dependent = values.columns
     sums = (
-        _spelled_out(rows, sides, "determinant", "dependent")
-        .groupBy("number", "determinant", "dependent")
+        values.groupBy(*group, dependent)
         .count()
-        .groupBy("number", "determinant")
-        .agg(*named(commonest="max(count)"))
+        .groupBy(*group)
+        .agg(*named(violations="sum(count) - max(count)"))
         .groupBy("number")
-        .sum("commonest")
+        .sum("violations")
     )
-    return {rules[number]: count for number, count in sums.collect()}
-
-
-def _spelled_out(rows: DataFrame, choices: Sequence[Sequence[tuple]], *names: str) -> DataFrame:
-    """Each row once per choice: its ``number``, and the values of each of its lists of columns."""
+    return Counter({rules[number]: count for number, count in sums.collect()})
 
-    def listed(columns: tuple) -> str:
-        texts = ", ".join(f"string(`{name}`)" for name in columns)
-        return f"CAST(array({texts}) AS ARRAY<STRING>)"
 
-    cells = ", ".join(f"{n}, {', '.join(map(listed, choice))}" for n, choice in enumerate(choices))
-    return rows.selectExpr(f"stack({len(choices)}, {cells}) AS (number, {', '.join(names)})")
+def _spelled_out(rows: DataFrame, choices: Sequence[tuple[str, ...]]) -> DataFrame:
+    """Each row once per choice of equally many columns: its ``number`` and their values as text."""
+    used = sorted({name for columns in choices for name in columns})
+    texts = rows.select(*named(**{name: f"string({name})" for name in used}))
+    cells = ", ".join(", ".join([str(number), *columns]) for number, columns in enumerate(choices))
+    names = ["number", *[f"value_{place}" for place in range(len(choices[0]))]]
+    return texts.selectExpr(f"stack({len(choices)}, {cells}) AS ({', '.join(names)})")

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from tallyport.operators.similarity import set_key, similar_sets
+from tallyport.quality import dependencies
 from tallyport.quality.dependencies import minimal_dependencies
 from tallyport.quality.queries import discover_dependencies, match_descriptions
 from tests.builders import annual, line, partner, product, values
@@ -105,6 +106,23 @@ def test_minimal_dependencies_equal_counting_every_rule(spark, size, max_columns
     assert sorted(found.collect()) == count_every_rule(rows, max_columns)
 
 
+def test_what_holds_only_within_each_partition_is_no_rule_and_no_key(spark, monkeypatch):
+    tried, keys_among = [], dependencies._keys_among
+
+    def recording(rows, determinants, total):
+        tried.extend(determinants)
+        return keys_among(rows, determinants, total)
+
+    monkeypatch.setattr(dependencies, "_keys_among", recording)
+    by_year = spark.range(0, 4000, 1, 4).selectExpr(
+        "id DIV 1000 AS year", "id % 1000 AS product", "id % 10 AS `product.family`"
+    )
+    found = minimal_dependencies(by_year, max_columns=1)
+    assert found.collect() == [("product", "product.family", 4000, 0, False)]
+    # Only the product, in place 1, repeats in no batch and takes a shuffle to rule out as a key.
+    assert tried == [("column_1",)]
+
+
 def test_a_sub_region_under_two_regions_is_exposed(spark, given):
     countries = [
         partner(key, sub_region=f"Part {key % 10}", region=f"Whole {key % 5}")
