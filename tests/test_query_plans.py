@@ -6,7 +6,7 @@ import pytest
 
 from tallyport.analytics import queries as analytics
 from tallyport.operators.joins import look_up
-from tallyport.plans import load_facts, marts
+from tallyport.plans import load_facts, marts, parts
 from tallyport.quality import queries as quality
 from tallyport.reconcile import queries as reconcile
 from tallyport.sources.deliveries import file_deliveries, latest
@@ -106,3 +106,13 @@ def test_each_document_is_parsed_once(spark, small, plan):
     assert plan(staged_tariffs(answers)).count("from_xml") == 1
     assert plan(staged_macro(answers)).count("parseJson") == 1
     assert plan(staged_trade(parse_batches(files))).count("from_json") == 1
+
+
+def test_a_large_delivery_meets_only_the_years_of_its_products(spark, small, work, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_BROADCAST_IDS", 2)
+    stored = spark.range(48).selectExpr(
+        "id % 2 AS commodity_key", "int(202201 + id DIV 24 * 100 + id DIV 2 % 12) AS date_key"
+    )
+    table = parts.PartedTable(Workspace(spark, small, work), "fact_trade", stored, "commodity_key")
+    met = table.met_by(stored.where("commodity_key = 1 AND date_key BETWEEN 202301 AND 202303"))
+    assert sorted(met.collect()) == [(1, 202301 + month) for month in range(12)]
