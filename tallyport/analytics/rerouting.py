@@ -16,6 +16,7 @@ from tallyport.functions.expressions import named
 from tallyport.functions.numbers import quotient, usd
 from tallyport.functions.periods import CALENDAR_YEAR, month_of, year_of
 from tallyport.functions.trade import HOME_FLOW, IS_MIRROR, IS_OFFICIAL
+from tallyport.operators.layout import task_count
 from tallyport.operators.running import total_before
 from tallyport.session import checkpointed
 from tallyport.warehouse.dimensions import countries_only
@@ -51,14 +52,17 @@ def rerouting_alerts(
     The score rises with the share of the surge that the other direction matches month by month,
     its steepness, the months' correlation, the duty at stake, and the partner reporting more than
     home does. Exports may follow the imports by a month. Reports of one grain add up.
+
+    Lanes, and then products, are dealt into as many tasks as the number of reports calls for.
     """
+    tasks = task_count(trade)
     foreign = countries_only(partners).where("NOT is_home")
-    lanes = _lane_years(trade.join(foreign, "partner_key", "left_semi"))
+    lanes = _lane_years(trade.join(foreign, "partner_key", "left_semi"), tasks)
     latest_rate = "array_max(filter(rates, known -> known.year <= calendar_year)).rate"
     surges = (
         _surges(lanes, min_growth_pct, first_year)
         .join(foreign, "partner_key")
-        .join(_market_rates(tariffs), _LANE, "left")
+        .join(_market_rates(tariffs).repartition(tasks, *_LANE), _LANE, "left")
         # Without an agreement, home's origin saves only part of the general rate.
         .selectExpr("*", f"double({latest_rate}) * IF(has_fta, 1, 0.5) AS duty")
     )
@@ -67,7 +71,7 @@ def rerouting_alerts(
         f"{weight} * least(greatest(double({signal}), 0), 1)" for signal, weight in SIGNALS.items()
     )
     alerts = (
-        _with_opposite_surges(surges)
+        _with_opposite_surges(surges.repartition(tasks, "commodity_key"))
         .where("opposite_rise > 0")
         .join(commodities, "commodity_key")
         .selectExpr(
@@ -94,14 +98,14 @@ def rerouting_alerts(
     return ranked.selectExpr("* EXCEPT (ahead)", "ahead + 1 AS alert_rank")
 
 
-def _lane_years(trade: DataFrame) -> DataFrame:
+def _lane_years(trade: DataFrame, tasks: int) -> DataFrame:
     """The yearly total and the monthly values per product, partner and flow."""
     month_values = ", ".join(
         f"sum(IF({month_of('date_key')} = {month}, value, 0))" for month in range(1, 13)
     )
     return (
         trade.selectExpr("* EXCEPT (flow_key)", f"{HOME_FLOW} AS flow_key")
-        .repartition(*_LANE)
+        .repartition(tasks, *_LANE)
         .groupBy(*_LANE, "date_key")
         .agg(
             *named(

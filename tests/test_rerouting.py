@@ -1,8 +1,10 @@
+import re
 from statistics import correlation
 
 import pytest
 
-from tallyport.analytics import queries
+from tallyport.analytics import queries, rerouting
+from tallyport.operators import layout
 from tests.builders import mirrored, official, partner, product, rate, values, write_inputs
 
 EXPORT, IMPORT = 1, 2
@@ -105,3 +107,18 @@ def test_extra_reports_add_to_the_stored_ones(spark, given):
     data = given(fact_trade=route(USUAL), extra_trade=extra, **DIMENSIONS)
     found = queries.rerouting_with_extra_trade(spark, data)
     assert values(found, "partner_code", "rerouted_usd") == [("102", 3690), ("103", 3690)]
+
+
+def tasks_of(query, spark, data, monkeypatch, capsys) -> set[int]:
+    """Into how many partitions the query deals its lanes and products, at one report per task."""
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(rerouting, "checkpointed", lambda alerts: alerts.explain() or alerts)
+    monkeypatch.setattr(rerouting, "total_before", lambda rows, *_: rows.selectExpr("0 AS ahead"))
+    query(spark, data)
+    dealt = re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION", capsys.readouterr().out)
+    return set(map(int, dealt))
+
+
+def test_more_reports_get_more_tasks(spark, given, monkeypatch, capsys):
+    data = given(fact_trade=route())
+    assert tasks_of(queries.origin_fraud_alerts, spark, data, monkeypatch, capsys) == {216}
