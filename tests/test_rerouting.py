@@ -122,3 +122,9 @@ def tasks_of(query, spark, data, monkeypatch, capsys) -> set[int]:
 def test_more_reports_get_more_tasks(spark, given, monkeypatch, capsys):
     data = given(fact_trade=route())
     assert tasks_of(queries.origin_fraud_alerts, spark, data, monkeypatch, capsys) == {216}
+
+
+def test_further_reports_get_more_tasks_too(spark, given, monkeypatch, capsys):
+    extra = [{"report_id": number, "date_key": 202301} for number in range(84)]
+    data = given(fact_trade=route(), extra_trade=extra)
+    assert tasks_of(queries.rerouting_with_extra_trade, spark, data, monkeypatch, capsys) == {300}
