@@ -7,6 +7,7 @@ from tallyport.functions.expressions import named
 from tallyport.functions.numbers import usd
 from tallyport.functions.periods import in_years, month_of, year_of
 from tallyport.functions.trade import HOME_FLOW, IS_OFFICIAL
+from tallyport.operators.layout import broadcast_if_few, task_count
 from tallyport.warehouse.dimensions import countries_only
 
 _LANE = ["partner_key", "commodity_key", "flow_key"]
@@ -23,7 +24,8 @@ def reporting_gaps(
 
     A lane is a partner country, product and flow with any report; a zero is a report. Silent
     months are never listed one by one: they are what lies between the runs of reported ones. The
-    fact is shuffled once, by lane, and a lane has at most two rows per month.
+    fact is shuffled once, by lane, into as many tasks as its size calls for, and a lane has at
+    most two rows per month.
     """
     lane = ", ".join(_LANE)
     month = f"{year_of('date_key')} * 12 + {month_of('date_key')} - 1"
@@ -32,7 +34,7 @@ def reporting_gaps(
     runs = (
         trade.where(in_years("date_key", first_year, last_year))
         .join(countries_only(partners), "partner_key", "left_semi")
-        .join(commodities, "commodity_key", "left_semi")
+        .join(broadcast_if_few(commodities.select("commodity_key")), "commodity_key", "left_semi")
         .selectExpr(
             *_LANE[:2],
             f"{HOME_FLOW} AS flow_key",
@@ -40,7 +42,7 @@ def reporting_gaps(
             "perspective_key",
             "primary_value_usd",
         )
-        .repartition(*_LANE)
+        .repartition(task_count(trade), *_LANE)
         .groupBy(*_LANE, "month")
         .agg(*named(is_official=f"any({IS_OFFICIAL})", value="sum(primary_value_usd)"))
         .selectExpr("*", f"{run} AS run")

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyport.analytics import queries as analytics
+from tallyport.operators import layout
 from tallyport.operators.joins import look_up
 from tallyport.plans import load_facts, marts, parts
 from tallyport.quality import queries as quality
@@ -116,3 +117,10 @@ def test_a_large_delivery_meets_only_the_years_of_its_products(spark, small, wor
     table = parts.PartedTable(Workspace(spark, small, work), "fact_trade", stored, "commodity_key")
     met = table.met_by(stored.where("commodity_key = 1 AND date_key BETWEEN 202301 AND 202303"))
     assert sorted(met.collect()) == [(1, 202301 + month) for month in range(12)]
+
+
+def test_gaps_are_found_in_as_many_tasks_as_the_fact_calls_for(spark, small, plan, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
+    reports = read_input(spark, small, "fact_trade").count()
+    explained = plan(reconcile.reporting_gaps(spark, small), "simple")
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", explained) == [str(reports)]
