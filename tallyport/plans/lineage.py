@@ -14,6 +14,8 @@ from tallyport.schemas import FACTS, GRAINS, SURROGATE_KEYS
 from tallyport.sources.workspace import Workspace
 from tallyport.warehouse.trade_reports import vet_lines
 
+_REJECTED_LINES = "quarantine/trade_lines"
+
 
 def trace_lineage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per fact table and batch: what became of its staged rows, and the facts that it stands for.
@@ -23,26 +25,27 @@ def trace_lineage(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     for are ``earlier_rows``. Links without an audit row are reported as a failure.
     """
     workspace = Workspace(spark, data_dir, work_dir)
+    quarantined = workspace.about(_REJECTED_LINES)["version"]
     run_stages(workspace, loads_only=True)
     tables = {name: workspace.load_target(name) for name in (*FACTS, "dim_audit")}
     workspace.publish_checks("link_checks", link_checks(tables), fail_if="result = 'FAIL'")
 
-    lines = vet_lines(workspace.read("trade_landing")).selectExpr(
-        "'fact_trade' AS fact_table",
-        f"{trimmed('batch_id')} AS batch_id",
-        "1L AS staged",
-        "int(reason IS NOT NULL) AS rejected",
-    )
-    entries = [lines]
+    lines = workspace.read("trade_landing")
+    # A quarantine from before this run may be that of a further delivery.
+    is_fresh = workspace.about(_REJECTED_LINES)["version"] > quarantined
+    vetted = workspace.read(_REJECTED_LINES) if is_fresh else vet_lines(lines)
+    label = ["'fact_trade' AS fact_table", f"{trimmed('batch_id')} AS batch_id"]
+    entries = [
+        lines.selectExpr(*label, "1L AS staged"),
+        vetted.where("reason IS NOT NULL").selectExpr(*label, "1 AS rejected"),
+    ]
     for feed, batch in FEED_BATCHES.items():
         label = [f"'fact_{feed}' AS fact_table", f"'{batch}' AS batch_id"]
         recorded = tables["dim_audit"].where(f"staging_file = '{feed}'")
         rejects = workspace.read(f"quarantine/{feed}_rows")
         entries.append(recorded.selectExpr(*label, "row_count AS staged"))
         entries.append(rejects.selectExpr(*label, "1 AS rejected"))
-    for name in FACTS:
-        traced = _traced(workspace, name)
-        entries.append(traced.selectExpr("fact_table", "batch_id", "date_key", "audit_key"))
+    entries += [_facts_per_link(name, tables[name], tables["dim_audit"]) for name in FACTS]
     return (
         stack(*entries)
         .groupBy("fact_table", "batch_id")
@@ -50,10 +53,10 @@ def trace_lineage(spark: SparkSession, data_dir: str, work_dir: str | None = Non
             *named(
                 staged_rows="coalesce(sum(staged), 0)",
                 rejected_rows="coalesce(sum(rejected), 0)",
-                linked_rows="count(audit_key)",
-                fact_rows="count(date_key)",
-                first_date_key="min(date_key)",
-                last_date_key="max(date_key)",
+                linked_rows="coalesce(sum(linked), 0)",
+                fact_rows="coalesce(sum(facts), 0)",
+                first_date_key="min(first_date_key)",
+                last_date_key="max(last_date_key)",
             )
         )
         # A batch that was delivered more than once can have more facts than staged rows now.
@@ -92,12 +95,36 @@ def fact_lineage(
     return traced if keys is None else traced.where(one_of(key, map(int, keys)))
 
 
+def _facts_per_link(name: str, facts: DataFrame, audit: DataFrame) -> DataFrame:
+    """A fact's rows counted by their link first, so that only the counts meet the audit rows."""
+    return (
+        facts.groupBy("audit_key", *named(stored_batch=_stored_batch(name)))
+        .agg(
+            *named(
+                linked="count(audit_key)",
+                facts="count(date_key)",
+                first_date_key="min(date_key)",
+                last_date_key="max(date_key)",
+            )
+        )
+        .join(audit.select("audit_key", "batch_id"), "audit_key", "left")
+        .selectExpr(
+            f"'{name}' AS fact_table",
+            "coalesce(batch_id, stored_batch) AS batch_id",
+            "* EXCEPT (audit_key, batch_id, stored_batch)",
+        )
+    )
+
+
+def _stored_batch(name: str) -> str:
+    return "batch_id" if name == "fact_trade" else "string(NULL)"
+
+
 def _traced(workspace: Workspace, name: str) -> DataFrame:
-    stored_batch = "batch_id" if name == "fact_trade" else "string(NULL)"
     identity = [SURROGATE_KEYS[name], *GRAINS[name]]
     return (
         workspace.load_target(name)
-        .selectExpr(*identity, "audit_key", f"{stored_batch} AS stored_batch")
+        .selectExpr(*identity, "audit_key", f"{_stored_batch(name)} AS stored_batch")
         .join(workspace.read_or_empty("dim_audit"), "audit_key", "left")
         .selectExpr(
             f"'{name}' AS fact_table",
