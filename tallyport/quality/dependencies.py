@@ -7,7 +7,7 @@ Mannila, 1995). Determinants are tried by size, and never beyond one that holds
 
 Most candidates are far from true. The violations within batches of rows add up to no more than
 those of the table, so a scan without a shuffle refutes these, and shows most determinants to be no
-keys. Only the rest are counted in full.
+keys. Only the rest are counted in full, from the tallies that each task takes of its own rows.
 """
 
 from collections import Counter
@@ -17,16 +17,20 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyport.functions.expressions import named
 from tallyport.operators.frames import empty_table, inline_table
+from tallyport.operators.layout import task_count
 
 _RESULT = """determinant string, dependent string, row_count bigint, violation_rows bigint,
     is_key boolean"""
 # Measures and containers neither identify nor describe a row.
 _SKIPPED_TYPES = ("decimal", "array", "map", "struct", "binary", "variant")
+# How many rows a task holds at once to tally them.
+_TALLIED_ROWS = 250_000
 
 
 class Rule(NamedTuple):
@@ -90,6 +94,10 @@ def _screened(
     """
 
     def violations(groups: np.ndarray, dependent: np.ndarray) -> int:
+        some_value = np.empty_like(dependent)
+        some_value[groups] = dependent
+        if np.array_equal(some_value[groups], dependent):
+            return 0
         pairs, counts = np.unique(groups * len(groups) + dependent, return_counts=True)
         firsts = np.flatnonzero(np.diff(pairs // len(groups), prepend=-1))
         return len(groups) - np.maximum.reduceat(counts, firsts).sum()
@@ -108,7 +116,7 @@ def _screened(
                 if determinant != grouped_by:
                     groups, grouped_by = np.zeros(len(batch), np.int64), determinant
                     for name in determinant:
-                        groups = np.unique_inverse(groups * len(batch) + codes[name])[1]
+                        groups = pd.factorize(groups * len(batch) + codes[name])[0]
                 bounds[number] += violations(groups, codes[dependent])
                 repeats[number] += len(batch) - groups.max() - 1
         yield pa.record_batch({"number": range(len(plain)), "bound": bounds, "repeats": repeats})
@@ -128,19 +136,26 @@ def _keys_among(rows: DataFrame, determinants: Sequence[tuple], total: int) -> s
     """The determinants that have as many different values as there are rows."""
     if not determinants:
         return set()
-    counts = _spelled_out(rows, determinants).distinct().groupBy("number").count()
+    values = _spelled_out(rows, determinants)
+    dealt = values.repartition(task_count(rows) * len(determinants), *values.columns)
+    counts = dealt.distinct().groupBy("number").count()
     return {determinants[number] for number, count in counts.collect() if count == total}
 
 
 def _violations(rows: DataFrame, rules: Sequence[Rule]) -> Counter[Rule]:
-    """Per rule, the rows that lack the commonest dependent of their determinant's value."""
+    """Per rule, the rows that lack the commonest dependent of their determinant's value.
+
+    The rules have passed the screen, so a value comes with few dependents in any task's tallies,
+    however many rows have it. One shuffle by that value therefore serves both sums.
+    """
     if not rules:
         return Counter()
-    values = _spelled_out(rows, [(*rule.determinant, rule.dependent) for rule in rules])
-    *group, dependent = values.columns
+    tallies = _tallied(rows, [(*rule.determinant, rule.dependent) for rule in rules])
+    *group, dependent, _ = tallies.columns
     sums = (
-        values.groupBy(*group, dependent)
-        .count()
+        tallies.repartition(task_count(rows), *group)
+        .groupBy(*group, dependent)
+        .agg(*named(count="sum(count)"))
         .groupBy(*group)
         .agg(*named(violations="sum(count) - max(count)"))
         .groupBy("number")
@@ -149,6 +164,39 @@ def _violations(rows: DataFrame, rules: Sequence[Rule]) -> Counter[Rule]:
     return Counter({rules[number]: count for number, count in sums.collect()})
 
 
+def _tallied(rows: DataFrame, choices: Sequence[tuple[str, ...]]) -> DataFrame:
+    """``_spelled_out``, with the equal rows among a task's neighbouring ones given as a ``count``."""
+
+    def tallies_of(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = pa.concat_batches(batches)
+        codes = {name: chunk[name].dictionary_encode("encode").indices.to_numpy() for name in used}
+        for number, (first, *others) in enumerate(choices):
+            groups = codes[first].astype(np.int64)
+            for name in others:
+                groups = pd.factorize(groups * len(chunk) + codes[name])[0]
+            counts = np.bincount(groups)
+            some_row = np.empty_like(counts)
+            some_row[groups] = np.arange(len(chunk))
+            values = chunk.select([first, *others]).take(some_row).columns
+            yield pa.record_batch([np.full(len(counts), number), *values, counts], names)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _TALLIED_ROWS or sum(own.nbytes for own in held) > 2**26:
+                yield from tallies_of(held)
+                held = []
+        if held:
+            yield from tallies_of(held)
+
+    used = sorted({name for columns in choices for name in columns})
+    texts = rows.select(*named(**{name: f"string({name})" for name in used}))
+    names = ["number", *[f"value_{place}" for place in range(len(choices[0]))], "count"]
+    kinds = ["long", *["string"] * len(choices[0]), "long"]
+    return texts.mapInArrow(tally, ", ".join(map(" ".join, zip(names, kinds))))
+
+
 def _spelled_out(rows: DataFrame, choices: Sequence[tuple[str, ...]]) -> DataFrame:
     """Each row once per choice of equally many columns: its ``number`` and their values as text."""
     used = sorted({name for columns in choices for name in columns})

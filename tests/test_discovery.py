@@ -133,3 +133,14 @@ def test_a_sub_region_under_two_regions_is_exposed(spark, given):
     assert set(values(rules, "table_name")) == {"dim_partner"}
     broken = rules.where("violation_rows > 0")
     assert values(broken, "determinant", "dependent", "violation_rows") == [("sub_region", "region", 1)]
+
+
+def test_only_tallies_leave_a_task(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "_TALLIED_ROWS", 20_000)
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("id % 3 AS a", "nullif(id % 3, 0) AS b")
+    tallies = dependencies._tallied(rows, [("a", "b")]).collect()
+    sums = Counter()
+    for _, a, b, count in tallies:
+        sums[a, b] += count
+    assert len(tallies) == 2 * 2 * 3
+    assert sums == {("0", None): 20_000, ("1", "1"): 20_000, ("2", "2"): 20_000}
