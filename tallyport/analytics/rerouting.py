@@ -16,9 +16,9 @@ from tallyport.functions.expressions import named
 from tallyport.functions.numbers import quotient, usd
 from tallyport.functions.periods import CALENDAR_YEAR, month_of, year_of
 from tallyport.functions.trade import HOME_FLOW, IS_MIRROR, IS_OFFICIAL
-from tallyport.operators.layout import task_count
+from tallyport.operators.layout import broadcast_if_few, task_count
 from tallyport.operators.running import total_before
-from tallyport.session import checkpointed
+from tallyport.session import checkpointed, frugal
 from tallyport.warehouse.dimensions import countries_only
 
 # The signals, each held between 0 and 1, and the points out of 100 that each can contribute.
@@ -30,7 +30,8 @@ SIGNALS = {
     "mirror_excess_pct / 50": 5,
 }
 
-_LANE = ["commodity_key", "partner_key", "flow_key"]
+_MARKET = ["commodity_key", "partner_key"]
+_LANE = [*_MARKET, "flow_key"]
 
 
 def rerouting_alerts(
@@ -53,18 +54,20 @@ def rerouting_alerts(
     its steepness, the months' correlation, the duty at stake, and the partner reporting more than
     home does. Exports may follow the imports by a month. Reports of one grain add up.
 
-    Lanes, and then products, are dealt into as many tasks as the number of reports calls for.
+    Lanes with their rates, then products, then ranks are dealt into as many tasks as the number of
+    reports calls for.
     """
     tasks = task_count(trade)
-    foreign = countries_only(partners).where("NOT is_home")
+    foreign = broadcast_if_few(countries_only(partners).where("NOT is_home"))
     lanes = _lane_years(trade.join(foreign, "partner_key", "left_semi"), tasks)
     latest_rate = "array_max(filter(rates, known -> known.year <= calendar_year)).rate"
+    duty = f"IF(flow_key = {EXPORT}, double({latest_rate}), NULL)"
     surges = (
         _surges(lanes, min_growth_pct, first_year)
         .join(foreign, "partner_key")
-        .join(_market_rates(tariffs).repartition(tasks, *_LANE), _LANE, "left")
+        .join(_market_rates(tariffs, tasks).hint("merge"), _MARKET, "left")
         # Without an agreement, home's origin saves only part of the general rate.
-        .selectExpr("*", f"double({latest_rate}) * IF(has_fta, 1, 0.5) AS duty")
+        .selectExpr("*", f"{duty} * IF(has_fta, 1, 0.5) AS duty")
     )
     matched = ", ".join(_summed("least(x, y)", lag) for lag in (0, 1))
     points = " + ".join(
@@ -93,8 +96,11 @@ def rerouting_alerts(
         )
         .selectExpr("*", f"round({points}, 3) AS risk_score")
     )
+    # A task that deals rows into many partitions holds all that it reads, so splits must be small.
+    with frugal(trade.sparkSession):
+        alerts = checkpointed(alerts)
     order = ["-risk_score", "-rerouted_usd", "hs6", "calendar_year", "partner_code", "role"]
-    ranked = total_before(checkpointed(alerts), "ahead", "1", order)
+    ranked = total_before(alerts, "ahead", "1", order, (), tasks)
     return ranked.selectExpr("* EXCEPT (ahead)", "ahead + 1 AS alert_rank")
 
 
@@ -105,7 +111,7 @@ def _lane_years(trade: DataFrame, tasks: int) -> DataFrame:
     )
     return (
         trade.selectExpr("* EXCEPT (flow_key)", f"{HOME_FLOW} AS flow_key")
-        .repartition(tasks, *_LANE)
+        .repartition(tasks, *_MARKET)
         .groupBy(*_LANE, "date_key")
         .agg(
             *named(
@@ -182,16 +188,20 @@ def _with_opposite_surges(surges: DataFrame) -> DataFrame:
     )
 
 
-def _market_rates(tariffs: DataFrame) -> DataFrame:
-    """Each market's general ``rates`` on a product, one per year: the duty that origin can save."""
+def _market_rates(tariffs: DataFrame, tasks: int) -> DataFrame:
+    """Each market's general ``rates`` on a product, one per year: the duty that origin can save.
+
+    They are dealt exactly as the lanes are, so that joining the two moves neither again.
+    """
     return (
         tariffs.where(
             f"combo_code = '{MARKET_GENERAL}' AND tariff_type_key = {MFN}"
             " AND ad_valorem_pct IS NOT NULL"
         )
         .selectExpr("*", f"struct({year_of('date_key')} AS year, ad_valorem_pct AS rate) AS known")
-        .groupBy("commodity_key", "partner_key")
-        .agg(*named(rates="collect_list(known)", flow_key=str(EXPORT)))
+        .repartition(tasks, *_MARKET)
+        .groupBy(*_MARKET)
+        .agg(*named(rates="collect_list(known)"))
     )
 
 

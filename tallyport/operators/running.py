@@ -10,16 +10,24 @@ from tallyport.session import checkpointed
 
 
 def total_before(
-    rows: DataFrame, name: str, amount: str, order: Sequence[str], groups: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    amount: str,
+    order: Sequence[str],
+    groups: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's earlier rows. Amount 1 numbers them.
 
     ``order`` lists ascending expressions and should leave no ties. Rows are cut into even ranges
     of that order, so a huge group is summed by many tasks and only the ranges' totals meet.
     Finding the ranges reads ``rows`` an extra time: pass rows that are cheap to read.
+    ``tasks`` fixes the number of ranges and of tasks that sum them; by default the session does.
     """
+    keys = [F.expr(key) for key in (*groups, *order)]
+    cut = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
     ranged = checkpointed(
-        rows.repartitionByRange(*map(F.expr, [*groups, *order])).selectExpr(
+        cut.selectExpr(
             "*", f"struct({', '.join(['spark_partition_id() AS _number', *groups])}) AS _range"
         )
     )
@@ -32,6 +40,9 @@ def total_before(
         )
     )
     so_far = f"PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    if tasks:
+        # Left to itself, the planner may broadcast the rows to the one task that has the starts.
+        ranged, starts = ranged.repartition(tasks, "_range"), starts.hint("merge")
     return (
         ranged.selectExpr("*", f"sum({amount}) OVER ({so_far}) - ({amount}) AS _within")
         .join(starts, "_range")

@@ -63,6 +63,13 @@ def test_totals_before_restart_in_each_group_and_span_the_ranges(spark):
     assert found == [(n, sum(range(n + 3, 3000, 3))) for n in range(3000)]
 
 
+def test_totals_before_are_summed_by_the_given_number_of_tasks(spark):
+    rows = spark.range(3000, numPartitions=5).selectExpr("id", "nullif(id % 3, 0) AS k")
+    found = total_before(rows, "before", "id", ["-id"], ["k"], tasks=19)
+    assert found.rdd.getNumPartitions() == 19
+    assert values(found, "id", "before") == [(n, sum(range(n + 3, 3000, 3))) for n in range(3000)]
+
+
 def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
     with Scratch(spark) as outer:
         kept, before = outer.keep(spark.range(3)), outer.children("")

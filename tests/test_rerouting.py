@@ -5,6 +5,7 @@ import pytest
 
 from tallyport.analytics import queries, rerouting
 from tallyport.operators import layout
+from tallyport.session import checkpointed, configured
 from tests.builders import mirrored, official, partner, product, rate, values, write_inputs
 
 EXPORT, IMPORT = 1, 2
@@ -128,3 +129,43 @@ def test_further_reports_get_more_tasks_too(spark, given, monkeypatch, capsys):
     extra = [{"report_id": number, "date_key": 202301} for number in range(84)]
     data = given(fact_trade=route(), extra_trade=extra)
     assert tasks_of(queries.rerouting_with_extra_trade, spark, data, monkeypatch, capsys) == {300}
+
+
+@pytest.fixture
+def with_rates(given) -> str:
+    """300 reports of one route, whose origin and destination both have a general rate."""
+    return given(
+        fact_trade=route(USUAL),
+        extra_trade=route(before=[]) + lane(4, EXPORT, USUAL, year=2019),
+        fact_tariff=[rate(pct, 1, 2021, key, 1, "MKT_EXPORT_MFN") for key, pct in ((2, 5), (3, 9))],
+        **DIMENSIONS,
+    )
+
+
+def test_no_join_falls_back_to_the_sessions_partitions(spark, with_rates, monkeypatch, capsys):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(rerouting, "checkpointed", lambda alerts: alerts.explain() or alerts)
+    monkeypatch.setattr(rerouting, "total_before", lambda rows, *_: rows.selectExpr("0 AS ahead"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        queries.rerouting_with_extra_trade(spark, with_rates)
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", capsys.readouterr().out)
+    assert set(shuffles) == {"300"}
+
+
+def test_more_reports_get_more_tasks_for_ranking(spark, with_rates, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
+    found = queries.rerouting_with_extra_trade(spark, with_rates)
+    assert found.rdd.getNumPartitions() == 300
+    ranked = values(found, "alert_rank", "partner_code", "duty_at_stake_pct")
+    assert ranked == [(1, "102", 9), (2, "103", 9)]
+
+
+def test_reports_are_read_in_small_splits(spark, with_rates, monkeypatch):
+    split, seen = "spark.sql.files.maxPartitionBytes", []
+    monkeypatch.setattr(
+        rerouting,
+        "checkpointed",
+        lambda alerts: seen.append(spark.conf.get(split, None)) or checkpointed(alerts),
+    )
+    queries.rerouting_with_extra_trade(spark, with_rates)
+    assert seen == ["32m"] and spark.conf.get(split, None) is None
